@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +13,16 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = "Pazar Pazartesi Salı Çarşamba Perşembe Cuma Cumartesi".split()
 MONTH_NAMES = "Ocak Subat Mart Nisan Mayis Haziran Temmuz Agustos Eylul Ekim Kasim Aralik".split()
 
+HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 MICROS_PER_SECOND = 1_000_000
 
 
+def micros(span: timedelta) -> int:
+    """A span of time in microseconds, the unit in which timestamps compare exactly."""
+    return span // timedelta(microseconds=1)
+
+
 def weekday_name(weekday: Column) -> Column:
     """The name of weekday 1 (Sunday) to 7; null for any other number."""
     return _nth(WEEKDAY_NAMES, weekday)

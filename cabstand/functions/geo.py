@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371
 CELLS_PER_DEGREE = 100
+LAST_KM_BIN = 30
 MERCATOR_MAX_LATITUDE = 85.05
+ROUTE = ("from_x", "from_y", "to_x", "to_y")
 
 
 def haversine_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
@@ -54,6 +56,11 @@ def distance_field() -> Column:
     return trip_km().cast("float").alias("haversine_distance_km")
 
 
+def km_bin(km: Column) -> Column:
+    """The whole kilometres of a distance that is not null; the last bin has no upper end."""
+    return F.least(F.floor(km), F.lit(LAST_KM_BIN)).cast("int")
+
+
 def travel_speed(km: Column, seconds: Column) -> Column:
     """Metres per second; null if no time passed."""
     return F.try_divide(km.cast("double") * 1000, seconds)
@@ -85,7 +92,7 @@ def grid_cell(end: str, name: str = "cell", per_degree: int = CELLS_PER_DEGREE)
 
 
 def route_cells() -> list[Column]:
-    """The cells of both ends: ``from_x``, ``from_y``, ``to_x`` and ``to_y``."""
+    """The cells of both ends, named as in ``ROUTE``."""
     return grid_cell("pickup", "from") + grid_cell("dropoff", "to")
 
 

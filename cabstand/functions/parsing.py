@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 HEADER_MARK = "vendor_id"
+CSV_QUOTING = {"quote": '"', "escape": '"'}
 
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DOUBLE = rf"\A\s*+{DECIMAL_NUMBER}\s*+\z"
@@ -67,7 +68,8 @@ def is_record(line: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """All fields of a CSV line of unknown width, without their enclosing quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def csv_width(line: Column) -> Column:

@@ -93,6 +93,11 @@ def all_text(layout: StructType) -> StructType:
     return _schema(**{name: StringType() for name in layout.names})
 
 
+def ddl(schema: StructType) -> str:
+    """The columns of ``schema`` as a DDL list."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 def check_schema(rows: DataFrame, declared: StructType, name: str) -> DataFrame:
     """Return the declared columns of ``rows``, or raise with every difference listed."""
     found = {field.name: field.dataType.simpleString() for field in rows.schema}

@@ -32,12 +32,7 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for trip data, whose times are all UTC. Every source calls this."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = {
-        "spark.sql.codegen.hugeMethodLimit": str(JIT_METHOD_BYTES),
-        # Unlike INT96, this type has statistics, so that time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-    _set_missing(spark, defaults)
+    _set_missing(spark, {"spark.sql.codegen.hugeMethodLimit": str(JIT_METHOD_BYTES)})
     return spark
 
 

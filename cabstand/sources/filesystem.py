@@ -1,4 +1,4 @@
-"""Small-file operations on any file system that the session can reach (HDFS, object store, disk)."""
+"""Small-file operations on any file system the session can reach: HDFS, object store or disk."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ class StoragePath:
     """A path resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = path
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -41,27 +41,28 @@ class StoragePath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create the file in one step, so that nobody reads half of it. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        draft = StoragePath(self._spark, f"{self._path.getParent()}/.{unique_name('draft')}")
-        stream = self._fs.create(draft._path, False)
+
+class OwnPath(StoragePath):
+    """A file or folder that this run made, which is the only kind that it ever removes."""
+
+    @classmethod
+    def new_folder(cls, spark: SparkSession, parent: str, prefix: str) -> OwnPath:
+        """A folder name under ``parent`` that nobody else uses."""
+        return cls(spark, f"{parent}/{unique_name(prefix)}")
+
+    @classmethod
+    def new_file(cls, spark: SparkSession, folder: str, name: str, text: str) -> OwnPath:
+        """Create a file in one step, so that nobody reads half of it. It must not exist yet."""
+        draft = cls(spark, f"{folder}/.{unique_name('draft')}")
+        stream = draft._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(str(self))
-
-
-class OwnFolder(StoragePath):
-    """A folder with a fresh name that this run makes, and therefore the only kind it may remove."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = unique_name(prefix)
-        super().__init__(spark, f"{parent}/{self.name}")
-        self.make_folder()
+        target = cls(spark, f"{folder}/{name}")
+        if target.exists() or not draft._fs.rename(draft._path, target._path):
+            raise FileExistsError(f"{target} was written by someone else")
+        return target
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
@@ -76,6 +77,7 @@ def unique_name(prefix: str) -> str:
 
 
 def literal_glob(path: str) -> str:
-    """A glob pattern that matches ``path`` and nothing else."""
-    folder, slash, name = re.sub(r"([*?\[\]{},\\])", r"\\\1", path).rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
+    """A glob pattern that matches the file at ``path`` and nothing else."""
+    folder, slash, name = path.rpartition("/")
+    escaped = re.sub(r"([*?\[\]{},\\])", r"\\\1", name)
+    return f"{folder}{slash}{{{escaped}}}"

@@ -16,18 +16,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.sources.filesystem import StoragePath, unique_name
-
-COMMITS = "_commits"
+from cabstand.session import configure
+from cabstand.sources.filesystem import OwnPath, StoragePath
 
 
 @dataclass
 class Version:
-    """One state of a versioned folder, with the notes that were committed along with it."""
+    """One state of a versioned folder, with the notes that were committed along with it.
+
+    ``made`` lists its files if this run wrote them, and is empty otherwise.
+    """
 
     number: int
     path: str
     notes: dict[str, Any] = field(default_factory=dict)
+    made: list[OwnPath] = field(default_factory=list, repr=False, compare=False)
 
     @property
     def name(self) -> str:
@@ -38,14 +41,16 @@ class VersionedFolder:
     """An output with one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.path = path.rstrip("/")
+        self._commits = f"{self.path}/_commits"
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for name in reversed(StoragePath(self.spark, f"{self.path}/{COMMITS}").children()):
+        for name in reversed(StoragePath(self.spark, self._commits).children()):
             if name.endswith(".json"):
-                yield self._load(int(name.removesuffix(".json")))
+                commit = json.loads(StoragePath(self.spark, f"{self._commits}/{name}").read_text())
+                yield Version(commit["number"], f"{self.path}/{commit['folder']}", commit["notes"])
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
@@ -62,17 +67,12 @@ class VersionedFolder:
         """Yield an empty version to write into, and commit it if the block succeeds."""
         latest = self.latest()
         number = latest.number + 1 if latest else 1
-        version = Version(number, f"{self.path}/{unique_name(f'v{number}')}")
+        folder = OwnPath.new_folder(self.spark, self.path, f"v{number}")
+        version = Version(number, str(folder))
         yield version
-        record = {"folder": version.name, "notes": version.notes}
-        self._commit_file(number).write_text(json.dumps(record, indent=2))
-
-    def _load(self, number: int) -> Version:
-        record = json.loads(self._commit_file(number).read_text())
-        return Version(number, f"{self.path}/{record['folder']}", record["notes"])
-
-    def _commit_file(self, number: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/{COMMITS}/{number:012d}.json")
+        text = json.dumps({"number": number, "folder": version.name, "notes": version.notes})
+        commit = OwnPath.new_file(self.spark, self._commits, f"{number:012d}.json", text)
+        version.made = [commit, folder]
 
 
 class VersionedTable(VersionedFolder):

@@ -6,14 +6,20 @@ Whatever a job keeps between its steps lies there, where it outlives any executo
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cabstand.session import is_local
-from cabstand.sources.filesystem import OwnFolder, unique_name
+from cabstand.sources.filesystem import OwnPath, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[OwnPath]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder. Only a local session may leave it unset, and gets a temporary one."""
@@ -33,10 +39,31 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A fresh path for an intermediate table, which is removed when the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), "scratch")
-    folder.remove_at_exit()
-    return f"{folder}/rows"
+    """A fresh path for an intermediate result.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    folder = OwnPath.new_folder(spark, shared_folder(spark), "scratch")
+    scope = _scope.get(None)
+    if scope is None:
+        folder.make_folder()
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return f"{folder}/data"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results that the block makes as soon as it ends."""
+    made: list[OwnPath] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -44,10 +71,13 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes generated row numbers and tells the planner the true size.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession))
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a new ``path`` and return what was written."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def stage_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``stage``, and also evaluate ``aggregates`` over all rows in the same pass."""
+    observation = Observation()
+    measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return stage(rows.observe(observation, *measures)), observation.get

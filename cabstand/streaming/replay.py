@@ -1,0 +1,48 @@
+"""Replay stored messages in the order of their arrival, for jobs whose result depends on it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cabstand.operators.ordered import with_arrival_time
+from cabstand.sources.tables import read_table
+from cabstand.sources.topics import FolderTopic
+from cabstand.sources.workspace import job_folder, stage_and_measure
+from cabstand.streaming.runner import AVAILABLE_NOW
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    start_job: Callable[..., StreamingQuery],
+    steps: int,
+) -> None:
+    """Feed message tables to a job in ``steps`` equal spans of time, one batch for each.
+
+    ``start_job`` gets one topic per table, then a checkpoint and a trigger. It is stopped after
+    every span and resumes from its checkpoint for the next.
+    """
+    arrival = F.unix_micros("arrival")
+    arrived = [
+        with_arrival_time(read_table(spark, data_dir, table)).withColumn("topic", F.lit(table))
+        for table in tables
+    ]
+    messages, span = stage_and_measure(
+        reduce(DataFrame.unionByName, arrived).withColumn("arrival", arrival),
+        first=F.zeroifnull(F.min("arrival")),
+        last=F.zeroifnull(F.max("arrival")),
+    )
+    length = (span["last"] - span["first"]) // steps + 1
+    folder = job_folder(spark, "replay")
+    topics = [FolderTopic(spark, f"{folder}/topics", table) for table in tables]
+    for begin in range(span["first"], span["last"] + 1, length):
+        due = messages.where(F.col("arrival").between(begin, begin + length - 1))
+        FolderTopic(spark, f"{folder}/topics").publish(due.drop("arrival"))
+        query = start_job(*topics, checkpoint=f"{folder}/checkpoint", trigger=AVAILABLE_NOW)
+        query.awaitTermination()
