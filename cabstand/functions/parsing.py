@@ -31,7 +31,7 @@ def parse_int(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A finite number in plain or exponent notation, surrounding white space ignored."""
-    return finite(F.regexp_extract(text, _DOUBLE, 0).try_cast("double"))
+    return F.when(text.rlike(_DOUBLE), finite(text.try_cast("double")))
 
 
 def parse_time(text: Column) -> Column:

@@ -17,7 +17,7 @@ from cabstand.ml.forest import ForestSettings
 from cabstand.ml.metrics import mae, rmse
 from cabstand.operators.rows import literal_rows, where_computed
 from cabstand.sources.tables import read_table
-from cabstand.sources.workspace import stage, stage_and_measure
+from cabstand.sources.workspace import stage_and_measure
 
 
 class Split(NamedTuple):
@@ -34,13 +34,14 @@ def split_rows(trips: DataFrame, *kept: str, only: Column | None = None) -> Spli
     """Stage the usable trips, or ``only`` some of them, and split off the held-out ones."""
     is_test = F.col("held_out")
     rows = training_rows(trips, *kept, held_out())
-    rows, measured = stage_and_measure(
+    rows, measured = forest.stage_for_training(
         rows if only is None else where_computed(rows, only),
         train_rows=F.count_if(~is_test),
         test_rows=F.count_if(is_test),
         mean_label=F.avg(F.when(~is_test, F.col("label"))),
     )
-    return Split(rows.where(~is_test), rows.where(is_test), **measured)
+    figures = (measured[name] for name in ("train_rows", "test_rows", "mean_label"))
+    return Split(rows.where(~is_test), rows.where(is_test), *figures)
 
 
 def holdout_predictions(trips: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -76,7 +77,7 @@ def regressor_comparison(trips: DataFrame, settings: ForestSettings = ForestSett
         "forest": forest.forest_pipeline(settings),
     }
     models = forest.fit_each(
-        lambda learner: forest.fit(learner, split.train), list(learners.values()), split.train
+        trips.sparkSession, lambda learner: forest.fit(learner, split.train), learners.values()
     )
     predicted = split.test.withColumn("mean", F.lit(split.mean_label))
     for name, model in zip(learners, models):
@@ -102,7 +103,8 @@ def backtest(
 ) -> DataFrame:
     """For each of the latest months: train on all earlier ones and measure on that month."""
     month = F.col("month")
-    rows = stage(training_rows(trips, year_month(F.col("pickup_datetime")).alias("month")))
+    by_month = training_rows(trips, year_month(F.col("pickup_datetime")).alias("month"))
+    rows, _ = forest.stage_for_training(by_month)
     latest = rows.select(month).distinct().orderBy(month.desc()).take(months + 1)
 
     def test_month(tested: str) -> tuple:
@@ -115,7 +117,7 @@ def backtest(
     tested_months = [row.month for row in latest[:-1]]
     return literal_rows(
         trips.sparkSession,
-        forest.fit_each(test_month, tested_months, rows),
+        forest.fit_each(trips.sparkSession, test_month, tested_months),
         "test_month string, train_rows bigint, test_rows bigint, baseline_mae double, mae double,"
         " rmse double",
     )

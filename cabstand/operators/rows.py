@@ -6,11 +6,16 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from cabstand.sources.filesystem import StoragePath
+
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, computing them only once.
@@ -42,9 +47,13 @@ def literal_rows(spark: SparkSession, values: Iterable[Sequence[Any]], columns:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan out over all cores if its files give fewer tasks than that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Share rows out over all cores if they come from files too small to give each core a split."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(StoragePath(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 @contextmanager

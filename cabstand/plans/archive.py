@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.aggregates import row_count
+from cabstand.functions.aggregates import row_count, total
 from cabstand.functions.calendar import year_month
 from cabstand.functions.parsing import csv_fields, csv_width, is_blank, is_record
 from cabstand.operators.decode import decode_lines, typed_trips
-from cabstand.operators.joins import sized_lookup
+from cabstand.operators.joins import broadcast_if_small, row_bytes
 from cabstand.operators.rows import latest_per_key
 from cabstand.schemas import LABELED
 from cabstand.sources.filesystem import StoragePath
 from cabstand.sources.tables import read_table
 from cabstand.sources.versions import VersionedFolder
-from cabstand.sources.workspace import job_folder, stage
+from cabstand.sources.workspace import job_folder, stage_and_measure
 
 UNKNOWN_MONTH = "unknown"
 
@@ -132,8 +132,10 @@ def merge_by_id(target: DataFrame, records: DataFrame) -> DataFrame:
     """
     rows = typed_trips(target.select(*LABELED.names)).withColumn("id", F.trim("id"))
     latest = latest_per_key(records.withColumn("id", F.trim("id")), ["id"], ["file_name", "line_no"])
-    winners = stage(latest.select(*LABELED.names))
-    delivered_ids = sized_lookup(winners.select("id"))
+    winners, measured = stage_and_measure(
+        latest.select(*LABELED.names), id_bytes=total(row_bytes(latest.select("id")))
+    )
+    delivered_ids = broadcast_if_small(winners.select("id"), measured["id_bytes"])
     kept = rows.join(delivered_ids, "id", "left_anti").withColumn("outcome", F.lit("kept"))
     replaced_ids = rows.select("id").join(delivered_ids, "id", "left_semi").distinct()
     delivered = winners.join(replaced_ids.withColumn("outcome", F.lit("updated")), "id", "left")

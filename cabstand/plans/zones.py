@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -60,8 +61,8 @@ def demand_zones(
         }
         sizes: dict[int, int] = {}
         for _ in range(iterations if centres else 0):
-            nearest = _nearest_zone(list(centres.values()), area.longitude_scale)
-            moved = pickups.groupBy(nearest).agg(*_centre_and_size()).collect()
+            assigned = _with_nearest_zone(pickups, centres.values(), area.longitude_scale)
+            moved = assigned.groupBy("zone_no").agg(*_centre_and_size()).collect()
             centres |= {zone.zone_no: Zone(*zone[:3]) for zone in moved}
             sizes = {zone.zone_no: zone.pickups for zone in moved}
     return literal_rows(
@@ -84,13 +85,14 @@ def _centre_and_size() -> list[Column]:
     ]
 
 
-def _nearest_zone(zones: list[Zone], longitude_scale: float) -> Column:
-    options = ", ".join(
-        f"struct(pow({longitude_scale!r}D * (pickup_longitude - {zone.centre_longitude!r}D), 2)"
-        f" + pow(pickup_latitude - {zone.centre_latitude!r}D, 2) AS gap, {zone.zone_no} AS zone_no)"
+def _with_nearest_zone(pickups: DataFrame, zones: Iterable[Zone], longitude_scale: float) -> DataFrame:
+    squared_gaps = ", ".join(
+        f"pow({longitude_scale!r}D * (pickup_longitude - {zone.centre_longitude!r}D), 2)"
+        f" + pow(pickup_latitude - {zone.centre_latitude!r}D, 2)"
         for zone in zones
     )
-    return F.expr(f"array_min(array({options})).zone_no").alias("zone_no")
+    with_gaps = pickups.selectExpr("*", f"array({squared_gaps}) AS gaps")
+    return with_gaps.selectExpr("*", "array_position(gaps, array_min(gaps)) AS zone_no")
 
 
 def hotspots(trips: DataFrame, squares_per_degree: int = 500, one_in: int = 2000) -> DataFrame:

@@ -25,6 +25,9 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

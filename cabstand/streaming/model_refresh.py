@@ -24,14 +24,14 @@ from cabstand.ml.features import (
     scorable_rows,
     training_rows,
 )
-from cabstand.ml.forest import ForestSettings, fit_forest
+from cabstand.ml.forest import ForestSettings, fit_forest, stage_for_training
 from cabstand.ml.promotion import ModelRegistry
 from cabstand.operators.decode import complete_trips, decode_requests
 from cabstand.operators.rows import cached, latest_per_key
 from cabstand.schemas import MESSAGE_ORDER, POSITION
 from cabstand.sources.topics import Topic
 from cabstand.sources.versions import Version
-from cabstand.sources.workspace import job_folder, stage_and_measure
+from cabstand.sources.workspace import job_folder
 from cabstand.streaming.batch_table import BatchTable, TableLayout
 from cabstand.streaming.replay import replay
 from cabstand.streaming.runner import EVERY_TEN_SECONDS, start_batches
@@ -115,18 +115,18 @@ class RefreshingScorer:
 
     def _retrain_if_due(self, batch_id: int, serving: Version | None) -> None:
         policy = self._policy
-        last = serving.notes if serving else {"batch_id": -1, "train_rows": 0}
+        last = serving.notes if serving else {"batch_id": -1, "rows_used": 0}
         unseen = self._finished.read(where=F.col("batch_id") > last["batch_id"])
         # The median stands for the present, since a single wrong clock would move the maximum.
         present = F.percentile_approx(F.unix_micros("msg_timestamp"), 0.5)
         new_trips, now = unseen.agg(row_count(), present).first()
-        if new_trips < max(1, policy.fewest_new_trips, policy.growth * last["train_rows"]):
+        if new_trips < max(1, policy.fewest_new_trips, policy.growth * last["rows_used"]):
             return
         since = F.timestamp_micros(F.lit(now - micros(policy.memory)))
         recent = self._finished.read(where=F.col("msg_timestamp") >= since)
         standing = latest_per_key(recent, ["id"], MESSAGE_ORDER).where(is_ordinary())
-        rows, measured = stage_and_measure(standing.select(*FEATURES, "label"), train_rows=row_count())
-        if measured["train_rows"]:
+        rows, measured = stage_for_training(standing.select(*FEATURES, "label"))
+        if measured["rows_used"]:
             model = ExportedForest.of_pipeline(self._spark, fit_forest(rows, policy.settings))
             notes = {"batch_id": batch_id, "settings": asdict(policy.settings), **measured}
             self._loaded = {self.models.register(model, serving=True, **notes).number: model}
