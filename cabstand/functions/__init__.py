@@ -1 +1,6 @@
-"""Column expressions: reading dirty text, calendars, geography, search tokens, wire records."""
+"""Column expressions: reading dirty text, calendars, geography, search tokens, wire records.
+
+An argument of type ``str`` is a column name or any SQL expression. The longer formulas are written
+as SQL, which reaches Spark in one call instead of one per operator and can be offered to SQL users
+as it is.
+"""

@@ -22,8 +22,7 @@ def total(values: Column | str) -> Column:
 
 def mean_positive_duration() -> Column:
     """The mean of the trip durations that are above zero."""
-    duration = F.col("trip_duration")
-    return F.avg(F.when(duration > 0, duration))
+    return F.expr("avg(if(trip_duration > 0, trip_duration, NULL))")
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -33,4 +32,4 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = "Pazar Pazartesi Salı Çarşamba Perşembe Cuma Cumartesi".split()
 MONTH_NAMES = "Ocak Subat Mart Nisan Mayis Haziran Temmuz Agustos Eylul Ekim Kasim Aralik".split()
 
+DAYS_PER_WEEK = 7
 HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 MICROS_PER_SECOND = 1_000_000
@@ -23,42 +24,38 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def weekday_name(weekday: Column) -> Column:
-    """The name of weekday 1 (Sunday) to 7; null for any other number."""
-    return _nth(WEEKDAY_NAMES, weekday)
+def nth_name_sql(names: Sequence[str], number: str) -> str:
+    """The name that a ``number`` stands for, counting from 1; null for any other number."""
+    entries = ", ".join(f"{place}L, '{name}'" for place, name in enumerate(names, 1))
+    return f"try_element_at(map({entries}), {number})"
 
 
-def month_name(month: Column) -> Column:
-    """The name of month 1 to 12; null for any other number."""
-    return _nth(MONTH_NAMES, month)
+def weekday_name(time: str) -> Column:
+    """The name of a time's weekday."""
+    return F.expr(nth_name_sql(WEEKDAY_NAMES, f"dayofweek({time})"))
 
 
-def year_month(time: Column) -> Column:
+def month_name(time: str) -> Column:
+    """The name of a time's month."""
+    return F.expr(nth_name_sql(MONTH_NAMES, f"month({time})"))
+
+
+def year_month(time: str) -> Column:
     """The month of a time or date as ``yyyy-MM``."""
-    return F.date_format(time, "yyyy-MM")
+    return F.expr(f"date_format({time}, 'yyyy-MM')")
 
 
 def calendar_fields(end: str) -> list[Column]:
     """Year, month, weekday, hour and both names of the ``pickup`` or ``dropoff`` time."""
-    time = F.col(f"{end}_datetime")
-    month, weekday = F.month(time), F.dayofweek(time)
+    time = f"{end}_datetime"
+    parts = ("year", "month", "dayofweek", "hour")
     return [
-        F.year(time).alias(f"{end}_year"),
-        month.alias(f"{end}_month"),
-        weekday.alias(f"{end}_dayofweek"),
-        F.hour(time).alias(f"{end}_hour"),
-        weekday_name(weekday).alias(f"{end}_dayofweek_tr"),
-        month_name(month).alias(f"{end}_month_tr"),
+        *(F.expr(f"{part}({time}) AS {end}_{part}") for part in parts),
+        weekday_name(time).alias(f"{end}_dayofweek_tr"),
+        month_name(time).alias(f"{end}_month_tr"),
     ]
 
 
 def hour_of_week() -> list[Column]:
     """Weekday (Sunday is 1) and hour of the pickup, the usual grouping for congestion."""
-    return [
-        F.dayofweek("pickup_datetime").alias("pickup_dayofweek"),
-        F.hour("pickup_datetime").alias("pickup_hour"),
-    ]
-
-
-def _nth(names: Sequence[str], number: Column) -> Column:
-    return F.when(number.between(1, len(names)), F.get(F.lit(list(names)), number - 1))
+    return [F.expr(f"{part}(pickup_datetime) AS pickup_{part}") for part in ("dayofweek", "hour")]

@@ -5,11 +5,11 @@ Functions that take ``end`` read the coordinates of the trip's ``pickup`` or ``d
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabstand.schemas import COORDINATES
+
 EARTH_RADIUS_KM = 6371
 CELLS_PER_DEGREE = 100
 LAST_KM_BIN = 30
@@ -17,38 +17,27 @@ MERCATOR_MAX_LATITUDE = 85.05
 ROUTE = ("from_x", "from_y", "to_x", "to_y")
 
 
-def haversine_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """The great-circle distance between two points whose coordinates are finite or null."""
-    north1, north2 = F.radians(lat1), F.radians(lat2)
-    along = haversine(north2 - north1)
-    across = haversine(F.radians(lon2) - F.radians(lon1))
-    return arc_km(along + F.cos(north1) * F.cos(north2) * across)
-
-
-def haversine(angle: Column) -> Column:
-    """The squared sine of half an angle in radians."""
-    return F.pow(F.sin(angle / 2), 2)
-
-
-def arc_km(haversine_value: Column) -> Column:
+def arc_km_sql(haversine: str) -> str:
     """The length of the arc with this haversine, which rounding may push just outside [0, 1]."""
-    half_angle = F.nanvl(F.asin(F.sqrt(F.abs(haversine_value))), F.lit(math.pi / 2))
-    return half_angle * (2 * EARTH_RADIUS_KM)
+    return f"nanvl(asin(sqrt(abs({haversine}))), pi() / 2) * {2 * EARTH_RADIUS_KM}"
 
 
-def point(end: str) -> tuple[Column, Column]:
-    """Longitude and latitude."""
-    return F.col(f"{end}_longitude"), F.col(f"{end}_latitude")
-
-
-def geo_point(end: str) -> Column:
-    """The point as search indexes want it: ``[longitude, latitude]``."""
-    return F.array(*point(end))
+def haversine_km_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    """The great-circle distance between two points whose coordinates are finite or null."""
+    along = f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
+    across = f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)"
+    return arc_km_sql(f"{along} + cos(radians({lat1})) * cos(radians({lat2})) * {across}")
 
 
 def trip_km() -> Column:
     """The distance from pickup to dropoff, unrounded."""
-    return haversine_km(*point("pickup"), *point("dropoff"))
+    return F.expr(haversine_km_sql(*COORDINATES))
+
+
+def km_from(place: tuple[float, float], end: str) -> Column:
+    """The distance of a point from a fixed (longitude, latitude)."""
+    longitude, latitude = (f"{float(degrees)}D" for degrees in place)
+    return F.expr(haversine_km_sql(longitude, latitude, f"{end}_longitude", f"{end}_latitude"))
 
 
 def distance_field() -> Column:
@@ -66,16 +55,24 @@ def travel_speed(km: Column, seconds: Column) -> Column:
     return F.try_divide(km.cast("double") * 1000, seconds)
 
 
+def point(end: str) -> tuple[Column, Column]:
+    """Longitude and latitude."""
+    return F.col(f"{end}_longitude"), F.col(f"{end}_latitude")
+
+
+def geo_point(end: str) -> Column:
+    """The point as search indexes want it: ``[longitude, latitude]``."""
+    return F.array(*point(end))
+
+
 def on_globe(end: str) -> Column:
     """Whether both coordinates are within their range, which NaN and infinities are not."""
-    longitude, latitude = point(end)
-    return longitude.between(-180, 180) & latitude.between(-90, 90)
+    return F.expr(f"{end}_longitude BETWEEN -180 AND 180 AND {end}_latitude BETWEEN -90 AND 90")
 
 
 def valid_point(end: str) -> Column:
     """Whether the point is on the globe and not (0, 0), which meters send without a position."""
-    longitude, latitude = point(end)
-    return on_globe(end) & ((longitude != 0) | (latitude != 0))
+    return on_globe(end) & F.expr(f"{end}_longitude != 0 OR {end}_latitude != 0")
 
 
 def valid_route() -> Column:
@@ -86,8 +83,8 @@ def valid_route() -> Column:
 def grid_cell(end: str, name: str = "cell", per_degree: int = CELLS_PER_DEGREE) -> list[Column]:
     """The columns ``<name>_x`` and ``<name>_y`` that number the grid square of a valid point."""
     return [
-        F.floor(coordinate * per_degree).try_cast("int").alias(f"{name}_{axis}")
-        for coordinate, axis in zip(point(end), "xy")
+        F.expr(f"try_cast(floor({end}_{coordinate} * {per_degree}) AS INT) AS {name}_{axis}")
+        for coordinate, axis in (("longitude", "x"), ("latitude", "y"))
     ]
 
 
@@ -98,8 +95,7 @@ def route_cells() -> list[Column]:
 
 def map_tile(end: str, zoom: int) -> list[Column]:
     """``tile_x`` and ``tile_y`` of a valid point within the latitudes of a web Mercator map."""
-    longitude, latitude = point(end)
     tiles = 2**zoom
-    x = F.least(F.floor((longitude + 180) * tiles / 360), F.lit(tiles - 1))
-    y = F.floor((1 - F.asinh(F.tan(F.radians(latitude))) / math.pi) * tiles / 2)
-    return [x.try_cast("int").alias("tile_x"), y.try_cast("int").alias("tile_y")]
+    x = f"least(floor(({end}_longitude + 180) * {tiles} / 360), {tiles - 1})"
+    y = f"floor((1 - asinh(tan(radians({end}_latitude))) / pi()) * {tiles} / 2)"
+    return [F.expr(f"try_cast({x} AS INT) AS tile_x"), F.expr(f"try_cast({y} AS INT) AS tile_y")]

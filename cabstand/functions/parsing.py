@@ -1,13 +1,11 @@
 """Read dirty text into typed values. What cannot be read becomes null and never fails a job.
 
-Spark's casts accept more than the trip formats do (``1d`` as a double, ``2024-3`` as a time),
-so each cast is guarded by the pattern of its format.
+Spark's casts accept more than the trip formats do (``1d`` as a double, ``2024-3`` as a time), and
+one that fails is slow, so each is handed only text that has the shape of its format.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -18,71 +16,81 @@ CSV_QUOTING = {"quote": '"', "escape": '"'}
 
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DOUBLE = rf"\A\s*+{DECIMAL_NUMBER}\s*+\z"
-_INT_BEFORE_FRACTION = r"\A\s*+([+-]?\d++)(?:\.\d*+)?\s*+\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_INT_BEFORE_FRACTION = r"\A\s*+[+-]?\d++(?=(?:\.\d*+)?\s*+\z)"
 _CSV_FIELD = r'"?((?<=")[^"]*+|[^,]*+)"?,'
 _QUOTED = r'"[^"]*+"'
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: str) -> Column:
     """A 32-bit integer, with any fraction cut off and surrounding white space ignored."""
-    return F.regexp_extract(text, _INT_BEFORE_FRACTION, 1).try_cast("int")
+    return F.expr(f"try_cast(regexp_substr({text}, r'{_INT_BEFORE_FRACTION}') AS INT)")
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: str) -> Column:
     """A finite number in plain or exponent notation, surrounding white space ignored."""
-    return F.when(text.rlike(_DOUBLE), finite(text.try_cast("double")))
+    return finite(f"try_cast(if({text} RLIKE r'{_DOUBLE}', {text}, NULL) AS DOUBLE)")
+
 
+def parse_time(text: str) -> Column:
+    """A time that exists and is written exactly as ``yyyy-MM-dd HH:mm:ss``.
 
-def parse_time(text: Column) -> Column:
-    """A time that exists and is written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp"))
+    The cast allows each part after the year two digits at most, so it is enough to check the
+    length, three separators and both ends. That takes half the time of a regular expression.
+    """
+    is_exact = f"""
+        octet_length({text}) = {len(TIME_FORMAT)} AND {text} >= '0001'
+        AND substr({text}, 5, 1) = '-' AND substr({text}, 11, 1) = ' '
+        AND substr({text}, 17, 1) = ':' AND contains('0123456789', substr({text}, 19, 1))
+    """
+    return F.expr(f"try_cast(if({is_exact}, {text}, NULL) AS TIMESTAMP)")
 
 
-def parse_as(text: Column, kind: DataType) -> Column:
+def parse_as(text: str, kind: DataType) -> Column:
     """Read ``text`` as a trip field of the declared type; strings stay as they are."""
-    parsers = {"int": parse_int, "double": parse_double, "timestamp": parse_time}
-    name = kind.simpleString()
-    return text if name == "string" else parsers[name](text)
+    parsers = {"int": parse_int, "double": parse_double, "timestamp": parse_time, "string": F.expr}
+    return parsers[kind.simpleString()](text)
+
 
+def finite(number: str) -> Column:
+    """``number`` as a double, or null if it is NaN or infinite.
 
-def finite(number: Column) -> Column:
-    """``number``, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < math.inf, number)
+    The remainder by infinity is NaN for just those. Unlike a test, it evaluates ``number`` once.
+    """
+    return F.expr(f"nanvl(({number}) % double('Infinity'), NULL)")
 
 
-def is_header(line: Column) -> Column:
+def is_header(line: str) -> Column:
     """Whether a line or message value holds column names instead of a trip."""
-    return line.contains(HEADER_MARK)
+    return F.expr(f"contains({line}, '{HEADER_MARK}')")
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> Column:
     """Whether ``text`` is null, empty or all spaces."""
-    return text.isNull() | (F.trim(text) == "")
+    return F.expr(f"{text} IS NULL OR trim({text}) = ''")
 
 
-def is_record(line: Column) -> Column:
+def is_record(line: str) -> Column:
     """Whether a line or message value is meant as a trip, well formed or not."""
-    return ~is_blank(line) & ~is_header(line)
+    return ~(is_blank(line) | is_header(line))
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: str) -> Column:
     """All fields of a CSV line of unknown width, without their enclosing quotes."""
-    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    unquoted = f"regexp_extract_all({line} || ',', r'{_CSV_FIELD}', 1)"
+    return F.expr(f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))""")
 
 
-def csv_width(line: Column) -> Column:
+def csv_width(line: str) -> Column:
     """The number of fields in a CSV line; commas within quotes do not separate."""
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "")).otherwise(line)
-    return comma_width(unquoted)
+    without_quoted = comma_width(f"regexp_replace({line}, r'{_QUOTED}', '')")
+    return F.when(F.expr(line).contains('"'), without_quoted).otherwise(comma_width(line))
 
 
-def comma_width(text: Column) -> Column:
+def comma_width(text: str) -> Column:
     """The number of fields when every comma separates, as in message values."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
+    return F.expr(f"octet_length({text}) - octet_length(replace({text}, ',')) + 1")
 
 
-def short_id(trip_id: Column) -> Column:
+def short_id(trip_id: str = "id") -> Column:
     """A trip id without any lower-case ``i`` or ``d``, which usually leaves its number."""
-    return F.translate(trip_id, "id", "")
+    return F.expr(f"replace(replace({trip_id}, 'i'), 'd')")

@@ -5,21 +5,15 @@ They are SQL functions, which Spark inlines into the calling query, so no Python
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
-from cabstand.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES
-from cabstand.functions.geo import EARTH_RADIUS_KM
+from cabstand.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES, nth_name_sql
+from cabstand.functions.geo import haversine_km_sql
 
 _DISTANCE = f"""
     haversine_distance(lon1 DOUBLE, lat1 DOUBLE, lon2 DOUBLE, lat2 DOUBLE) RETURNS FLOAT
     RETURN CASE WHEN greatest(abs(lon1), abs(lat1), abs(lon2), abs(lat2)) < double('Infinity')
-        THEN float({2 * EARTH_RADIUS_KM} * nanvl(asin(sqrt(abs(
-            pow(sin((radians(lat2) - radians(lat1)) / 2), 2)
-            + cos(radians(lat1)) * cos(radians(lat2))
-                * pow(sin((radians(lon2) - radians(lon1)) / 2), 2)
-        ))), pi() / 2))
+        THEN float({haversine_km_sql("lon1", "lat1", "lon2", "lat2")})
     END
 """
 
@@ -36,11 +30,9 @@ def register_sql_functions(spark: SparkSession) -> None:
 
     Null or non-finite coordinates and calendar numbers out of range give null.
     """
-    lookups = [_lookup(function, names) for function, names in _NAME_LOOKUPS.items()]
+    lookups = [
+        f"{function}(number BIGINT) RETURNS STRING RETURN {nth_name_sql(names, 'number')}"
+        for function, names in _NAME_LOOKUPS.items()
+    ]
     for definition in (_DISTANCE, *lookups):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
-
-
-def _lookup(function: str, names: Sequence[str]) -> str:
-    cases = " ".join(f"WHEN {number} THEN '{name}'" for number, name in enumerate(names, 1))
-    return f"{function}(number BIGINT) RETURNS STRING RETURN CASE number {cases} END"

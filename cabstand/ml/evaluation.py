@@ -103,7 +103,7 @@ def backtest(
 ) -> DataFrame:
     """For each of the latest months: train on all earlier ones and measure on that month."""
     month = F.col("month")
-    by_month = training_rows(trips, year_month(F.col("pickup_datetime")).alias("month"))
+    by_month = training_rows(trips, year_month("pickup_datetime").alias("month"))
     rows, _ = forest.stage_for_training(by_month)
     latest = rows.select(month).distinct().orderBy(month.desc()).take(months + 1)
 

@@ -65,7 +65,7 @@ def feature_table(labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:
     """The features of all trips of both kinds, and whether a model can use each row."""
 
     def rows_of(trips: DataFrame, source: str, label: Column, needed: list[str]) -> DataFrame:
-        named = F.lit(source).alias("source"), short_id(F.col("id")).alias("id")
+        named = F.lit(source).alias("source"), short_id().alias("id")
         rows = with_features(trips).select(*named, *FEATURES, label.cast("int").alias("label"))
         return rows.withColumn("usable", all_present(needed))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,24 +59,33 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def routing_outcomes(
     trips: DataFrame, model: ExportedForest, thresholds: Sequence[int] = SWEPT_THRESHOLDS
 ) -> DataFrame:
-    """Per threshold: the trips routed long or short, rightly or wrongly, and those on the line."""
-    predicted, actual = F.col("prediction"), F.col("label")
+    """Per threshold: the trips routed long or short, rightly or wrongly, and those on the line.
+
+    Trips are counted once, on a grid that has a line at every threshold; each threshold then
+    takes its figures from those counts.
+    """
+    step = math.gcd(*thresholds) or 1
+    # Twice the number of steps on a line of the grid, and the odd number between two lines.
+    half_steps = f"floor(prediction / {step}) + ceil(prediction / {step})"
+    grid = model.score(training_rows(trips)).groupBy(
+        F.expr(f"({half_steps}) * {step} / 2 AS predicted"),
+        F.expr(f"ceil(label / {step}) * {step} AS actual"),
+    )
     outcomes = [
-        F.struct(
-            F.lit(seconds).alias("threshold"),
-            F.count_if((predicted > seconds) & (actual > seconds)).alias("long_right"),
-            F.count_if((predicted > seconds) & (actual <= seconds)).alias("long_wrong"),
-            F.count_if((predicted < seconds) & (actual <= seconds)).alias("short_right"),
-            F.count_if((predicted < seconds) & (actual > seconds)).alias("short_wrong"),
-            F.count_if(predicted == seconds).alias("unrouted"),
-        )
-        for seconds in thresholds
+        f"""named_struct(
+            'threshold', {limit},
+            'long_right', zeroifnull(sum(if(predicted > {limit} AND actual > {limit}, trips, 0))),
+            'long_wrong', zeroifnull(sum(if(predicted > {limit} AND actual <= {limit}, trips, 0))),
+            'short_right', zeroifnull(sum(if(predicted < {limit} AND actual <= {limit}, trips, 0))),
+            'short_wrong', zeroifnull(sum(if(predicted < {limit} AND actual > {limit}, trips, 0))),
+            'unrouted', zeroifnull(sum(if(predicted = {limit}, trips, 0)))
+        )"""
+        for limit in thresholds
     ]
-    right = F.col("long_right") + F.col("short_right")
-    wrong = F.col("long_wrong") + F.col("short_wrong")
+    right, wrong = F.expr("long_right + short_right"), F.expr("long_wrong + short_wrong")
     return (
-        model.score(training_rows(trips))
-        .agg(F.array(*outcomes).alias("outcomes"))
+        grid.agg(row_count().alias("trips"))
+        .agg(F.array(*map(F.expr, outcomes)).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumn("accuracy", F.try_divide(right, right + wrong))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,9 @@ from cabstand.functions.parsing import (
     parse_as,
     parse_time,
 )
-from cabstand.schemas import COORDINATES, LABELED, UNLABELED, all_text
+from cabstand.schemas import COORDINATES, LABELED, TIMES, UNLABELED, all_text
+
+_VALUE = "string(msg_value)"
 
 
 def typed_trips(trips: DataFrame) -> DataFrame:
@@ -24,18 +26,13 @@ def typed_trips(trips: DataFrame) -> DataFrame:
     Trips that are typed already stay as they are, so jobs can take either kind.
     """
     kinds = dict(trips.dtypes)
-    times = [name for name in ("pickup_datetime", "dropoff_datetime") if kinds.get(name) == "string"]
-    return trips.withColumns(
-        {name: parse_time(F.col(name)) for name in times}
-        | {name: finite(F.col(name)) for name in COORDINATES if name in kinds}
-    )
+    times = {name: parse_time(name) for name in TIMES if kinds.get(name) == "string"}
+    return trips.withColumns(times | {name: finite(name) for name in COORDINATES if name in kinds})
 
 
 def with_float_coordinates(trips: DataFrame) -> DataFrame:
     """Give coordinates the precision of a float, with which live requests are scored."""
-    return trips.withColumns(
-        {name: finite(F.col(name).cast("float").cast("double")) for name in COORDINATES}
-    )
+    return trips.withColumns({name: finite(f"float({name})") for name in COORDINATES})
 
 
 def decode_lines(lines: DataFrame, layout: StructType = LABELED) -> DataFrame:
@@ -45,17 +42,19 @@ def decode_lines(lines: DataFrame, layout: StructType = LABELED) -> DataFrame:
     """
     fields = F.from_csv("line_text", all_text(layout).simpleString(), CSV_QUOTING)
     source = [name for name in lines.columns if name != "line_text"]
-    records = lines.where(is_record(F.col("line_text"))).select(*source, fields.alias("fields"))
-    typed = [
-        parse_as(F.col(f"fields.{field.name}"), field.dataType).alias(field.name)
-        for field in layout
-    ]
-    return records.select(*source, *typed)
+    typed = {field.name: parse_as(f"fields.{field.name}", field.dataType) for field in layout}
+    records = record_lines(lines).select(*source, fields.alias("fields"))
+    return records.withColumns(typed).drop("fields")
+
+
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor a header."""
+    return lines.where(is_record("line_text"))
 
 
 def as_text(messages: DataFrame) -> DataFrame:
     """Messages with key and value as UTF-8 text."""
-    return messages.withColumns({"msg_key": F.col("msg_key").cast("string"), "msg_value": _value()})
+    return messages.withColumns({"msg_key": F.expr("string(msg_key)"), "msg_value": F.expr(_VALUE)})
 
 
 def decode_messages(messages: DataFrame, layout: StructType = LABELED) -> DataFrame:
@@ -65,12 +64,13 @@ def decode_messages(messages: DataFrame, layout: StructType = LABELED) -> DataFr
     are null and surplus ones ignored. The id is trimmed; other text stays as it was sent.
     """
     split = as_text(messages).withColumn("fields", F.split("msg_value", ","))
-    typed = {
-        field.name: parse_as(F.get("fields", position), field.dataType)
-        for position, field in enumerate(layout)
-    }
-    typed["id"] = F.trim(typed["id"])
-    return split.withColumns({"field_count": F.array_size("fields"), **typed}).drop("fields")
+    texts = [f"get(fields, {position}) AS {name}" for position, name in enumerate(layout.names)]
+    typed = {field.name: parse_as(field.name, field.dataType) for field in layout}
+    return (
+        split.selectExpr("*", "array_size(fields) AS field_count", *texts)
+        .withColumns(typed | {"id": F.trim("id")})
+        .drop("fields")
+    )
 
 
 def decode_requests(messages: DataFrame) -> DataFrame:
@@ -80,20 +80,15 @@ def decode_requests(messages: DataFrame) -> DataFrame:
 
 def record_messages(messages: DataFrame) -> DataFrame:
     """The messages that are neither blank nor a header."""
-    return messages.where(is_record(_value()))
+    return messages.where(is_record(_VALUE))
 
 
 def identified_messages(messages: DataFrame) -> DataFrame:
     """The messages that name a trip, with its trimmed ``id``; other fields do not matter."""
-    trip_id = F.trim(F.substring_index(_value(), ",", 1))
-    return messages.where(~is_header(_value()) & (trip_id != "")).withColumn("id", trip_id)
+    trip_id = F.expr(f"trim(substring_index({_VALUE}, ',', 1))")
+    return messages.where(~is_header(_VALUE) & (trip_id != "")).withColumn("id", trip_id)
 
 
 def complete_trips(messages: DataFrame) -> DataFrame:
     """Decode the messages that name a trip and have exactly the fields of a finished one."""
-    complete = identified_messages(messages).where(comma_width(_value()) == len(LABELED))
-    return decode_messages(complete)
-
-
-def _value() -> Column:
-    return F.col("msg_value").cast("string")
+    return decode_messages(identified_messages(messages).where(comma_width(_VALUE) == len(LABELED)))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count, total
-from cabstand.functions.geo import EARTH_RADIUS_KM, arc_km, haversine, point
+from cabstand.functions.geo import EARTH_RADIUS_KM, arc_km_sql
 from cabstand.operators.joins import broadcast_if_small, row_bytes, sized_lookup
 from cabstand.schemas import COORDINATES, TRIP_ENDS
 from cabstand.sources.workspace import stage, stage_and_measure
@@ -162,13 +162,13 @@ def _promising_leaves(probes: DataFrame, levels: list[DataFrame], tolerance: Tol
 
 def _least_km_to_box(end: str) -> Column:
     """A lower bound on the sphere, which also holds across the date line and near the poles."""
-    longitude, latitude = point(end)
-    (west, south), (east, north) = point(f"least_{end}"), point(f"greatest_{end}")
-    from_middle = F.abs(F.pmod(longitude - (west + east) / 2 + 180, F.lit(360)) - 180)
-    across = F.radians(F.greatest(from_middle - (east - west) / 2, F.lit(0)))
-    along = F.radians(F.greatest(south - latitude, latitude - north, F.lit(0)))
-    narrowest = F.cos(F.radians(F.greatest(F.abs(south), F.abs(north))))
-    return arc_km(haversine(along) + F.cos(F.radians(latitude)) * narrowest * haversine(across))
+    lon, lat = f"{end}_longitude", f"{end}_latitude"
+    from_middle = f"abs(pmod({lon} - (least_{lon} + greatest_{lon}) / 2 + 180, 360) - 180)"
+    across = f"radians(greatest({from_middle} - (greatest_{lon} - least_{lon}) / 2, 0))"
+    along = f"radians(greatest(least_{lat} - {lat}, {lat} - greatest_{lat}, 0))"
+    narrowest = f"cos(radians(greatest(abs(least_{lat}), abs(greatest_{lat}))))"
+    parallel = f"cos(radians({lat})) * {narrowest} * pow(sin({across} / 2), 2)"
+    return F.expr(arc_km_sql(f"pow(sin({along} / 2), 2) + {parallel}"))
 
 
 def _compare(probes: DataFrame, leaves: DataFrame, k: int) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count, total
 from cabstand.functions.calendar import year_month
-from cabstand.functions.parsing import csv_fields, csv_width, is_blank, is_record
-from cabstand.operators.decode import decode_lines, typed_trips
+from cabstand.functions.parsing import csv_width
+from cabstand.operators.decode import decode_lines, record_lines, typed_trips
 from cabstand.operators.joins import broadcast_if_small, row_bytes
 from cabstand.operators.rows import latest_per_key
 from cabstand.schemas import LABELED
@@ -19,6 +19,8 @@ from cabstand.sources.workspace import job_folder, stage_and_measure
 
 UNKNOWN_MONTH = "unknown"
 
+_BLANK_FIRST_FIELD = r'\A(?: *|" *"),'
+
 
 class MonthlyArchive:
     """Typed trips in one folder per pickup month, ``unknown`` holding those without a time.
@@ -109,7 +111,7 @@ class MergedTrips:
 
     def merge(self, lines: DataFrame, into: DataFrame | None = None) -> None:
         """Merge numbered CSV lines into the table, or start the table anew from ``into``."""
-        judged = lines.where(is_record(F.col("line_text"))).withColumn("reason", _refusal())
+        judged = record_lines(lines).withColumn("reason", _refusal())
         accepted = judged.where(F.col("reason").isNull()).drop("reason")
         merged = merge_by_id(self.read() if into is None else into, decode_lines(accepted))
         with self._folder.new_version() as version:
@@ -151,13 +153,11 @@ def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pickup_month() -> Column:
-    month = year_month(F.col("pickup_datetime"))
-    return F.coalesce(month, F.lit(UNKNOWN_MONTH)).alias("pickup_month")
+    return F.coalesce(year_month("pickup_datetime"), F.lit(UNKNOWN_MONTH)).alias("pickup_month")
 
 
 def _refusal() -> Column:
     """Why a record cannot be merged; null if it can."""
-    text = F.col("line_text")
-    return F.when(csv_width(text) != len(LABELED), "field_count").when(
-        is_blank(F.get(csv_fields(text), 0)), "no_id"
-    )
+    wrong_width = csv_width("line_text") != len(LABELED)
+    no_id = F.col("line_text").rlike(_BLANK_FIRST_FIELD)
+    return F.when(wrong_width, "field_count").when(no_id, "no_id")

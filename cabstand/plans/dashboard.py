@@ -36,7 +36,7 @@ def wide_trips(trips: DataFrame) -> DataFrame:
     """Typed trips with a shortened id, calendar fields for both ends, and the distance."""
     return (
         typed_trips(trips)
-        .withColumn("id", short_id(F.col("id")))
+        .withColumn("id", short_id())
         .select("*", *calendar_fields("pickup"), *calendar_fields("dropoff"), distance_field())
     )
 

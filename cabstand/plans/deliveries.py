@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from cabstand.functions.parsing import (
     DECIMAL_NUMBER,
     csv_fields,
     csv_width,
+    finite,
     is_header,
     is_record,
-    parse_as,
+    parse_double,
+    parse_int,
     parse_time,
 )
 from cabstand.schemas import LABELED
 from cabstand.sources.tables import read_table
 
+# The types that can be inferred, narrowest first, each with the kinds of value that it can hold.
+_HOLDS = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "timestamp": ["timestamp"],
+}
+
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _ANY_NUMBER = rf"\A(?:{DECIMAL_NUMBER}|NaN|-?Infinity)\z"
 
@@ -28,12 +38,11 @@ def header_report(lines: DataFrame, layout: StructType = LABELED) -> DataFrame:
     ``status`` is ``ok``, ``reordered``, ``different`` or ``no_header``. Names compare trimmed and
     in lower case.
     """
-    text = F.col("line_text")
     marked = lines.select(
         "file_name",
         "line_no",
-        F.when(is_header(text), text).alias("header"),
-        F.when(is_record(text), csv_width(text)).alias("width"),
+        F.when(is_header("line_text"), F.col("line_text")).alias("header"),
+        F.when(is_record("line_text"), csv_width("line_text")).alias("width"),
     )
     files = marked.groupBy("file_name").agg(
         F.min_by("header", "line_no").alias("header"),
@@ -72,25 +81,23 @@ def field_type_report(lines: DataFrame, layout: StructType = LABELED) -> DataFra
 
     Only lines with as many fields as ``layout`` count. Values are trimmed, empty ones ignored.
     """
-    text, value = F.col("line_text"), F.col("value")
     values = (
-        lines.where(~is_header(text) & (csv_width(text) == len(layout)))
-        .select("file_name", F.posexplode(csv_fields(text)).alias("position", "value"))
-        .withColumn("value", F.nullif(F.trim(value), F.lit("")))
+        lines.where(~is_header("line_text") & (csv_width("line_text") == len(layout)))
+        .select("file_name", F.posexplode(csv_fields("line_text")).alias("position", "value"))
+        .withColumn("value", F.trim("value"))
+        .withColumn("kind", _kind_of_value())
     )
-    fits = _type_tests(value)
     fields = values.groupBy("file_name", "position").agg(
-        F.count(value).alias("value_count"),
-        F.count_if(value.isNotNull() & _breaks_layout(value, layout)).alias("unreadable"),
-        *(F.count_if(test).alias(kind) for kind, test in fits.items()),
+        F.count("kind").alias("value_count"),
+        F.count_if(_breaks_layout(layout)).alias("unreadable"),
+        *(F.bool_and(F.col("kind").isin(kinds)).alias(name) for name, kinds in _HOLDS.items()),
     )
-    counted = F.col("value_count")
-    fitting = [F.when((counted > 0) & (F.col(kind) == counted), kind) for kind in fits]
+    narrowest = F.coalesce(*(F.when(F.col(name), name) for name in _HOLDS), F.lit("string"))
     return fields.select(
         "file_name",
         F.get(F.lit(layout.names), "position").alias("field_name"),
         "value_count",
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        narrowest.alias("inferred_type"),
         "unreadable",
     )
 
@@ -100,20 +107,28 @@ def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_type_report(read_table(spark, data_dir, "trip_file_lines"))
 
 
-def _type_tests(value: Column) -> dict[str, Column]:
-    """Whether ``value`` fits each type that can be inferred, narrowest type first."""
-    whole = F.regexp_extract(value, _WHOLE_NUMBER, 0).try_cast("bigint")
-    return {
-        "int": whole.between(-(2**31), 2**31 - 1),
-        "bigint": whole.isNotNull(),
-        "double": value.rlike(_ANY_NUMBER),
-        "timestamp": parse_time(value).isNotNull(),
-    }
+def _kind_of_value() -> Column:
+    """The narrowest type that holds ``value``; null if it is empty."""
+    value = F.col("value")
+    whole = F.when(value.rlike(_WHOLE_NUMBER), value).try_cast("bigint")
+    return (
+        F.when(value == "", None)
+        .when(parse_time("value").isNotNull(), "timestamp")
+        .when(~value.rlike(_ANY_NUMBER), "string")
+        .when(value.contains(".") | whole.isNull(), "double")
+        .when(value.try_cast("int").isNull(), "bigint")
+        .otherwise("int")
+    )
 
 
-def _breaks_layout(value: Column, layout: StructType) -> Column:
-    tests = []
-    for kind in (IntegerType(), DoubleType(), TimestampType()):
-        positions = [position for position, field in enumerate(layout) if field.dataType == kind]
-        tests.append(F.when(F.col("position").isin(positions), parse_as(value, kind).isNull()))
-    return F.coalesce(*tests)
+def _breaks_layout(layout: StructType) -> Column:
+    """Whether the declared type cannot read ``value``; only one of another kind is parsed again."""
+    kind = F.col("kind")
+    declared = F.get(F.lit([field.dataType.simpleString() for field in layout]), "position")
+    return (
+        F.when(kind.isNull() | (declared == "string"), False)
+        .when(kind == declared, (kind == "double") & finite("try_cast(value AS DOUBLE)").isNull())
+        .when(declared == "int", parse_int("value").isNull())
+        .when(declared == "double", parse_double("value").isNull())
+        .otherwise(True)
+    )

@@ -11,9 +11,8 @@ from cabstand.functions.aggregates import mean_positive_duration, row_count, tot
 from cabstand.functions.geo import (
     MERCATOR_MAX_LATITUDE,
     grid_cell,
-    haversine_km,
+    km_from,
     map_tile,
-    point,
     route_cells,
     valid_point,
     valid_route,
@@ -145,7 +144,7 @@ def pickup_rings(
         )
     return (
         trips.where(valid_point("pickup"))
-        .withColumn("metres", haversine_km(*map(F.lit, place), *point("pickup")) * 1000)
+        .withColumn("metres", km_from(place, "pickup") * 1000)
         .agg(F.array(*rings).alias("rings"))
         .select(F.inline("rings"))
     )

@@ -10,7 +10,7 @@ from cabstand.functions.geo import point, travel_speed, trip_km, valid_route
 from cabstand.functions.parsing import finite, parse_time
 from cabstand.operators.decode import typed_trips
 from cabstand.operators.joins import join_lookup
-from cabstand.schemas import COORDINATES
+from cabstand.schemas import COORDINATES, TIMES
 from cabstand.sources.tables import read_table
 
 LONGEST_PLAUSIBLE_SECONDS = 21_600
@@ -109,24 +109,22 @@ def audit_trip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_ids(trips: DataFrame) -> DataFrame:
     """Per trimmed id with several rows: its copies, its different versions and where they differ.
 
-    Values compare as stored, null being a value like any other.
+    Values compare as stored, null being a value like any other. Most ids occur once, so a first
+    pass over the ids alone finds the few whose rows have to be compared.
     """
     fields = [name for name in trips.columns if name != "id"]
+    named = trips.withColumn("id", F.trim("id")).where(F.col("id") != "")
+    repeated = named.groupBy("id").count().where("count > 1").select("id")
     versions = (
-        trips.withColumn("id", F.trim("id"))
-        .where(F.col("id") != "")
+        join_lookup(named, repeated, ["id"], "left_semi")
         .groupBy("id", *fields)
         .agg(row_count().alias("copies"))
     )
     differing = [F.when(_varies(name), F.lit(name)) for name in fields]
-    return (
-        versions.groupBy("id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            row_count().alias("versions"),
-            F.concat_ws(",", *differing).alias("differing_fields"),
-        )
-        .where(F.col("copies") > 1)
+    return versions.groupBy("id").agg(
+        F.sum("copies").alias("copies"),
+        row_count().alias("versions"),
+        F.concat_ws(",", *differing).alias("differing_fields"),
     )
 
 
@@ -170,10 +168,10 @@ def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_unreadable(name: str) -> Column:
-    stored = F.col(name)
-    if name.endswith("_datetime"):
-        return stored.isNotNull() & parse_time(stored.cast("string")).isNull()
-    return stored.isNotNull() & finite(stored).isNull() if name in COORDINATES else F.lit(False)
+    if name not in (*TIMES, *COORDINATES):
+        return F.lit(False)
+    reading = parse_time(f"string({name})") if name in TIMES else finite(name)
+    return F.col(name).isNotNull() & reading.isNull()
 
 
 def _is_blank_text(name: str) -> Column:

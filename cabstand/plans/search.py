@@ -31,8 +31,8 @@ def text_documents(trips: DataFrame) -> DataFrame:
     return typed_trips(trips).select(
         "id",
         F.col("store_and_fwd_flag").alias("flag"),
-        weekday_name(F.dayofweek("pickup_datetime")).alias("weekday"),
-        month_name(F.month("pickup_datetime")).alias("month"),
+        weekday_name("pickup_datetime").alias("weekday"),
+        month_name("pickup_datetime").alias("month"),
         "pickup_datetime",
     )
 

@@ -122,7 +122,7 @@ def daily_id_sketches(messages: DataFrame) -> DataFrame:
 
 def distinct_ids_by_span(sketches: DataFrame) -> DataFrame:
     """Messages and estimated distinct ids per day, per month and overall, from sketches alone."""
-    spans = F.array(F.col("day").cast("string"), year_month(F.col("day")), F.lit("all"))
+    spans = F.array(F.col("day").cast("string"), year_month("day"), F.lit("all"))
     return (
         sketches.select(F.explode(spans).alias("time_span"), "messages", "ids")
         .groupBy("time_span")

@@ -46,6 +46,7 @@ UNLABELED = StructType(
 )
 
 COORDINATES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+TIMES = ("pickup_datetime", "dropoff_datetime")
 TRIP_ENDS = ("pickup", "dropoff")
 
 # A message as a consumer of a topic gets it.

@@ -74,11 +74,11 @@ def stream_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_verdict(messages: DataFrame) -> DataFrame:
     """Decode messages and add ``verdict``: the first thing that is wrong with each, or ``ok``."""
-    value, fields = F.col("msg_value"), F.col("field_count")
+    fields = F.col("field_count")
     numbers = [field.name for field in LABELED if isinstance(field.dataType, NumericType)]
     verdict = (
-        F.when(is_blank(value), "blank")
-        .when(is_header(value), "header")
+        F.when(is_blank("msg_value"), "blank")
+        .when(is_header("msg_value"), "header")
         .when(fields == len(UNLABELED), "unlabeled_layout")
         .when(fields != len(LABELED), "field_count")
         .when(F.col("id") == "", "no_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.functions.aggregates import row_count, total
+from cabstand.functions.calendar import DAYS_PER_WEEK
 from cabstand.functions.geo import (
     ROUTE,
     grid_cell,
@@ -34,7 +35,6 @@ from cabstand.streaming.runner import EVERY_TEN_SECONDS, drain, start_batches
 
 FEWEST_SURGE_TRIPS = 3
 SURGE_FACTOR = 3
-DAYS_PER_WEEK = 7
 
 # A sketch of this many routes overestimates none by more than about 0.02% of all messages.
 TRACKED_ROUTES = 12_000
