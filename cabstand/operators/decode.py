@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,11 +63,12 @@ def decode_messages(messages: DataFrame, layout: StructType = LABELED) -> DataFr
     Every comma separates, since quotes mean nothing in a message. Missing and unreadable fields
     are null and surplus ones ignored. The id is trimmed; other text stays as it was sent.
     """
-    split = as_text(messages).withColumn("fields", F.split("msg_value", ","))
-    texts = [f"get(fields, {position}) AS {name}" for position, name in enumerate(layout.names)]
+    texts = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(layout.names)}
     typed = {field.name: parse_as(field.name, field.dataType) for field in layout}
     return (
-        split.selectExpr("*", "array_size(fields) AS field_count", *texts)
+        as_text(messages)
+        .withColumn("fields", F.split("msg_value", ","))
+        .withColumns({"field_count": F.array_size("fields"), **texts})
         .withColumns(typed | {"id": F.trim("id")})
         .drop("fields")
     )
@@ -85,10 +86,17 @@ def record_messages(messages: DataFrame) -> DataFrame:
 
 def identified_messages(messages: DataFrame) -> DataFrame:
     """The messages that name a trip, with its trimmed ``id``; other fields do not matter."""
-    trip_id = F.expr(f"trim(substring_index({_VALUE}, ',', 1))")
-    return messages.where(~is_header(_VALUE) & (trip_id != "")).withColumn("id", trip_id)
+    return messages.where(_names_trip()).withColumn("id", _trip_id())
 
 
 def complete_trips(messages: DataFrame) -> DataFrame:
     """Decode the messages that name a trip and have exactly the fields of a finished one."""
-    return decode_messages(identified_messages(messages).where(comma_width(_VALUE) == len(LABELED)))
+    return decode_messages(messages.where(_names_trip() & (comma_width(_VALUE) == len(LABELED))))
+
+
+def _trip_id() -> Column:
+    return F.expr(f"trim(substring_index({_VALUE}, ',', 1))")
+
+
+def _names_trip() -> Column:
+    return ~is_header(_VALUE) & (_trip_id() != "")

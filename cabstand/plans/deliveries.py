@@ -50,7 +50,7 @@ def header_report(lines: DataFrame, layout: StructType = LABELED) -> DataFrame:
         F.count("width").alias("records"),
         F.count_if(F.col("width") != len(layout)).alias("wrong_width"),
     )
-    spelled = F.transform(csv_fields(F.col("header")), lambda name: F.lower(F.trim(name)))
+    spelled = F.transform(csv_fields("header"), lambda name: F.lower(F.trim(name)))
     names, declared = F.col("names"), F.lit(layout.names)
     status = (
         F.when(names.isNull(), "no_header")
