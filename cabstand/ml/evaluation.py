@@ -2,58 +2,36 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count
 from cabstand.functions.calendar import year_month
 from cabstand.ml import forest
-from cabstand.ml.features import held_out, is_ordinary, training_rows
+from cabstand.ml.features import FEATURES, held_out, ordinary_rows, training_rows
 from cabstand.ml.forest import ForestSettings
 from cabstand.ml.metrics import mae, rmse
-from cabstand.operators.rows import literal_rows, where_computed
+from cabstand.ml.pooling import pool, training_set
+from cabstand.operators.enrich import picked_up_in
+from cabstand.operators.rows import literal_rows
 from cabstand.sources.tables import read_table
-from cabstand.sources.workspace import stage_and_measure
-
-
-class Split(NamedTuple):
-    """Rows to train on and rows to test on. ``mean_label`` is that of the training rows."""
-
-    train: DataFrame
-    test: DataFrame
-    train_rows: int
-    test_rows: int
-    mean_label: float
-
-
-def split_rows(trips: DataFrame, *kept: str, only: Column | None = None) -> Split:
-    """Stage the usable trips, or ``only`` some of them, and split off the held-out ones."""
-    is_test = F.col("held_out")
-    rows = training_rows(trips, *kept, held_out())
-    rows, measured = forest.stage_for_training(
-        rows if only is None else where_computed(rows, only),
-        train_rows=F.count_if(~is_test),
-        test_rows=F.count_if(is_test),
-        mean_label=F.avg(F.when(~is_test, F.col("label"))),
-    )
-    figures = (measured[name] for name in ("train_rows", "test_rows", "mean_label"))
-    return Split(rows.where(~is_test), rows.where(is_test), *figures)
+from cabstand.sources.workspace import stage, stage_and_measure
 
 
 def holdout_predictions(trips: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Predict each held-out trip, and set the forest's overall errors beside those of the mean."""
-    split = split_rows(trips, "id")
-    predicted = forest.predict(forest.fit_forest(split.train, settings), split.test)
+    training = training_set(training_rows(trips.where(~held_out())))
+    unseen = training_rows(trips.where(held_out()), "id")
+    predicted = forest.predict(forest.fit_forest(training, settings), unseen)
     predictions, errors = stage_and_measure(
         predicted.select("id", "label", "prediction"),
         rmse=rmse(),
         mae=mae(),
-        baseline_rmse=rmse(split.mean_label),
-        baseline_mae=mae(split.mean_label),
+        baseline_rmse=rmse(training.mean_label),
+        baseline_mae=mae(training.mean_label),
     )
     overall = [F.lit(value).cast("double").alias(name) for name, value in errors.items()]
     return predictions.select("*", *overall)
@@ -64,30 +42,29 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_predictions(read_table(spark, data_dir, "labeled_trips"))
 
 
-def regressor_comparison(trips: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def regressor_comparison(
+    trips: DataFrame, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Held-out errors of the mean, a line, one tree and the forest, all on ordinary trips."""
-    split = split_rows(trips, only=is_ordinary())
-    line = LinearRegression(featuresCol=forest.RAW_VECTOR, solver="normal")
-    tree = DecisionTreeRegressor(
-        featuresCol=forest.RAW_VECTOR, maxDepth=settings.max_depth, seed=settings.seed
-    )
-    learners = {
-        "linear": Pipeline(stages=[forest.assembler(), line]),
-        "tree": Pipeline(stages=[forest.assembler(), tree]),
-        "forest": forest.forest_pipeline(settings),
+    seen, unseen = (ordinary_rows(trips.where(part)) for part in (~held_out(), held_out()))
+    training = training_set(seen)
+    tree = DecisionTreeRegressor(**settings.tree_params())
+    fits = {
+        "linear": lambda: _fit_line(seen),
+        "tree": lambda: forest.fit_scaled(tree, training),
+        "forest": lambda: forest.fit_forest(training, settings),
     }
-    models = forest.fit_each(
-        trips.sparkSession, lambda learner: forest.fit(learner, split.train), learners.values()
-    )
-    predicted = split.test.withColumn("mean", F.lit(split.mean_label))
-    for name, model in zip(learners, models):
+    models = forest.fit_each(trips.sparkSession, lambda fit: fit(), fits.values())
+    predicted = unseen.withColumn("mean", F.lit(training.mean_label))
+    for name, model in zip(fits, models):
         predicted = forest.predict(model, predicted).withColumnRenamed("prediction", name)
-    names = ["mean", *learners]
-    errors = predicted.agg(*(F.array(rmse(name), mae(name)).alias(name) for name in names)).first()
+    names = ["mean", *fits]
+    both_errors = [F.array(rmse(name), mae(name)).alias(name) for name in names]
+    errors = predicted.agg(row_count().alias("trips"), *both_errors).first()
     best = min(names, key=lambda name: (errors[name][0] or 0.0, name))
     return literal_rows(
         trips.sparkSession,
-        [(name, split.train_rows, split.test_rows, *errors[name], name == best) for name in names],
+        [(name, training.trips, errors.trips, *errors[name], name == best) for name in names],
         "model_name string, train_rows bigint, test_rows bigint, rmse double, mae double,"
         " is_best boolean",
     )
@@ -104,14 +81,15 @@ def backtest(
     """For each of the latest months: train on all earlier ones and measure on that month."""
     month = F.col("month")
     by_month = training_rows(trips, year_month("pickup_datetime").alias("month"))
-    rows, _ = forest.stage_for_training(by_month)
-    latest = rows.select(month).distinct().orderBy(month.desc()).take(months + 1)
+    pools = stage(pool(by_month, "month"))
+    latest = pools.select(month).distinct().orderBy(month.desc()).take(months + 1)
 
     def test_month(tested: str) -> tuple:
-        past = rows.where(month < tested)
-        train_rows, mean_label = past.agg(row_count(), F.avg("label")).first()
-        predicted = forest.predict(forest.fit_forest(past, settings), rows.where(month == tested))
-        return tested, train_rows, *predicted.agg(row_count(), mae(mean_label), mae(), rmse()).first()
+        past = training_set(pools.where(month < tested))
+        unseen = training_rows(trips.where(picked_up_in(tested)))
+        predicted = forest.predict(forest.fit_forest(past, settings), unseen)
+        errors = predicted.agg(row_count(), mae(past.mean_label), mae(), rmse()).first()
+        return tested, past.trips, *errors
 
     # The earliest month taken only proves that the others have a past.
     tested_months = [row.month for row in latest[:-1]]
@@ -126,3 +104,10 @@ def backtest(
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test monthly retraining: train on the past, measure on the month that follows."""
     return backtest(read_table(spark, data_dir, "labeled_trips"))
+
+
+def _fit_line(rows: DataFrame) -> PipelineModel:
+    """Least squares with an intercept. It needs exact distances, so it reads trips, not pools."""
+    assembler = VectorAssembler(inputCols=[*FEATURES], outputCol=forest.RAW_VECTOR)
+    line = LinearRegression(featuresCol=forest.RAW_VECTOR, solver="normal")
+    return Pipeline(stages=[assembler, line]).fit(rows)

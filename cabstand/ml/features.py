@@ -16,14 +16,9 @@ from cabstand.sources.versions import VersionedTable
 from cabstand.sources.workspace import job_folder
 
 # The model's inputs, in the order of its feature vector.
-FEATURES = (
-    "vendor_id",
-    "passenger_count",
-    "pickup_month",
-    "pickup_dayofweek",
-    "pickup_hour",
-    "haversine_distance_km",
-)
+WHOLE_FEATURES = ("vendor_id", "passenger_count", "pickup_month", "pickup_dayofweek", "pickup_hour")
+DISTANCE = "haversine_distance_km"
+FEATURES = (*WHOLE_FEATURES, DISTANCE)
 FEATURE_COLUMNS = (
     "vendor_id int, passenger_count int, pickup_month int, pickup_dayofweek int, pickup_hour int,"
     " haversine_distance_km float"
@@ -51,12 +46,17 @@ def training_rows(trips: DataFrame, *kept: Column | str) -> DataFrame:
     return scorable_rows(labeled).select(*kept, *FEATURES, F.col("trip_duration").alias("label"))
 
 
+def ordinary_rows(trips: DataFrame) -> DataFrame:
+    """The training rows without the outliers of faulty meters."""
+    return where_computed(training_rows(trips), is_ordinary())
+
+
 def held_out() -> Column:
     """Whether a trip is kept from training: its id ends in 0 or 5, so its repeats are kept too."""
     return F.right(F.rtrim("id"), F.lit(1)).isin("0", "5").eqNullSafe(True).alias("held_out")
 
 
-def is_ordinary(seconds: str = "label", km: str = "haversine_distance_km") -> Column:
+def is_ordinary(seconds: str = "label", km: str = DISTANCE) -> Column:
     """Whether duration and distance are those of a real ride rather than of a faulty meter."""
     return F.col(seconds).between(*ORDINARY_SECONDS) & (F.col(km) <= ORDINARY_MAX_KM)
 

@@ -1,0 +1,91 @@
+"""Training trips pooled by their features, so that a forest learns from one scan of any archive.
+
+To a tree, trips with equal features matter only by their number and their mean label. Five of the
+features are small whole numbers, and a tree sees the sixth, the distance, only in 32 bins. Trips
+that agree in the five and lie in the same narrow band of distances therefore become one weighted
+row. Every trip counts, but the number of pools levels off however many trips there are, and the
+many passes of a fit read the pools alone.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cabstand.functions.aggregates import row_count, total
+from cabstand.ml.features import DISTANCE, FEATURES, WHOLE_FEATURES
+from cabstand.sources.workspace import stage_and_measure
+
+# A band spans 65 metres plus 6.5% of its distance, which is about the width of a tree's finest bin.
+BANDS_PER_FACTOR_E = 16
+POOLS_PER_TASK = 80_000
+
+_SUMS = ("trips", "label_sum", "km_sum", "km_squares")
+
+
+class NoTrainingRows(ValueError):
+    """No trip has everything that a model needs to learn from."""
+
+
+class TrainingSet(NamedTuple):
+    """``rows`` has the features, the mean ``label`` and the weight ``trips`` of every pool.
+
+    The other figures are exact ones of the trips themselves; ``deviations`` are the sample
+    standard deviations of the features.
+    """
+
+    rows: DataFrame
+    trips: int
+    mean_label: float
+    deviations: list[float]
+
+
+def pool(rows: DataFrame, *apart: str) -> DataFrame:
+    """Pool training rows, or merge earlier pools, without mixing the values of ``apart``.
+
+    A pool takes the distance of one of its trips, chosen by hash. The distances thus stay
+    distributed as they were, and so do the bins that a tree makes of them.
+    """
+    km = F.col(DISTANCE).cast("double")
+    if "label" in rows.columns:
+        rows = rows.withColumns(dict(zip(_SUMS, [F.lit(1), F.col("label"), km, km * km])))
+    band = F.floor(F.log1p(km) * BANDS_PER_FACTOR_E).alias("band")
+    chosen = F.min_by(DISTANCE, F.xxhash64(*FEATURES)).alias(DISTANCE)
+    grouped = rows.groupBy(*apart, *WHOLE_FEATURES, band)
+    return grouped.agg(chosen, *(F.sum(name).alias(name) for name in _SUMS)).drop("band")
+
+
+def training_set(rows: DataFrame, *apart: str) -> TrainingSet:
+    """Pool training rows, or merge pools, and lay them out for fitting.
+
+    Bagging draws by row position. The layout depends on the trips alone, not on their files or
+    order, so the same trips and seed give the same forest, also when a task has to run again.
+    """
+    pools, measured = stage_and_measure(
+        pool(rows, *apart),
+        pools=row_count(),
+        trips=total("trips"),
+        mean_label=F.try_divide(F.sum("label_sum"), F.sum("trips")),
+        deviations=F.array(*map(_deviation, FEATURES)),
+    )
+    tasks = math.ceil(measured.pop("pools") / POOLS_PER_TASK)
+    if not tasks:
+        raise NoTrainingRows("no trip has all the features and a duration")
+    weighted = pools.select(*FEATURES, F.expr("label_sum / trips AS label"), "trips")
+    # Ordered by distance, neighbouring rows take the same branches, which speeds up a fit.
+    order = [DISTANCE, *WHOLE_FEATURES, "label"]
+    return TrainingSet(weighted.repartition(tasks, *order).sortWithinPartitions(*order), **measured)
+
+
+def _deviation(feature: str) -> Column:
+    """The sample standard deviation over all trips of the pools; 0 for a single trip."""
+    if feature == DISTANCE:
+        values, squares = F.sum("km_sum"), F.sum("km_squares")
+    else:
+        weighted = F.col(feature).cast("double") * F.col("trips")
+        values, squares = F.sum(weighted), F.sum(weighted * F.col(feature))
+    variance = F.try_divide(squares - values * values / F.sum("trips"), F.sum("trips") - 1)
+    return F.sqrt(F.greatest(variance, F.lit(0.0)))

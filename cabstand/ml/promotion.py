@@ -8,12 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.aggregates import row_count
 from cabstand.ml import forest
-from cabstand.ml.evaluation import split_rows
 from cabstand.ml.exported_forest import ExportedForest
-from cabstand.ml.features import is_ordinary
+from cabstand.ml.features import held_out, ordinary_rows, training_rows
 from cabstand.ml.forest import ForestSettings
 from cabstand.ml.metrics import mae
+from cabstand.ml.pooling import training_set
 from cabstand.operators.rows import literal_rows
 from cabstand.sources.tables import read_table
 from cabstand.sources.versions import Version, VersionedFolder
@@ -58,19 +59,20 @@ def challenge(
     """
     spark = trips.sparkSession
     serving = ExportedForest.load(spark, registry.serving().path)
-    split = split_rows(trips, only=F.col("held_out") | is_ordinary())
-    candidate = forest.fit_forest(split.train, settings)
+    training = training_set(ordinary_rows(trips.where(~held_out())))
+    candidate = forest.fit_forest(training, settings)
     errors = (
-        serving.score(forest.predict(candidate, split.test), "saved")
+        serving.score(forest.predict(candidate, training_rows(trips.where(held_out()))), "saved")
         .agg(
-            mae(split.mean_label).alias("baseline_mae"),
+            row_count().alias("test_rows"),
+            mae(training.mean_label).alias("baseline_mae"),
             mae("saved").alias("saved_mae"),
             mae().alias("candidate_mae"),
         )
         .first()
     )
-    promoted = split.test_rows > 0 and errors.candidate_mae < errors.saved_mae
-    scores = {"train_rows": split.train_rows, "test_rows": split.test_rows, **errors.asDict()}
+    promoted = errors.test_rows > 0 and errors.candidate_mae < errors.saved_mae
+    scores = {"train_rows": training.trips, **errors.asDict()}
     exported = ExportedForest.of_pipeline(spark, candidate)
     registry.register(exported, serving=promoted, settings=asdict(settings), scores=scores)
     return literal_rows(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.calendar import calendar_fields
@@ -43,8 +43,16 @@ def timed_trips(trips: DataFrame) -> DataFrame:
     return where_computed(typed_trips(trips), F.col("pickup_datetime").isNotNull())
 
 
+def picked_up_in(month: str) -> Column:
+    """Whether a pickup time begins with ``month`` (``yyyy-MM``); it may still be unreadable.
+
+    On stored text this test reaches the scan, which then skips the other months unparsed.
+    """
+    return F.col("pickup_datetime").cast("string").startswith(month)
+
+
 def moving_trips(trips: DataFrame) -> DataFrame:
-    """Timed trips with a valid route and a positive duration, with unrounded ``km`` and ``speed``."""
+    """Timed trips with a valid route and a positive duration, with exact ``km`` and ``speed``."""
     measurable = timed_trips(trips.where(valid_route() & (F.col("trip_duration") > 0)))
     speed = travel_speed(F.col("km"), F.col("trip_duration"))
     return measurable.withColumn("km", trip_km()).withColumn("speed", speed)

@@ -9,6 +9,7 @@ from cabstand.functions.aggregates import row_count, total
 from cabstand.functions.calendar import year_month
 from cabstand.functions.parsing import csv_width
 from cabstand.operators.decode import decode_lines, record_lines, typed_trips
+from cabstand.operators.enrich import picked_up_in
 from cabstand.operators.joins import broadcast_if_small, row_bytes
 from cabstand.operators.rows import latest_per_key
 from cabstand.schemas import LABELED
@@ -42,8 +43,7 @@ class MonthlyArchive:
         kept = dict(self._folder.current().notes["months"])
         kept.pop(month, None)
         if month != UNKNOWN_MONTH:
-            # On stored text this test reaches the scan, which then skips other months unparsed.
-            trips = trips.where(F.col("pickup_datetime").cast("string").startswith(month))
+            trips = trips.where(picked_up_in(month))
         self._store(self._by_month(trips).where(F.col("pickup_month") == month), kept)
 
     def month_paths(self) -> dict[str, str]:

@@ -66,13 +66,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, as a table in the shared folder, and return that table.
 
     This cuts the lineage, fixes generated row numbers and tells the planner the true size.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

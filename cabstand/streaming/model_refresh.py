@@ -24,7 +24,8 @@ from cabstand.ml.features import (
     scorable_rows,
     training_rows,
 )
-from cabstand.ml.forest import ForestSettings, fit_forest, stage_for_training
+from cabstand.ml.forest import ForestSettings, fit_forest
+from cabstand.ml.pooling import NoTrainingRows, training_set
 from cabstand.ml.promotion import ModelRegistry
 from cabstand.operators.decode import complete_trips, decode_requests
 from cabstand.operators.rows import cached, latest_per_key
@@ -125,11 +126,19 @@ class RefreshingScorer:
         since = F.timestamp_micros(F.lit(now - micros(policy.memory)))
         recent = self._finished.read(where=F.col("msg_timestamp") >= since)
         standing = latest_per_key(recent, ["id"], MESSAGE_ORDER).where(is_ordinary())
-        rows, measured = stage_for_training(standing.select(*FEATURES, "label"))
-        if measured["rows_used"]:
-            model = ExportedForest.of_pipeline(self._spark, fit_forest(rows, policy.settings))
-            notes = {"batch_id": batch_id, "settings": asdict(policy.settings), **measured}
-            self._loaded = {self.models.register(model, serving=True, **notes).number: model}
+        try:
+            training = training_set(standing.select(*FEATURES, "label"))
+        except NoTrainingRows:
+            return
+        model = ExportedForest.of_pipeline(self._spark, fit_forest(training, policy.settings))
+        version = self.models.register(
+            model,
+            serving=True,
+            batch_id=batch_id,
+            settings=asdict(policy.settings),
+            rows_used=training.trips,
+        )
+        self._loaded = {version.number: model}
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
