@@ -23,12 +23,17 @@ def names() -> list[str]:
 
 def sql(name: str) -> str:
     """One self-contained statement over views that are named like the stored tables."""
-    report, shared = _statements(*_REPORT_PACKAGES)[name], _statements("sources")
+    return with_views(_statements(*_REPORT_PACKAGES)[name])
+
+
+def with_views(statement: str) -> str:
+    """``statement`` behind those of the shared views that it needs."""
+    shared = _statements("sources")
     views: list[str] = []
     for view in reversed(_SHARED_VIEWS):
-        if re.search(rf"\b(FROM|JOIN) {view}\b", "\n".join([report, *views])):
+        if re.search(rf"\b(FROM|JOIN) {view}\b", "\n".join([statement, *views])):
             views.insert(0, f"{view} AS (\n{shared[view]})")
-    return f"WITH {', '.join(views)}\nSELECT * FROM (\n{report})" if views else report
+    return f"WITH {', '.join(views)}\nSELECT * FROM (\n{statement})" if views else statement
 
 
 def _statements(*packages: str) -> dict[str, str]:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = "Pazar Pazartesi Salı Çarşamba Perşembe Cuma Cumartesi".split()
 MONTH_NAMES = "Ocak Subat Mart Nisan Mayis Haziran Temmuz Agustos Eylul Ekim Kasim Aralik".split()
 
+HOUR_OF_WEEK = ("pickup_dayofweek", "pickup_hour")
+
 DAYS_PER_WEEK = 7
 HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
@@ -57,5 +59,5 @@ def calendar_fields(end: str) -> list[Column]:
 
 
 def hour_of_week() -> list[Column]:
-    """Weekday (Sunday is 1) and hour of the pickup, the usual grouping for congestion."""
+    """Weekday (Sunday is 1) and hour of the pickup, named as in ``HOUR_OF_WEEK``."""
     return [F.expr(f"{part}(pickup_datetime) AS pickup_{part}") for part in ("dayofweek", "hour")]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from cabstand.functions.parsing import TIME_FORMAT
 
@@ -36,6 +39,27 @@ def calendar_record(time: Column, layout: str = "compact") -> Column:
 
 
 def prediction_record() -> Column:
-    """A scored trip as one record. A null leaves its field empty, so the others keep their place."""
-    fields = [F.col(name).cast("string") for name in PREDICTION_FIELDS]
-    return F.array_join(F.array(*fields), ",", null_replacement="")
+    """A scored trip as one record."""
+    return _record(F.col(name) for name in PREDICTION_FIELDS)
+
+
+def trip_record(layout: StructType) -> Column:
+    """A typed trip as a meter sends it.
+
+    Every comma in a message separates, so one within the id or the flag becomes a space.
+    """
+
+    def spelled(field: StructField) -> Column:
+        if isinstance(field.dataType, TimestampType):
+            return F.date_format(field.name, TIME_FORMAT)
+        if isinstance(field.dataType, StringType):
+            return F.replace(field.name, F.lit(","), F.lit(" "))
+        return F.col(field.name)
+
+    return _record(map(spelled, layout))
+
+
+def _record(fields: Iterable[Column]) -> Column:
+    """A null leaves its field empty, so that the others keep their place."""
+    texts = F.array(*(field.cast("string") for field in fields))
+    return F.array_join(texts, ",", null_replacement="")

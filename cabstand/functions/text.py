@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The lengths of the word prefixes that an index holds.
+SHORTEST_GRAM, LONGEST_GRAM = 2, 20
+
 _TOKEN = r"[\p{L}\p{Nd}]+"
 
 # Turkish letters and the ASCII letters that stand in for them in a search.

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count, total
-from cabstand.functions.calendar import hour_of_week
+from cabstand.functions.calendar import HOUR_OF_WEEK, hour_of_week
 from cabstand.functions.geo import ROUTE, route_cells, valid_route
 from cabstand.ml.features import is_ordinary
 from cabstand.operators.enrich import moving_trips, timed_trips
-from cabstand.operators.joins import broadcast_if_small, row_bytes
+from cabstand.operators.joins import Lookup, row_bytes
 from cabstand.operators.neighbours import Tolerance, nearest_trips
 from cabstand.operators.ordered import discrete_quantiles
 from cabstand.operators.rows import where_computed
@@ -24,12 +24,12 @@ NEIGHBOUR_TOLERANCE = Tolerance(factor=1.2, km=0.04)
 
 
 def hourly_pace(trips: DataFrame) -> DataFrame:
-    """Per pickup weekday and hour: the least-squares line of ordinary trips' duration on distance.
+    """Per pickup weekday and hour: the least-squares line of ordinary trips' duration on km.
 
     A line needs three different distances and two different durations. A group has a third
     distance if one lies strictly between its extremes, which takes no shuffle of the trips.
     """
-    group = ["pickup_dayofweek", "pickup_hour"]
+    group = list(HOUR_OF_WEEK)
     km, seconds = F.col("km"), F.col("trip_duration")
     rows = where_computed(moving_trips(trips), is_ordinary("trip_duration", "km"))
     rows = rows.select(*hour_of_week(), km, seconds)
@@ -87,7 +87,7 @@ def route_medians(trips: DataFrame, history: DataFrame) -> DataFrame:
     estimated = _routed(trips)
     for name, key in (("route_hour", route_hour), ("route", list(ROUTE))):
         lookup = groups.where(basis == name).select(*key, estimate.alias(name))
-        estimated = estimated.join(broadcast_if_small(lookup, measured["size"]), key, "left")
+        estimated = Lookup(lookup, measured["size"]).join_to(estimated, key, "left")
     overall = F.struct(
         F.lit("all").alias("basis"),
         F.lit(measured["trips"]).cast("bigint").alias("history_trips"),

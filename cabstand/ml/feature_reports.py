@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.aggregates import row_count, total
 from cabstand.functions.geo import km_bin
 from cabstand.ml.features import FEATURES, scorable_rows, training_rows
-from cabstand.operators.joins import broadcast_if_small, row_bytes
+from cabstand.operators.joins import Lookup, row_bytes
 from cabstand.operators.ordered import magnitude_block, with_running
 from cabstand.sources.tables import read_table
 from cabstand.sources.workspace import stage_and_measure
@@ -71,9 +71,7 @@ def _with_ranks(rows: DataFrame) -> tuple[DataFrame, set[str]]:
     counts = rows.unpivot([], names, "variable", "value").groupBy(variable, "value").count()
     placed = with_running(
         counts,
-        "last_rank",
-        F.sum,
-        "count",
+        {"last_rank": (F.sum, "count")},
         key=["variable"],
         order="value",
         block=magnitude_block(F.col("value")),
@@ -86,7 +84,7 @@ def _with_ranks(rows: DataFrame) -> tuple[DataFrame, set[str]]:
     )
     for name in names:
         own = ranks.where(variable == name).selectExpr(f"value AS {name}", f"rank AS {name}_rank")
-        rows = rows.join(broadcast_if_small(own, measured[name] * measured["entry_bytes"]), name)
+        rows = Lookup(own, measured[name] * measured["entry_bytes"]).join_to(rows, [name])
     return rows, {name for name in names if measured[name] > 1}
 
 

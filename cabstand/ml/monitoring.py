@@ -106,7 +106,7 @@ def prediction_intervals(trips: DataFrame, history: DataFrame, model: ExportedFo
     ratio = F.try_divide("label", "prediction").alias("ratio")
     ratios = where_computed(calibration.select("pickup_hour", ratio), F.col("ratio") > 0)
     hours = continuous_quantiles(stage(ratios), ["pickup_hour"], "ratio", INTERVAL_PERCENTS)
-    bounds = [(F.col("prediction") * F.col(end)).alias(f"{end}_seconds") for end in INTERVAL_PERCENTS]
+    bounds = [F.expr(f"prediction * {end} AS {end}_seconds") for end in INTERVAL_PERCENTS]
     # There are at most 24 hours to broadcast.
     scored = model.score(scorable_rows(trips)).join(F.broadcast(hours), "pickup_hour", "left")
     return scored.select("id", "pickup_hour", "prediction", *bounds)
@@ -124,7 +124,7 @@ def eta_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def precision_skew(
     trips: DataFrame, model: ExportedForest, threshold: int = LONG_TRIP_SECONDS
 ) -> DataFrame:
-    """Per vendor: what changes when coordinates are rounded to float first, as live scoring does."""
+    """Per vendor: what changes when coordinates are rounded to float, as in live scoring."""
     rounded = with_float_coordinates(scorable_rows(trips)).withColumn("live_km", distance_field())
     both_ways = where_computed(rounded, F.col("live_km").isNotNull())
     scored = model.score(model.score(both_ways, "batch"), "live", [*FEATURES[:-1], "live_km"])

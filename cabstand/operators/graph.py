@@ -39,7 +39,7 @@ def shortest_paths(origins: DataFrame, links: DataFrame) -> DataFrame:
     Link costs must not be negative. Only nodes that improved in one pass make offers to their
     neighbours in the next, until none improves (Bellman-Ford).
     """
-    links = stage(links.select(F.col("source").alias("node"), "target", F.col("cost").alias("step")))
+    links = stage(links.selectExpr("source AS node", "target", "cost AS step"))
     best = origins.select(
         "node",
         F.lit(0).cast("bigint").alias("cost"),

@@ -1,18 +1,19 @@
 """Joins against lookup tables whose size depends on the data.
 
 A lookup is computed once and measured. If it proves small it is broadcast, which leaves the other
-side unshuffled whatever its skew. Otherwise both sides are shuffled, and since the lookup then
-comes straight from files, adaptive execution is free to split the partitions of hot keys.
+side unshuffled whatever its skew. Otherwise both sides are shuffled, with the hot keys salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import total
+from cabstand.operators.skew import is_hot, lane_count
 from cabstand.sources.workspace import stage_and_measure
 
 BROADCAST_SETTING = "spark.cabstand.broadcastBytes"
@@ -22,23 +23,39 @@ _BYTES_PER_NUMBER = 8
 _BYTES_PER_ENTRY = 32
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key."""
-    return rows.join(sized_lookup(lookup), list(key), how)
+class Lookup(NamedTuple):
+    """A stored table with few rows per key, which takes at most ``size`` bytes in memory."""
+
+    table: DataFrame
+    size: int
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute and measure ``rows``, ready for one join or several."""
+        table, measured = stage_and_measure(rows, size=total(row_bytes(rows)))
+        return cls(table, measured["size"])
 
-def sized_lookup(lookup: DataFrame) -> DataFrame:
-    """Compute and measure ``lookup``, ready for one join or several."""
-    staged, measured = stage_and_measure(lookup, size=total(row_bytes(lookup)))
-    return broadcast_if_small(staged, measured["size"])
+    @property
+    def is_small(self) -> bool:
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
+        return self.size <= int(limit)
 
+    def join_to(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, in which a key may be hot, by an inner join or any of the left joins."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(key), how)
+        lanes = F.when(is_hot(rows, key), lane_count(rows.sparkSession)).otherwise(1)
+        # Unlike a random number this stays the same in a retry; unlike a hash it parts copies.
+        salted = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+        copied = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return salted.join(copied.hint("merge"), [*key, "_lane"], how).drop("_lane")
 
-def broadcast_if_small(staged: DataFrame, size: int) -> DataFrame:
-    """Choose the kind of join for a stored lookup that takes ``size`` bytes in memory."""
-    limit = int(staged.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return F.broadcast(staged) if size <= limit else staged.hint("merge")
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that is needed only this once."""
+    return Lookup.of(lookup).join_to(rows, key, how)
 
 
 def row_bytes(rows: DataFrame) -> Column:

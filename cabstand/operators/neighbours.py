@@ -24,16 +24,16 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count, total
 from cabstand.functions.geo import EARTH_RADIUS_KM, arc_km_sql
-from cabstand.operators.joins import broadcast_if_small, row_bytes, sized_lookup
+from cabstand.operators.joins import Lookup, row_bytes
 from cabstand.schemas import COORDINATES, TRIP_ENDS
 from cabstand.sources.workspace import stage, stage_and_measure
 
 LEAF_TRIPS = 384
-PROBES_PER_GROUP = 2048
+PROBES_PER_GROUP = 1024
 
 _QUANTILE_STEPS = 32
 _MOST_CHILDREN = _QUANTILE_STEPS // 2
-_PROBE_COLUMNS = ("trip_no", *COORDINATES, "reach")
+_NEAREST = "array<struct<gap_km: double, trip_duration: int>>"
 
 
 class Tolerance(NamedTuple):
@@ -54,31 +54,36 @@ def nearest_trips(
 
     Both tables must have valid points only. A history of fewer than ``k`` rows is listed whole.
     """
-    numbered = stage(trips.withColumn("trip_no", F.monotonically_increasing_id()))
+    if history.isEmpty():
+        return trips.withColumn("nearest", F.array().cast(_NEAREST))
     levels, leaves = _build_tree(_without_spare_copies(history, k), leaf_trips)
-    at_home = numbered.select("trip_no", *COORDINATES, F.lit(np.inf).alias("reach"), _root())
+    numbered = trips.withColumn("trip_no", F.monotonically_increasing_id())
+    probes = stage(numbered.select("*", F.lit(np.inf).alias("reach"), _root()))
     for depth, level in enumerate(levels[:-1]):
-        at_home = _into_child(at_home, level, depth)
-    found_at_home = stage(_compare(at_home, leaves, k))
-    bounded = found_at_home.where("is_first").select(*_PROBE_COLUMNS, F.col("box").alias("home"))
-    found_elsewhere = _compare(stage(_promising_leaves(bounded, levels, tolerance)), leaves, k)
-
-    by_gap = Window.partitionBy("trip_no").orderBy("gap_km", "trip_duration")
-    nearest = (
-        found_at_home.unionByName(found_elsewhere)
+        probes = _into_child(probes, level, depth)
+    at_home = stage(_compare(probes, leaves, k))
+
+    kth_gap = F.coalesce(F.get("nearest", k - 1)["gap_km"], "reach")
+    bounded = at_home.select("trip_no", *COORDINATES, "box", kth_gap.alias("reach"))
+    by_gap = Window.partitionBy("trip_no").orderBy("found.gap_km", "found.trip_duration")
+    elsewhere = (
+        _compare(stage(_promising_leaves(bounded, levels, tolerance)), leaves, k)
+        .select("trip_no", F.explode("nearest").alias("found"))
         .withColumn("place", F.row_number().over(by_gap))
         .where(F.col("place") <= k)
         .groupBy("trip_no")
-        .agg(F.sort_array(F.collect_list(F.struct("gap_km", "trip_duration"))).alias("nearest"))
+        .agg(F.collect_list("found").alias("closer"))
     )
-    answered = numbered.join(nearest.hint("merge"), "trip_no", "left").drop("trip_no")
-    return answered.withColumn("nearest", F.coalesce("nearest", F.array()))
+    improved = F.slice(F.sort_array(F.concat("nearest", "closer")), 1, k)
+    answered = at_home.join(elsewhere.hint("merge"), "trip_no", "left")
+    return answered.select(*trips.columns, F.coalesce(improved, "nearest").alias("nearest"))
 
 
 def _without_spare_copies(history: DataFrame, k: int) -> DataFrame:
     """Trips with the very same points tie for every search, so no search needs more than ``k``."""
-    same_points = Window.partitionBy(*COORDINATES).orderBy(F.xxhash64(*COORDINATES, "trip_duration"))
-    ranked = history.select(*COORDINATES, "trip_duration", F.row_number().over(same_points).alias("copy"))
+    columns = [*COORDINATES, "trip_duration"]
+    same_points = Window.partitionBy(*COORDINATES).orderBy(F.xxhash64(*columns))
+    ranked = history.select(*columns, F.row_number().over(same_points).alias("copy"))
     return ranked.where(F.col("copy") <= k).drop("copy")
 
 
@@ -87,9 +92,9 @@ def _root() -> Column:
     return F.lit("").alias("box")
 
 
-def _build_tree(history: DataFrame, leaf_trips: int) -> tuple[list[DataFrame], DataFrame]:
+def _build_tree(history: DataFrame, leaf_trips: int) -> tuple[list[Lookup], DataFrame]:
     """The boxes of every level, with their extent and cuts, and the trips of every leaf."""
-    levels: list[DataFrame] = []
+    levels: list[Lookup] = []
     history, boxes_before = history.select("*", _root()), 0
     for depth in count():
         all_axes_cut = depth % len(COORDINATES) == 0
@@ -99,9 +104,9 @@ def _build_tree(history: DataFrame, leaf_trips: int) -> tuple[list[DataFrame], D
         level, measured = stage_and_measure(
             level, size=total(row_bytes(level)), boxes=row_count(), fullest=F.max("trips")
         )
-        levels.append(broadcast_if_small(level, measured["size"]))
+        levels.append(Lookup(level, measured["size"]))
         if all_axes_cut:
-            if measured["boxes"] == boxes_before or measured["fullest"] <= 4 * leaf_trips:
+            if measured["boxes"] == boxes_before or measured["fullest"] <= 8 * leaf_trips:
                 members = F.collect_list(F.struct(*COORDINATES, "trip_duration"))
                 return levels, history.groupBy("box").agg(members.alias("members"))
             boxes_before = measured["boxes"]
@@ -140,26 +145,38 @@ def _cuts(quantiles: Column, children: Column) -> Column:
     return F.when(children > 1, F.transform(roomy, lambda cut: quantiles[step(cut)]))
 
 
-def _into_child(rows: DataFrame, level: DataFrame, depth: int) -> DataFrame:
-    cuts_below = F.array_size(F.filter("cuts", lambda cut: cut < F.col(_axis(depth))))
-    child = F.concat("box", F.char(ord("a") + F.zeroifnull(cuts_below)))
-    return rows.join(level.select("box", "cuts"), "box").withColumn("box", child).drop("cuts")
+def _into_child(rows: DataFrame, level: Lookup, depth: int) -> DataFrame:
+    """Move each row from its ``box`` into the child between whose cuts it lies."""
+    ends = F.coalesce(F.array_append("cuts", np.inf), F.lit([np.inf]))
+    children = level.table.select("box", "cuts", F.posexplode(ends).alias("no", "end")).select(
+        "box",
+        F.coalesce(F.get("cuts", F.col("no") - 1), F.lit(-np.inf)).alias("_above"),
+        F.col("end").alias("_through"),
+        F.concat("box", F.char(ord("a") + F.col("no"))).alias("_child"),
+    )
+    value = F.col(_axis(depth))
+    paired = Lookup(children, level.size * _MOST_CHILDREN).join_to(rows, ["box"])
+    moved = paired.where((F.col("_above") < value) & (value <= F.col("_through")))
+    return _settled(moved.withColumn("box", F.col("_child")).select(*rows.columns), level)
 
 
-def _promising_leaves(probes: DataFrame, levels: list[DataFrame], tolerance: Tolerance) -> DataFrame:
-    """One row per trip and leaf, other than its home, that could hold a clearly smaller gap."""
+def _promising_leaves(probes: DataFrame, levels: list[Lookup], tolerance: Tolerance) -> DataFrame:
+    """One row per probe and leaf, other than its own, that could hold a clearly smaller gap."""
     least_gap = sum(_least_km_to_box(end) for end in TRIP_ENDS)
-    probes = probes.select("*", _root())
+    probes = probes.withColumns({"home": F.col("box"), "box": F.substring("box", 1, 0)})
     for depth, level in enumerate(levels[1:]):
-        probes = (
-            probes.withColumnRenamed("box", "parent")
-            .join(level.withColumn("parent", F.substring("box", 1, depth)), "parent")
-            .where(least_gap * tolerance.factor + tolerance.km < F.col("reach"))
-            .select(*_PROBE_COLUMNS, "home", "box")
-        )
+        boxes = level._replace(table=level.table.withColumn("parent", F.substring("box", 1, depth)))
+        children = boxes.join_to(probes.withColumnRenamed("box", "parent"), ["parent"])
+        promising = children.where(least_gap * tolerance.factor + tolerance.km < F.col("reach"))
+        probes = _settled(promising.select(*probes.columns), level)
     return probes.where(F.col("box") != F.col("home")).drop("home")
 
 
+def _settled(rows: DataFrame, level: Lookup) -> DataFrame:
+    """Store rows that a large level has shuffled, since the join of the next reads them twice."""
+    return rows if level.is_small else stage(rows)
+
+
 def _least_km_to_box(end: str) -> Column:
     """A lower bound on the sphere, which also holds across the date line and near the poles."""
     lon, lat = f"{end}_longitude", f"{end}_latitude"
@@ -172,31 +189,27 @@ def _least_km_to_box(end: str) -> Column:
 
 
 def _compare(probes: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
-    """For each probe, the ``k`` nearest trips of its leaf that are within its ``reach``.
+    """Add ``nearest``: the ``k`` nearest trips of each probe's leaf that are within its ``reach``.
 
-    The probes of a popular leaf are dealt out into groups of bounded size. In the result,
-    ``reach`` is the probe's k-th gap if the leaf has that many trips.
+    The probes of a popular leaf are dealt out into groups of bounded size.
     """
-    popular = sized_lookup(
+    popular = Lookup.of(
         probes.groupBy("box")
         .agg(F.ceil(row_count() / PROBES_PER_GROUP).alias("groups"))
         .where(F.col("groups") > 1)
     )
     groups = F.coalesce("groups", F.lit(1))
     dealt = (
-        probes.join(popular, "box", "left")
+        popular.join_to(probes, ["box"], "left")
         .groupBy("box", F.pmod(F.xxhash64("trip_no"), groups).alias("group"))
-        .agg(F.collect_list(F.struct(*_PROBE_COLUMNS)).alias("probes"))
+        .agg(F.collect_list(F.struct(*probes.columns)).alias("probes"))
     )
-    copied = leaves.join(popular, "box", "left").select(
+    copied = popular.join_to(leaves, ["box"], "left").select(
         "box", F.explode(F.sequence(F.lit(0), groups - 1)).alias("group"), "members"
     )
-    coordinates = ", ".join(f"{name} double" for name in COORDINATES)
-    found = (
-        f"trip_no bigint, {coordinates}, reach double, box string, is_first boolean,"
-        " gap_km double, trip_duration int"
-    )
-    return dealt.join(copied.hint("merge"), ["box", "group"]).mapInArrow(_leaf_search(k), found)
+    paired = dealt.join(copied.hint("merge"), ["box", "group"]).select("probes", "members")
+    found = f"probe {probes.schema.simpleString()}, nearest {_NEAREST}"
+    return paired.mapInArrow(_leaf_search(k), found).select("probe.*", "nearest")
 
 
 def _leaf_search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -206,29 +219,26 @@ def _leaf_search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         lon, lat = (np.radians(rows.field(f"{end}_{axis}")) for axis in ("longitude", "latitude"))
         return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
-    def search_leaf(box: str, probes: pa.StructArray, members: pa.StructArray) -> pa.RecordBatch:
+    def half_angles(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        haversines = np.abs(1 - ours @ theirs.T, dtype=np.float32) / 2
+        return np.arcsin(np.sqrt(haversines, out=haversines), out=haversines)
+
+    def search_leaf(probes: pa.StructArray, members: pa.StructArray) -> pa.ListArray:
         ends = [(directions(probes, end), directions(members, end)) for end in TRIP_ENDS]
         # Dot products rank the members quickly; chords then measure the chosen ones precisely.
-        angles = sum(np.arccos(np.clip(ours @ theirs.T, -1, 1)) for ours, theirs in ends)
+        angles = sum(half_angles(ours, theirs) for ours, theirs in ends)
         chosen = np.argpartition(angles, min(k, len(members)) - 1, axis=1)[:, :k]
         chords = [np.linalg.norm(ours[:, None] - theirs[chosen], axis=2) for ours, theirs in ends]
         gaps = sum(2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1)) for chord in chords)
-        reach = gaps.max(axis=1) if len(members) >= k else np.full(len(probes), np.inf)
-        probe, slot = np.nonzero(gaps < probes.field("reach").to_numpy()[:, None])
-        return pa.record_batch(
-            {name: probes.field(name).take(probe) for name in ("trip_no", *COORDINATES)}
-            | {
-                "reach": reach[probe],
-                "box": pa.repeat(box, len(probe)),
-                "is_first": slot == 0,
-                "gap_km": gaps[probe, slot],
-                "trip_duration": members.field("trip_duration").take(chosen[probe, slot]),
-            }
-        )
+        near = gaps < probes.field("reach").to_numpy()[:, None]
+        durations = members.field("trip_duration").take(chosen[near])
+        found = pa.StructArray.from_arrays([gaps[near], durations], ["gap_km", "trip_duration"])
+        return pa.ListArray.from_arrays(np.append(0, near.sum(axis=1).cumsum()), found)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for box, probes, members in zip(batch["box"], batch["probes"], batch["members"]):
-                yield search_leaf(box.as_py(), probes.values, members.values)
+            groups, leaves = batch.columns
+            found = [search_leaf(group.values, leaf.values) for group, leaf in zip(groups, leaves)]
+            yield pa.record_batch({"probe": groups.flatten(), "nearest": pa.concat_arrays(found)})
 
     return search

@@ -32,30 +32,31 @@ def offset_block() -> Column:
 
 def with_running(
     rows: DataFrame,
-    name: str,
-    aggregate: Callable[[str], Column],
-    value: str,
+    running: Mapping[str, tuple[Callable[[str], Column], str]],
     *,
     key: Sequence[str],
     order: str,
     block: Column,
 ) -> DataFrame:
-    """Add the ``aggregate`` (sum, min or max) of ``value`` over a key's rows up to each ``order``.
+    """Add ``running`` aggregates over a key's rows up to and including each ``order``.
 
-    ``order`` must not be null, and ``block`` must never fall as it rises. Everything before a
-    block is handed to it as one extra row at its start.
+    Each new column is given as its aggregate (sum, min or max) and the column that this reads.
+    ``order`` must not be null, and ``block`` must never fall as it rises; a key that is known to
+    be small may leave its block null. Everything before a block is handed to it as one extra row.
     """
     blocked = rows.withColumn("_block", block)
+    partial = {value: aggregate(value) for aggregate, value in running.values()}
     earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
-        blocked.groupBy(*key, "_block")
-        .agg(aggregate(value).alias(value))
-        .withColumn(value, aggregate(value).over(earlier))
+        blocked.where(F.col("_block").isNotNull())
+        .groupBy(*key, "_block")
+        .agg(*(aggregate.alias(value) for value, aggregate in partial.items()))
+        .withColumns({value: aggregate.over(earlier) for value, aggregate in partial.items()})
     )
     so_far = Window.partitionBy(*key, "_block").orderBy(F.asc_nulls_first(order))
     return (
         blocked.unionByName(handed_on, allowMissingColumns=True)
-        .withColumn(name, aggregate(value).over(so_far))
+        .withColumns({name: partial[value].over(so_far) for name, (_, value) in running.items()})
         .where(F.col(order).isNotNull())
         .drop("_block")
     )
@@ -63,14 +64,9 @@ def with_running(
 
 def with_arrival_time(messages: DataFrame) -> DataFrame:
     """Add ``arrival``: the latest timestamp in a message's partition up to and including it."""
+    latest = {"arrival": (F.max, "msg_timestamp")}
     return with_running(
-        messages,
-        "arrival",
-        F.max,
-        "msg_timestamp",
-        key=["msg_partition"],
-        order="msg_offset",
-        block=offset_block(),
+        messages, latest, key=["msg_partition"], order="msg_offset", block=offset_block()
     )
 
 
@@ -80,7 +76,7 @@ def discrete_quantiles(
     """Exact quantiles of a measure with few distinct values, such as whole seconds.
 
     ``counts`` says in ``trips`` how often each value occurs per key. The result has the key, its
-    ``trips`` (n) and, for each name in ``percents``, the value at position ceil(n × percent / 100).
+    ``trips`` (n) and, per name in ``percents``, the value at position ceil(n × percent / 100).
     """
     group = Window.partitionBy(*key)
     placed = counts.select(

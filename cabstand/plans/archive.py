@@ -10,7 +10,7 @@ from cabstand.functions.calendar import year_month
 from cabstand.functions.parsing import csv_width
 from cabstand.operators.decode import decode_lines, record_lines, typed_trips
 from cabstand.operators.enrich import picked_up_in
-from cabstand.operators.joins import broadcast_if_small, row_bytes
+from cabstand.operators.joins import Lookup, row_bytes
 from cabstand.operators.rows import latest_per_key
 from cabstand.schemas import LABELED
 from cabstand.sources.filesystem import StoragePath
@@ -39,7 +39,7 @@ class MonthlyArchive:
         self._store(self._by_month(trips), kept={})
 
     def reload_month(self, trips: DataFrame, month: str) -> None:
-        """Replace one month (``yyyy-MM``) by those of ``trips`` that fall in it, even if none do."""
+        """Replace one month (``yyyy-MM``) by those of ``trips`` that fall in it, if any do."""
         kept = dict(self._folder.current().notes["months"])
         kept.pop(month, None)
         if month != UNKNOWN_MONTH:
@@ -76,9 +76,8 @@ class MonthlyArchive:
 
     def _store(self, trips: DataFrame, kept: dict[str, str]) -> None:
         with self._folder.new_version() as version:
-            # Rebalancing gathers a month into few files, yet splits a large one over many tasks.
-            writer = trips.hint("rebalance", "pickup_month").write
-            writer.partitionBy("pickup_month").parquet(version.path)
+            # Each task writes its own share of every month, so nothing is shuffled.
+            trips.write.partitionBy("pickup_month").parquet(version.path)
             written = {
                 name.removeprefix("pickup_month="): f"{version.name}/{name}"
                 for name in StoragePath(self._spark, version.path).children()
@@ -133,13 +132,14 @@ def merge_by_id(target: DataFrame, records: DataFrame) -> DataFrame:
     ``outcome`` says whether a row was ``updated``, ``inserted`` or ``kept``. Ids match trimmed.
     """
     rows = typed_trips(target.select(*LABELED.names)).withColumn("id", F.trim("id"))
-    latest = latest_per_key(records.withColumn("id", F.trim("id")), ["id"], ["file_name", "line_no"])
+    trimmed = records.withColumn("id", F.trim("id"))
+    latest = latest_per_key(trimmed, ["id"], ["file_name", "line_no"])
     winners, measured = stage_and_measure(
         latest.select(*LABELED.names), id_bytes=total(row_bytes(latest.select("id")))
     )
-    delivered_ids = broadcast_if_small(winners.select("id"), measured["id_bytes"])
-    kept = rows.join(delivered_ids, "id", "left_anti").withColumn("outcome", F.lit("kept"))
-    replaced_ids = rows.select("id").join(delivered_ids, "id", "left_semi").distinct()
+    delivered_ids = Lookup(winners.select("id"), measured["id_bytes"])
+    kept = delivered_ids.join_to(rows, ["id"], "left_anti").withColumn("outcome", F.lit("kept"))
+    replaced_ids = delivered_ids.join_to(rows.select("id"), ["id"], "left_semi").distinct()
     delivered = winners.join(replaced_ids.withColumn("outcome", F.lit("updated")), "id", "left")
     return kept.unionByName(delivered.fillna({"outcome": "inserted"}))
 

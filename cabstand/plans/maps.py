@@ -60,7 +60,7 @@ def tile_pyramid(trips: DataFrame, zooms: Sequence[int] = MAP_ZOOMS) -> DataFram
         return valid_point(end) & (F.abs(f"{end}_latitude") <= MERCATOR_MAX_LATITUDE)
 
     tiles = _count_trip_ends(trips, lambda end: map_tile(end, finest), on_map)
-    parents = [F.expr(f"shiftright({axis}, {finest} - zoom) AS {axis}") for axis in ("tile_x", "tile_y")]
+    parents = [F.expr(f"shiftright(tile_{axis}, {finest} - zoom) AS tile_{axis}") for axis in "xy"]
     return (
         tiles.withColumn("zoom", F.explode(F.lit(list(zooms))))
         .groupBy("zoom", *parents)

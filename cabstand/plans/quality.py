@@ -58,7 +58,7 @@ def missing_values(trips: DataFrame) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null, unreadable and blank values in every column of both trip tables."""
     labeled, unlabeled = (
-        missing_values(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        missing_values(read_table(spark, data_dir, name)).selectExpr(f"'{name}' AS table_name", "*")
         for name in ("labeled_trips", "unlabeled_trips")
     )
     return labeled.unionByName(unlabeled)

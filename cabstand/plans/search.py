@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import all_of, row_count
 from cabstand.functions.calendar import month_name, weekday_name
-from cabstand.functions.text import tokens
+from cabstand.functions.text import LONGEST_GRAM, SHORTEST_GRAM, tokens
 from cabstand.operators.decode import typed_trips
 from cabstand.operators.joins import join_lookup
 from cabstand.operators.rows import literal_rows, spread
@@ -22,7 +22,6 @@ from cabstand.sources.versions import VersionedFolder
 from cabstand.sources.workspace import job_folder
 
 TEXT_FIELDS = ("id", "flag", "weekday", "month")
-SHORTEST_GRAM, LONGEST_GRAM = 2, 20
 STANDING_SEARCHES = ("cum", "CARS ara", "salı", "paz id1", "şubat per", "kopru", "hayir", "zzz")
 
 
@@ -88,7 +87,8 @@ class PrefixIndex:
 
     def build(self, trips: DataFrame) -> None:
         """Index ``trips`` in place of whatever was indexed before."""
-        numbered = text_documents(spread(trips)).withColumn("doc_no", F.monotonically_increasing_id())
+        documents = text_documents(spread(trips))
+        numbered = documents.withColumn("doc_no", F.monotonically_increasing_id())
         with self._folder.new_version() as version:
             numbered.write.parquet(f"{version.path}/documents")
             stored = self._spark.read.schema(numbered.schema).parquet(f"{version.path}/documents")

@@ -42,14 +42,14 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offset ranges missing from both consumed topics, as after a faulty restart."""
     trips, requests = (
-        offset_gaps(read_table(spark, data_dir, name)).select(F.lit(name).alias("source_table"), "*")
+        offset_gaps(read_table(spark, data_dir, name)).selectExpr(f"'{name}' AS source_table", "*")
         for name in ("trip_messages", "request_messages")
     )
     return trips.unionByName(requests)
 
 
 def lateness(messages: DataFrame, allowances: Sequence[int] = ALLOWANCES_SECONDS) -> DataFrame:
-    """Per partition and allowance: the messages that lag further than that behind an earlier one."""
+    """Per partition and allowance: the messages that lag an earlier one by more than that."""
     lag = F.unix_micros("arrival") - F.unix_micros("msg_timestamp")
     late = [
         F.struct(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count
-from cabstand.functions.calendar import HOURS_PER_DAY, SECONDS_PER_HOUR, hour_of_week
+from cabstand.functions.calendar import HOUR_OF_WEEK, HOURS_PER_DAY, SECONDS_PER_HOUR, hour_of_week
 from cabstand.functions.geo import grid_cell, valid_point
 from cabstand.operators.enrich import moving_trips, timed_trips
 from cabstand.operators.ordered import continuous_quantiles
@@ -29,7 +29,7 @@ SECONDS_PER_PERIOD = HOURS_PER_PERIOD * SECONDS_PER_HOUR
 def weekly_speeds(trips: DataFrame) -> DataFrame:
     """Exact 10th, 50th and 90th speed percentiles, in m/s, per pickup weekday and hour."""
     speeds = moving_trips(trips).select(*hour_of_week(), "speed")
-    return continuous_quantiles(speeds, ["pickup_dayofweek", "pickup_hour"], "speed", SPEED_PERCENTS)
+    return continuous_quantiles(speeds, HOUR_OF_WEEK, "speed", SPEED_PERCENTS)
 
 
 def speed_percentiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_road_load(trips: DataFrame) -> DataFrame:
-    """Per clock hour: the trips under way in it, their seconds in it, and their peak at one instant.
+    """Per clock hour: the trips under way, their seconds in it, and their peak at one instant.
 
     A trip is under way for ``trip_duration`` seconds from its pickup. It becomes two events, in
     its first and its last second, which are counted per second and then summed up per hour. No
@@ -159,9 +159,9 @@ def plausible_speeds(trips: DataFrame, deviations: float = 4) -> DataFrame:
     ranges = [_SpeedRange() for _ in range(HOURS_PER_DAY)]
     unsettled = list(range(HOURS_PER_DAY))
     while unsettled:
-        summary = _kept_speeds(speeds.where(F.col("pickup_hour").isin(unsettled)), ranges).collect()
+        hours = _kept_speeds(speeds.where(F.col("pickup_hour").isin(unsettled)), ranges).collect()
         unsettled = [
-            kept.pickup_hour for kept in summary if ranges[kept.pickup_hour].narrow(kept, deviations)
+            kept.pickup_hour for kept in hours if ranges[kept.pickup_hour].narrow(kept, deviations)
         ]
     cuts = F.lit([kept.cuts for kept in ranges])[F.col("pickup_hour")]
     return _kept_speeds(speeds, ranges).select(

@@ -85,7 +85,9 @@ def _centre_and_size() -> list[Column]:
     ]
 
 
-def _with_nearest_zone(pickups: DataFrame, zones: Iterable[Zone], longitude_scale: float) -> DataFrame:
+def _with_nearest_zone(
+    pickups: DataFrame, zones: Iterable[Zone], longitude_scale: float
+) -> DataFrame:
     squared_gaps = ", ".join(
         f"pow({longitude_scale!r}D * (pickup_longitude - {zone.centre_longitude!r}D), 2)"
         f" + pow(pickup_latitude - {zone.centre_latitude!r}D, 2)"

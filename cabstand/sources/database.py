@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count
-from cabstand.session import configure, is_local
+from cabstand.session import configure, is_one_process, settings_under
 from cabstand.sources.workspace import shared_folder, stage_and_measure
 
 log = logging.getLogger(__name__)
 
-URL_SETTING = "spark.cabstand.jdbc.url"
+JDBC_SETTINGS = "spark.cabstand.jdbc."
 ROW_NUMBER = "row_no"
 SLICE = "$SLICE"
 LOAD_ATTEMPTS = 3
 
+_DERBY_BUFFERS = {"derby.storage.pageCacheSize": "4000", "derby.storage.logBufferSize": "1048576"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -37,19 +39,21 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
-        """The database named in ``spark.cabstand.jdbc.url``.
+        """The database at ``spark.cabstand.jdbc.url``, with the JDBC options set beside it.
 
-        Without that setting a local session gets an embedded Derby database, which only its own
-        process can see.
+        Without that setting a session in one process gets an embedded Derby database, which no
+        other process can see.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url)
-        if not is_local(spark):
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        options = settings_under(spark, JDBC_SETTINGS)
+        connections = int(options.pop("numPartitions", cls.connections))
+        if url := options.pop("url", None):
+            return cls(spark, url, options, connections)
+        if not is_one_process(spark):
+            raise RuntimeError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
         home = f"{urlparse(shared_folder(spark)).path}/derby_{spark.sparkContext.applicationId}"
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{home}.log")
-        return cls(spark, f"jdbc:derby:{home};create=true")
+        for name, value in {**_DERBY_BUFFERS, "derby.stream.error.file": f"{home}.log"}.items():
+            spark._jvm.System.setProperty(name, value)
+        return cls(spark, f"jdbc:derby:{home};create=true", options, connections)
 
     def replace_table(self, table: str, rows: DataFrame) -> int:
         """Make ``table`` hold exactly ``rows`` and a unique ``row_no``; return how many there are.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cabstand.functions.text import LONGEST_GRAM, SHORTEST_GRAM
 from cabstand.schemas import SchemaMismatch
 from cabstand.session import configure
 from cabstand.sources.filesystem import StoragePath
@@ -23,7 +24,7 @@ from cabstand.sources.versions import VersionedFolder
 
 IndexMapping = Mapping[str, str]
 
-# For each type of index field, the Spark types that fit it without loss. It is stored as the first.
+# For each type of index field, the Spark types that fit it without loss; it is stored as the first.
 FIELD_TYPES = {
     "keyword": ("string",),
     "text": ("string",),
@@ -35,6 +36,22 @@ FIELD_TYPES = {
     "geo_point": ("array<double>",),
 }
 
+# Text is indexed by its folded word prefixes, for search as you type. A malformed geo point is
+# left out of the index instead of failing its document, and with it a whole stream.
+_ANALYSIS = {
+    "filter": {
+        "prefixes": {"type": "edge_ngram", "min_gram": SHORTEST_GRAM, "max_gram": LONGEST_GRAM}
+    },
+    "analyzer": {
+        "words": {"tokenizer": "standard", "filter": ["lowercase", "asciifolding"]},
+        "prefixes": {"tokenizer": "standard", "filter": ["lowercase", "asciifolding", "prefixes"]},
+    },
+}
+_FIELD_OPTIONS = {
+    "text": {"analyzer": "prefixes", "search_analyzer": "words"},
+    "geo_point": {"ignore_malformed": True},
+}
+
 REQUEST_TIMEOUT_SECONDS = 60
 _DOCUMENT_ID = "document_id"
 
@@ -137,8 +154,11 @@ class ElasticsearchIndex:
         self._call("DELETE")
 
     def create(self, mapping: IndexMapping) -> None:
-        properties = {name: {"type": kind} for name, kind in mapping.items()}
-        self._call("PUT", body={"mappings": {"properties": properties}})
+        properties = {
+            name: {"type": kind, **_FIELD_OPTIONS.get(kind, {})} for name, kind in mapping.items()
+        }
+        body = {"settings": {"analysis": _ANALYSIS}, "mappings": {"properties": properties}}
+        self._call("PUT", body=body)
 
     def mapping(self) -> dict[str, str] | None:
         """The field types of the index; None if it does not exist."""

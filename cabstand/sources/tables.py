@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand import schemas
+from cabstand.functions.parsing import TIME_FORMAT
 from cabstand.session import configure
 
 TABLES = {
@@ -27,3 +29,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as stored; raise ``SchemaMismatch`` if it is not what was declared."""
     stored = configure(spark).read.parquet(table_path(data_dir, name))
     return schemas.check_schema(stored, TABLES[name], name)
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add a table to a data folder that lacks it. The times of typed trips are stored as text."""
+    typed = [time for time in schemas.TIMES if (time, "timestamp") in rows.dtypes]
+    stored = rows.withColumns({time: F.date_format(time, TIME_FORMAT) for time in typed})
+    schemas.check_schema(stored, TABLES[name], name).write.parquet(table_path(data_dir, name))

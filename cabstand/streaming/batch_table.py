@@ -60,6 +60,12 @@ class BatchTable:
         self._readable: deque[Version] = deque()
         self._expired: list[Version] = []
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> BatchTable:
+        """A table that a stream has written to, for readers who do not know its layout."""
+        layout = VersionedFolder(spark, path).current().notes["layout"]
+        return cls(spark, path, TableLayout(**layout))
+
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Apply the changes of a batch, unless an earlier attempt already did."""
         spark = rows.sparkSession
@@ -79,6 +85,7 @@ class BatchTable:
             changes.write.parquet(self._path(segment))
             segments = self._merge_tail(spark, [*earlier, segment])
             version.notes.update(batch_id=batch_id, query_id=query_id, segments=segments)
+            version.notes["layout"] = self.layout._asdict()
         self._expire(version)
 
     def read(

@@ -47,7 +47,9 @@ class HourlyWindows:
         )
         self._wait = wait
 
-    def start(self, source: Topic, checkpoint: str, trigger: str = EVERY_TEN_SECONDS) -> StreamingQuery:
+    def start(
+        self, source: Topic, checkpoint: str, trigger: str = EVERY_TEN_SECONDS
+    ) -> StreamingQuery:
         """Start filling the three tables."""
         sent = F.col("msg_timestamp")
         messages = record_messages(source.stream()).select(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,11 +18,11 @@ from cabstand.sources.workspace import job_folder
 from cabstand.streaming.runner import WITHOUT_PAUSE, drain, start, start_appending
 
 CONSOLE_ROWS = 20
-COPY_LANES = 256
+TAIL_TRIGGER = "2 seconds"
 
 
 def start_tail(
-    source: Topic, checkpoint: str, trigger: str = "2 seconds", table: str | None = None
+    source: Topic, checkpoint: str, trigger: str = TAIL_TRIGGER, table: str | None = None
 ) -> StreamingQuery:
     """Show 20 whole messages of each batch on the console, or append all of them to ``table``."""
     messages = _readable(source.stream())
@@ -76,21 +78,21 @@ def stream_calendar_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_copies(messages: DataFrame) -> DataFrame:
     """One of each group of messages with equal key and value. Null values are dropped.
 
-    State holds a SHA-256 digest per message, however long the message is. Spark's deduplication
-    sends all copies to one task, so they are first thinned out in separate lanes, after which at
-    most one per lane is left of even the most re-sent message.
+    State holds a SHA-256 digest per message, however long the message is. Streaming deduplication
+    has no map-side step and would send every copy of a message to one task, so each Arrow batch
+    is first reduced to one message per digest.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
     key_length = F.coalesce(F.octet_length("msg_key"), F.lit(-1))
     prefix = F.concat(key_length.cast("string"), F.lit(":")).cast("binary")
     content = F.concat(prefix, F.coalesce("msg_key", F.lit(b"")), "msg_value")
-    lane = F.pmod(F.xxhash64(*POSITION), F.lit(COPY_LANES))
-    return (
-        messages.where(F.col("msg_value").isNotNull())
-        .withColumns({"digest": F.unhex(F.sha2(content, 256)), "lane": lane})
-        .dropDuplicates(["digest", "lane"])
-        .dropDuplicates(["digest"])
-        .drop("digest", "lane")
-    )
+    valued = messages.where(F.col("msg_value").isNotNull())
+    digested = valued.withColumn("digest", F.unhex(F.sha2(content, 256)))
+    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"]).drop("digest")
 
 
 def start_copy_filter(

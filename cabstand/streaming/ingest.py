@@ -68,7 +68,8 @@ def stream_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lands_first = F.xxhash64("file_name") < 0
     for wave in (lands_first, ~lands_first):
         deliver_lines(lines.where(wave), landing)
-        start_file_ingest(spark, landing, table, checkpoint, AVAILABLE_NOW, quarter).awaitTermination()
+        query = start_file_ingest(spark, landing, table, checkpoint, AVAILABLE_NOW, quarter)
+        query.awaitTermination()
     return ingested_files(spark, table)
 
 

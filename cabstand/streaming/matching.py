@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.functions.aggregates import row_count
 from cabstand.functions.calendar import micros
 from cabstand.operators.decode import identified_messages
+from cabstand.operators.ordered import with_running
+from cabstand.operators.skew import is_hot, lane_count
 from cabstand.schemas import POSITION
 from cabstand.sources.topics import Topic, table_topic
 from cabstand.sources.workspace import job_folder, stage_and_measure
@@ -23,7 +25,9 @@ from cabstand.streaming.batch_table import BatchTable, TableLayout
 from cabstand.streaming.runner import EVERY_TEN_SECONDS, drain, start_batches
 
 LONGEST_WAIT = timedelta(hours=6)
-REQUEST_LANES = 256
+
+# A block of a timeline spans 2^24 microseconds, about 17 seconds.
+BLOCK_BITS = 24
 
 MATCHES = TableLayout(
     "msg_partition int, msg_offset bigint, id string, requested_at timestamp,"
@@ -31,44 +35,42 @@ MATCHES = TableLayout(
     key=POSITION,
     cluster_by="requested_at",
 )
-_FINISHES = TableLayout("id string, finished_at timestamp, messages bigint", cluster_by="finished_at")
+_FINISHES = TableLayout(
+    "id string, finished_at timestamp, messages bigint", cluster_by="finished_at"
+)
 
 
 def match_requests(requests: DataFrame, finishes: DataFrame, wait: timedelta) -> DataFrame:
     """Add the number and earliest time of the finishes of a request's id within ``wait`` after it.
 
-    An id's timeline is cut into blocks of that length, and each block is swept backwards. A finish
-    opens at its own time and closes ``wait`` earlier, so a running sum counts the open ones. The
-    copies of a much re-sent request take part once per lane instead of once each.
+    Each id's timeline is swept backwards. A finish opens at its own time and closes just over
+    ``wait`` earlier, so a running sum counts the open ones. The timeline of a hot id is cut into
+    short blocks, and the copies of a much re-sent request take part once per lane.
     """
-    length = micros(wait)
-    laned = requests.select(
-        "*",
-        F.unix_micros("requested_at").alias("at"),
-        F.pmod(F.xxhash64(*POSITION), F.lit(REQUEST_LANES)).alias("lane"),
-    )
-    block = f"(at - pmod(at, {length}L))"
-    asks = laned.select("id", "at", "lane").distinct().selectExpr("*", f"{block} AS block", "0L AS opens")
-    edges = finishes.withColumn("at", F.unix_micros("finished_at")).selectExpr(
+    hot_id = is_hot(requests.select("id").union(finishes.select("id")), ["id"])
+    lane = F.pmod(F.xxhash64(*POSITION), F.lit(lane_count(requests.sparkSession)))
+    laned = requests.withColumns({"backwards": -F.unix_micros("requested_at"), "lane": lane})
+    edges = finishes.selectExpr(
         "id",
-        "finished_at",
-        f"""stack(3,
-            {block},             at,             messages,
-            {block} - {length}L, at,             messages,
-            {block} - {length}L, at - {length}L, -messages
-        ) AS (block, at, opens)""",
+        f"""stack(2,
+            -unix_micros(finished_at), messages, finished_at,
+            -unix_micros(finished_at) + {micros(wait) + 1}L, -messages, NULL
+        ) AS (backwards, opens, finish)""",
     )
-    # At the same instant finishes open before a request is answered, and close after it.
-    backwards = Window.partitionBy("id", "block").orderBy(F.desc("at"), F.desc("opens"))
-    still_open = F.sum("opens").over(backwards)
-    answers = asks.unionByName(edges, allowMissingColumns=True).select(
-        "id",
-        "at",
-        "lane",
-        F.when(still_open > 0, F.min("finished_at").over(backwards)).alias("finished_at"),
-        still_open.alias("finish_messages"),
+    asked = ["id", "backwards", "lane"]
+    swept = with_running(
+        laned.select(*asked).distinct().unionByName(edges, allowMissingColumns=True),
+        {"finish_messages": (F.sum, "opens"), "next_finish": (F.min, "finish")},
+        key=["id"],
+        order="backwards",
+        block=F.when(hot_id, F.shiftright("backwards", BLOCK_BITS)),
+    )
+    answers = swept.select(
+        *asked,
+        F.when(F.col("finish_messages") > 0, F.col("next_finish")).alias("finished_at"),
+        F.zeroifnull("finish_messages").alias("finish_messages"),
     )
-    return laned.join(answers.hint("merge"), ["id", "at", "lane"]).drop("at", "lane")
+    return laned.join(answers.hint("merge"), asked).drop("backwards", "lane")
 
 
 def start_request_matcher(
@@ -98,16 +100,18 @@ def start_request_matcher(
         old_requests = matches.read(
             batch_id, F.col("requested_at").between(*near), new_finishes.select("id")
         )
-        old_finishes = finishes.read(batch_id, F.col("finished_at").between(*near), batch.select("id"))
+        old_finishes = finishes.read(
+            batch_id, F.col("finished_at").between(*near), batch.select("id")
+        )
         affected = new_requests.unionByName(old_requests.select(*request_columns))
         candidates = finishes.changes().unionByName(old_finishes)
         matches.write(batch_id, match_requests(affected, candidates, wait))
 
-    started = identified_messages(requests.stream()).withColumnRenamed("msg_timestamp", "requested_at")
-    finished = identified_messages(trips.stream()).withColumnRenamed("msg_timestamp", "finished_at")
-    both = started.select(*request_columns).unionByName(
-        finished.select("id", "finished_at"), allowMissingColumns=True
+    started = identified_messages(requests.stream()).select(
+        *POSITION, "id", F.col("msg_timestamp").alias("requested_at")
     )
+    finished = identified_messages(trips.stream()).selectExpr("id", "msg_timestamp AS finished_at")
+    both = started.unionByName(finished, allowMissingColumns=True)
     return start_batches(both, update, checkpoint, trigger)
 
 
@@ -117,7 +121,7 @@ def matches_table(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def stream_match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match started trips with their finishing messages live, and expose those that never finish."""
+    """Match started trips with their finishing messages live; expose those that never finish."""
     folder = job_folder(spark, "request_matches")
     topics = [table_topic(spark, data_dir, name) for name in ("request_messages", "trip_messages")]
     drain(spark, start_request_matcher, *topics, folder)

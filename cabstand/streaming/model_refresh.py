@@ -77,7 +77,8 @@ class RefreshingScorer:
     ) -> StreamingQuery:
         """Start learning from ``trips`` and scoring ``requests``."""
         finished = training_rows(complete_trips(trips.stream()), "id", *MESSAGE_ORDER)
-        started = scorable_rows(decode_requests(requests.stream())).select(*POSITION, "id", *FEATURES)
+        scorable = scorable_rows(decode_requests(requests.stream()))
+        started = scorable.select(*POSITION, "id", *FEATURES)
         both = finished.unionByName(started, allowMissingColumns=True)
         return start_batches(both, self._advance, checkpoint, trigger)
 
@@ -97,7 +98,7 @@ class RefreshingScorer:
                 self._score(batch_id, requests, serving)
             else:
                 self._waiting.write(batch_id, requests)
-            self._finished.write(batch_id, trips.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            self._finished.write(batch_id, trips.selectExpr("*", f"{batch_id}L AS batch_id"))
             if self._trained_by(batch_id) == serving:
                 self._retrain_if_due(batch_id, serving)
         if not serving and (first := self._trained_by(batch_id)):

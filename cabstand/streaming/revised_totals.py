@@ -125,7 +125,9 @@ def start_error_monitor(
         ((predicted - threshold) * (actual - threshold) < 0).cast("bigint").alias("misrouted"),
     ]
     keep = {"request": F.min, "finish": F.max}
-    return start_revised_totals(facts, keep, contribution, ERROR_TOTALS, folder, checkpoint, trigger)
+    return start_revised_totals(
+        facts, keep, contribution, ERROR_TOTALS, folder, checkpoint, trigger
+    )
 
 
 def daily_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +163,9 @@ def _changed_entries(
     )
 
 
-def _differences(entries: DataFrame, contribution: Sequence[Column], key: Sequence[str]) -> DataFrame:
+def _differences(
+    entries: DataFrame, contribution: Sequence[Column], key: Sequence[str]
+) -> DataFrame:
     """What the entries contribute now, and the negative of what they contributed earlier."""
     states = F.expr("stack(2, 1L, now, -1L, earlier)").alias("sign", "facts")
     signed = entries.select(states).select("sign", "facts.*").select("sign", *contribution)

@@ -60,7 +60,9 @@ def start_batches(
     return start(rows.sparkSession, writer, checkpoint, trigger)
 
 
-def drain(spark: SparkSession, start_job: Callable[..., StreamingQuery], *args: Any, **options: Any) -> None:
+def drain(
+    spark: SparkSession, start_job: Callable[..., StreamingQuery], *args: Any, **options: Any
+) -> None:
     """Run a job from a fresh checkpoint until it has worked off all that its sources hold."""
     checkpoint = job_folder(spark, "checkpoint")
     start_job(*args, checkpoint=checkpoint, trigger=AVAILABLE_NOW, **options).awaitTermination()

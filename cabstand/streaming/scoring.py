@@ -17,6 +17,7 @@ from cabstand.ml.features import (
     scorable_rows,
     with_features,
 )
+from cabstand.ml.forest import feature_model_of
 from cabstand.ml.model_store import ModelKind, WrongModel, load_model
 from cabstand.ml.promotion import load_serving_forest
 from cabstand.ml.training import train_and_save
@@ -46,7 +47,7 @@ class Routing:
 
 
 def request_features(messages: DataFrame) -> DataFrame:
-    """The features of each request, and ``first_missing``: why scoring would skip it, if it would."""
+    """The features of each request, and ``first_missing``: why scoring skips it, if it does."""
     first_missing = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in FEATURES))
     requests = with_features(decode_requests(record_messages(messages)))
     return requests.select(*POSITION, "id", *FEATURES, first_missing.alias("first_missing"))
@@ -85,14 +86,17 @@ def start_trained_router(
     source: Topic,
     target: Topic,
     model_folder: str,
-    feature_model_folder: str,
+    feature_model_folder: str | None,
     checkpoint: str,
     trigger: str = WITHOUT_PAUSE,
     routing: Routing = Routing(),
 ) -> StreamingQuery:
-    """Route requests with a saved feature model and the forest that was trained along with it."""
-    feature_model = load_model(source.spark, feature_model_folder, ModelKind.FEATURES)
-    *_, scaler, forest = load_model(source.spark, model_folder, ModelKind.DURATION).stages
+    """Route requests with a saved forest, behind its own scaling or an equal one saved apart."""
+    model = load_model(source.spark, model_folder, ModelKind.DURATION)
+    *_, scaler, forest = model.stages
+    feature_model = feature_model_of(model)
+    if feature_model_folder:
+        feature_model = load_model(source.spark, feature_model_folder, ModelKind.FEATURES)
     if feature_model.stages[-1].std != scaler.std:
         raise WrongModel(f"{feature_model_folder} scales differently from {model_folder}")
     routed = routed_predictions(

@@ -87,9 +87,8 @@ def start_sender_sessions(
     sessions = BatchTable(source.spark, table, SESSIONS)
 
     def update(batch_id: int, batch: DataFrame) -> None:
-        pieces, span = stage_and_measure(
-            session_pieces(batch, pause), first=F.min(F.unix_micros("first_message")) - micros(pause)
-        )
+        earliest = F.min(F.unix_micros("first_message")) - micros(pause)
+        pieces, span = stage_and_measure(session_pieces(batch, pause), first=earliest)
         within_reach = F.col("last_message") >= F.timestamp_micros(F.lit(span["first"]))
         stored = sessions.read(batch_id, within_reach, pieces.select("sender"))
         sessions.write(batch_id, merge_sessions(pieces, stored, pause))
@@ -100,7 +99,7 @@ def start_sender_sessions(
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each meter's messages into sessions, live, to see who is sending and who fell silent."""
+    """Group each meter's messages into sessions, live, to see who sends and who fell silent."""
     table = job_folder(spark, "sender_sessions")
     drain(spark, start_sender_sessions, table_topic(spark, data_dir, "trip_messages"), table)
     return BatchTable(spark, table, SESSIONS).read()
