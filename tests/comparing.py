@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -25,6 +27,23 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def records(result: DataFrame) -> list[dict[str, Any]]:
+    """The rows of a result, with times in UTC whatever the machine's time zone."""
+    return _plain(result.toArrow()).to_pylist()
+
+
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the tables and the definitions' shared views."""
+    return connect(data_dir).sql(definitions.with_views(statement)).fetchall()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """Same columns, same types and the same rows as the report's SQL definition."""
     actual = _plain(result.toArrow())
