@@ -22,6 +22,8 @@ from cabstand.sources.workspace import stage_and_measure
 # A band spans 65 metres plus 6.5% of its distance, which is about the width of a tree's finest bin.
 BANDS_PER_FACTOR_E = 16
 POOLS_PER_TASK = 80_000
+FEWEST_PIECES = 32
+LARGEST_PIECE_SHARE = 1e-4
 
 _SUMS = ("trips", "label_sum", "km_sum", "km_squares")
 
@@ -31,7 +33,7 @@ class NoTrainingRows(ValueError):
 
 
 class TrainingSet(NamedTuple):
-    """``rows`` has the features, the mean ``label`` and the weight ``trips`` of every pool.
+    """``rows`` are the pools, with their features, mean ``label`` and the weight ``trips``.
 
     The other figures are exact ones of the trips themselves; ``deviations`` are the sample
     standard deviations of the features.
@@ -74,12 +76,24 @@ def training_set(rows: DataFrame, *apart: str) -> TrainingSet:
     tasks = math.ceil(measured.pop("pools") / POOLS_PER_TASK)
     if not tasks:
         raise NoTrainingRows("no trip has all the features and a duration")
-    weighted = pools.select(*FEATURES, F.expr("label_sum / trips AS label"), "trips")
+    weighted = _in_pieces(pools, measured["trips"])
     # Ordered by distance, neighbouring rows take the same branches, which speeds up a fit.
-    order = [DISTANCE, *WHOLE_FEATURES, "label"]
+    order = [DISTANCE, *WHOLE_FEATURES, "label", "trips"]
     return TrainingSet(weighted.repartition(tasks, *order).sortWithinPartitions(*order), **measured)
 
 
+def _in_pieces(pools: DataFrame, all_trips: int) -> DataFrame:
+    """Divide heavy pools, since bagging takes a row or leaves it, whatever its weight.
+
+    A handful of trips is also repeated evenly, or some trees would draw none and predict 0.
+    """
+    weight = f"trips * {math.ceil(FEWEST_PIECES / all_trips)}"
+    pieces = f"ceil({weight} / {math.ceil(all_trips * LARGEST_PIECE_SHARE)})"
+    return pools.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece").selectExpr(
+        *FEATURES, "label_sum / trips AS label", f"({weight} + piece) div {pieces} AS trips"
+    )
+
+
 def _deviation(feature: str) -> Column:
     """The sample standard deviation over all trips of the pools; 0 for a single trip."""
     if feature == DISTANCE:

@@ -74,9 +74,9 @@ def nearest_trips(
         .groupBy("trip_no")
         .agg(F.collect_list("found").alias("closer"))
     )
-    improved = F.slice(F.sort_array(F.concat("nearest", "closer")), 1, k)
+    found = F.sort_array(F.concat("nearest", F.coalesce("closer", F.array())))
     answered = at_home.join(elsewhere.hint("merge"), "trip_no", "left")
-    return answered.select(*trips.columns, F.coalesce(improved, "nearest").alias("nearest"))
+    return answered.select(*trips.columns, F.slice(found, 1, k).alias("nearest"))
 
 
 def _without_spare_copies(history: DataFrame, k: int) -> DataFrame:

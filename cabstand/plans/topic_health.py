@@ -122,16 +122,11 @@ def daily_id_sketches(messages: DataFrame) -> DataFrame:
 
 def distinct_ids_by_span(sketches: DataFrame) -> DataFrame:
     """Messages and estimated distinct ids per day, per month and overall, from sketches alone."""
-    spans = F.array(F.col("day").cast("string"), year_month("day"), F.lit("all"))
-    return (
-        sketches.select(F.explode(spans).alias("time_span"), "messages", "ids")
-        .groupBy("time_span")
-        .agg(
-            total("messages").alias("messages"),
-            F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("distinct_ids"),
-        )
-        .withColumn("distinct_ids", F.least("distinct_ids", "messages"))
-    )
+    messages, estimate = total("messages"), F.hll_sketch_estimate(F.hll_union_agg("ids"))
+    figures = messages.alias("messages"), F.least(estimate, messages).alias("distinct_ids")
+    spans = F.explode(F.array(F.col("day").cast("string"), year_month("day")))
+    by_span = sketches.withColumn("time_span", spans).groupBy("time_span").agg(*figures)
+    return by_span.unionByName(sketches.agg(*figures).withColumn("time_span", F.lit("all")))
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:

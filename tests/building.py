@@ -59,7 +59,11 @@ def request(**fields: Any) -> str:
 
 
 def message(
-    value: str | None, offset: int, minutes: float = 0, key: str | None = "meter", partition: int = 0
+    value: str | None,
+    offset: int,
+    minutes: float = 0,
+    key: str | None = "meter",
+    partition: int = 0,
 ) -> Record:
     """A message that was sent some ``minutes`` after ``MONDAY_MORNING``."""
     return {

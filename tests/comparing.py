@@ -11,7 +11,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cabstand import definitions
 from cabstand.sources.tables import TABLES, table_path
@@ -32,11 +32,22 @@ def records(result: DataFrame) -> list[dict[str, Any]]:
     return _plain(result.toArrow()).to_pylist()
 
 
+def evaluate(spark: SparkSession, column: Column, schema: str, rows: Iterable[Any]) -> list[Any]:
+    """The value of ``column`` for each of ``rows``, in their order."""
+    values = spark.createDataFrame(list(rows), schema).select(column.alias("value"))
+    return [record["value"] for record in records(values)]
+
+
 def select(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a statement that may use the tables and the definitions' shared views."""
     return connect(data_dir).sql(definitions.with_views(statement)).fetchall()
 
 
+def defined_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of a report's SQL definition."""
+    return connect(data_dir).sql(definitions.sql(name)).fetchall()
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:

@@ -1,0 +1,49 @@
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
+
+from cabstand.ml.features import FEATURES, held_out, ordinary_rows, training_rows
+from cabstand.ml.forest import fit_forest, predict
+from cabstand.ml.metrics import rmse
+from cabstand.ml.pooling import NoTrainingRows, pool, training_set
+from cabstand.sources.tables import read_table
+from tests.building import frame, trip
+
+
+def test_pools_keep_the_figures_of_their_trips(spark, data, usable):
+    training = training_set(training_rows(read_table(spark, data, "labeled_trips")))
+    assert training.trips == len(usable) == training.rows.agg(F.sum("trips")).first()[0]
+    assert training.mean_label == pytest.approx(usable.label.mean())
+    assert training.deviations == pytest.approx(list(usable[list(FEATURES)].std()), rel=1e-9)
+
+
+def test_pools_do_not_grow_with_more_of_the_same_trips(trips):
+    rows = training_rows(trips)
+    assert pool(rows.union(rows).union(rows)).count() == pool(rows).count()
+
+
+def test_layout_depends_neither_on_order_nor_on_earlier_pooling(trips):
+    rows = training_rows(trips, "id")
+    in_two_steps = pool(rows.repartition(5).withColumn("part", F.hash("id") % 3), "part")
+    assert training_set(in_two_steps).rows.collect() == training_set(rows).rows.collect()
+
+
+def test_a_forest_of_pools_is_as_accurate_as_one_of_single_trips(trips):
+    seen, unseen = (ordinary_rows(trips.where(part)) for part in (~held_out(), held_out()))
+    assembler = VectorAssembler(inputCols=[*FEATURES], outputCol="features")
+    plain = RandomForestRegressor(seed=42).fit(assembler.transform(seen))
+    plain_error = plain.transform(assembler.transform(unseen)).agg(rmse()).first()[0]
+    pooled_error = predict(fit_forest(training_set(seen)), unseen).agg(rmse()).first()[0]
+    assert pooled_error <= 1.05 * plain_error
+
+
+@pytest.mark.parametrize("copies", [1, 30_000])
+def test_every_tree_learns_from_a_single_pool(spark, copies):
+    rows = training_rows(frame(spark, "labeled_trips", [trip(trip_duration=600)] * copies))
+    assert predict(fit_forest(training_set(rows)), rows).first().prediction == 600
+
+
+def test_there_is_no_model_without_trips(trips):
+    with pytest.raises(NoTrainingRows):
+        training_set(training_rows(trips.where("vendor_id IS NULL")))

@@ -82,11 +82,12 @@ def _ordinary_trip(random: Random, number: int) -> Record:
 
 
 def _malformed() -> list[str]:
-    fields = ("vendor_id", "pickup_latitude", "trip_duration")
+    names = ("vendor_id", "pickup_latitude", "trip_duration")
+    odd_numbers = [{name: text} for name in names for text in _ODD_NUMBERS]
     return [
         *("", "   ", ",", "," * 10, "id9", HEADER, line()[:40], f"{line()},", f"{line()},a,b"),
         *(line(), request(), line().replace(",", ";"), line(pickup_latitude="3.761e1")),
-        *(text(**{name: odd}) for text in (line, request) for name in fields for odd in _ODD_NUMBERS),
+        *(text(**fields) for text in (line, request) for fields in odd_numbers),
     ]
 
 
