@@ -50,6 +50,10 @@ _TARGET = topic_option("--target", "the topic to write")
 _REQUESTS = topic_option("--requests", "the topic of started trips")
 _TRIPS = topic_option("--trips", "the topic of finished trips")
 _OUTPUT = required("--output", "the folder of the result")
+_LANDING = (
+    required("--input", "the folder in which CSV files land"),
+    optional("--files-per-batch", "the most files in a batch", ingest.FILES_PER_BATCH, type=int),
+)
 _ROUTING = (
     required("--target", "where the topics are: kafka://SERVERS, or a folder"),
     optional("--threshold", "seconds that divide the two", scoring.Routing.threshold, type=float),
@@ -109,12 +113,16 @@ def drop_resent(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return forwarding.start_copy_filter(source, target, args.checkpoint, args.trigger)
 
 
-@command(
-    required("--input", "the folder in which CSV files land"),
-    _OUTPUT,
-    optional("--files-per-batch", "the most files in a batch", ingest.FILES_PER_BATCH, type=int),
-    _trigger(),
-)
+@command(*_LANDING, _TARGET, _trigger())
+def feed_topic(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Send the records of landing CSV files to a topic, at a chosen pace."""
+    target = open_topic(spark, args.target)
+    return ingest.start_file_publisher(
+        args.input, target, args.checkpoint, args.trigger, args.files_per_batch
+    )
+
+
+@command(*_LANDING, _OUTPUT, _trigger())
 def watch_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append each landing CSV file to a trip table, once."""
     return ingest.start_file_ingest(

@@ -12,7 +12,6 @@ from pyspark.sql.types import DataType
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 HEADER_MARK = "vendor_id"
-CSV_QUOTING = {"quote": '"', "escape": '"'}
 
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DOUBLE = rf"\A\s*+{DECIMAL_NUMBER}\s*+\z"

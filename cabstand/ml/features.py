@@ -42,8 +42,8 @@ def scorable_rows(trips: DataFrame) -> DataFrame:
 
 def training_rows(trips: DataFrame, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns, features and ``label`` of the trips that have all the latter."""
-    labeled = trips.where(F.col("trip_duration").isNotNull())
-    return scorable_rows(labeled).select(*kept, *FEATURES, F.col("trip_duration").alias("label"))
+    rows = with_features(trips).select(*kept, *FEATURES, F.col("trip_duration").alias("label"))
+    return where_computed(rows, all_present([*FEATURES, "label"]))
 
 
 def ordinary_rows(trips: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def ordinary_rows(trips: DataFrame) -> DataFrame:
 
 def held_out() -> Column:
     """Whether a trip is kept from training: its id ends in 0 or 5, so its repeats are kept too."""
-    return F.right(F.rtrim("id"), F.lit(1)).isin("0", "5").eqNullSafe(True).alias("held_out")
+    return F.right(F.rtrim("id"), F.lit(1)).isin("0", "5").eqNullSafe(True)
 
 
 def is_ordinary(seconds: str = "label", km: str = DISTANCE) -> Column:

@@ -21,7 +21,10 @@ from cabstand.sources.workspace import stage_and_measure
 
 # A band spans 65 metres plus 6.5% of its distance, which is about the width of a tree's finest bin.
 BANDS_PER_FACTOR_E = 16
-POOLS_PER_TASK = 80_000
+
+# Handing in its statistics costs a task about as much as reading this many pools.
+TASK_OVERHEAD_POOLS = 1000
+
 FEWEST_PIECES = 32
 LARGEST_PIECE_SHARE = 1e-4
 
@@ -60,8 +63,8 @@ def pool(rows: DataFrame, *apart: str) -> DataFrame:
     return grouped.agg(chosen, *(F.sum(name).alias(name) for name in _SUMS)).drop("band")
 
 
-def training_set(rows: DataFrame, *apart: str) -> TrainingSet:
-    """Pool training rows, or merge pools, and lay them out for fitting.
+def training_set(rows: DataFrame, *apart: str, fits_at_once: int = 1) -> TrainingSet:
+    """Pool training rows, or merge pools, and lay them out for one of ``fits_at_once`` fits.
 
     Bagging draws by row position. The layout depends on the trips alone, not on their files or
     order, so the same trips and seed give the same forest, also when a task has to run again.
@@ -73,7 +76,7 @@ def training_set(rows: DataFrame, *apart: str) -> TrainingSet:
         mean_label=F.try_divide(F.sum("label_sum"), F.sum("trips")),
         deviations=F.array(*map(_deviation, FEATURES)),
     )
-    tasks = math.ceil(measured.pop("pools") / POOLS_PER_TASK)
+    tasks = math.ceil(math.sqrt(measured.pop("pools") / TASK_OVERHEAD_POOLS / fits_at_once))
     if not tasks:
         raise NoTrainingRows("no trip has all the features and a duration")
     weighted = _in_pieces(pools, measured["trips"])

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from cabstand.functions.parsing import (
-    CSV_QUOTING,
     comma_width,
+    csv_fields,
     finite,
     is_header,
     is_record,
     parse_as,
     parse_time,
 )
-from cabstand.schemas import COORDINATES, LABELED, TIMES, UNLABELED, all_text
+from cabstand.schemas import COORDINATES, LABELED, TIMES, UNLABELED
 
 _VALUE = "string(msg_value)"
 
@@ -40,11 +40,10 @@ def decode_lines(lines: DataFrame, layout: StructType = LABELED) -> DataFrame:
 
     Fields count by position. Empty, missing and unreadable ones are null, surplus ones ignored.
     """
-    fields = F.from_csv("line_text", all_text(layout).simpleString(), CSV_QUOTING)
-    source = [name for name in lines.columns if name != "line_text"]
-    typed = {field.name: parse_as(f"fields.{field.name}", field.dataType) for field in layout}
-    records = record_lines(lines).select(*source, fields.alias("fields"))
-    return records.withColumns(typed).drop("fields")
+    decoded = _with_fields(record_lines(lines), csv_fields("line_text"), layout)
+    texts = [field.name for field in layout if field.dataType == StringType()]
+    nulled = decoded.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    return nulled.drop("line_text", "field_count")
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -63,15 +62,8 @@ def decode_messages(messages: DataFrame, layout: StructType = LABELED) -> DataFr
     Every comma separates, since quotes mean nothing in a message. Missing and unreadable fields
     are null and surplus ones ignored. The id is trimmed; other text stays as it was sent.
     """
-    texts = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(layout.names)}
-    typed = {field.name: parse_as(field.name, field.dataType) for field in layout}
-    return (
-        as_text(messages)
-        .withColumn("fields", F.split("msg_value", ","))
-        .withColumns({"field_count": F.array_size("fields"), **texts})
-        .withColumns(typed | {"id": F.trim("id")})
-        .drop("fields")
-    )
+    decoded = _with_fields(as_text(messages), F.split("msg_value", ","), layout)
+    return decoded.withColumn("id", F.trim("id"))
 
 
 def decode_requests(messages: DataFrame) -> DataFrame:
@@ -94,6 +86,17 @@ def complete_trips(messages: DataFrame) -> DataFrame:
     return decode_messages(messages.where(_names_trip() & (comma_width(_VALUE) == len(LABELED))))
 
 
+def _with_fields(rows: DataFrame, fields: Column, layout: StructType) -> DataFrame:
+    """Add ``field_count``, and read the array ``fields`` by position as ``layout`` declares."""
+    texts = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(layout.names)}
+    return (
+        rows.withColumn("fields", fields)
+        .withColumns({"field_count": F.array_size("fields"), **texts})
+        .withColumns({field.name: parse_as(field.name, field.dataType) for field in layout})
+        .drop("fields")
+    )
+
+
 def _trip_id() -> Column:
     return F.expr(f"trim(substring_index({_VALUE}, ',', 1))")
 

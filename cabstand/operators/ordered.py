@@ -17,7 +17,6 @@ from cabstand.functions.aggregates import row_count
 from cabstand.operators.joins import join_lookup
 
 BLOCKS_PER_FACTOR_E = 2048
-OFFSET_BLOCK_BITS = 14
 
 
 def magnitude_block(value: Column) -> Column:
@@ -25,11 +24,6 @@ def magnitude_block(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * BLOCKS_PER_FACTOR_E)
 
 
-def offset_block() -> Column:
-    """The number of a message's block of 16,384 consecutive offsets."""
-    return F.shiftright("msg_offset", OFFSET_BLOCK_BITS)
-
-
 def with_running(
     rows: DataFrame,
     running: Mapping[str, tuple[Callable[[str], Column], str]],
@@ -62,14 +56,6 @@ def with_running(
     )
 
 
-def with_arrival_time(messages: DataFrame) -> DataFrame:
-    """Add ``arrival``: the latest timestamp in a message's partition up to and including it."""
-    latest = {"arrival": (F.max, "msg_timestamp")}
-    return with_running(
-        messages, latest, key=["msg_partition"], order="msg_offset", block=offset_block()
-    )
-
-
 def discrete_quantiles(
     counts: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

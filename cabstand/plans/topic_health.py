@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count, total
 from cabstand.functions.calendar import MICROS_PER_SECOND, year_month
 from cabstand.operators.decode import complete_trips, identified_messages, typed_trips
-from cabstand.operators.ordered import offset_block, with_arrival_time
+from cabstand.operators.ordered import with_running
 from cabstand.schemas import MESSAGE_ORDER
 from cabstand.sources.tables import read_table
 from cabstand.sources.versions import VersionedTable
@@ -28,7 +28,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     A partition is never sorted as a whole: gaps are found within blocks of consecutive offsets,
     and then between the ends of neighbouring blocks.
     """
-    blocked = messages.select(*MESSAGE_ORDER, offset_block().alias("block"))
+    blocked = messages.select(*MESSAGE_ORDER, _offset_block(messages).alias("block"))
     blocks = blocked.groupBy("msg_partition", "block").agg(
         F.min("msg_offset").alias("msg_offset"),
         F.min_by("msg_timestamp", "msg_offset").alias("msg_timestamp"),
@@ -50,7 +50,14 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness(messages: DataFrame, allowances: Sequence[int] = ALLOWANCES_SECONDS) -> DataFrame:
     """Per partition and allowance: the messages that lag an earlier one by more than that."""
-    lag = F.unix_micros("arrival") - F.unix_micros("msg_timestamp")
+    timed = with_running(
+        messages.select(*MESSAGE_ORDER),
+        {"latest_so_far": (F.max, "msg_timestamp")},
+        key=["msg_partition"],
+        order="msg_offset",
+        block=_offset_block(messages),
+    )
+    lag = F.unix_micros("latest_so_far") - F.unix_micros("msg_timestamp")
     late = [
         F.struct(
             F.lit(seconds).alias("allowance_seconds"),
@@ -60,8 +67,7 @@ def lateness(messages: DataFrame, allowances: Sequence[int] = ALLOWANCES_SECONDS
         for seconds in allowances
     ]
     return (
-        with_arrival_time(messages.select(*MESSAGE_ORDER))
-        .groupBy("msg_partition")
+        timed.groupBy("msg_partition")
         .agg(F.array(*late).alias("late"))
         .select("msg_partition", F.inline("late"))
         .withColumn("late_share", F.col("late_messages") / F.col("messages"))
@@ -136,6 +142,11 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_ids_by_span(sketches.read())
 
 
+def _offset_block(messages: DataFrame) -> Column:
+    """Blocks of about √n consecutive offsets: neither a block nor the list of blocks is long."""
+    return F.shiftright("msg_offset", messages.count().bit_length() // 2)
+
+
 def _gaps(spans: DataFrame, key: Sequence[str], end_offset: str, end_time: str) -> DataFrame:
     """The gaps between the end of one span of messages and the ``msg_offset`` of the next."""
     in_order = Window.partitionBy(*key).orderBy("msg_offset")

@@ -63,8 +63,10 @@ def demand_zones(
         for _ in range(iterations if centres else 0):
             assigned = _with_nearest_zone(pickups, centres.values(), area.longitude_scale)
             moved = assigned.groupBy("zone_no").agg(*_centre_and_size()).collect()
-            centres |= {zone.zone_no: Zone(*zone[:3]) for zone in moved}
             sizes = {zone.zone_no: zone.pickups for zone in moved}
+            before, centres = centres, centres | {zone.zone_no: Zone(*zone[:3]) for zone in moved}
+            if centres == before:
+                break
     return literal_rows(
         trips.sparkSession,
         [(*zone, sizes.get(zone.zone_no, 0)) for zone in centres.values()],

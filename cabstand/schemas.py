@@ -89,11 +89,6 @@ def with_text_times(layout: StructType) -> StructType:
     )
 
 
-def all_text(layout: StructType) -> StructType:
-    """``layout`` before any of its fields has been read."""
-    return _schema(**{name: StringType() for name in layout.names})
-
-
 def ddl(schema: StructType) -> str:
     """The columns of ``schema`` as a DDL list."""
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.aggregates import row_count
-from cabstand.functions.parsing import CSV_QUOTING, TIME_FORMAT
+from cabstand.functions.parsing import TIME_FORMAT
 from cabstand.schemas import LABELED
 from cabstand.session import configure
 from cabstand.sources.filesystem import StoragePath
@@ -15,11 +15,12 @@ from cabstand.sources.workspace import stage
 
 # Options under which typed trips survive being written and read unchanged.
 _LOSSLESS = {
-    **CSV_QUOTING,
+    "escape": '"',
     "timestampFormat": TIME_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_PORTABLE_NAME = r"\A[\w.-]{1,200}\z"
 _PART_OF_DELIVERY = r"/file_name=([^/]+)/[^/]+\z"
 
 
@@ -64,12 +65,18 @@ def deliver_lines(lines: DataFrame, folder: str) -> None:
     """Lay stored lines out as text files in a landing folder, to replay their delivery.
 
     A delivery becomes a subfolder of parts, so that a large one is written by many tasks. The
-    readers above report those parts under the name of their delivery.
+    readers above report those parts under the ``landing_name`` of their delivery.
     """
-    writer = lines.select("file_name", "line_text").write
+    writer = lines.select(landing_name().alias("file_name"), "line_text").write
     writer.mode("append").partitionBy("file_name").text(folder)
 
 
+def landing_name() -> Column:
+    """``file_name``, or its digest if not every file system would take it."""
+    name = F.col("file_name")
+    return F.when(name.rlike(_PORTABLE_NAME), name).otherwise(F.sha2(name, 256))
+
+
 def write_trips(trips: DataFrame, path: str, header: bool = False) -> None:
     """Write typed trips to a new CSV folder, nulls as empty fields."""
     trips.write.options(**_LOSSLESS).csv(path, header=header)
@@ -85,9 +92,6 @@ def read_trips(
 
 def _file_name() -> Column:
     delivery = F.regexp_extract("_metadata.file_path", _PART_OF_DELIVERY, 1)
-    name = F.when(delivery != "", _unescape(delivery)).otherwise(F.col("_metadata.file_name"))
-    return _unescape(name).alias("file_name")
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    # Spark reports the name as part of a URI, where a plus sign stands for itself.
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.nullif(delivery, F.lit("")), own_name).alias("file_name")

@@ -23,6 +23,9 @@ from cabstand.sources.tables import table_path
 
 TIMESTAMP_SET_BY_SENDER = 0
 
+# A backlog in a folder is worked off in batches, so that a restart repeats only the last of them.
+BATCH_BYTES_PER_CORE = 2**30
+
 # The Kafka connector's names for the envelope's columns, in the envelope's order.
 _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -56,12 +59,11 @@ class FolderTopic:
     spark: SparkSession
     path: str
     name: str | None = None
-    files_per_batch: int | None = None
 
     def stream(self) -> DataFrame:
         reader = configure(self.spark).readStream.schema(self._file_schema())
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        cores = self.spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         single_file = StoragePath(self.spark, self.path).is_file()
         path = literal_glob(self.path) if single_file else self.path

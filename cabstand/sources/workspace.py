@@ -5,6 +5,7 @@ Whatever a job keeps between its steps lies there, where it outlives any executo
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from cabstand.session import is_local
 from cabstand.sources.filesystem import OwnPath, unique_name
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[OwnPath]] = ContextVar("scratch_scope")
@@ -35,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh path for the outputs of a job whose caller named no destination."""
-    return f"{shared_folder(spark)}/{unique_name(job)}"
+    folder = f"{shared_folder(spark)}/{unique_name(job)}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -24,6 +24,9 @@ REMOVED = "_removed"
 SEGMENTS_PER_MERGE = 16
 READABLE_VERSIONS = 100
 
+# Without a key, merging only saves small files, so segments of this many batches are left alone.
+MOST_APPENDED_BATCHES = SEGMENTS_PER_MERGE**3
+
 _BATCH = "_batch"
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -141,7 +144,8 @@ class BatchTable:
     def _merge_tail(self, spark: SparkSession, segments: list[Segment]) -> list[Segment]:
         """Merge like a counter carries: every 16th batch the last 16, every 256th the last 256."""
         applied, batches = sum(segment.batches for segment in segments), 1
-        while applied % (batches * SEGMENTS_PER_MERGE) == 0:
+        most = applied if self.layout.key else MOST_APPENDED_BATCHES
+        while batches < most and applied % (batches * SEGMENTS_PER_MERGE) == 0:
             batches *= SEGMENTS_PER_MERGE
         if batches == 1:
             return segments

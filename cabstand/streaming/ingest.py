@@ -14,11 +14,12 @@ from cabstand.functions.geo import valid_route
 from cabstand.functions.parsing import is_blank, is_header
 from cabstand.operators.decode import complete_trips, decode_lines, decode_messages
 from cabstand.operators.rows import cached, latest_per_key
+from cabstand.plans.loading import publish_lines
 from cabstand.schemas import LABELED, MESSAGE_ORDER, POSITION, UNLABELED, ddl
-from cabstand.sources.csv_files import deliver_lines, watch_lines
+from cabstand.sources.csv_files import deliver_lines, landing_name, watch_lines
 from cabstand.sources.tables import read_table
 from cabstand.sources.topics import Topic, table_topic
-from cabstand.sources.workspace import job_folder
+from cabstand.sources.workspace import job_folder, stage_and_measure
 from cabstand.streaming.batch_table import BatchTable, TableLayout
 from cabstand.streaming.runner import (
     AVAILABLE_NOW,
@@ -49,6 +50,21 @@ def start_file_ingest(
     return start_appending(records, table, checkpoint, trigger)
 
 
+def start_file_publisher(
+    landing_folder: str,
+    target: Topic,
+    checkpoint: str,
+    trigger: str = EVERY_TEN_SECONDS,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Send the records of each landing CSV file to a topic, at least once.
+
+    ``files_per_batch`` and ``trigger`` set the pace, so old files can be replayed as live traffic.
+    """
+    lines = watch_lines(target.spark, landing_folder, files_per_batch)
+    return start_batches(lines, lambda _, batch: publish_lines(batch, target), checkpoint, trigger)
+
+
 def ingested_files(spark: SparkSession, table: str) -> DataFrame:
     """Per file in the ingested table: its records, their span of pickups and total duration."""
     trips = spark.read.schema(f"file_name string, {ddl(LABELED)}").parquet(table)
@@ -64,13 +80,16 @@ def stream_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the delivered files in two waves, with a restart in between, and sum up each file."""
     lines, folder = read_table(spark, data_dir, "trip_file_lines"), job_folder(spark, "file_ingest")
     landing, table, checkpoint = (f"{folder}/{name}" for name in ("landing", "trips", "checkpoint"))
-    quarter = max(1, math.ceil(lines.select("file_name").distinct().count() / 4))
+    names, found = stage_and_measure(lines.select("file_name").distinct(), files=row_count())
+    quarter = max(1, math.ceil(found["files"] / 4))
     lands_first = F.xxhash64("file_name") < 0
     for wave in (lands_first, ~lands_first):
         deliver_lines(lines.where(wave), landing)
         query = start_file_ingest(spark, landing, table, checkpoint, AVAILABLE_NOW, quarter)
         query.awaitTermination()
-    return ingested_files(spark, table)
+    ingested = ingested_files(spark, table).withColumnRenamed("file_name", "landed_as")
+    landed = names.withColumn("landed_as", landing_name())
+    return landed.join(ingested, "landed_as").drop("landed_as")
 
 
 def with_verdict(messages: DataFrame) -> DataFrame:

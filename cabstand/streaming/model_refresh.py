@@ -28,11 +28,11 @@ from cabstand.ml.forest import ForestSettings, fit_forest
 from cabstand.ml.pooling import NoTrainingRows, training_set
 from cabstand.ml.promotion import ModelRegistry
 from cabstand.operators.decode import complete_trips, decode_requests
-from cabstand.operators.rows import cached, latest_per_key
+from cabstand.operators.rows import latest_per_key
 from cabstand.schemas import MESSAGE_ORDER, POSITION
 from cabstand.sources.topics import Topic
 from cabstand.sources.versions import Version
-from cabstand.sources.workspace import job_folder
+from cabstand.sources.workspace import job_folder, stage
 from cabstand.streaming.batch_table import BatchTable, TableLayout
 from cabstand.streaming.replay import replay
 from cabstand.streaming.runner import EVERY_TEN_SECONDS, start_batches
@@ -90,17 +90,17 @@ class RefreshingScorer:
         return scored.unionByName(self._waiting.read(), allowMissingColumns=True)
 
     def _advance(self, batch_id: int, batch: DataFrame) -> None:
-        with cached(batch):
-            requests = batch.where(F.col("label").isNull())
-            trips = batch.where(F.col("label").isNotNull())
-            serving = self._trained_by(batch_id - 1)
-            if serving:
-                self._score(batch_id, requests, serving)
-            else:
-                self._waiting.write(batch_id, requests)
-            self._finished.write(batch_id, trips.selectExpr("*", f"{batch_id}L AS batch_id"))
-            if self._trained_by(batch_id) == serving:
-                self._retrain_if_due(batch_id, serving)
+        batch = stage(batch)
+        requests = batch.where(F.col("label").isNull())
+        trips = batch.where(F.col("label").isNotNull())
+        serving = self._trained_by(batch_id - 1)
+        if serving:
+            self._score(batch_id, requests, serving)
+        else:
+            self._waiting.write(batch_id, requests)
+        self._finished.write(batch_id, trips.selectExpr("*", f"{batch_id}L AS batch_id"))
+        if self._trained_by(batch_id) == serving:
+            self._retrain_if_due(batch_id, serving)
         if not serving and (first := self._trained_by(batch_id)):
             self._score(batch_id, self._waiting.read(), first)
 

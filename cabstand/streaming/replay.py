@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.operators.ordered import with_arrival_time
+from cabstand.operators.joins import join_lookup
 from cabstand.sources.tables import read_table
 from cabstand.sources.topics import FolderTopic
-from cabstand.sources.workspace import job_folder, stage_and_measure
+from cabstand.sources.workspace import job_folder
 from cabstand.streaming.runner import AVAILABLE_NOW
 
 
@@ -28,21 +28,29 @@ def replay(
     ``start_job`` gets one topic per table, then a checkpoint and a trigger. It is stopped after
     every span and resumes from its checkpoint for the next.
     """
-    arrival = F.unix_micros("arrival")
-    arrived = [
-        with_arrival_time(read_table(spark, data_dir, table)).withColumn("topic", F.lit(table))
-        for table in tables
-    ]
-    messages, span = stage_and_measure(
-        reduce(DataFrame.unionByName, arrived).withColumn("arrival", arrival),
-        first=F.zeroifnull(F.min("arrival")),
-        last=F.zeroifnull(F.max("arrival")),
-    )
-    length = (span["last"] - span["first"]) // steps + 1
+    stored = [read_table(spark, data_dir, name).withColumn("topic", F.lit(name)) for name in tables]
+    messages = with_step(reduce(DataFrame.unionByName, stored), steps)
     folder = job_folder(spark, "replay")
     topics = [FolderTopic(spark, f"{folder}/topics", table) for table in tables]
-    for begin in range(span["first"], span["last"] + 1, length):
-        due = messages.where(F.col("arrival").between(begin, begin + length - 1))
-        FolderTopic(spark, f"{folder}/topics").publish(due.drop("arrival"))
+    for step in range(steps):
+        due = messages.where(F.col("step") == step).drop("step")
+        FolderTopic(spark, f"{folder}/topics").publish(due)
         query = start_job(*topics, checkpoint=f"{folder}/checkpoint", trigger=AVAILABLE_NOW)
         query.awaitTermination()
+
+
+def with_step(messages: DataFrame, steps: int) -> DataFrame:
+    """Add the ``step``, counting from 0, in which each message arrives.
+
+    A partition enters a span of time with its first message that is stamped within or after it.
+    Everything behind that message arrives no earlier, so late messages are replayed late.
+    """
+    sent, offset = F.unix_micros("msg_timestamp"), F.col("msg_offset")
+    first, last = messages.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
+    begins = [first + (last - first) * step // steps for step in range(steps)]
+    entries = F.array(*(F.min(F.when(sent >= begin, offset)) for begin in begins))
+    partition = ["topic", "msg_partition"]
+    partitions = messages.groupBy(*partition).agg(entries.alias("entries"))
+    entered = [F.when(offset >= F.col("entries")[step], step) for step in reversed(range(steps))]
+    placed = join_lookup(messages, partitions, partition)
+    return placed.withColumn("step", F.coalesce(*entered)).drop("entries")

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cabstand.session import default_settings
+from cabstand.session import default_settings, is_local
 from cabstand.sources.workspace import job_folder, scratch_scope
 
 AVAILABLE_NOW = "available-now"
@@ -37,7 +37,11 @@ def start(
 ) -> StreamingQuery:
     """Start a query. It keeps a copy of the settings, so the session's own stay as they were."""
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    with default_settings(spark, STREAM_DEFAULTS):
+    defaults = dict(STREAM_DEFAULTS)
+    if is_local(spark):
+        # Every partition has a state store of its own, and Spark's 200 swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, defaults):
         return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
 
 

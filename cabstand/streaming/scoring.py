@@ -22,6 +22,7 @@ from cabstand.ml.model_store import ModelKind, WrongModel, load_model
 from cabstand.ml.promotion import load_serving_forest
 from cabstand.ml.training import train_and_save
 from cabstand.operators.decode import decode_requests, record_messages
+from cabstand.operators.rows import where_computed
 from cabstand.schemas import POSITION
 from cabstand.sources.tables import read_table
 from cabstand.sources.topics import FolderTopic, Topic, table_topic
@@ -76,10 +77,10 @@ def routed_predictions(
     The topic is a column, so a request is scored once and both topics are fed by a single write.
     """
     scored = score(scorable_rows(decode_requests(messages)).select(*POSITION, *FEATURES))
-    # As a generator, unlike as a filter, dropping the unrouted does not evaluate the model again.
-    topic = F.explode(F.array_compact(F.array(routing.topic_of(F.col("prediction")))))
+    addressed = scored.withColumn("topic", routing.topic_of(F.col("prediction")))
+    routed = where_computed(addressed, F.col("topic").isNotNull())
     value = prediction_record().alias("msg_value")
-    return scored.select(*POSITION, *FEATURES, "prediction", topic.alias("topic"), value)
+    return routed.select(*POSITION, *FEATURES, "prediction", "topic", value)
 
 
 def start_trained_router(

@@ -11,6 +11,8 @@ from cabstand.session import build_session, default_settings
 from tests.building import write_data
 from tests.odd_tables import odd_tables
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("cabstand-tests", "local[*]", settings) as session:
+    with build_session("cabstand-tests", f"local[*,{TASK_ATTEMPTS}]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

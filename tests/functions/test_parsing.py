@@ -6,8 +6,6 @@ from datetime import datetime
 from itertools import product
 from math import inf, nan
 
-import pytest
-
 from cabstand.functions import parsing
 from tests.comparing import evaluate
 
@@ -55,10 +53,11 @@ def test_only_nan_and_infinities_are_not_finite(spark):
     assert kept == [None] * 4 + numbers[4:]
 
 
-@pytest.mark.parametrize("function, measure", [(parsing.csv_fields, list), (parsing.csv_width, len)])
-def test_csv_lines_split_like_the_standard_library(spark, function, measure):
+def test_csv_lines_split_like_the_standard_library(spark):
     lines = [",".join(fields) for fields in product(["", "a", " b ", '""', '"c,d"'], repeat=3)]
-    assert_readings(spark, function, {text: measure(next(csv.reader([text]))) for text in lines})
+    fields = dict(zip(lines, csv.reader(lines)))
+    assert_readings(spark, parsing.csv_fields, fields)
+    assert_readings(spark, parsing.csv_width, {text: len(fields[text]) for text in lines})
 
 
 def test_records_are_neither_blank_nor_headers(spark):

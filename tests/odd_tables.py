@@ -87,6 +87,7 @@ def _malformed() -> list[str]:
     return [
         *("", "   ", ",", "," * 10, "id9", HEADER, line()[:40], f"{line()},", f"{line()},a,b"),
         *(line(), request(), line().replace(",", ";"), line(pickup_latitude="3.761e1")),
+        line() + "," * 30_000,
         *(text(**fields) for text in (line, request) for fields in odd_numbers),
     ]
 

@@ -30,7 +30,9 @@ def test_a_batch_is_not_published_where_readers_would_miss_it(spark, tmp_path):
 def test_further_columns_travel_through_kafka_as_headers(spark):
     sent = to_kafka_records(spark.sql("SELECT 'a,b' AS msg_value, 712.5D AS prediction"), "long")
     assert sent.columns == ["key", "value", "topic", "headers"]
-    consumed = sent.selectExpr("*", "1 partition", "9L offset", "now() timestamp", "0 timestampType")
+    consumed = sent.selectExpr(
+        "*", "1 partition", "9L offset", "now() timestamp", "0 timestampType"
+    )
     messages = from_kafka_records(consumed, "prediction double, absent int")
     check_schema(messages, ENVELOPE, "topic")
     shown = messages.select("msg_key", "msg_value", "topic", "msg_offset", "prediction", "absent")

@@ -28,6 +28,7 @@ class Feed:
         """Work off what has been sent since the last run."""
         query = start_job(*args, checkpoint=str(self._checkpoint), trigger=AVAILABLE_NOW, **options)
         query.awaitTermination()
+        return query
 
     def forget_last_commit(self):
         """Leave the checkpoint as after a crash between writing a batch and recording that."""

@@ -1,4 +1,4 @@
-from cabstand.streaming.ingest import ingested_files, start_file_ingest
+from cabstand.streaming.ingest import ingested_files, start_file_ingest, start_file_publisher
 from tests.building import HEADER, line
 
 
@@ -16,3 +16,14 @@ def test_each_landing_file_is_ingested_once(spark, feed, tmp_path):
     feed.forget_last_commit()
     assert records_after(c=1) == {"a.csv": 2, "b.csv": 3, "c.csv": 1}
     assert records_after() == {"a.csv": 2, "b.csv": 3, "c.csv": 1}
+
+
+def test_files_are_published_one_batch_after_the_other(feed, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in "abc":
+        (landing / f"{name}.csv").write_text("\n".join([HEADER, line(), line()]))
+    for _ in range(2):
+        feed.run(start_file_publisher, str(landing), feed.trips, files_per_batch=1)
+    batches = feed.trips.read().groupBy("msg_timestamp").count().collect()
+    assert [batch["count"] for batch in batches] == [2, 2, 2]

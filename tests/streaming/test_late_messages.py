@@ -4,7 +4,8 @@ from datetime import datetime
 
 from cabstand.streaming import closed_windows, revised_totals, rollups, sessions
 from cabstand.streaming.batch_table import BatchTable
-from tests.building import HEADER, line, message
+from cabstand.streaming.replay import with_step
+from tests.building import HEADER, frame, line, message
 from tests.comparing import records, select
 
 
@@ -59,6 +60,12 @@ def test_a_closed_hour_is_published_once_and_never_revised(spark, feed):
     assert [row.msg_offset for row in windows.late.read().collect()] == [6]
 
 
+def test_a_replay_delivers_late_messages_late(spark):
+    sent = [message("", offset, minutes) for offset, minutes in enumerate([0, 29, 70, 10, 40, 90])]
+    stepped = with_step(frame(spark, "trip_messages", [*sent, message("", 9, 40, partition=1)]), 3)
+    assert [row.step for row in stepped.orderBy("msg_offset").collect()] == [0, 0, 2, 2, 2, 2, 1]
+
+
 def test_every_replayed_trip_is_in_a_total_or_among_the_late(spark, odd_data):
     hours = """
         SELECT date_trunc('hour', msg_timestamp), count(*) FROM text_records

@@ -23,6 +23,7 @@ from cabstand.streaming import (
     sessions,
 )
 from cabstand.streaming.batch_table import BatchTable
+from tests.building import line, message
 from tests.comparing import assert_matches_definition, assert_same_rows, defined_rows, select
 
 
@@ -37,6 +38,13 @@ def test_tail(spark, feed, odd_data):
     assert_matches_definition(spark.read.parquet(feed.output), "stream_message_tail", odd_data)
 
 
+def test_the_console_shows_nothing_twice(feed):
+    feed.send(feed.trips, message(line(), 0))
+    first, second = (feed.run(forwarding.start_tail, feed.trips).lastProgress for _ in range(2))
+    assert "Console" in first.sink.description
+    assert (first.numInputRows, second.numInputRows) == (1, 0)
+
+
 def test_calendar_records(spark, feed, odd_data):
     target = FolderTopic(spark, feed.output, "calendar")
     feed.run_over(odd_data, forwarding.start_calendar_republisher, feed.trips, target)

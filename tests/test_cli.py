@@ -69,7 +69,8 @@ def test_importing_reporting_and_merging(run):
     assert f"|{TRIPS} " in run("report profile_trips --data {out}")
     stored = "{out}/labeled_trips.parquet"
     assert "2024-03" in run(f"archive --input {stored} --format parquet --archive {{out}}/archive")
-    assert "updated|120" in run(f"merge --input {{train}} --table {{out}}/all --start-from {stored}")
+    outcomes = run(f"merge --input {{train}} --table {{out}}/all --start-from {stored}")
+    assert f"updated|{TRIPS}" in outcomes
 
 
 def test_sql_has_the_trip_functions(run):
@@ -101,7 +102,8 @@ def test_from_training_to_serving(spark, run, tmp_path):
         once = ONCE.replace("/checkpoint", f"/{name}-checkpoint")
         topics = f"--requests {{requests}} --target {{out}}/{name} --long-topic long"
         run(f"{name} {models} {topics} {once}")
-        sent = dict(open_topic(spark, f"{tmp_path}/{name}").read().groupBy("topic").count().collect())
+        routed = open_topic(spark, f"{tmp_path}/{name}").read()
+        sent = dict(routed.groupBy("topic").count().collect())
         assert set(sent) == {"long", "trip-dur-lt700"} and sum(sent.values()) == TRIPS
     watched = "--requests {requests} --trips {trips} --registry {out}/registry"
     run(f"monitor-errors {watched} --output {{out}}/errors {ONCE}")
