@@ -6,7 +6,6 @@ from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count
 from cabstand.ml import forest

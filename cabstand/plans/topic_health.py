@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from cabstand.functions.aggregates import row_count, total
 from cabstand.functions.calendar import MICROS_PER_SECOND, year_month
 from cabstand.operators.decode import complete_trips, identified_messages, typed_trips
+from cabstand.operators.joins import join_lookup
 from cabstand.operators.ordered import with_running
 from cabstand.schemas import MESSAGE_ORDER
 from cabstand.sources.tables import read_table
 from cabstand.sources.versions import VersionedTable
-from cabstand.sources.workspace import job_folder
+from cabstand.sources.workspace import job_folder, stage
 
 ALLOWANCES_SECONDS = (0, 10, 60, 600, 3600, 86_400, 604_800)
 
@@ -22,30 +23,38 @@ ALLOWANCES_SECONDS = (0, 10, 60, 600, 3600, 86_400, 604_800)
 SKETCH_PRECISION = 14
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+def offset_gaps(messages: DataFrame, topic: str = "topic") -> DataFrame:
     """The offset ranges that are absent between the first and last message of each partition.
 
-    A partition is never sorted as a whole: gaps are found within blocks of consecutive offsets,
-    and then between the ends of neighbouring blocks.
+    ``topic`` is the column that tells topics apart. Messages are first counted per block of
+    consecutive offsets. That shows the gaps between blocks, and only the messages of blocks that
+    come up short are shuffled and sorted.
     """
-    blocked = messages.select(*MESSAGE_ORDER, _offset_block(messages).alias("block"))
-    blocks = blocked.groupBy("msg_partition", "block").agg(
-        F.min("msg_offset").alias("msg_offset"),
-        F.min_by("msg_timestamp", "msg_offset").alias("msg_timestamp"),
-        F.max("msg_offset").alias("last_offset"),
-        F.max_by("msg_timestamp", "msg_offset").alias("last_timestamp"),
+    partition = [topic, "msg_partition"]
+    block = [*partition, "block"]
+    blocked = messages.select(topic, *MESSAGE_ORDER, _offset_block(messages).alias("block"))
+    blocks = stage(
+        blocked.groupBy(*block).agg(
+            row_count().alias("messages"),
+            F.min("msg_offset").alias("msg_offset"),
+            F.min_by("msg_timestamp", "msg_offset").alias("msg_timestamp"),
+            F.max("msg_offset").alias("last_offset"),
+            F.max_by("msg_timestamp", "msg_offset").alias("last_timestamp"),
+        )
     )
-    within = _gaps(blocked, ["msg_partition", "block"], "msg_offset", "msg_timestamp")
-    return within.unionByName(_gaps(blocks, ["msg_partition"], "last_offset", "last_timestamp"))
+    short = blocks.where("messages <= last_offset - msg_offset").select(*block)
+    suspects = join_lookup(blocked, short, block, "left_semi")
+    within = _gaps(suspects, block, "msg_offset", "msg_timestamp").drop("block")
+    return within.unionByName(_gaps(blocks, partition, "last_offset", "last_timestamp"))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offset ranges missing from both consumed topics, as after a faulty restart."""
     trips, requests = (
-        offset_gaps(read_table(spark, data_dir, name)).selectExpr(f"'{name}' AS source_table", "*")
+        read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
         for name in ("trip_messages", "request_messages")
     )
-    return trips.unionByName(requests)
+    return offset_gaps(trips.unionByName(requests), "source_table")
 
 
 def lateness(messages: DataFrame, allowances: Sequence[int] = ALLOWANCES_SECONDS) -> DataFrame:
@@ -152,7 +161,7 @@ def _gaps(spans: DataFrame, key: Sequence[str], end_offset: str, end_time: str)
     in_order = Window.partitionBy(*key).orderBy("msg_offset")
     first_missing = F.lag(end_offset).over(in_order) + 1
     return spans.select(
-        "msg_partition",
+        *key,
         first_missing.alias("first_missing"),
         (F.col("msg_offset") - 1).alias("last_missing"),
         (F.col("msg_offset") - first_missing).alias("missing"),

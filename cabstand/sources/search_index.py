@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cabstand.functions.text import LONGEST_GRAM, SHORTEST_GRAM
 from cabstand.schemas import SchemaMismatch
 from cabstand.session import configure
+from cabstand.sources.file_sink import appending_writer
 from cabstand.sources.filesystem import StoragePath
 from cabstand.sources.versions import VersionedFolder
 
@@ -63,7 +64,7 @@ class SearchIndex(Protocol):
         """Drop the index if there is one, create it with ``mapping`` and fill it."""
 
     def stream_writer(
-        self, mapping: IndexMapping, documents: DataFrame, key: Sequence[str]
+        self, mapping: IndexMapping, documents: DataFrame, key: Sequence[str], checkpoint: str
     ) -> DataStreamWriter:
         """A writer that adds each document once. A missing index is created with ``mapping``."""
 
@@ -97,7 +98,7 @@ class FolderIndex:
             version.notes.update(mapping=dict(mapping), streamed=False)
 
     def stream_writer(
-        self, mapping: IndexMapping, documents: DataFrame, key: Sequence[str]
+        self, mapping: IndexMapping, documents: DataFrame, key: Sequence[str], checkpoint: str
     ) -> DataStreamWriter:
         if self._folder.latest() is None:
             with self._folder.new_version() as created:
@@ -106,8 +107,8 @@ class FolderIndex:
         version = self._folder.current()
         if not version.notes["streamed"]:
             raise ValueError(f"{self._folder.path} was filled in batch; give the stream its own")
-        writer = conform(documents, version.notes["mapping"]).writeStream
-        return writer.format("parquet").option("path", version.path)
+        fitting = conform(documents, version.notes["mapping"])
+        return appending_writer(fitting, version.path, checkpoint)
 
     def read(self) -> DataFrame:
         version = self._folder.current()
@@ -139,13 +140,14 @@ class ElasticsearchIndex:
         keyed.write.format("es").options(**self.sink_options()).save(mode="append")
 
     def stream_writer(
-        self, mapping: IndexMapping, documents: DataFrame, key: Sequence[str]
+        self, mapping: IndexMapping, documents: DataFrame, key: Sequence[str], checkpoint: str
     ) -> DataStreamWriter:
         stored = self.mapping()
         if stored is None:
             self.create(mapping)
         keyed = self._keyed(conform(documents, {**mapping, **(stored or {})}), key)
-        return keyed.writeStream.format("es").options(**self.sink_options())
+        writer = keyed.writeStream.format("es")
+        return writer.options(checkpointLocation=checkpoint, **self.sink_options())
 
     def read(self) -> DataFrame:
         return configure(self.spark).read.format("es").options(**self._connection()).load()

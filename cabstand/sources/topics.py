@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from cabstand.schemas import ENVELOPE
 from cabstand.session import configure
+from cabstand.sources.file_sink import appending_writer, is_streamed_to
 from cabstand.sources.filesystem import StoragePath, literal_glob
 from cabstand.sources.tables import table_path
 
@@ -44,8 +45,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of messages."""
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of messages."""
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that sends a stream of messages, resuming from ``checkpoint``."""
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ class FolderTopic:
         return self._subscribed(stored).select(*ENVELOPE.names, *(header.name for header in extra))
 
     def publish(self, messages: DataFrame) -> None:
-        if StoragePath(self.spark, f"{self.path}/_spark_metadata").exists():
+        if is_streamed_to(self.spark, self.path):
             raise ValueError(f"a stream writes to {self.path}; its readers would miss a batch")
         if "msg_offset" not in messages.columns:
             offset = _row_number_within_task() + self._next_offset()
@@ -84,9 +85,9 @@ class FolderTopic:
             )
         self._enveloped(messages).write.mode("append").partitionBy("topic").parquet(self.path)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self._enveloped(messages).writeStream
-        return writer.format("parquet").partitionBy("topic").option("path", self.path)
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        writer = appending_writer(self._enveloped(messages), self.path, checkpoint)
+        return writer.partitionBy("topic")
 
     def _subscribed(self, messages: DataFrame) -> DataFrame:
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
@@ -141,9 +142,9 @@ class KafkaTopic:
         writer = to_kafka_records(messages, self.name).write
         writer.format("kafka").options(**self.sink_options()).save()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         writer = to_kafka_records(messages, self.name).writeStream
-        return writer.format("kafka").options(**self.sink_options())
+        return writer.format("kafka").options(checkpointLocation=checkpoint, **self.sink_options())
 
     def source_options(self) -> dict[str, str]:
         """``minPartitions`` lets several tasks share a topic partition that is unusually busy."""

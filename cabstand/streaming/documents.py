@@ -39,8 +39,9 @@ def start_document_indexer(
     source: Topic, index: SearchIndex, checkpoint: str, trigger: str = EVERY_TEN_SECONDS
 ) -> StreamingQuery:
     """Add each message's document to an index once. Refuses to start if they do not fit it."""
-    writer = index.stream_writer(GEO_DOCUMENT_MAPPING, geo_documents(source.stream()), POSITION)
-    return start(source.spark, writer, checkpoint, trigger)
+    documents = geo_documents(source.stream())
+    writer = index.stream_writer(GEO_DOCUMENT_MAPPING, documents, POSITION, checkpoint)
+    return start(source.spark, writer, trigger)
 
 
 def stream_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def start_tail(
     if table:
         return start_appending(messages, table, checkpoint, trigger)
     console = messages.writeStream.format("console").options(numRows=CONSOLE_ROWS, truncate=False)
-    return start(source.spark, console, checkpoint, trigger)
+    return start(source.spark, console.option("checkpointLocation", checkpoint), trigger)
 
 
 def stream_message_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def start_calendar_republisher(
         *POSITION,
         *(calendar_record(pickup, other).alias(other) for other in header_layouts),
     )
-    return start(source.spark, target.stream_writer(records), checkpoint, trigger)
+    return start(source.spark, target.stream_writer(records, checkpoint), trigger)
 
 
 def stream_calendar_republish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def start_copy_filter(
 ) -> StreamingQuery:
     """Forward a topic without re-sent copies, however far apart they arrive."""
     firsts = without_copies(source.stream().drop("topic"))
-    return start(source.spark, target.stream_writer(firsts), checkpoint, trigger)
+    return start(source.spark, target.stream_writer(firsts, checkpoint), trigger)
 
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabstand.session import default_settings, is_local
+from cabstand.sources.file_sink import appending_writer
 from cabstand.sources.workspace import job_folder, scratch_scope
 
 AVAILABLE_NOW = "available-now"
@@ -32,9 +33,7 @@ STREAM_DEFAULTS = {
 }
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str
-) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, trigger: str) -> StreamingQuery:
     """Start a query. It keeps a copy of the settings, so the session's own stay as they were."""
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     defaults = dict(STREAM_DEFAULTS)
@@ -42,13 +41,12 @@ def start(
         # Every partition has a state store of its own, and Spark's 200 swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, defaults):
-        return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
+        return writer.trigger(**timing).start()
 
 
 def start_appending(rows: DataFrame, table: str, checkpoint: str, trigger: str) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", table)
-    return start(rows.sparkSession, writer, checkpoint, trigger)
+    return start(rows.sparkSession, appending_writer(rows, table, checkpoint), trigger)
 
 
 def start_batches(
@@ -61,7 +59,7 @@ def start_batches(
             apply(batch_id, batch)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
-    return start(rows.sparkSession, writer, checkpoint, trigger)
+    return start(rows.sparkSession, writer.option("checkpointLocation", checkpoint), trigger)
 
 
 def drain(

@@ -103,7 +103,7 @@ def start_trained_router(
     routed = routed_predictions(
         source.stream(), lambda rows: forest.transform(feature_model.transform(rows)), routing
     )
-    return start(source.spark, target.stream_writer(routed), checkpoint, trigger)
+    return start(source.spark, target.stream_writer(routed, checkpoint), trigger)
 
 
 def start_serving_router(
@@ -117,7 +117,7 @@ def start_serving_router(
     """Route requests with the exported forest that is in service."""
     model = load_serving_forest(source.spark, model_folder)
     routed = routed_predictions(source.stream(), model.score, routing)
-    return start(source.spark, target.stream_writer(routed), checkpoint, trigger)
+    return start(source.spark, target.stream_writer(routed, checkpoint), trigger)
 
 
 def read_routed(target: Topic) -> DataFrame:

@@ -55,12 +55,12 @@ def test_an_index_is_created_with_its_mapping_and_may_be_dropped_twice(spark, cl
     assert index.mapping() is None
 
 
-def test_a_stream_is_checked_against_the_mapping_that_the_index_has(spark, cluster):
+def test_a_stream_is_checked_against_the_mapping_that_the_index_has(spark, cluster, tmp_path):
     index = ElasticsearchIndex(spark, "http://search.example:9200", "trips")
     index.create({"value": "integer"})
     documents = spark.readStream.format("rate").load().select("value")
     with pytest.raises(SchemaMismatch):
-        index.stream_writer({"value": "long"}, documents, ["value"])
+        index.stream_writer({"value": "long"}, documents, ["value"], str(tmp_path))
 
 
 @pytest.mark.parametrize("name", ["", "_all", "trips*", "a,b"])

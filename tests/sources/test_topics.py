@@ -18,13 +18,15 @@ def test_every_published_message_gets_a_position_of_its_own(spark, tmp_path):
     assert check_schema(topic.read(), ENVELOPE, "topic").select(*POSITION).distinct().count() == 30
 
 
-def test_a_batch_is_not_published_where_readers_would_miss_it(spark, tmp_path):
+def test_nothing_is_published_where_readers_would_miss_it(spark, tmp_path):
     source, target = (FolderTopic(spark, str(tmp_path / name), name) for name in ("in", "out"))
     source.publish(values(spark, 4))
     drain(spark, start_copy_filter, source, target)
     assert target.read().count() == 4
     with pytest.raises(ValueError, match="a stream writes"):
         target.publish(values(spark, 1))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        drain(spark, start_copy_filter, source, target)
 
 
 def test_further_columns_travel_through_kafka_as_headers(spark):
