@@ -88,10 +88,17 @@ def score(spark: SparkSession, args: Namespace) -> str:
     return f"scored {scored} trips"
 
 
-@command(_MODEL, _REGISTRY)
+@command(
+    _MODEL,
+    optional("--format", "how the model is stored", "pipeline", choices=["pipeline", "tables"]),
+    _REGISTRY,
+)
 def release(spark: SparkSession, args: Namespace) -> str:
     """Put a saved duration model into service without comparing it with any other."""
-    model = ExportedForest.of_pipeline(spark, load_model(spark, args.model, ModelKind.DURATION))
+    if args.format == "tables":
+        model = ExportedForest.load(spark, args.model)
+    else:
+        model = ExportedForest.of_pipeline(spark, load_model(spark, args.model, ModelKind.DURATION))
     version = promotion.ModelRegistry(spark, args.registry).register(model, serving=True)
     return f"version {version.number} is serving from {version.path}"
 

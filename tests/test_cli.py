@@ -110,6 +110,11 @@ def test_from_training_to_serving(spark, run, tmp_path):
     assert f"2024-03-11 |{TRIPS} " in run("snapshot --table {out}/errors/totals")
 
 
+def test_a_registry_can_start_from_exported_tables(run, empty_data):
+    released = run(f"release --model {empty_data} --format tables --registry {{out}}/registry")
+    assert released.startswith("version 1 is serving")
+
+
 @pytest.mark.parametrize(
     "command", ["train-scaling", "train-classifier", "tune --trees 2 3 --depths 2 --folds 2"]
 )
@@ -151,6 +156,15 @@ def test_streams_that_append(spark, run, tmp_path, command):
     assert spark.read.parquet(f"{tmp_path}/sent").count() == TRIPS
 
 
+@pytest.mark.parametrize(
+    "command", ["watch-files --output {out}/sent", "feed-topic --target {out}/sent#trips"]
+)
+def test_an_export_can_be_replayed(spark, run, tmp_path, command):
+    landing = run("export --input {train} --output {out}/landing --records 5")
+    run(f"{command} --input {landing} {ONCE}")
+    assert spark.read.parquet(f"{tmp_path}/sent").count() == 5
+
+
 def test_published_files_reach_the_live_index(spark, run, tmp_path):
     run(f"feed-index --source {{trips}} --index {{out}}/live {ONCE}")
     assert open_index(spark, f"{tmp_path}/live").read().count() == TRIPS
