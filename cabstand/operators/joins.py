@@ -6,6 +6,7 @@ side unshuffled whatever its skew. Otherwise both sides are shuffled, with the h
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -35,6 +36,11 @@ class Lookup(NamedTuple):
         table, measured = stage_and_measure(rows, size=total(row_bytes(rows)))
         return cls(table, measured["size"])
 
+    @classmethod
+    def large(cls, table: DataFrame) -> Lookup:
+        """A stored table that is never to be broadcast."""
+        return cls(table, sys.maxsize)
+
     @property
     def is_small(self) -> bool:
         limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))

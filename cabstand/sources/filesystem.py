@@ -19,6 +19,10 @@ class StoragePath:
     def __str__(self) -> str:
         return self._text
 
+    def qualified(self) -> str:
+        """The path with its scheme, such as ``file:`` or ``hdfs:``."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
