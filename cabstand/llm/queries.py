@@ -3,16 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm import bpe, pii, secret_scan, spans, token_counts
+from cabstand.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    pii,
+    repeats,
+    secret_scan,
+    spans,
+    token_counts,
+    toxicity,
+    vector_search,
+    warc,
+)
 from cabstand.llm.inputs import corpus_table, tokenizer_file
+from cabstand.sources.workspace import job_folder
 
 BPE_FILE = "word_bpe_49k.json"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
 
+FOLDS = 5
+QUERY_STRIDE = 20
+
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its secrets by start, and how many there are of each kind."""
@@ -59,6 +76,69 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(corpus_table(spark, data_dir, "documents"), vocabulary)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score and verdict, and whether its label was held out."""
+    docs = corpus_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of a data folder's labelled documents, with one fold of the labels held out."""
+    labels = corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train(corpus_table(spark, data_dir, "documents"), labels)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with each benchmark item that it holds, and how closely."""
+    return decontamination.find_contamination(
+        corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it lies in repeated passages, and a digest of the rest."""
+    return repeats.remove_repeats(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of shingles, its class of near duplicates and its links."""
+    return jaccard.near_duplicate_classes(corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return vector_search.nearest_neighbours(vectors, queries)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, and describe each record as it is read back."""
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    archive = warc.Archive(spark, job_folder(spark, "page_archive"))
+    archive.add(warc.page_records(corpus_table(spark, data_dir, "pages"), now))
+    record_type = warc.header_field("WARC-Type")
+    payload = F.when(record_type == "revisit", F.col("payload")).otherwise(F.col("body"))
+    return warc.parse_records(archive.records()).select(
+        warc.page_id_in("WARC-Record-ID").alias("page_id"),
+        F.octet_length(payload).cast("long").alias("payload_bytes"),
+        F.sha2(payload, 256).alias("payload_digest"),
+        record_type.alias("record_type"),
+        warc.page_id_in("WARC-Refers-To").alias("refers_to"),
+    )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+
+
 def _span_report(
     scanned: DataFrame,
     pattern_kinds: Sequence[str],
