@@ -175,7 +175,8 @@ class Codec:
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list. Without a decoder in the file, that is its tokens with spaces."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        tokens = self._spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._spellings))))
+        is_foreign = (flat < 0) | (flat >= len(self._spellings))
+        tokens = self._spellings.take(pa.array(flat, mask=is_foreign))
         known = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
         bounds = known[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
         if not self._restores_bytes:

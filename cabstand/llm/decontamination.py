@@ -121,7 +121,9 @@ class _BenchmarkIndex:
         shingles = np.concatenate([np.empty(0, np.uint64), *(g.shingles for g in self._groups)])
         order = np.argsort(shingles)
         self._shingles = shingles[order]
-        self._group, self._code = (part[order].astype(np.int32) for part in expand(0 * sizes, sizes))
+        self._group, self._code = (
+            part[order].astype(np.int32) for part in expand(0 * sizes, sizes)
+        )
 
     def column(self, text: Column) -> Column:
         """The best match of each item in a text."""
@@ -152,7 +154,9 @@ class _BenchmarkIndex:
         for key, own in zip(keys.tolist(), np.split(order, firsts[1:])):
             text, group = divmod(key, len(self._groups))
             own_places = places[hit[own]] - words.bounds[text]
-            found[text] += self._groups[group].matches(own_places, self._code[entry[own]], self._search)
+            found[text] += self._groups[group].matches(
+                own_places, self._code[entry[own]], self._search
+            )
         return [_best_of_each_item(found.get(text, [])) for text in range(len(texts))]
 
 
@@ -161,10 +165,10 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document row and each benchmark item in it.
 
-    It has ``doc_id``, ``item_id`` and, of the best window, the exact ``similarity``, the ``hamming``
-    distance and the ``first_word`` that it shares with the item; ties go to the earliest window.
-    Texts and items that are null or shorter than a shingle match nothing. Ids pass through, also
-    null or repeated ones, a repeated item counts once, and other columns are ignored.
+    It has ``doc_id``, ``item_id`` and, of the best window, the exact ``similarity``, the
+    ``hamming`` distance and the ``first_word`` that it shares with the item; ties go to the
+    earliest window. Texts and items that are null or shorter than a shingle match nothing. Ids pass
+    through, also null or repeated ones, a repeated item counts once, and other columns are ignored.
     """
     docs = id_and_text(docs)
     found = []
@@ -174,7 +178,9 @@ def find_contamination(
     return reduce(DataFrame.unionByName, found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
     for index, is_last in _passes(benchmark, search):
         clean = docs.where(F.size(index.column(F.col("text"))) == 0)

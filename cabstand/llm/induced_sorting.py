@@ -99,7 +99,9 @@ class _Level:
                 in_text_order = _stable_order(positions)
                 places = np.empty(len(positions), np.int64)
                 places[in_text_order] = np.searchsorted(stars, positions[in_text_order])
-                ends = np.where(places + 1 < len(stars), stars.take(places + 1, mode="clip"), len(self._text))
+                ends = np.where(
+                    places + 1 < len(stars), stars.take(places + 1, mode="clip"), len(self._text)
+                )
                 lengths = ends - positions + 1
                 wanted = np.where(lengths == np.append(previous_length, lengths[:-1]), lengths, 0)
                 shared = self._common_prefix(positions, np.append(previous, positions[:-1]), wanted)
@@ -169,12 +171,14 @@ class _Level:
             parts.append(self._tuples(positions))
         tuples, following = np.concatenate(parts, axis=1), np.concatenate(successors)
         symbols = self._text[tuples[0]].astype(np.int64)
-        roles = np.repeat([_INDUCED, _SEED, _CHAINED], [induced.shape[1], seeds.shape[1], count - given])
+        roles = np.repeat(
+            [_INDUCED, _SEED, _CHAINED], [induced.shape[1], seeds.shape[1], count - given]
+        )
         keys = 3 * (block[-1] - symbols if small else symbols - block.start) + roles
         order = _stable_order(keys)
         ranks = np.empty(count, np.int64)
         ranks[order] = np.arange(count)
-        # Chained suffixes with the same symbol tie at first, and are told apart by their successors.
+        # Chained suffixes with the same symbol tie, until their successors tell them apart.
         ranks[given:] = np.searchsorted(keys[order], keys[given:])
         while True:
             tied = ranks[given:] * count
@@ -199,7 +203,7 @@ class _Level:
     def _predecessors(
         self, tuples: np.ndarray, done: range, small: bool, limit: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """What a sorted batch induces outside the symbols ``done``, by symbol, and those symbols."""
+        """What a sorted batch induces outside the symbols ``done``, by symbol, with the symbols."""
         sources = np.flatnonzero(self._induces(tuples[0], small))
         symbols = self._text[tuples[0][sources] - 1]
         if done:
@@ -211,7 +215,8 @@ class _Level:
         if limit:
             later = np.flatnonzero(~run_starts(symbols))
             between = _range_minima(tuples[2], sources[later - 1] + 1, sources[later] + 1)
-            induced[1][later], induced[2][later] = induced[0][later - 1], np.minimum(between + 1, limit)
+            positions, neighbours, shared = induced
+            neighbours[later], shared[later] = positions[later - 1], np.minimum(between + 1, limit)
         return induced, symbols
 
     def _induces(self, positions: np.ndarray, small: bool) -> np.ndarray:
@@ -234,7 +239,10 @@ class _Level:
         return shared
 
     def _tuples(
-        self, positions: np.ndarray, neighbours: np.ndarray | int = _NOBODY, shared: np.ndarray | int = 0
+        self,
+        positions: np.ndarray,
+        neighbours: np.ndarray | int = _NOBODY,
+        shared: np.ndarray | int = 0,
     ) -> np.ndarray:
         tuples = np.empty((3, len(positions)), self._index)
         tuples[0], tuples[1], tuples[2] = positions, neighbours, shared

@@ -68,7 +68,9 @@ def near_duplicate_classes(docs: DataFrame, join: Join = Join()) -> DataFrame:
     settled, compared = _classify(id_and_text(docs), join)
     alone = settled.withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0).cast("long")})
     return alone.unionByName(
-        compared.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+        compared.select(
+            "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
+        )
     )
 
 
@@ -148,7 +150,11 @@ def _screen(docs: DataFrame, join: Join) -> DataFrame:
         docs.mapInArrow(counted_shingles, "doc_id long, size long, counted array<long>")
         .select(_key(), "size", F.explode("counted").alias("shingle"))
         .groupBy("shingle")
-        .agg(row_count().alias("holders"), F.min("key").alias("key"), F.min("size").alias("n_shingles"))
+        .agg(
+            row_count().alias("holders"),
+            F.min("key").alias("key"),
+            F.min("size").alias("n_shingles"),
+        )
         .where("holders = 1")
         .groupBy("key", "n_shingles")
         .count()
@@ -197,7 +203,10 @@ def _grouped(rows: DataFrame, sets: DataFrame, join: Join) -> DataFrame:
         tokens.join(commonness, "token")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("commonness", "token"))).alias("ranked"))
-        .select("digest", F.filter(ranked, lambda t: t["commonness"] == median)[0]["token"].alias("label"))
+        .select(
+            "digest",
+            F.filter(ranked, lambda t: t["commonness"] == median)[0]["token"].alias("label"),
+        )
     )
     labelled = stage(sets.drop("sketch").join(labels, "digest"))
     load = F.greatest(row_count() / join.group_sets, F.sum("n_shingles") / join.group_tokens)

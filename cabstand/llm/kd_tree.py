@@ -37,7 +37,8 @@ class KdTree(NamedTuple):
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         nodes = np.ones(len(points), np.int64)
         for _ in range(len(self.cuts).bit_length() - 1):
-            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
+            tested = points[np.arange(len(points)), self.axes[nodes]]
+            nodes = 2 * nodes + (tested > self.cuts[nodes])
         return nodes - len(self.cuts)
 
     def regions(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,15 @@
 """Finding the lexicon term that a word spells, or nearly spells.
 
 Each word is a Levenshtein automaton, whose states are bit sets: bit ``i`` of row ``d`` says that
-the first ``i`` letters of the word can be reached with ``d`` edits. The automata of a block of words
-walk the trie of terms together, level by level, and leave a branch as soon as no state is alive.
+the first ``i`` letters of the word can be reached with ``d`` edits. The automata of a block of
+words walk the trie of terms together, level by level, and leave a branch as soon as no state is
+alive.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -70,7 +71,7 @@ class Lexicon:
         edits, terms = np.divmod(best, stride)
         return np.where(edits <= MAX_EDITS, terms, NO_TERM), edits
 
-    def _walk(self, words: list[str], lengths: np.ndarray):
+    def _walk(self, words: list[str], lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield, level by level, the words and terms that match and their distances."""
         one = np.uint64(1)
         positions = self._letter_positions(words)
@@ -80,8 +81,9 @@ class Lexicon:
         rows = [in_word & np.uint64(2 ** (edits + 1) - 1) for edits in range(MAX_EDITS + 1)]
         while len(word):
             parent, node = expand(self._first_child[node], self._first_child[node + 1])
-            length, slack = lengths[word[parent]], self._edits[node]
-            fits = (length >= self._shortest[node] - slack) & (length <= self._longest[node] + slack)
+            length = lengths[word[parent]]
+            misfit = np.maximum(self._shortest[node] - length, length - self._longest[node])
+            fits = misfit <= self._edits[node]
             parent, node = parent[fits], node[fits]
             word, before = word[parent], [row[parent] for row in rows]
             same, inside = positions[word, self._letter[node]], in_word[word]

@@ -33,7 +33,8 @@ REMOVED = "[REMOVED]"
 # A term is generalised to a beginning of one of these lengths, followed by a star.
 STEM_LENGTHS = (1, 2, 3)
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_TERM = f"{_LETTER}+"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     edits = (
         join_lookup(uses, _revealing(docs, holders, policy).drop("disclosure"), ["term"])
         .groupBy("key")
-        .agg(F.array_join(F.collect_set(F.concat_ws(":", "term", "substitute")), ",").alias("edits"))
+        .agg(
+            F.array_join(F.collect_set(F.concat_ws(":", "term", "substitute")), ",").alias("edits")
+        )
     )
     text, substitutes = F.col("row.text"), F.col("substitutes")
     found = F.concat(entity_spans(text, policy), _term_spans(text, substitutes))
@@ -91,9 +94,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         join_lookup(rows, edits, ["key"], "left")
         .withColumn("substitutes", F.str_to_map("edits"))
         .withColumn("spans", spans.without_covered(found, TERM_KIND))
-        .select(
-            "row.*", "spans", spans.replace(text, F.col("spans"), substitute).alias("sanitised")
-        )
+        .withColumn("sanitised", spans.replace(text, F.col("spans"), substitute))
+        .select("row.*", "spans", "sanitised")
     )
 
 
@@ -145,7 +147,7 @@ def _detectors(policy: Policy) -> list[_Detector]:
         ),
     ]
     if names := sorted(filter(None, policy.names), key=len, reverse=True):
-        whole = r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, names)) + r")(?![\p{L}\p{N}])"
+        whole = f"(?iu)(?<!{_LETTER})(?:{'|'.join(map(re.escape, names))})(?!{_LETTER})"
         detectors.append(_Detector(NAMED_KIND, whole, lambda text: text.isNotNull()))
     return detectors
 
@@ -238,7 +240,9 @@ def _pairs(holders: DataFrame) -> DataFrame:
     """Per entity and term near it: in how many documents, and in how many different contexts."""
 
     def pairs_of(mention: Column) -> Column:
-        return F.transform(mention["around"], lambda term: F.concat_ws(" ", term, mention["entity"]))
+        return F.transform(
+            mention["around"], lambda term: F.concat_ws(" ", term, mention["entity"])
+        )
 
     in_document = F.array_distinct(F.flatten(F.transform("mentions", pairs_of)))
     contexts = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``ids`` of each document, with their number and the digests that let a reader check them."""
+    """The ``ids`` of each document, with their number and digests by which to check them."""
     encoded = bpe.encode(docs, bpe.Codec(tokenizer_file(BPE_FILE, tokenizer_dir)), and_decode=True)
     return encoded.select(
         "doc_id",
@@ -135,6 +136,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def definition(job: Callable[[SparkSession, str], DataFrame]) -> str:
+    """What a job returns, stated plainly in SQL for DuckDB. Only some jobs have that."""
+    return (files(__package__) / "sql" / f"{job.__name__}.sql").read_text(encoding="utf-8")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
 

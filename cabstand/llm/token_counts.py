@@ -80,7 +80,9 @@ class PieceCounter:
         """The ``COUNTS`` of each of some short texts."""
         rows = []
         for text in texts:
-            counts = [self.count(word) for word in ([text] if text.isalnum() else _WORD.findall(text))]
+            counts = [
+                self.count(word) for word in ([text] if text.isalnum() else _WORD.findall(text))
+            ]
             unknown = counts.count(None)
             rows += len(counts), sum(filter(None, counts)) + unknown, unknown
         table = np.array(rows, np.int32).reshape(-1, len(COUNTS))

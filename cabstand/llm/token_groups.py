@@ -53,7 +53,7 @@ class _Group(NamedTuple):
 
 
 def build(members: DataFrame, percent: int) -> DataFrame:
-    """Stored groups from rows of ``group`` and ``members`` (``digest``, ``copies``, ``shingles``)."""
+    """Store each ``group``, whose ``members`` have ``digest``, ``copies`` and ``shingles``."""
 
     def stored(group: int, members: pa.StructArray) -> dict:
         digests, firsts = np.unique(members.field("digest").to_numpy(False), return_index=True)
@@ -154,7 +154,11 @@ def _qualifying(
 
 
 def _linked(
-    left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray, percent: int
+    left: np.ndarray,
+    left_sizes: np.ndarray,
+    right: np.ndarray,
+    right_sizes: np.ndarray,
+    percent: int,
 ) -> np.ndarray:
     overlap = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, left.shape[1], _COLUMNS_AT_ONCE):

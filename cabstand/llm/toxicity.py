@@ -133,9 +133,9 @@ def train(
     """Learn a model from the ``docs`` whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The lexicon holds the ``max_terms`` best-attested toxic words of all labelled documents, besides
-    ``listed_terms``. The classifier on top is fitted to at most ``max_fit_rows`` labels, chosen by a
-    hash of their id. Null ids and labels are ignored, and an id labelled both ways is toxic. Unless
-    both classes occur, the result is the untrained model of ``listed_terms``.
+    ``listed_terms``. The classifier on top is fitted to at most ``max_fit_rows`` labels, chosen by
+    a hash of their id. Null ids and labels are ignored, and an id labelled both ways is toxic.
+    Unless both classes occur, the result is the untrained model of ``listed_terms``.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     known = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -197,7 +197,7 @@ def _contexts(words: Words, places: np.ndarray) -> np.ndarray:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of toxic texts with a hash of its neighbours; each of clean texts with its count."""
+    """The words of toxic texts with a hash of their neighbours; those of clean ones counted."""
     names = ["word", "neighbours", "clean"]
     for batch in small_batches(batches):
         toxic = plain_words(batch["text"].filter(batch["toxic"]))
@@ -285,15 +285,20 @@ def _examples(labelled: DataFrame, terms: Sequence[str]) -> tuple[Hits, np.ndarr
         hits_of = _hit_finder(terms)
         for batch in small_batches(batches):
             bounds, features, amounts = hits_of(batch["text"])
-            columns = [batch["doc_id"], batch["toxic"], lists(features, bounds), lists(amounts, bounds)]
-            yield pa.record_batch(columns, ["doc_id", "toxic", "features", "amounts"])
+            yield (
+                batch.select(["doc_id", "toxic"])
+                .append_column("features", lists(features, bounds))
+                .append_column("amounts", lists(amounts, bounds))
+            )
 
     schema = "doc_id long, toxic boolean, features array<long>, amounts array<double>"
     examples = labelled.mapInArrow(with_hits, schema).groupBy("doc_id", "toxic")
     one_each = examples.agg(F.max(F.struct("features", "amounts")).alias("hits"))
     table = one_each.select("doc_id", "toxic", "hits.*").toArrow().sort_by("doc_id")
     bounds = offsets_of(pc.list_value_length(table["features"]).to_numpy())
-    features, amounts = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "amounts"))
+    features, amounts = (
+        pc.list_flatten(table[name]).to_numpy() for name in ("features", "amounts")
+    )
     return Hits(bounds, features, amounts), table["toxic"].to_numpy().astype(float)
 
 

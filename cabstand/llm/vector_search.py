@@ -1,10 +1,10 @@
 """Approximate search for the largest inner products, through a few random projections.
 
-One more coordinate puts all vectors on a sphere, where a larger inner product is a smaller distance.
-Gaussian projections are 2-stable: they multiply a squared distance by a chi-squared variable. So a
-query can take its neighbours in the projected space from a kd-tree, nearest boxes first, verify them
-on the original vectors, and stop once the next one is so far that, by the chi-squared law, it would
-hardly beat the ``k``-th best (after Sun and others, "SRS", 2014).
+One more coordinate puts all vectors on a sphere, where a larger inner product is a smaller
+distance. Gaussian projections are 2-stable: they multiply a squared distance by a chi-squared
+variable. So a query can take its neighbours in the projected space from a kd-tree, nearest boxes
+first, verify them on the original vectors, and stop once the next one is so far that, by the
+chi-squared law, it would hardly beat the ``k``-th best (after Sun and others, "SRS", 2014).
 
 The top of the tree divides the vectors among Spark tasks, and each task builds the rest for its
 shard. A query searches its own shard first, and then only the shards that the test still admits.
@@ -58,9 +58,10 @@ def chi_squared_quantile(probability: float, degrees: int) -> float:
         raise ValueError("the degrees of freedom must be even and positive")
     low, high = 0.0, 100.0 * degrees
     for _ in range(60):
-        half = (low + high) / 4
-        logs = (i * math.log(half) - half - math.lgamma(i + 1) for i in range(degrees // 2))
-        low, high = (2 * half, high) if 1 - sum(map(math.exp, logs)) < probability else (low, 2 * half)
+        middle = (low + high) / 2
+        terms = ((middle / 2) ** i / math.factorial(i) for i in range(degrees // 2))
+        below = 1 - math.exp(-middle / 2) * sum(terms)
+        low, high = (middle, high) if below < probability else (low, middle)
     return high
 
 
@@ -246,12 +247,13 @@ def nearest_neighbours(
     """For each query, the ``k`` vectors found with the largest inner product, best first.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. The result has
-    ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision. Ties go to
-    the smaller id, and no query finds its own id. With fewer than ``k`` candidates all are returned.
+    ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision. Ties go
+    to the smaller id, and no query finds its own id. With fewer than ``k`` candidates all are
+    returned.
 
-    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite
-    component. Of rows with the same id the least vector counts, once. Shorter vectors are padded
-    with zeros.
+    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or
+    non-finite component. Of rows with the same id the least vector counts, once. Shorter vectors
+    are padded with zeros.
     """
     vectors, queries = stage(_usable(vectors)), stage(_usable(queries))
     width = F.max(F.size("embedding"))

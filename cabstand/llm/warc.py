@@ -2,8 +2,8 @@
 
 A *record* is the bytes of a WARC header and its block, without the two line ends that part records
 in a file. Its *head* is everything before the payload: the WARC header and, if the block is an HTTP
-message, the HTTP header. The archive keeps the exact heads in one table and the payloads in another,
-under their SHA-256, and a join puts the records together again byte for byte.
+message, the HTTP header. The archive keeps the exact heads in one table and the payloads in
+another, under their SHA-256, and a join puts the records together again byte for byte.
 """
 
 from __future__ import annotations
@@ -139,13 +139,15 @@ def page_records(pages: DataFrame, captured: str) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add or replace the WARC ``header`` of each ``record``, its ``head``, and the ``body`` after it."""
+    """Add or replace the WARC ``header``, the ``head`` and the ``body`` of each ``record``."""
     text = F.col("record").cast("string")
     is_http = F.lower(header_field("Content-Type")).startswith("application/http")
     headers = F.when(is_http, F.substring_index(text, _BLANK_LINE, 2)).otherwise(F.col("header"))
     return (
         records.withColumn("header", F.substring_index(text, _BLANK_LINE, 1))
-        .withColumn("head", F.substr("record", F.lit(1), F.octet_length(headers) + len(_BLANK_LINE)))
+        .withColumn(
+            "head", F.substr("record", F.lit(1), F.octet_length(headers) + len(_BLANK_LINE))
+        )
         .withColumn("body", F.substr("record", F.octet_length("head") + 1))
     )
 
@@ -201,7 +203,9 @@ def _records_in(content: bytes) -> Iterator[bytes]:
 
 def _addressed(records: DataFrame) -> DataFrame:
     """Each record as its ``head``, its ``payload`` and the verified ``digest`` of that."""
-    declared = F.regexp_extract(header_field("WARC-Payload-Digest"), "(?i)^sha256:([0-9a-f]{64})$", 1)
+    declared = F.regexp_extract(
+        header_field("WARC-Payload-Digest"), "(?i)^sha256:([0-9a-f]{64})$", 1
+    )
     parsed = parse_records(records).select(
         "head",
         F.col("body").alias("payload"),
@@ -210,7 +214,9 @@ def _addressed(records: DataFrame) -> DataFrame:
         header_field("WARC-Type").eqNullSafe("revisit").alias("is_revisit"),
     )
     is_reference = F.expr("is_revisit AND declared IS NOT NULL AND octet_length(payload) = 0")
-    mismatch = F.raise_error(F.concat(F.lit("payload does not have its declared digest "), "declared"))
+    mismatch = F.raise_error(
+        F.concat(F.lit("payload does not have its declared digest "), "declared")
+    )
     digest = (
         F.when(is_reference, F.col("declared"))
         .when(F.col("declared") != F.col("actual"), mismatch)
