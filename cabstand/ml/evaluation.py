@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from functools import partial
+
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from cabstand.functions.aggregates import row_count
 from cabstand.functions.calendar import year_month
 from cabstand.ml import forest
-from cabstand.ml.features import FEATURES, held_out, ordinary_rows, training_rows
-from cabstand.ml.forest import ForestSettings
+from cabstand.ml.features import held_out, ordinary_rows, training_rows
+from cabstand.ml.forest import ForestSettings, training_set
 from cabstand.ml.metrics import mae, rmse
-from cabstand.ml.pooling import pool, training_set
-from cabstand.operators.enrich import picked_up_in
-from cabstand.operators.rows import literal_rows
+from cabstand.operators.rows import cached, literal_rows
 from cabstand.sources.tables import read_table
 from cabstand.sources.workspace import stage, stage_and_measure
 
@@ -48,17 +46,18 @@ def regressor_comparison(
     """Held-out errors of the mean, a line, one tree and the forest, all on ordinary trips."""
     seen, unseen = (ordinary_rows(trips.where(part)) for part in (~held_out(), held_out()))
     training = training_set(seen)
-    tree = DecisionTreeRegressor(**settings.tree_params())
-    fits = {
-        "linear": lambda: _fit_line(seen),
-        "tree": lambda: forest.fit_scaled(tree, training),
-        "forest": lambda: forest.fit_forest(training, settings),
+    learners = {
+        "linear": LinearRegression(solver="normal"),
+        "tree": DecisionTreeRegressor(**settings.tree_params()),
+        "forest": settings.regressor(),
     }
-    models = forest.fit_each(trips.sparkSession, lambda fit: fit(), fits.values())
+    with cached(training.rows):
+        fit = partial(forest.fit, training=training)
+        models = forest.fit_each(trips.sparkSession, fit, learners.values())
     predicted = unseen.withColumn("mean", F.lit(training.mean_label))
-    for name, model in zip(fits, models):
+    for name, model in zip(learners, models):
         predicted = forest.predict(model, predicted).withColumnRenamed("prediction", name)
-    names = ["mean", *fits]
+    names = ["mean", *learners]
     both_errors = [F.array(rmse(name), mae(name)).alias(name) for name in names]
     errors = predicted.agg(row_count().alias("trips"), *both_errors).first()
     best = min(names, key=lambda name: (errors[name][0] or 0.0, name))
@@ -80,13 +79,11 @@ def backtest(
 ) -> DataFrame:
     """For each of the latest months: train on all earlier ones and measure on that month."""
     month = F.col("month")
-    by_month = training_rows(trips, year_month("pickup_datetime").alias("month"))
-    pools = stage(pool(by_month, "month"))
-    latest = pools.select(month).distinct().orderBy(month.desc()).take(months + 1)
+    rows = stage(training_rows(trips, year_month("pickup_datetime").alias("month")))
+    latest = rows.select(month).distinct().orderBy(month.desc()).take(months + 1)
 
     def test_month(tested: str) -> tuple:
-        past = training_set(pools.where(month < tested))
-        unseen = training_rows(trips.where(picked_up_in(tested)))
+        past, unseen = training_set(rows.where(month < tested)), rows.where(month == tested)
         predicted = forest.predict(forest.fit_forest(past, settings), unseen)
         errors = predicted.agg(row_count(), mae(past.mean_label), mae(), rmse()).first()
         return tested, past.trips, *errors
@@ -104,10 +101,3 @@ def backtest(
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test monthly retraining: train on the past, measure on the month that follows."""
     return backtest(read_table(spark, data_dir, "labeled_trips"))
-
-
-def _fit_line(rows: DataFrame) -> PipelineModel:
-    """Least squares with an intercept. It needs exact distances, so it reads trips, not pools."""
-    assembler = VectorAssembler(inputCols=[*FEATURES], outputCol=forest.RAW_VECTOR)
-    line = LinearRegression(featuresCol=forest.RAW_VECTOR, solver="normal")
-    return Pipeline(stages=[assembler, line]).fit(rows)

@@ -12,6 +12,7 @@ from cabstand.functions.geo import km_bin
 from cabstand.ml.features import FEATURES, scorable_rows, training_rows
 from cabstand.operators.joins import Lookup, row_bytes
 from cabstand.operators.ordered import magnitude_block, with_running
+from cabstand.operators.rows import literal_rows
 from cabstand.sources.tables import read_table
 from cabstand.sources.workspace import stage_and_measure
 
@@ -92,7 +93,8 @@ def population_stability(labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:
     """Per feature: the population stability index between the scorable trips of two tables.
 
     Each whole number, or whole kilometre, is a bin. One row is added to every bin of both tables,
-    so that a bin which only one of them has still gives a finite index.
+    so that a bin which only one of them has still gives a finite index. Without any trip
+    each feature has no bins and an index of 0.
     """
     flagged = [
         scorable_rows(trips).select(*FEATURES, F.lit(is_labeled).alias("is_labeled"))
@@ -112,14 +114,16 @@ def population_stability(labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:
         share: (F.col(rows) + 1) / F.sum(F.col(rows) + 1).over(Window.partitionBy("feature_name"))
         for share, rows in (("p", "labeled_rows"), ("q", "unlabeled_rows"))
     }
+    every_feature = literal_rows(labeled.sparkSession, zip(FEATURES), "feature_name string")
     return (
         bins.withColumns(shares)
+        .unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature_name")
         .agg(
             total("labeled_rows").alias("labeled_rows"),
             total("unlabeled_rows").alias("unlabeled_rows"),
-            row_count().cast("int").alias("bins"),
-            F.expr("sum((q - p) * ln(q / p))").alias("stability_index"),
+            F.count("bin").cast("int").alias("bins"),
+            total(F.expr("(q - p) * ln(q / p)")).alias("stability_index"),
         )
     )
 

@@ -6,10 +6,12 @@ import json
 from enum import Enum
 from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.tuning import CrossValidatorModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
 from cabstand.ml.features import FEATURES
@@ -29,7 +31,7 @@ class ModelKind(Enum):
     LONG_TRIP = RandomForestClassificationModel
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str, **notes: Any) -> None:
+def save_model(spark: SparkSession, model: MLWritable, folder: str, **notes: Any) -> None:
     """Put ``model`` in the place of any earlier one in ``folder``, with JSON ``notes`` about it."""
     with VersionedFolder(spark, folder).new_version() as version:
         model.save(version.path)
@@ -42,13 +44,37 @@ def model_notes(spark: SparkSession, folder: str) -> dict[str, Any]:
 
 
 def load_model(spark: SparkSession, folder: str, kind: ModelKind) -> PipelineModel:
-    """Load what ``save_model`` stored, or a plain ``PipelineModel`` folder; refuse other kinds."""
+    """Load a fitted pipeline, or the best one of a cross-validation run; refuse other kinds.
+
+    The folder may be that of ``save_model`` or a plain one that MLlib wrote.
+    """
+    saved = _load(spark, folder)
+    is_run = isinstance(saved, CrossValidatorModel)
+    return _checked(saved.bestModel if is_run else saved, folder, kind)
+
+
+def load_tuning_run(spark: SparkSession, folder: str) -> CrossValidatorModel:
+    """Load a whole cross-validation run, whose best model must be a duration model."""
+    saved = _load(spark, folder)
+    if not isinstance(saved, CrossValidatorModel):
+        raise WrongModel(f"{folder} holds a single model, not a cross-validation run")
+    _checked(saved.bestModel, folder, ModelKind.DURATION)
+    return saved
+
+
+def _load(spark: SparkSession, folder: str) -> PipelineModel | CrossValidatorModel:
     version = VersionedFolder(spark, folder).latest()
     path = version.path if version else folder
     saved_class = _saved_class(spark, path)
-    if not saved_class.endswith(".PipelineModel"):
-        raise WrongModel(f"{folder} holds a {saved_class}, not a fitted pipeline")
-    model = PipelineModel.load(path)
+    for known in (PipelineModel, CrossValidatorModel):
+        if saved_class.endswith(f".{known.__name__}"):
+            return known.load(path)
+    raise WrongModel(f"{folder} holds a {saved_class}, not a fitted pipeline")
+
+
+def _checked(model: Model, folder: str, kind: ModelKind) -> PipelineModel:
+    if not isinstance(model, PipelineModel):
+        raise WrongModel(f"{folder} holds a {type(model).__name__}, not a fitted pipeline")
     first, last = model.stages[0], model.stages[-1]
     if not isinstance(last, kind.value):
         raise WrongModel(f"{folder} ends in a {type(last).__name__}, not a {kind.value.__name__}")

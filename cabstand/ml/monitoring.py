@@ -15,7 +15,7 @@ from cabstand.ml.features import FEATURES, LONG_TRIP_SECONDS, scorable_rows, tra
 from cabstand.ml.metrics import error
 from cabstand.operators.decode import with_float_coordinates
 from cabstand.operators.ordered import continuous_quantiles
-from cabstand.operators.rows import where_computed
+from cabstand.operators.rows import literal_rows, where_computed
 from cabstand.sources.tables import read_table
 from cabstand.sources.workspace import stage
 
@@ -26,7 +26,10 @@ NEGLIGIBLE_SECONDS = 0.001
 
 
 def segment_errors(trips: DataFrame, model: ExportedForest) -> DataFrame:
-    """RMSE, MAE and bias overall and for each vendor, weekday and hour, from one scoring pass."""
+    """RMSE, MAE and bias overall and for each vendor, weekday and hour, from one scoring pass.
+
+    Without any usable trip there is still the overall row, with null errors.
+    """
     sums = (
         model.score(training_rows(trips))
         .groupBy(*ERROR_DIMENSIONS)
@@ -37,9 +40,13 @@ def segment_errors(trips: DataFrame, model: ExportedForest) -> DataFrame:
             F.sum(error()).alias("signed"),
         )
     )
+    overall = literal_rows(
+        trips.sparkSession, [("all", 0, 0)], "dimension string, segment int, trips bigint"
+    )
     return (
         sums.withColumn("all", F.lit(0))
         .unpivot(sums.drop(*ERROR_DIMENSIONS).columns, None, "dimension", "segment")
+        .unionByName(overall, allowMissingColumns=True)
         .groupBy("dimension", "segment")
         .agg(
             F.sum("trips").alias("trips"),

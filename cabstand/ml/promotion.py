@@ -11,9 +11,8 @@ from cabstand.functions.aggregates import row_count
 from cabstand.ml import forest
 from cabstand.ml.exported_forest import ExportedForest
 from cabstand.ml.features import held_out, ordinary_rows, training_rows
-from cabstand.ml.forest import ForestSettings
+from cabstand.ml.forest import ForestSettings, training_set
 from cabstand.ml.metrics import mae
-from cabstand.ml.pooling import training_set
 from cabstand.operators.rows import literal_rows
 from cabstand.sources.tables import read_table
 from cabstand.sources.versions import Version, VersionedFolder
@@ -33,6 +32,7 @@ class ModelRegistry(VersionedFolder):
         with self.new_version() as version:
             model.save(self.spark, version.path)
             version.notes.update(serving=serving, **notes)
+            version.uses = [earlier.name for earlier in self.history()]
         return version
 
     def serving(self) -> Version:

@@ -11,6 +11,8 @@ WITH binned AS (
         (u + 1) / (sum(u) OVER feature + count(*) OVER feature) AS q
     FROM binned GROUP BY feature_name, bin WINDOW feature AS (PARTITION BY feature_name)
 )
-SELECT feature_name, sum(l)::BIGINT AS labeled_rows, sum(u)::BIGINT AS unlabeled_rows,
-    count(*)::INTEGER AS bins, sum((q - p) * ln(q / p)) AS stability_index
-FROM shares GROUP BY feature_name
+SELECT feature_name, coalesce(sum(l), 0)::BIGINT AS labeled_rows, coalesce(sum(u), 0)::BIGINT AS unlabeled_rows,
+    count(p)::INTEGER AS bins, coalesce(sum((q - p) * ln(q / p)), 0) AS stability_index
+FROM unnest(['vendor_id', 'passenger_count', 'pickup_month', 'pickup_dayofweek', 'pickup_hour',
+    'haversine_distance_km']) AS features(feature_name)
+LEFT JOIN shares USING (feature_name) GROUP BY feature_name

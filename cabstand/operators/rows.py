@@ -59,6 +59,9 @@ def spread(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage for the block. Lost blocks are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

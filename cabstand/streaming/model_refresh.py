@@ -1,16 +1,18 @@
 """A scorer that retrains on the trips that finish, and switches models without stopping.
 
-A batch's requests are scored by the model that was in service when the batch began, so a replayed
-batch gets the same model and no request is lost or scored twice at a switch. Requests that arrive
-before there is any model wait in a table and are scored by the first.
+Event time is cut into periods. The model of a period learns from the trips that were reported
+before it began, and a request is scored by the newest model whose period had begun when its trip
+started. So no model has seen the trip that it predicts, no request waits, and a backlog is worked
+off with a model for each period, as live traffic would have been.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,126 +26,149 @@ from cabstand.ml.features import (
     scorable_rows,
     training_rows,
 )
-from cabstand.ml.forest import ForestSettings, fit_forest
-from cabstand.ml.pooling import NoTrainingRows, training_set
+from cabstand.ml.forest import ForestSettings, NoTrainingRows, fit_each, fit_forest, training_set
 from cabstand.ml.promotion import ModelRegistry
 from cabstand.operators.decode import complete_trips, decode_requests
 from cabstand.operators.rows import latest_per_key
 from cabstand.schemas import MESSAGE_ORDER, POSITION
-from cabstand.sources.topics import Topic
+from cabstand.sources.topics import Topic, table_topic
 from cabstand.sources.versions import Version
-from cabstand.sources.workspace import job_folder, stage
+from cabstand.sources.workspace import job_folder, stage_and_measure
 from cabstand.streaming.batch_table import BatchTable, TableLayout
-from cabstand.streaming.replay import replay
-from cabstand.streaming.runner import EVERY_TEN_SECONDS, start_batches
-
-REPLAY_STEPS = 3
+from cabstand.streaming.runner import EVERY_TEN_SECONDS, drain, start_batches
 
 _REQUEST = f"msg_partition int, msg_offset bigint, id string, {FEATURE_COLUMNS}"
 _SCORED = TableLayout(f"{_REQUEST}, model_version int, prediction double")
 _FINISHED = TableLayout(
-    f"{_REQUEST}, msg_timestamp timestamp, label int, batch_id bigint", cluster_by="msg_timestamp"
+    f"{_REQUEST}, msg_timestamp timestamp, label int, period bigint", cluster_by=["period"]
 )
+_PERIODS = TableLayout("period bigint, trips bigint", key=["period"])
 
 
 @dataclass(frozen=True)
 class RefreshPolicy:
     """When to retrain, and on what.
 
-    A new model is due once ``fewest_new_trips`` have finished since the last, and at least
-    ``growth`` times as many as that one learned from. It learns from the latest message of each
-    ordinary trip that finished within ``memory``.
+    Periods last ``interval``, counted from 1970. One gets its model once ``quorum`` trips have been
+    reported both before and since its start, so that a few wrong clocks start nothing. The model
+    learns from the latest message of each ordinary trip before it: of all, or of those within
+    ``memory`` if that is given.
     """
 
-    fewest_new_trips: int = 100
-    growth: float = 0.25
-    memory: timedelta = timedelta(days=365)
+    interval: timedelta = timedelta(days=30)
+    quorum: int = 20
+    memory: timedelta | None = None
     settings: ForestSettings = ForestSettings()
 
 
 class RefreshingScorer:
-    """The registry of ``models`` and the table of ``scored`` requests under one folder."""
+    """The registry of ``models`` and the table of ``scored`` requests under one folder.
+
+    Requests older than the first model are scored by ``initial`` as version 0, or without that are
+    passed on with a null version and prediction. The interval must stay the same for a folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, policy: RefreshPolicy = RefreshPolicy()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        policy: RefreshPolicy = RefreshPolicy(),
+        initial: ExportedForest | None = None,
+    ):
         self.models = ModelRegistry(spark, f"{folder}/models")
         self.scored = BatchTable(spark, f"{folder}/scored", _SCORED)
-        self._waiting = BatchTable(spark, f"{folder}/waiting", TableLayout(_REQUEST))
         self._finished = BatchTable(spark, f"{folder}/finished", _FINISHED)
-        self._spark, self._policy = spark, policy
+        self._periods = BatchTable(spark, f"{folder}/periods", _PERIODS)
+        self._spark, self._policy, self._initial = spark, policy, initial
         self._loaded: dict[int, ExportedForest] = {}
 
     def start(
         self, trips: Topic, requests: Topic, checkpoint: str, trigger: str = EVERY_TEN_SECONDS
     ) -> StreamingQuery:
         """Start learning from ``trips`` and scoring ``requests``."""
-        finished = training_rows(complete_trips(trips.stream()), "id", *MESSAGE_ORDER)
+        times = "msg_timestamp", "pickup_datetime"
+        reported, began = self._period_of(F.greatest(*times)), self._period_of(F.least(*times))
+        finished = training_rows(complete_trips(trips.stream()), "id", *MESSAGE_ORDER, reported)
         scorable = scorable_rows(decode_requests(requests.stream()))
-        started = scorable.select(*POSITION, "id", *FEATURES)
+        started = scorable.select(*POSITION, "id", *FEATURES, began)
         both = finished.unionByName(started, allowMissingColumns=True)
         return start_batches(both, self._advance, checkpoint, trigger)
 
-    def report(self) -> DataFrame:
-        """Every scorable request, with a null model and prediction if it is still waiting."""
-        scored = self.scored.read()
-        if self.models.latest():
-            return scored
-        return scored.unionByName(self._waiting.read(), allowMissingColumns=True)
+    def training_trips(self, period: int) -> DataFrame:
+        """The stored trips from which the model of a period learns."""
+        known = F.col("period") < period
+        if self._policy.memory:
+            known &= F.col("period") >= period + self._policy.memory // -self._policy.interval
+        standing = latest_per_key(self._finished.read(where=known), ["id"], MESSAGE_ORDER)
+        return standing.where(is_ordinary())
 
     def _advance(self, batch_id: int, batch: DataFrame) -> None:
-        batch = stage(batch)
-        requests = batch.where(F.col("label").isNull())
-        trips = batch.where(F.col("label").isNotNull())
-        serving = self._trained_by(batch_id - 1)
-        if serving:
-            self._score(batch_id, requests, serving)
-        else:
-            self._waiting.write(batch_id, requests)
-        self._finished.write(batch_id, trips.selectExpr("*", f"{batch_id}L AS batch_id"))
-        if self._trained_by(batch_id) == serving:
-            self._retrain_if_due(batch_id, serving)
-        if not serving and (first := self._trained_by(batch_id)):
-            self._score(batch_id, self._waiting.read(), first)
-
-    def _trained_by(self, batch_id: int) -> Version | None:
-        """The newest model of this batch or an earlier one."""
-        trained = (model for model in self.models.history() if model.notes["batch_id"] <= batch_id)
-        return next(trained, None)
-
-    def _score(self, batch_id: int, requests: DataFrame, model: Version) -> None:
-        if model.number not in self._loaded:
-            self._loaded = {model.number: ExportedForest.load(self._spark, model.path)}
-        scored = self._loaded[model.number].score(requests)
-        self.scored.write(batch_id, scored.withColumn("model_version", F.lit(model.number)))
-
-    def _retrain_if_due(self, batch_id: int, serving: Version | None) -> None:
-        policy = self._policy
-        last = serving.notes if serving else {"batch_id": -1, "rows_used": 0}
-        unseen = self._finished.read(where=F.col("batch_id") > last["batch_id"])
-        # The median stands for the present, since a single wrong clock would move the maximum.
-        present = F.percentile_approx(F.unix_micros("msg_timestamp"), 0.5)
-        new_trips, now = unseen.agg(row_count(), present).first()
-        if new_trips < max(1, policy.fewest_new_trips, policy.growth * last["rows_used"]):
-            return
-        since = F.timestamp_micros(F.lit(now - micros(policy.memory)))
-        recent = self._finished.read(where=F.col("msg_timestamp") >= since)
-        standing = latest_per_key(recent, ["id"], MESSAGE_ORDER).where(is_ordinary())
-        try:
-            training = training_set(standing.select(*FEATURES, "label"))
-        except NoTrainingRows:
-            return
-        model = ExportedForest.of_pipeline(self._spark, fit_forest(training, policy.settings))
-        version = self.models.register(
-            model,
-            serving=True,
-            batch_id=batch_id,
-            settings=asdict(policy.settings),
-            rows_used=training.trips,
+        is_request = F.col("label").isNull()
+        batch, measured = stage_and_measure(
+            batch, asked=F.collect_set(F.when(is_request, F.col("period")))
         )
-        self._loaded = {version.number: model}
+        trips = batch.where(~is_request)
+        self._finished.write(batch_id, trips)
+        counts = trips.groupBy("period").agg(row_count().alias("trips"))
+        counts = counts.unionByName(self._periods.read(before=batch_id))
+        self._periods.write(batch_id, counts.groupBy("period").agg(F.sum("trips").alias("trips")))
+        self._retrain(self._due_periods())
+        self.scored.write(batch_id, self._score(batch.where(is_request), measured["asked"]))
+
+    def _due_periods(self) -> list[int]:
+        """The periods after that of the newest model which have a quorum on both sides."""
+        trips, quorum = F.col("trips"), self._policy.quorum
+        before = F.sum(trips).over(Window.orderBy("period")) - trips
+        since = F.sum(trips).over(Window.orderBy(F.desc("period")))
+        due = self._periods.read().withColumn("is_due", F.least(before, since) >= quorum)
+        if newest := self.models.latest():
+            due = due.where(F.col("period") > newest.notes["period"])
+        return sorted(row.period for row in due.where("is_due").collect())
+
+    def _retrain(self, periods: list[int]) -> None:
+        settings = self._policy.settings
+
+        def train(period: int) -> tuple[int, ExportedForest, int] | None:
+            try:
+                training = training_set(self.training_trips(period))
+            except NoTrainingRows:
+                return None
+            model = ExportedForest.of_pipeline(self._spark, fit_forest(training, settings))
+            return period, model, training.trips
+
+        for period, model, trips in filter(None, fit_each(self._spark, train, periods)):
+            notes = {"period": period, "settings": asdict(settings), "rows_used": trips}
+            self._loaded[self.models.register(model, serving=True, **notes).number] = model
+
+    def _score(self, requests: DataFrame, periods: list[int]) -> DataFrame:
+        """Score the requests, which are of the given periods, each with the model of its own."""
+        parts, used = [], {}
+        for version in self.models.history():
+            start = version.notes["period"]
+            if periods and max(periods) >= start:
+                used[version.number] = self._forest(version)
+                scored = used[version.number].score(requests.where(F.col("period") >= start))
+                parts.append(scored.withColumn("model_version", F.lit(version.number)))
+                requests = requests.where(F.col("period") < start)
+            if not (periods := [period for period in periods if period < start]):
+                break
+        self._loaded = used or self._loaded
+        if self._initial:
+            rest = self._initial.score(requests).withColumn("model_version", F.lit(0))
+        else:
+            rest = requests.selectExpr("*", "double(NULL) prediction", "int(NULL) model_version")
+        return reduce(DataFrame.unionByName, parts, rest)
+
+    def _forest(self, version: Version) -> ExportedForest:
+        return self._loaded.get(version.number) or ExportedForest.load(self._spark, version.path)
+
+    def _period_of(self, time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / micros(self._policy.interval)).alias("period")
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both topics, retrain as trips finish, and show which model scored each request."""
+    """Retrain every 30 days of event time as trips finish; show which model scored each request."""
     scorer = RefreshingScorer(spark, job_folder(spark, "refreshing_scorer"))
-    replay(spark, data_dir, ["trip_messages", "request_messages"], scorer.start, REPLAY_STEPS)
-    return scorer.report()
+    topics = [table_topic(spark, data_dir, name) for name in ("trip_messages", "request_messages")]
+    drain(spark, scorer.start, *topics)
+    return scorer.scored.read()

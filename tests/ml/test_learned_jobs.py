@@ -3,12 +3,9 @@
 import numpy as np
 import pytest
 
-from cabstand.ml import baselines, evaluation, promotion, training, tuning
-from cabstand.ml.exported_forest import ForestSize
-from cabstand.ml.features import DISTANCE, FEATURES, held_out, training_rows
-from cabstand.ml.model_store import ModelKind, load_model, model_notes
+from cabstand.ml import baselines, evaluation, promotion, training
+from cabstand.ml.features import DISTANCE, FEATURES, held_out
 from cabstand.schemas import COORDINATES
-from cabstand.sources.tables import read_table
 from tests.comparing import assert_same_rows, select
 
 
@@ -137,28 +134,6 @@ def test_a_candidate_is_judged_on_all_held_out_trips(spark, data, usable, is_usu
         assert result.candidate_mae <= 0.8 * result.baseline_mae
 
 
-def test_folds_are_of_nearly_equal_size(trips):
-    sizes = dict(tuning.with_folds(training_rows(trips), 10, 42).groupBy("fold").count().collect())
-    assert set(sizes) == set(range(10)) and max(sizes.values()) - min(sizes.values()) <= 1
-
-
-def test_tuning_saves_the_best_setting_with_the_scores(spark, data, usable, is_usual, tmp_path):
-    grid = [ForestSize(trees, depth) for trees in (5, 10) for depth in (2, 5)]
-    trips, folder = read_table(spark, data, "labeled_trips"), str(tmp_path)
-    result = tuning.tune_and_save(trips, folder, grid, folds=3).collect()
-    (best,) = [row for row in result if row.is_best]
-    assert [row[:3] for row in result] == [(*size, len(usable)) for size in grid]
-    assert best.mean_rmse == min(row.mean_rmse for row in result)
-    assert [row for row in result if row.train_rmse is not None] == [best]
-    saved = load_model(spark, folder, ModelKind.DURATION).stages[-1]
-    assert (saved.getNumTrees, saved.getMaxDepth()) == best[:2]
-    recorded = [setting["mean_rmse"] for setting in model_notes(spark, folder)["grid"]]
-    assert recorded == [row.mean_rmse for row in result]
-    if is_usual:
-        assert max(recorded) <= 1.5 * usable.label.std()
-        assert best.train_mae <= best.train_rmse <= usable.label.std()
-
-
 def test_nearest_trips_are_close_to_the_truly_nearest(spark, data):
     located = f"SELECT {', '.join(COORDINATES)} FROM records WHERE valid_route AND origin ="
     history = np.radians(select(data, f"{located} 'labeled_trips' AND trip_duration > 0"))

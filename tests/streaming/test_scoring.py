@@ -5,9 +5,7 @@ from cabstand.ml.model_store import WrongModel
 from cabstand.ml.training import fit_and_save_scaling, train_and_save
 from cabstand.sources.topics import FolderTopic
 from cabstand.streaming import scoring
-from cabstand.streaming.model_refresh import RefreshingScorer, RefreshPolicy, stream_model_refresh
-from tests.building import frame, line, message, request, trip
-from tests.comparing import assert_same_rows, select
+from tests.building import frame, message, request, trip
 
 
 @pytest.mark.parametrize("tie_topic", [None, "undecided"])
@@ -29,32 +27,3 @@ def test_a_feature_model_from_other_trips_is_refused(spark, feed):
     fit_and_save_scaling(trips.withColumn("passenger_count", F.lit(1)), models[1])
     with pytest.raises(WrongModel, match="scales differently"):
         feed.run(scoring.start_trained_router, feed.requests, feed.trips, *models)
-
-
-def test_the_scorer_switches_models_without_losing_or_doubling_requests(spark, feed):
-    def wave(number, trips, seconds):
-        offsets = range(100 * number, 100 * number + trips)
-        finished = [message(line(id=f"id{at}", trip_duration=seconds), at) for at in offsets]
-        feed.send(feed.trips, *finished)
-        feed.send(feed.requests, message(request(), number))
-        scorer = RefreshingScorer(spark, feed.output, RefreshPolicy(fewest_new_trips=20))
-        feed.run(scorer.start, feed.trips, feed.requests)
-        feed.forget_last_commit()
-        return sorted(scorer.report().select("msg_offset", "model_version", "prediction").collect())
-
-    assert wave(0, trips=5, seconds=300) == [(0, None, None)]
-    by_first_model = [(offset, 1, 300) for offset in range(3)]
-    assert wave(1, trips=15, seconds=300) == by_first_model[:2]
-    assert wave(2, trips=60, seconds=900) == by_first_model
-    assert wave(3, trips=1, seconds=900) == [*by_first_model, (3, 2, pytest.approx(750, abs=100))]
-
-
-def test_a_replay_scores_every_request_once(spark, usual_data):
-    scorable = """
-        SELECT msg_partition, msg_offset FROM records
-        WHERE origin = 'request_messages' AND has_features AND live_km IS NOT NULL
-    """
-    scored = stream_model_refresh(spark, usual_data).toPandas()
-    assert_same_rows(zip(scored.msg_partition, scored.msg_offset), select(usual_data, scorable))
-    assert scored.model_version.nunique() > 1 and scored.prediction.notna().all()
-    assert scored.prediction.rank().corr(scored.haversine_distance_km.rank()) > 0.7

@@ -4,8 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from cabstand.ml.features import training_rows
-from cabstand.ml.forest import fit_forest, predict
-from cabstand.ml.pooling import training_set
+from cabstand.ml.forest import fit_forest, predict, training_set
 from cabstand.plans import archive, indexing, loading, maps
 from cabstand.session import default_settings
 from cabstand.sources.database import Database
