@@ -57,6 +57,11 @@ def is_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def running_query_id(spark: SparkSession) -> str | None:
+    """The streaming query whose batch this thread works on. Its id outlasts restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings whose names begin with ``prefix``, under the rest of their names."""
     settings = spark.conf.getAll.items()

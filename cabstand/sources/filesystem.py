@@ -12,7 +12,8 @@ class StoragePath:
     """A path resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._text = path
 
@@ -35,6 +36,13 @@ class StoragePath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def move_into(self, folder: str) -> None:
+        """Move a file into another folder of the same file system."""
+        target = self._path_type(folder)
+        self._fs.mkdirs(target)
+        if not self._fs.rename(self._path, self._path_type(target, self._path.getName())):
+            raise OSError(f"could not move {self} into {folder}")
+
     def children(self) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists():

@@ -8,7 +8,7 @@ along as a header.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +17,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from cabstand.schemas import ENVELOPE
-from cabstand.session import configure
+from cabstand.session import configure, running_query_id
 from cabstand.sources.file_sink import appending_writer, is_streamed_to
 from cabstand.sources.filesystem import StoragePath, literal_glob
 from cabstand.sources.tables import table_path
+from cabstand.sources.versions import VersionedFolder
 
 TIMESTAMP_SET_BY_SENDER = 0
 
@@ -45,6 +46,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of messages."""
 
+    def publish_batch(self, batch_id: int, messages: DataFrame) -> None:
+        """Send new messages from a batch of the running stream, which may be a replay."""
+
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that sends a stream of messages, resuming from ``checkpoint``."""
 
@@ -76,19 +80,39 @@ class FolderTopic:
         return self._subscribed(stored).select(*ENVELOPE.names, *(header.name for header in extra))
 
     def publish(self, messages: DataFrame) -> None:
-        if is_streamed_to(self.spark, self.path):
-            raise ValueError(f"a stream writes to {self.path}; its readers would miss a batch")
+        self._refuse_if_streamed_to()
         if "msg_offset" not in messages.columns:
-            offset = _row_number_within_task() + self._next_offset()
-            messages = messages.withColumns(
-                {"msg_partition": F.spark_partition_id(), "msg_offset": offset}
-            )
+            messages = _positioned(messages, self._next_offset())
         self._enveloped(messages).write.mode("append").partitionBy("topic").parquet(self.path)
 
+    def publish_batch(self, batch_id: int, messages: DataFrame) -> None:
+        """The batch is committed aside and its files then moved in, which a replay only completes.
+
+        Each commit notes the next offset, so the stream must be the topic's only writer.
+        """
+        self._refuse_if_streamed_to()
+        outbox = VersionedFolder(self.spark, f"{self.path}/_outbox/{running_query_id(self.spark)}")
+        batch = outbox.latest()
+        if batch is None or batch.notes["batch_id"] < batch_id:
+            first = batch.notes["next_offset"] if batch else self._next_offset()
+            with outbox.new_version() as batch:
+                aside = replace(self, path=batch.path)
+                aside.publish(_positioned(messages, first))
+                batch.notes.update(batch_id=batch_id, next_offset=max(first, aside._next_offset()))
+        for folder in StoragePath(self.spark, batch.path).children():
+            if folder.startswith("topic="):
+                for name in StoragePath(self.spark, f"{batch.path}/{folder}").children():
+                    file = StoragePath(self.spark, f"{batch.path}/{folder}/{name}")
+                    file.move_into(f"{self.path}/{folder}")
+
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         writer = appending_writer(self._enveloped(messages), self.path, checkpoint)
         return writer.partitionBy("topic")
 
+    def _refuse_if_streamed_to(self) -> None:
+        if is_streamed_to(self.spark, self.path):
+            raise ValueError(f"a stream writes to {self.path}; its readers would miss a batch")
+
     def _subscribed(self, messages: DataFrame) -> DataFrame:
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
 
@@ -142,6 +166,10 @@ class KafkaTopic:
         writer = to_kafka_records(messages, self.name).write
         writer.format("kafka").options(**self.sink_options()).save()
 
+    def publish_batch(self, batch_id: int, messages: DataFrame) -> None:
+        """The copies of a replay can be told by their ``batch_id`` header."""
+        self.publish(messages.withColumn("batch_id", F.lit(batch_id)))
+
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         writer = to_kafka_records(messages, self.name).writeStream
         return writer.format("kafka").options(checkpointLocation=checkpoint, **self.sink_options())
@@ -196,6 +224,7 @@ def _with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
     return rows.select("*", *missing)
 
 
-def _row_number_within_task() -> Column:
-    """The lower 33 bits of Spark's generated ids count the rows of a task."""
-    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+def _positioned(messages: DataFrame, first_offset: int) -> DataFrame:
+    """Make each task a partition. The lower 33 bits of Spark's generated ids count its rows."""
+    offset = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + first_offset
+    return messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": offset})

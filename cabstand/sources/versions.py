@@ -2,15 +2,18 @@
 
 Each run writes into a new subfolder and then commits it with a small JSON file. Readers follow
 the latest commit, so they see the old contents or the new but never a mixture, a run that stops
-midway changes nothing, and replacing an output never deletes anything.
+midway changes nothing, and replacing an output never deletes anything. The commits also tell
+which old versions are no longer needed, so that whoever owns the storage can reclaim them.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +27,14 @@ from cabstand.sources.filesystem import OwnPath, StoragePath
 class Version:
     """One state of a versioned folder, with the notes that were committed along with it.
 
-    ``made`` lists its files if this run wrote them, and is empty otherwise.
+    ``uses`` names the versions whose files it carries over. ``made`` lists its own files if this
+    run wrote them, and is empty otherwise.
     """
 
     number: int
     path: str
     notes: dict[str, Any] = field(default_factory=dict)
+    uses: list[str] = field(default_factory=list)
     made: list[OwnPath] = field(default_factory=list, repr=False, compare=False)
 
     @property
@@ -50,7 +55,8 @@ class VersionedFolder:
         for name in reversed(StoragePath(self.spark, self._commits).children()):
             if name.endswith(".json"):
                 commit = json.loads(StoragePath(self.spark, f"{self._commits}/{name}").read_text())
-                yield Version(commit["number"], f"{self.path}/{commit['folder']}", commit["notes"])
+                path = f"{self.path}/{commit['folder']}"
+                yield Version(commit["number"], path, commit["notes"], commit["uses"])
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
@@ -70,20 +76,57 @@ class VersionedFolder:
         folder = OwnPath.new_folder(self.spark, self.path, f"v{number}")
         version = Version(number, str(folder))
         yield version
-        text = json.dumps({"number": number, "folder": version.name, "notes": version.notes})
-        commit = OwnPath.new_file(self.spark, self._commits, f"{number:012d}.json", text)
+        record = {"number": number, "folder": version.name, "notes": version.notes}
+        text = json.dumps(record | {"uses": sorted(set(version.uses))})
+        commit = OwnPath.new_file(self.spark, self._commits, _commit_name(number), text)
         version.made = [commit, folder]
 
+    def obsolete(self, keep: int) -> list[str]:
+        """The commits and folders, of any run, that the latest ``keep`` versions do not need.
+
+        That includes what stopped runs left behind, but never a version that is being written.
+        """
+        kept = list(islice(self.history(), max(keep, 1)))
+        if not kept:
+            return []
+        needed = {name for version in kept for name in (version.name, *version.uses)}
+        commits = [
+            f"{self._commits}/{_commit_name(version.number)}"
+            for version in self.history()
+            if version.number < kept[-1].number and version.name not in needed
+        ]
+        folders = [
+            f"{self.path}/{name}"
+            for name in StoragePath(self.spark, self.path).children()
+            if (number := re.fullmatch(r"v(\d+)_[0-9a-f]+", name))
+            and int(number[1]) <= kept[0].number
+            and name not in needed
+        ]
+        return commits + folders
+
 
 class VersionedTable(VersionedFolder):
     """A Parquet table that is replaced as a whole."""
 
     def replace(self, rows: DataFrame, *partition_by: str) -> None:
+        with self.replacing(rows, *partition_by):
+            pass
+
+    @contextmanager
+    def replacing(self, rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+        """Write ``rows``, yield them as read back, and commit them if the block succeeds."""
         with self.new_version() as version:
             rows.write.partitionBy(*partition_by).parquet(version.path)
             version.notes["schema"] = rows.schema.jsonValue()
+            yield self._read(version)
 
     def read(self) -> DataFrame:
-        version = self.current()
+        return self._read(self.current())
+
+    def _read(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
         return self.spark.read.schema(schema).parquet(version.path).select(*schema.names)
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"

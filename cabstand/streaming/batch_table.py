@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from cabstand.operators.joins import join_lookup
 from cabstand.operators.rows import latest_per_key
 from cabstand.schemas import check_schema
+from cabstand.session import running_query_id
 from cabstand.sources.versions import Version, VersionedFolder
 
 REMOVED = "_removed"
@@ -27,8 +28,10 @@ READABLE_VERSIONS = 100
 # Without a key, merging only saves small files, so segments of this many batches are left alone.
 MOST_APPENDED_BATCHES = SEGMENTS_PER_MERGE**3
 
+# Looking up one key of a clustered table reads a page of this many rows in each segment.
+PAGE_ROWS = 1000
+
 _BATCH = "_batch"
-_QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 class TableLayout(NamedTuple):
@@ -36,14 +39,14 @@ class TableLayout(NamedTuple):
 
     Without ``key`` the table only grows. With it, the row with the greatest ``newest`` columns
     stands for each key (by default the row of the latest batch), and a row whose optional
-    ``_removed`` column is true takes its key out of the table. Merged segments are divided into
-    files by ranges of ``cluster_by``, so that a filter on that column skips most of them.
+    ``_removed`` column is true takes its key out of the table. Segments are sorted by the SQL
+    expressions ``cluster_by``, so that a filter on their columns skips most files and pages.
     """
 
     columns: str
     key: Sequence[str] = ()
     newest: Sequence[str] = (_BATCH,)
-    cluster_by: str | None = None
+    cluster_by: Sequence[str] = ()
 
 
 class Segment(NamedTuple):
@@ -72,7 +75,7 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Apply the changes of a batch, unless an earlier attempt already did."""
         spark = rows.sparkSession
-        query_id = spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        query_id = running_query_id(spark)
         if self._is_applied(batch_id, query_id):
             # Stateful operators upstream commit their state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
@@ -85,10 +88,11 @@ class BatchTable:
         earlier = self._segments()
         with self._folder.new_version() as version:
             segment = Segment(version.name, batches=1)
-            changes.write.parquet(self._path(segment))
+            self._store(changes, segment)
             segments = self._merge_tail(spark, [*earlier, segment])
             version.notes.update(batch_id=batch_id, query_id=query_id, segments=segments)
             version.notes["layout"] = self.layout._asdict()
+            version.uses = [segment.version for segment in segments]
         self._expire(version)
 
     def read(
@@ -103,7 +107,9 @@ class BatchTable:
         before anything is shuffled. If they hold for a row they must hold for its successors.
         """
         segments = self._segments(before)
-        rows = self._scan(self._folder.spark, segments)
+        # Within a stream, the batch's own session has the settings that make lookups cheap.
+        spark = self._folder.spark if matching is None else matching.sparkSession
+        rows = self._scan(spark, segments)
         if where is not None:
             rows = rows.where(where)
         if matching is not None and segments:
@@ -154,19 +160,30 @@ class BatchTable:
         if not kept:
             rows = rows.where(~F.col(REMOVED))
         if self.layout.cluster_by:
-            # The second column spreads the rows of a hot value over several files.
-            rows = rows.repartitionByRange(self.layout.cluster_by, F.xxhash64(*rows.columns))
+            # The last column spreads the rows of a hot value over several files.
+            ranges = [*map(F.expr, self.layout.cluster_by), F.xxhash64(*rows.columns)]
+            rows = rows.repartitionByRange(*ranges)
         merged = Segment(segments[-1].version, batches)
-        rows.write.parquet(self._path(merged))
+        self._store(rows, merged)
         return [*kept, merged]
 
+    def _store(self, rows: DataFrame, segment: Segment) -> None:
+        writer = rows.write
+        if self.layout.cluster_by:
+            writer = rows.sortWithinPartitions(*map(F.expr, self.layout.cluster_by)).write
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(self._path(segment))
+
     def _expire(self, written: Version) -> None:
-        """Remove versions that this run wrote and that none of the latest versions needs."""
+        """Remove versions that this run wrote and that none of the latest versions needs.
+
+        What earlier runs left behind is listed by ``VersionedFolder.obsolete``.
+        """
         self._readable.append(written)
         if len(self._readable) <= READABLE_VERSIONS:
             return
         self._expired.append(self._readable.popleft())
-        needed = {segment.version for segment in self._readable[0].notes["segments"]}
+        needed = self._readable[0].uses
         for version in [version for version in self._expired if version.name not in needed]:
             self._expired.remove(version)
             for path in version.made:

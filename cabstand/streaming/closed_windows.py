@@ -1,8 +1,13 @@
 """Hourly totals that are published once and never revised, for consumers that cannot take updates.
 
-An hour closes when a message stamped ``wait`` past its end has been seen. That is how a watermark
-works, but Spark's would drop later messages silently; here they go to a side table, so that every
-message is either in a total or in that table.
+Each partition of the topic has a clock: the greatest timestamp that it has delivered so far. A
+message is late if its own partition's clock is already ``wait`` past the end of its hour, which
+does not depend on how the messages fall into batches. Spark's watermark would drop such messages
+silently; here they go to a side table, so that every message is either in a total or in that table.
+
+An hour is published once the clocks of all partitions have passed it. A partition that has been
+silent for ``idle_after`` is not waited for. If it wakes up, or a new one appears, its messages for
+published hours are late too.
 """
 
 from __future__ import annotations
@@ -16,14 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstand.functions.aggregates import total
 from cabstand.functions.calendar import micros
 from cabstand.operators.decode import decode_messages, record_messages
-from cabstand.sources.topics import Topic
-from cabstand.sources.workspace import job_folder, stage_and_measure
+from cabstand.operators.joins import join_lookup
+from cabstand.operators.ordered import with_running
+from cabstand.sources.topics import Topic, table_topic
+from cabstand.sources.workspace import job_folder, stage, stage_and_measure
 from cabstand.streaming.batch_table import REMOVED, BatchTable, TableLayout
-from cabstand.streaming.replay import replay
-from cabstand.streaming.runner import EVERY_TEN_SECONDS, start_batches
+from cabstand.streaming.runner import EVERY_TEN_SECONDS, drain, start_batches
 
 CLOSING_WAIT = timedelta(minutes=10)
-REPLAY_STEPS = 4
+IDLE_AFTER = timedelta(minutes=30)
+
+# A task sorts at most 2^16 messages of a partition.
+BLOCK_BITS = 16
 
 _MEASURES = ("trips", "passengers", "total_duration")
 _TOTALS = "hour_start timestamp, trips bigint, passengers bigint, total_duration bigint"
@@ -31,6 +40,9 @@ _LATE = (
     "hour_start timestamp, msg_partition int, msg_offset bigint, msg_timestamp timestamp,"
     " msg_key string, msg_value string"
 )
+_CLOCKS = TableLayout(
+    "msg_partition int, clock bigint, heard bigint, published bigint", key=["msg_partition"]
+)
 
 
 class HourlyWindows:
@@ -39,13 +51,18 @@ class HourlyWindows:
     A trip counts in the hour of its message's timestamp. Headers and blank values are no trips.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, wait: timedelta = CLOSING_WAIT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        wait: timedelta = CLOSING_WAIT,
+        idle_after: timedelta = IDLE_AFTER,
+    ):
         self.closed = BatchTable(spark, f"{folder}/closed", TableLayout(_TOTALS))
         self.late = BatchTable(spark, f"{folder}/late", TableLayout(_LATE))
-        self.open = BatchTable(
-            spark, f"{folder}/open", TableLayout(f"{_TOTALS}, clock bigint", key=["hour_start"])
-        )
-        self._wait = wait
+        self.open = BatchTable(spark, f"{folder}/open", TableLayout(_TOTALS, key=["hour_start"]))
+        self._clocks = BatchTable(spark, f"{folder}/clocks", _CLOCKS)
+        self._wait, self._idle_after = wait, idle_after
 
     def start(
         self, source: Topic, checkpoint: str, trigger: str = EVERY_TEN_SECONDS
@@ -57,57 +74,81 @@ class HourlyWindows:
             F.date_trunc("hour", sent).alias("hour_start"),
             # A sender whose clock runs into the future must not close the hours of all others.
             F.when(sent <= F.current_timestamp(), F.unix_micros(sent)).alias("clock"),
+            F.unix_micros(F.current_timestamp()).alias("heard"),
         )
         return start_batches(messages, self._advance, checkpoint, trigger)
 
     def report(self) -> DataFrame:
         """Per hour: its totals, whether they are final, and the messages that came too late."""
         late = self.late.read().select("hour_start", F.lit(1).alias("late_messages"))
-        still_open = self.open.read().withColumn("is_open", F.lit(True))
+        published = F.lit(self._clocks.read().agg(F.max("published")).first()[0])
         return (
             self.closed.read()
-            .unionByName(still_open, allowMissingColumns=True)
+            .unionByName(self.open.read())
             .unionByName(late, allowMissingColumns=True)
             .groupBy("hour_start")
             .agg(
                 *(total(name).alias(name) for name in _MEASURES),
-                (F.count("is_open") == 0).alias("is_closed"),
+                self._is_over(published).alias("is_closed"),
                 total("late_messages").alias("late_messages"),
             )
         )
 
     def _advance(self, batch_id: int, batch: DataFrame) -> None:
-        # The hour of the latest message is always open, so the open hours remember the clock.
-        still_open = self.open.read(before=batch_id)
-        is_late = self._is_over(still_open.agg(F.max("clock")).first()[0])
-        trips = decode_messages(batch)
-        self.late.write(batch_id, trips.where(is_late))
-        in_time = trips.where(~is_late).selectExpr(
-            "hour_start",
-            "1L AS trips",
-            "passenger_count AS passengers",
-            "trip_duration AS total_duration",
-            "clock",
+        batch = stage(batch)
+        clocks, before = stage_and_measure(
+            self._clocks.read(batch_id), published=F.max("published")
+        )
+        published = F.lit(before["published"]).cast("bigint")
+        judged = stage(self._with_lateness(batch, clocks, published))
+        self.late.write(batch_id, judged.where("is_late"))
+        clocks = stage(
+            batch.select("msg_partition", "clock", "heard")
+            .unionByName(clocks.drop("published"))
+            .groupBy("msg_partition")
+            .agg(F.max("clock").alias("clock"), F.max("heard").alias("heard"))
         )
-        hours, latest = stage_and_measure(
-            in_time.unionByName(still_open)
+        published = F.greatest(published, F.lit(self._slowest_awake(clocks)))
+        in_time = judged.where("NOT is_late").select("hour_start", *_MEASURES)
+        hours = stage(
+            in_time.unionByName(self.open.read(before=batch_id))
             .groupBy("hour_start")
-            .agg(*(total(name).alias(name) for name in _MEASURES), F.max("clock").alias("clock")),
-            clock=F.max("clock"),
+            .agg(*(total(name).alias(name) for name in _MEASURES))
         )
-        closes = self._is_over(latest["clock"])
-        self.closed.write(batch_id, hours.where(closes))
-        self.open.write(batch_id, hours.withColumn(REMOVED, closes))
+        self.closed.write(batch_id, hours.where(self._is_over(published)))
+        self.open.write(batch_id, hours.withColumn(REMOVED, self._is_over(published)))
+        self._clocks.write(batch_id, clocks.withColumn("published", published))
+
+    def _with_lateness(self, batch: DataFrame, clocks: DataFrame, published: Column) -> DataFrame:
+        stored = clocks.selectExpr("msg_partition", "clock AS stored_clock")
+        timed = with_running(
+            join_lookup(batch, stored, ["msg_partition"], "left"),
+            {"batch_clock": (F.max, "clock")},
+            key=["msg_partition"],
+            order="msg_offset",
+            block=F.shiftright("msg_offset", BLOCK_BITS),
+        )
+        return decode_messages(timed).select(
+            *self.late.schema.names,
+            self._is_over(F.greatest("batch_clock", "stored_clock", published)).alias("is_late"),
+            F.lit(1).cast("bigint").alias("trips"),
+            F.col("passenger_count").alias("passengers"),
+            F.col("trip_duration").alias("total_duration"),
+        )
+
+    def _slowest_awake(self, clocks: DataFrame) -> int | None:
+        now = clocks.agg(F.max("heard")).scalar()
+        awake = clocks.where(F.col("heard") >= now - micros(self._idle_after))
+        return awake.agg(F.min("clock")).first()[0]
 
-    def _is_over(self, clock: int | None) -> Column:
+    def _is_over(self, clock: Column) -> Column:
         """Whether the wait for ``hour_start`` has ended by ``clock``, in epoch microseconds."""
-        if clock is None:
-            return F.lit(False)
-        return F.unix_micros("hour_start") <= clock - micros(timedelta(hours=1) + self._wait)
+        closes = F.unix_micros("hour_start") + micros(timedelta(hours=1) + self._wait)
+        return (closes <= clock).eqNullSafe(True)
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the trip topic, publish each hour's totals once, and divert what arrives later."""
+    """Publish each hour's totals of the trip topic once, and divert what arrives later."""
     windows = HourlyWindows(spark, job_folder(spark, "hourly_windows"))
-    replay(spark, data_dir, ["trip_messages"], windows.start, REPLAY_STEPS)
+    drain(spark, windows.start, table_topic(spark, data_dir, "trip_messages"))
     return windows.report()

@@ -14,7 +14,7 @@ from cabstand.functions.geo import valid_route
 from cabstand.functions.parsing import is_blank, is_header
 from cabstand.operators.decode import complete_trips, decode_lines, decode_messages
 from cabstand.operators.rows import cached, latest_per_key
-from cabstand.plans.loading import publish_lines
+from cabstand.plans.loading import line_messages
 from cabstand.schemas import LABELED, MESSAGE_ORDER, POSITION, UNLABELED, ddl
 from cabstand.sources.csv_files import deliver_lines, landing_name, watch_lines
 from cabstand.sources.tables import read_table
@@ -57,12 +57,12 @@ def start_file_publisher(
     trigger: str = EVERY_TEN_SECONDS,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Send the records of each landing CSV file to a topic, at least once.
+    """Send each landing CSV file's records on: once to a folder, at least once to Kafka.
 
     ``files_per_batch`` and ``trigger`` set the pace, so old files can be replayed as live traffic.
     """
     lines = watch_lines(target.spark, landing_folder, files_per_batch)
-    return start_batches(lines, lambda _, batch: publish_lines(batch, target), checkpoint, trigger)
+    return start_batches(line_messages(lines), target.publish_batch, checkpoint, trigger)
 
 
 def ingested_files(spark: SparkSession, table: str) -> DataFrame:

@@ -20,8 +20,9 @@ from cabstand.operators.ordered import with_running
 from cabstand.operators.skew import is_hot, lane_count
 from cabstand.schemas import POSITION
 from cabstand.sources.topics import Topic, table_topic
-from cabstand.sources.workspace import job_folder, stage_and_measure
+from cabstand.sources.workspace import job_folder, stage
 from cabstand.streaming.batch_table import BatchTable, TableLayout
+from cabstand.streaming.lookups import reaching_back
 from cabstand.streaming.runner import EVERY_TEN_SECONDS, drain, start_batches
 
 LONGEST_WAIT = timedelta(hours=6)
@@ -33,10 +34,10 @@ MATCHES = TableLayout(
     "msg_partition int, msg_offset bigint, id string, requested_at timestamp,"
     " finished_at timestamp, finish_messages bigint",
     key=POSITION,
-    cluster_by="requested_at",
+    cluster_by=["to_date(requested_at)", "id"],
 )
 _FINISHES = TableLayout(
-    "id string, finished_at timestamp, messages bigint", cluster_by="finished_at"
+    "id string, finished_at timestamp, messages bigint", cluster_by=["to_date(finished_at)", "id"]
 )
 
 
@@ -87,21 +88,19 @@ def start_request_matcher(
     request_columns = [*POSITION, "id", "requested_at"]
 
     def update(batch_id: int, batch: DataFrame) -> None:
-        sent = F.unix_micros(F.coalesce("requested_at", "finished_at"))
-        batch, span = stage_and_measure(
-            batch, first=F.min(sent) - micros(wait), last=F.max(sent) + micros(wait)
-        )
-        near = [F.timestamp_micros(F.lit(span[end])) for end in ("first", "last")]
+        batch = stage(batch)
         new_finishes = batch.where(F.col("finished_at").isNotNull())
         counted = new_finishes.groupBy("id", "finished_at").agg(row_count().alias("messages"))
         finishes.write(batch_id, counted)
 
         new_requests = batch.where(F.col("requested_at").isNotNull()).select(*request_columns)
-        old_requests = matches.read(
-            batch_id, F.col("requested_at").between(*near), new_finishes.select("id")
-        )
-        old_finishes = finishes.read(
-            batch_id, F.col("finished_at").between(*near), batch.select("id")
+        since = F.unix_micros(F.coalesce("requested_at", "finished_at")) - micros(wait)
+        old_requests, old_finishes = (
+            table.read(batch_id, reaching_back(asking, "id", since, time), asking.select("id"))
+            for table, time, asking in [
+                (matches, "requested_at", new_finishes),
+                (finishes, "finished_at", batch),
+            ]
         )
         affected = new_requests.unionByName(old_requests.select(*request_columns))
         candidates = finishes.changes().unionByName(old_finishes)

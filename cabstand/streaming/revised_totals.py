@@ -1,13 +1,14 @@
 """Live totals in which each trip counts once, and a later message revises what it contributed.
 
-A ledger holds what is known about each trip id. A batch looks up the ids that it mentions and
-writes the entries that change, each with its earlier state beside the new one. The totals then
-move by the difference between the two, so nothing is ever added up from the beginning again.
+Spark's state store holds, for each trip id, what stands now and what stood after the first batch
+that mentioned it. For nearly every id of a batch, that tells what it contributed before. Only an id
+that is revised time and again is looked up in a ledger of earlier revisions. The totals then move
+by the difference between old and new, so a batch never reads the history of the other ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from cabstand.operators.decode import complete_trips, decode_requests, identifie
 from cabstand.operators.rows import where_computed
 from cabstand.schemas import MESSAGE_ORDER
 from cabstand.sources.topics import Topic, table_topic
-from cabstand.sources.workspace import job_folder
+from cabstand.sources.workspace import job_folder, stage
 from cabstand.streaming.batch_table import REMOVED, BatchTable, TableLayout
+from cabstand.streaming.lookups import among
 from cabstand.streaming.runner import EVERY_TEN_SECONDS, drain, start_batches
 
 # Errors are summed as decimals, so that taking an outlier back out leaves no rounding residue.
@@ -39,7 +41,7 @@ ERROR_TOTALS = TableLayout(
 
 def start_revised_totals(
     facts: DataFrame,
-    keep: Mapping[str, Callable[[str], Column]],
+    keep: Mapping[str, Callable[[Column], Column]],
     contribution: Sequence[Column],
     layout: TableLayout,
     folder: str,
@@ -53,17 +55,19 @@ def start_revised_totals(
     columns of ``layout`` other than ``trips``; the id counts nowhere if one of them is null.
     """
     spark, state = facts.sparkSession, facts.select(*keep).schema.simpleString()
-    entries = TableLayout(f"id string, now {state}, earlier {state}", key=["id"])
+    entries = TableLayout(f"id string, revised {state}", key=["id"], cluster_by=["id"])
     ledger = BatchTable(spark, f"{folder}/ledger", entries)
     totals = totals_table(spark, folder, layout)
 
     def revise(batch_id: int, batch: DataFrame) -> None:
-        known = ledger.read(before=batch_id, matching=batch.select("id"))
-        ledger.write(batch_id, _changed_entries(batch, known, keep))
-        differences = _differences(ledger.changes(), contribution, layout.key)
+        batch = stage(batch)
+        unsure = batch.where("is_revised AND messages > 2").select("id")
+        changes = batch.join(ledger.read(batch_id, among(unsure), unsure), "id", "left")
+        differences = _differences(_with_earlier(changes, keep), contribution, layout.key)
         totals.write(batch_id, _moved(totals.read(before=batch_id), differences, layout.key))
+        ledger.write(batch_id, batch.where("is_revised").selectExpr("id", "now AS revised"))
 
-    return start_batches(facts, revise, checkpoint, trigger)
+    return start_batches(_standing(facts, keep), revise, checkpoint, trigger)
 
 
 def totals_table(spark: SparkSession, folder: str, layout: TableLayout) -> BatchTable:
@@ -150,19 +154,42 @@ def stream_eta_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_errors(spark, folder)
 
 
-def _changed_entries(
-    batch: DataFrame, known: DataFrame, keep: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    earlier = known.select("id", "now.*", F.col("now").alias("earlier"))
-    standing = F.struct(*(choose(name).alias(name) for name, choose in keep.items()))
+def _standing(facts: DataFrame, keep: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """For each id of a batch: its facts ``now``, and as each stood after its ``first`` batch.
+
+    A fact that is new in this batch has no first value. An id ``is_revised`` if a fact differs from
+    its first value. Batches are told apart by their time, which a replay keeps.
+    """
+    batch_time = F.unix_micros(F.current_timestamp())
+
+    def of_first_batch(name: str) -> Column:
+        earlier_wins = F.col("batch") * (1 if keep[name] is F.min else -1)
+        timed = F.struct(earlier_wins.alias("order"), "batch", F.col(name).alias("value"))
+        return keep[name](F.when(F.col(name).isNotNull(), timed))
+
+    def first_value(name: str) -> Column:
+        return F.when(F.col("first")[name]["batch"] != batch_time, F.col("first")[name]["value"])
+
+    differs = " OR ".join(f"first.{name} != now.{name}" for name in keep)
     return (
-        batch.unionByName(earlier, allowMissingColumns=True)
+        facts.withColumn("batch", batch_time)
         .groupBy("id")
-        .agg(standing.alias("now"), F.any_value("earlier", True).alias("earlier"))
-        .where(~F.col("now").eqNullSafe(F.col("earlier")))
+        .agg(
+            F.struct(*(keep[name](F.col(name)).alias(name) for name in keep)).alias("now"),
+            F.struct(*(of_first_batch(name).alias(name) for name in keep)).alias("first"),
+            F.array_max(F.array(*map(F.count, keep))).alias("messages"),
+        )
+        .withColumn("first", F.struct(*(first_value(name).alias(name) for name in keep)))
+        .withColumn("is_revised", F.expr(differs))
     )
 
 
+def _with_earlier(changes: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add the facts before this batch: the latest revision if there was one, or else the first."""
+    facts = [F.coalesce(f"revised.{name}", f"first.{name}").alias(name) for name in names]
+    return changes.withColumn("earlier", F.struct(*facts))
+
+
 def _differences(
     entries: DataFrame, contribution: Sequence[Column], key: Sequence[str]
 ) -> DataFrame:

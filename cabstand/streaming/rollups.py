@@ -140,7 +140,7 @@ SLIDING_DEMAND = Rollup(
     TableLayout(
         "window_start timestamp, cell_x int, cell_y int, requests bigint, passengers bigint",
         key=["window_start", "cell_x", "cell_y"],
-        cluster_by="window_start",
+        cluster_by=["window_start"],
     ),
 )
 DEMAND_SURGES = Rollup(
@@ -148,7 +148,7 @@ DEMAND_SURGES = Rollup(
     TableLayout(
         "cell_x int, cell_y int, pickup_date date, trips bigint, week_before bigint",
         key=["cell_x", "cell_y", "pickup_date"],
-        cluster_by="pickup_date",
+        cluster_by=["pickup_date"],
     ),
 )
 ROUTE_SUMMARY = Rollup(

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cabstand.session import default_settings, is_local
 from cabstand.sources.file_sink import appending_writer
 from cabstand.sources.workspace import job_folder, scratch_scope
+from cabstand.streaming.lookups import KEYS_PER_LIST
 
 AVAILABLE_NOW = "available-now"
 WITHOUT_PAUSE = "0 seconds"
@@ -30,6 +31,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Unlike INT96 this type has statistics, by which time filters skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a longer list of keys, Parquet would use only the least and the greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
 }
 
 

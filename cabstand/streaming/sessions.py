@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstand.functions.aggregates import row_count
 from cabstand.functions.calendar import micros
 from cabstand.sources.topics import Topic, table_topic
-from cabstand.sources.workspace import job_folder, stage_and_measure
+from cabstand.sources.workspace import job_folder, stage
 from cabstand.streaming.batch_table import REMOVED, BatchTable, TableLayout
+from cabstand.streaming.lookups import reaching_back
 from cabstand.streaming.runner import EVERY_TEN_SECONDS, drain, start_batches
 
 LONGEST_PAUSE = timedelta(minutes=60)
@@ -24,7 +25,7 @@ LONGEST_PAUSE = timedelta(minutes=60)
 SESSIONS = TableLayout(
     "sender string, first_message timestamp, last_message timestamp, messages bigint",
     key=["sender", "first_message"],
-    cluster_by="last_message",
+    cluster_by=["to_date(last_message)", "sender"],
 )
 
 
@@ -87,9 +88,9 @@ def start_sender_sessions(
     sessions = BatchTable(source.spark, table, SESSIONS)
 
     def update(batch_id: int, batch: DataFrame) -> None:
-        earliest = F.min(F.unix_micros("first_message")) - micros(pause)
-        pieces, span = stage_and_measure(session_pieces(batch, pause), first=earliest)
-        within_reach = F.col("last_message") >= F.timestamp_micros(F.lit(span["first"]))
+        pieces = stage(session_pieces(batch, pause))
+        since = F.unix_micros("first_message") - micros(pause)
+        within_reach = reaching_back(pieces, "sender", since, "last_message")
         stored = sessions.read(batch_id, within_reach, pieces.select("sender"))
         sessions.write(batch_id, merge_sessions(pieces, stored, pause))
 

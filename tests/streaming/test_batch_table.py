@@ -1,13 +1,15 @@
+import shutil
 from random import Random
 
 import pytest
 
+from cabstand.sources.versions import VersionedFolder
 from cabstand.streaming import batch_table, ingest
 from cabstand.streaming.batch_table import REMOVED, BatchTable, TableLayout
 from cabstand.streaming.runner import drain
 from tests.building import line, message
 
-LAYOUT = TableLayout("name int, amount int", key=["name"], cluster_by="name")
+LAYOUT = TableLayout("name int, amount int", key=["name"], cluster_by=["name"])
 
 
 def changes(spark, amounts):
@@ -41,3 +43,20 @@ def test_a_stream_with_another_checkpoint_is_refused(spark, feed):
     feed.run(ingest.start_trip_upserts, feed.trips, feed.output)
     with pytest.raises(Exception, match="another checkpoint"):
         drain(spark, ingest.start_trip_upserts, feed.trips, feed.output)
+
+
+def test_the_versions_of_earlier_runs_are_listed_for_removal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "SEGMENTS_PER_MERGE", 3)
+    path, tidied = tmp_path / "table", tmp_path / "tidied"
+    for batch_id in range(8):
+        BatchTable(spark, str(path), LAYOUT).write(
+            batch_id, changes(spark, {batch_id % 5: 1 + batch_id})
+        )
+    obsolete = VersionedFolder(spark, str(path)).obsolete(keep=2)
+    shutil.copytree(
+        path, tidied, ignore=lambda at, names: [n for n in names if f"{at}/{n}" in obsolete]
+    )
+    assert len(list(tidied.glob("v*"))) == 4
+    table = BatchTable.open(spark, str(tidied))
+    assert dict(table.read().collect()) == {0: 6, 1: 7, 2: 8, 3: 4, 4: 5}
+    assert dict(table.read(before=7).collect())[2] == 3

@@ -18,12 +18,14 @@ def test_each_landing_file_is_ingested_once(spark, feed, tmp_path):
     assert records_after() == {"a.csv": 2, "b.csv": 3, "c.csv": 1}
 
 
-def test_files_are_published_one_batch_after_the_other(feed, tmp_path):
+def test_files_are_published_once_although_a_batch_is_replayed(feed, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     for name in "abc":
         (landing / f"{name}.csv").write_text("\n".join([HEADER, line(), line()]))
     for _ in range(2):
         feed.run(start_file_publisher, str(landing), feed.trips, files_per_batch=1)
+        feed.forget_last_commit()
     batches = feed.trips.read().groupBy("msg_timestamp").count().collect()
     assert [batch["count"] for batch in batches] == [2, 2, 2]
+    assert sorted(row.msg_offset for row in feed.trips.read().collect()) == list(range(6))

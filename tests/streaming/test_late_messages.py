@@ -1,12 +1,15 @@
 """What a message does to results that were already published."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from cabstand.sources.tables import read_table
 from cabstand.streaming import closed_windows, revised_totals, rollups, sessions
 from cabstand.streaming.batch_table import BatchTable
-from cabstand.streaming.replay import with_step
-from tests.building import HEADER, frame, line, message
-from tests.comparing import records, select
+from tests.building import HEADER, MONDAY_MORNING, line, message
+from tests.comparing import assert_matches_definition, records
 
 
 def test_a_late_message_joins_two_sessions(spark, feed):
@@ -40,6 +43,7 @@ def test_a_correction_moves_its_trip_and_an_older_message_does_not(spark, feed):
     assert vendors_after(message(line(vendor_id=1), 0, minutes=5)) == [(1, 1)]
     assert vendors_after(message(line(vendor_id=2), 1, minutes=9)) == [(2, 1)]
     assert vendors_after(message(line(vendor_id=3), 2, minutes=7)) == [(2, 1)]
+    assert vendors_after(message(line(vendor_id=4), 3, minutes=11)) == [(4, 1)]
 
 
 def test_a_closed_hour_is_published_once_and_never_revised(spark, feed):
@@ -60,17 +64,36 @@ def test_a_closed_hour_is_published_once_and_never_revised(spark, feed):
     assert [row.msg_offset for row in windows.late.read().collect()] == [6]
 
 
-def test_a_replay_delivers_late_messages_late(spark):
-    sent = [message("", offset, minutes) for offset, minutes in enumerate([0, 29, 70, 10, 40, 90])]
-    stepped = with_step(frame(spark, "trip_messages", [*sent, message("", 9, 40, partition=1)]), 3)
-    assert [row.step for row in stepped.orderBy("msg_offset").collect()] == [0, 0, 2, 2, 2, 2, 1]
+def test_the_same_messages_are_late_in_many_batches_as_in_one(spark, feed, usual_data):
+    windows = closed_windows.HourlyWindows(spark, feed.output)
+    in_order = Window.partitionBy("msg_partition").orderBy("msg_offset")
+    messages = read_table(spark, usual_data, "trip_messages").withColumn(
+        "wave", F.ntile(4).over(in_order)
+    )
+    for wave in range(1, 5):
+        feed.trips.publish(messages.where(F.col("wave") == wave).drop("wave", "topic"))
+        feed.run(windows.start, feed.trips)
+    assert_matches_definition(windows.report(), "stream_closed_windows", usual_data)
+    assert windows.late.read().count() > messages.count() / 200
 
 
-def test_every_replayed_trip_is_in_a_total_or_among_the_late(spark, odd_data):
-    hours = """
-        SELECT date_trunc('hour', msg_timestamp), count(*) FROM text_records
-        WHERE origin = 'trip_messages' AND NOT is_header AND NOT is_blank GROUP BY ALL
-    """
-    report = records(closed_windows.stream_closed_windows(spark, odd_data))
-    accounted = {row["hour_start"]: row["trips"] + row["late_messages"] for row in report}
-    assert accounted == dict(select(odd_data, hours))
+def test_a_timestamp_of_1970_changes_only_its_own_row(spark, feed):
+    windows = closed_windows.HourlyWindows(spark, feed.output)
+    minutes = [5, 200, -MONDAY_MORNING.timestamp() / 60, 10, 201]
+    feed.send(feed.trips, *(message(line(), offset, sent) for offset, sent in enumerate(minutes)))
+    feed.run(windows.start, feed.trips)
+    assert sorted(row.msg_offset for row in windows.late.read().collect()) == [2, 3]
+
+
+def test_an_hour_waits_for_the_slowest_partition_unless_that_is_idle(spark, feed):
+    def closed_after(idle_after, *messages):
+        windows = closed_windows.HourlyWindows(spark, feed.output, idle_after=idle_after)
+        feed.send(feed.trips, *messages)
+        feed.run(windows.start, feed.trips)
+        return [row.trips for row in windows.closed.read().collect()], windows.late.read().count()
+
+    patient, impatient = timedelta(days=1), timedelta(0)
+    ahead, behind = message(line(), 0, 200), message(line(), 0, 5, partition=1)
+    assert closed_after(patient, ahead, behind) == ([], 0)
+    assert closed_after(impatient, message(line(), 1, 201)) == ([1], 0)
+    assert closed_after(patient, message(line(), 1, 6, partition=1)) == ([1], 1)
