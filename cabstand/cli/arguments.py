@@ -64,23 +64,29 @@ def topic_option(flag: str, meaning: str) -> Option:
 
 
 CSV_INPUT = required("--input", "a CSV file, folder or glob")
+SEPARATOR = optional("--separator", "the character between CSV fields", ",")
 TRIPS_INPUT = (
     required("--input", "a file, folder or glob of trips"),
     optional("--format", "the format of the input", "csv", choices=["csv", "parquet"]),
+    optional("--columns", "how CSV fields are found", "position", choices=["position", "header"]),
+    SEPARATOR,
 )
 RESULT = optional("--output", "a new Parquet folder for the result, which is otherwise shown")
 INDEX = required("--index", "http(s)://HOST:PORT/NAME, or a folder")
 
 
 def read_trips(
-    spark: SparkSession, path: str, file_format: str, layout: StructType = LABELED
+    spark: SparkSession, args: argparse.Namespace, layout: StructType = LABELED
 ) -> DataFrame:
-    """Typed trips from CSV, whose fields count by position, or from Parquet with those columns."""
-    if file_format == "csv":
-        trips = decode_lines(csv_files.read_lines(spark, path), layout)
+    """Typed trips from the CSV or Parquet files that the options of ``TRIPS_INPUT`` describe."""
+    if args.format == "parquet":
+        trips = typed_trips(spark.read.parquet(args.input))
+    elif args.columns == "header":
+        lines = csv_files.read_numbered_lines(spark, args.input)
+        trips = decode_by_header(lines, layout, args.separator)
     else:
-        trips = typed_trips(spark.read.parquet(path))
-    return check_schema(trips, layout, path)
+        trips = decode_lines(csv_files.read_lines(spark, args.input), layout, args.separator)
+    return check_schema(trips, layout, args.input)
 
 
 def deliver(result: DataFrame, output: str | None) -> DataFrame | None:

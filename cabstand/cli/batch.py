@@ -10,6 +10,7 @@ from cabstand.cli.arguments import (
     CSV_INPUT,
     INDEX,
     RESULT,
+    SEPARATOR,
     TRIPS_INPUT,
     Commands,
     deliver,
@@ -21,13 +22,14 @@ from cabstand.cli.arguments import (
     topic_option,
 )
 from cabstand.functions.sql_functions import register_sql_functions
-from cabstand.plans import deliveries, indexing, loading
+from cabstand.plans import deliveries, indexing, loading, table_copy
 from cabstand.plans.archive import MergedTrips, MonthlyArchive
 from cabstand.plans.search import PrefixIndex
 from cabstand.schemas import LABELED, UNLABELED
 from cabstand.sources.csv_files import read_lines, read_numbered_lines
-from cabstand.sources.database import ROW_NUMBER, SLICE, Database
+from cabstand.sources.database import Database
 from cabstand.sources.tables import write_table
+from cabstand.sources.versions import VersionedTable
 
 command = Commands()
 
@@ -45,7 +47,7 @@ def check_files(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(*TRIPS_INPUT, _LAYOUT, required("--data", "the data folder"))
 def import_trips(spark: SparkSession, args: Namespace) -> None:
     """Store trips as the labeled or unlabeled table of a data folder, for the reports."""
-    trips = read_trips(spark, args.input, args.format, _LAYOUTS[args.layout])
+    trips = read_trips(spark, args, _LAYOUTS[args.layout])
     write_table(trips, args.data, f"{args.layout}_trips")
 
 
@@ -59,7 +61,7 @@ def publish_files(spark: SparkSession, args: Namespace) -> None:
 def publish_trips(spark: SparkSession, args: Namespace) -> None:
     """Send stored trips to a topic as a meter would."""
     layout = _LAYOUTS[args.layout]
-    trips = read_trips(spark, args.input, args.format, layout)
+    trips = read_trips(spark, args, layout)
     loading.publish_trips(trips, open_topic(spark, args.topic), layout)
 
 
@@ -70,9 +72,30 @@ def load(spark: SparkSession, args: Namespace) -> str:
     return f"loaded {loading.load_lines(lines, Database.of_session(spark), args.table)} rows"
 
 
+@command(CSV_INPUT, SEPARATOR, required("--table", "the folder of the table to replace"))
+def load_by_header(spark: SparkSession, args: Namespace) -> str:
+    """Load CSV files into one typed table by their own headers, and print where it is."""
+    table = VersionedTable(spark, args.table)
+    loading.load_by_header(read_numbered_lines(spark, args.input), table, args.separator)
+    return table.current().path
+
+
+@command(
+    required("--table", "the relational table"),
+    required("--range-column", "a number or time column that divides its rows"),
+    optional("--ranges", "how many ranges are read at once", Database.connections, type=int),
+    required("--output", "the folder of the copy"),
+)
+def copy_table(spark: SparkSession, args: Namespace) -> str:
+    """Copy a relational table to Parquet, check the copy, and print where it is."""
+    database = Database.of_session(spark)
+    table_copy.copy_table(database, args.table, args.range_column, args.ranges, args.output)
+    return VersionedTable(spark, args.output).current().path
+
+
 @command(
-    required("--sql", f"the query; {SLICE} in its WHERE clause marks where it is divided"),
-    optional("--split-by", "an integer expression that divides the rows", f'"{ROW_NUMBER}"'),
+    required("--sql", "the query"),
+    optional("--split-by", "a number or time column of the result that divides its rows"),
     RESULT,
 )
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -84,7 +107,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def sql(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run Spark SQL over trips, with the distance and calendar name functions at hand."""
     register_sql_functions(spark)
-    trips = read_trips(spark, args.input, args.format, _LAYOUTS[args.layout])
+    trips = read_trips(spark, args, _LAYOUTS[args.layout])
     trips.createOrReplaceTempView("trips")
     return deliver(spark.sql(args.sql), args.output)
 
@@ -110,13 +133,13 @@ def rebuild_index(spark: SparkSession, args: Namespace) -> str:
 @command(*TRIPS_INPUT, required("--output", "the folder for documents and refused trips"))
 def render_json(spark: SparkSession, args: Namespace) -> str:
     """Write trips as JSON lines that fit the index, and print where they are."""
-    return indexing.write_json_documents(read_trips(spark, args.input, args.format), args.output)
+    return indexing.write_json_documents(read_trips(spark, args), args.output)
 
 
 @command(*TRIPS_INPUT, required("--index", "the folder of the prefix index"))
 def index_prefixes(spark: SparkSession, args: Namespace) -> None:
     """Build the search-as-you-type index."""
-    PrefixIndex(spark, args.index).build(read_trips(spark, args.input, args.format))
+    PrefixIndex(spark, args.index).build(read_trips(spark, args))
 
 
 @command(
@@ -135,7 +158,7 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store trips by pickup month, and show what the archive then holds."""
-    trips, stored = read_trips(spark, args.input, args.format), MonthlyArchive(spark, args.archive)
+    trips, stored = read_trips(spark, args), MonthlyArchive(spark, args.archive)
     if args.month:
         stored.reload_month(trips, args.month)
     else:

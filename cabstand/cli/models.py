@@ -7,7 +7,16 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.cli.arguments import TRIPS_INPUT, Commands, Option, optional, read_trips, required
+from cabstand.cli.arguments import (
+    RESULT,
+    TRIPS_INPUT,
+    Commands,
+    Option,
+    deliver,
+    optional,
+    read_trips,
+    required,
+)
 from cabstand.ml import promotion, training, tuning
 from cabstand.ml.exported_forest import ExportedForest, ForestSize
 from cabstand.ml.features import LONG_TRIP_SECONDS
@@ -21,6 +30,12 @@ command = Commands()
 _MODEL = required("--model", "the folder of the model")
 _REGISTRY = required("--registry", "the folder of the model registry")
 _SEED = optional("--seed", "the seed of all random choices", ForestSettings.seed, type=int)
+_GRID = (
+    optional("--trees", "the numbers of trees to try", tuning.TREE_COUNTS, type=int, nargs="+"),
+    optional("--depths", "the depths to try", tuning.DEPTHS, type=int, nargs="+"),
+    optional("--folds", "the number of folds", tuning.FOLDS, type=int),
+    _SEED,
+)
 
 
 def _forest_options(defaults: ForestSettings) -> list[Option]:
@@ -31,6 +46,10 @@ def _forest_options(defaults: ForestSettings) -> list[Option]:
     ]
 
 
+def _grid(args: Namespace) -> list[ForestSize]:
+    return [ForestSize(*size) for size in product(args.trees, args.depths)]
+
+
 def _settings(args: Namespace) -> ForestSettings:
     return ForestSettings(num_trees=args.trees, max_depth=args.depth, seed=args.seed)
 
@@ -43,14 +62,14 @@ def _settings(args: Namespace) -> ForestSettings:
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save the duration model."""
-    trips = read_trips(spark, args.input, args.format)
+    trips = read_trips(spark, args)
     training.train_and_save(trips, args.model, args.feature_model, _settings(args))
 
 
 @command(*TRIPS_INPUT, _MODEL)
 def train_scaling(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the feature model alone."""
-    training.fit_and_save_scaling(read_trips(spark, args.input, args.format), args.model)
+    training.fit_and_save_scaling(read_trips(spark, args), args.model)
 
 
 @command(
@@ -61,29 +80,36 @@ def train_scaling(spark: SparkSession, args: Namespace) -> None:
 )
 def train_classifier(spark: SparkSession, args: Namespace) -> None:
     """Train and save a classifier of long trips."""
-    trips = read_trips(spark, args.input, args.format)
+    trips = read_trips(spark, args)
     training.train_and_save_classifier(trips, args.model, args.threshold, _settings(args))
 
 
-@command(
-    *TRIPS_INPUT,
-    _MODEL,
-    optional("--trees", "the numbers of trees to try", tuning.TREE_COUNTS, type=int, nargs="+"),
-    optional("--depths", "the depths to try", tuning.DEPTHS, type=int, nargs="+"),
-    optional("--folds", "the number of folds", tuning.FOLDS, type=int),
-    _SEED,
-)
+@command(*TRIPS_INPUT, _MODEL, *_GRID)
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cross-validate a grid of forests and save the best."""
-    trips = read_trips(spark, args.input, args.format)
-    grid = [ForestSize(*size) for size in product(args.trees, args.depths)]
-    return tuning.tune_and_save(trips, args.model, grid, args.folds, ForestSettings(seed=args.seed))
+    trips = read_trips(spark, args)
+    settings = ForestSettings(seed=args.seed)
+    return tuning.tune_and_save(trips, args.model, _grid(args), args.folds, settings)
+
+
+@command(*TRIPS_INPUT, _MODEL, *_GRID)
+def save_tuning_run(spark: SparkSession, args: Namespace) -> None:
+    """Cross-validate forests on unscaled features and save the whole run in MLlib's format."""
+    settings = ForestSettings(seed=args.seed, scaled=False)
+    tuning.tune_and_save_run(read_trips(spark, args), args.model, _grid(args), args.folds, settings)
+
+
+@command(*TRIPS_INPUT, _MODEL, RESULT)
+def score_with_run(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Score unlabeled trips with the best model of a saved cross-validation run."""
+    trips = read_trips(spark, args, UNLABELED)
+    return deliver(tuning.score_with_run(trips, args.model), args.output)
 
 
 @command(*TRIPS_INPUT, _MODEL, required("--table", "the relational table to replace"))
 def score(spark: SparkSession, args: Namespace) -> str:
     """Predict the duration of unlabeled trips into a relational table."""
-    trips = read_trips(spark, args.input, args.format, UNLABELED)
+    trips = read_trips(spark, args, UNLABELED)
     scored = training.score_to_table(trips, args.model, Database.of_session(spark), args.table)
     return f"scored {scored} trips"
 
@@ -106,6 +132,6 @@ def release(spark: SparkSession, args: Namespace) -> str:
 @command(*TRIPS_INPUT, _REGISTRY, *_forest_options(promotion.CANDIDATE_SETTINGS))
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a candidate and put it into service if it beats the serving model."""
-    trips = read_trips(spark, args.input, args.format)
+    trips = read_trips(spark, args)
     registry = promotion.ModelRegistry(spark, args.registry)
     return promotion.challenge(trips, registry, _settings(args))

@@ -6,10 +6,20 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.cli.arguments import RESULT, Commands, deliver, required
-from cabstand.ml import baselines, evaluation, feature_reports, features, monitoring, training
+from cabstand.cli.arguments import RESULT, Commands, deliver, optional, required
+from cabstand.ml import (
+    baselines,
+    evaluation,
+    explanations,
+    feature_reports,
+    features,
+    monitoring,
+    recent_traffic,
+    training,
+)
 from cabstand.plans import dashboard, deliveries, maps, quality, topic_health, traffic, zones
-from cabstand.streaming.batch_table import BatchTable
+from cabstand.sources.versions import VersionedFolder
+from cabstand.streaming.batch_table import READABLE_VERSIONS, BatchTable
 
 command = Commands()
 
@@ -45,6 +55,7 @@ REPORTS = {
         zones.hotspot_regions,
         zones.travel_time_reach,
         features.prepare_model_features,
+        recent_traffic.recent_traffic_speed,
         feature_reports.feature_correlations,
         feature_reports.feature_drift,
         training.forest_feature_importance,
@@ -58,6 +69,7 @@ REPORTS = {
         monitoring.routing_threshold_sweep,
         monitoring.eta_prediction_intervals,
         monitoring.serving_precision_skew,
+        explanations.explain_saved_predictions,
     )
 }
 
@@ -78,3 +90,14 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Take the present rows of a table that a streaming job keeps current."""
     return deliver(BatchTable.open(spark, args.table).read(), args.output)
+
+
+@command(
+    required("--table", "the folder of a table, archive, index or export"),
+    optional(
+        "--keep", "how many of the latest versions stay readable", READABLE_VERSIONS, type=int
+    ),
+)
+def list_obsolete(spark: SparkSession, args: Namespace) -> str:
+    """List the paths of old versions that can be removed. Nothing is removed."""
+    return "\n".join(VersionedFolder(spark, args.table).obsolete(args.keep))

@@ -49,6 +49,7 @@ _SOURCE = topic_option("--source", "the topic to read")
 _TARGET = topic_option("--target", "the topic to write")
 _REQUESTS = topic_option("--requests", "the topic of started trips")
 _TRIPS = topic_option("--trips", "the topic of finished trips")
+_REFRESH = model_refresh.RefreshPolicy()
 _OUTPUT = required("--output", "the folder of the result")
 _LANDING = (
     required("--input", "the folder in which CSV files land"),
@@ -163,11 +164,12 @@ def corrected_rollup(spark: SparkSession, args: Namespace) -> StreamingQuery:
     _SOURCE,
     _OUTPUT,
     _minutes("--wait", "minutes that an hour stays open", closed_windows.CLOSING_WAIT),
+    _minutes("--idle", "minutes that a silent partition is waited for", closed_windows.IDLE_AFTER),
     _trigger(),
 )
 def close_hours(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish each hour's totals once, and divert the messages that come later."""
-    windows = closed_windows.HourlyWindows(spark, args.output, args.wait)
+    windows = closed_windows.HourlyWindows(spark, args.output, args.wait, args.idle)
     return windows.start(open_topic(spark, args.source), args.checkpoint, args.trigger)
 
 
@@ -245,9 +247,21 @@ def monitor_errors(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@command(_REQUESTS, _TRIPS, _OUTPUT, _trigger())
+@command(
+    _REQUESTS,
+    _TRIPS,
+    _OUTPUT,
+    optional("--interval", "days of event time per model", _REFRESH.interval.days, type=float),
+    optional("--quorum", "trips that show a period has begun", _REFRESH.quorum, type=int),
+    optional("--memory", "days of trips to learn from, if not all", type=float),
+    optional("--initial", "a registry or exported model for requests before the first model"),
+    _trigger(),
+)
 def refresh_model(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score requests with a model that is retrained as trips finish."""
     topics = open_topic(spark, args.trips), open_topic(spark, args.requests)
-    scorer = model_refresh.RefreshingScorer(spark, args.output)
+    memory = timedelta(days=args.memory) if args.memory else None
+    policy = model_refresh.RefreshPolicy(timedelta(days=args.interval), args.quorum, memory)
+    initial = load_serving_forest(spark, args.initial) if args.initial else None
+    scorer = model_refresh.RefreshingScorer(spark, args.output, policy, initial)
     return scorer.start(*topics, args.checkpoint, args.trigger)

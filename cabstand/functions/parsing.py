@@ -6,6 +6,8 @@ one that fails is slow, so each is handed only text that has the shape of its fo
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -16,7 +18,7 @@ HEADER_MARK = "vendor_id"
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DOUBLE = rf"\A\s*+{DECIMAL_NUMBER}\s*+\z"
 _INT_BEFORE_FRACTION = r"\A\s*+[+-]?\d++(?=(?:\.\d*+)?\s*+\z)"
-_CSV_FIELD = r'"?((?<=")[^"]*+|[^,]*+)"?,'
+_CSV_FIELD = r'"?((?<=")[^"]*+|[^{0}]*+)"?{0}'
 _QUOTED = r'"[^"]*+"'
 
 
@@ -73,10 +75,14 @@ def is_record(line: str) -> Column:
     return ~(is_blank(line) | is_header(line))
 
 
-def csv_fields(line: str) -> Column:
+def csv_fields(line: str, separator: str = ",") -> Column:
     """All fields of a CSV line of unknown width, without their enclosing quotes."""
-    unquoted = f"regexp_extract_all({line} || ',', r'{_CSV_FIELD}', 1)"
-    return F.expr(f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))""")
+    if len(separator) != 1 or separator == '"':
+        raise ValueError("the separator must be one character other than the quote")
+    text, mark = F.expr(line), re.escape(separator)
+    ended = F.concat(text, F.lit(separator))
+    unquoted = F.regexp_extract_all(ended, F.lit(_CSV_FIELD.format(mark)), 1)
+    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, mark))
 
 
 def csv_width(line: str) -> Column:

@@ -1,4 +1,4 @@
-"""Typed trips from stored rows, CSV lines and messages. All of it works on streams too."""
+"""Typed trips from stored rows, CSV lines and messages. Decoding by position also streams."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from cabstand.functions.parsing import (
     parse_as,
     parse_time,
 )
+from cabstand.operators.joins import join_lookup
 from cabstand.schemas import COORDINATES, LABELED, TIMES, UNLABELED
 
 _VALUE = "string(msg_value)"
@@ -35,15 +36,34 @@ def with_float_coordinates(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: finite(f"float({name})") for name in COORDINATES})
 
 
-def decode_lines(lines: DataFrame, layout: StructType = LABELED) -> DataFrame:
+def decode_lines(lines: DataFrame, layout: StructType = LABELED, separator: str = ",") -> DataFrame:
     """Replace ``line_text`` by its typed CSV fields, skipping headers and blank lines.
 
     Fields count by position. Empty, missing and unreadable ones are null, surplus ones ignored.
     """
-    decoded = _with_fields(record_lines(lines), csv_fields("line_text"), layout)
-    texts = [field.name for field in layout if field.dataType == StringType()]
-    nulled = decoded.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
-    return nulled.drop("line_text", "field_count")
+    return _decoded_csv(record_lines(lines), csv_fields("line_text", separator), layout)
+
+
+def decode_by_header(
+    lines: DataFrame, layout: StructType = LABELED, separator: str = ","
+) -> DataFrame:
+    """Like ``decode_lines``, for numbered lines of files whose first line may name their columns.
+
+    Names compare trimmed and in lower case, and of a repeated one the first counts. A field that
+    its file does not name is null. A file that begins without a header has the declared layout.
+    """
+    header = F.min_by(F.when(is_header("line_text"), F.col("line_text")), "line_no")
+    names = F.transform(csv_fields("header", separator), lambda name: F.lower(F.trim(name)))
+    found = F.transform(F.lit(layout.names), lambda name: F.array_position("names", name) - 1)
+    files = (
+        lines.groupBy("file_name")
+        .agg(header.alias("header"))
+        .select("file_name", F.coalesce(names, F.lit(layout.names)).alias("names"))
+        .select("file_name", found.cast("array<int>").alias("places"))
+    )
+    placed = join_lookup(record_lines(lines), files, ["file_name"])
+    fields = csv_fields("line_text", separator)
+    return _decoded_csv(placed, fields, layout, "places[{}]").drop("places")
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -86,9 +106,26 @@ def complete_trips(messages: DataFrame) -> DataFrame:
     return decode_messages(messages.where(_names_trip() & (comma_width(_VALUE) == len(LABELED))))
 
 
-def _with_fields(rows: DataFrame, fields: Column, layout: StructType) -> DataFrame:
-    """Add ``field_count``, and read the array ``fields`` by position as ``layout`` declares."""
-    texts = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(layout.names)}
+def _decoded_csv(
+    lines: DataFrame, fields: Column, layout: StructType, place: str = "{}"
+) -> DataFrame:
+    decoded = _with_fields(lines, fields, layout, place)
+    texts = [field.name for field in layout if field.dataType == StringType()]
+    nulled = decoded.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    return nulled.drop("line_text", "field_count")
+
+
+def _with_fields(
+    rows: DataFrame, fields: Column, layout: StructType, place: str = "{}"
+) -> DataFrame:
+    """Add ``field_count``, and read the array ``fields`` as ``layout`` declares.
+
+    ``place`` is the SQL for where a field stands, given its position in the layout.
+    """
+    texts = {
+        name: F.expr(f"get(fields, {place.format(position)})")
+        for position, name in enumerate(layout.names)
+    }
     return (
         rows.withColumn("fields", fields)
         .withColumns({"field_count": F.array_size("fields"), **texts})

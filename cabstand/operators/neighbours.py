@@ -31,6 +31,7 @@ from cabstand.sources.workspace import stage, stage_and_measure
 LEAF_TRIPS = 384
 PROBES_PER_GROUP = 1024
 
+_LEAF_SLACK = 8
 _QUANTILE_STEPS = 32
 _MOST_CHILDREN = _QUANTILE_STEPS // 2
 _NEAREST = "array<struct<gap_km: double, trip_duration: int>>"
@@ -100,17 +101,39 @@ def _build_tree(history: DataFrame, leaf_trips: int) -> tuple[list[Lookup], Data
         all_axes_cut = depth % len(COORDINATES) == 0
         if all_axes_cut:
             history = stage(history)
-        level = _describe_boxes(history, depth, leaf_trips)
-        level, measured = stage_and_measure(
-            level, size=total(row_bytes(level)), boxes=row_count(), fullest=F.max("trips")
-        )
-        levels.append(Lookup(level, measured["size"]))
-        if all_axes_cut:
-            if measured["boxes"] == boxes_before or measured["fullest"] <= 8 * leaf_trips:
-                members = F.collect_list(F.struct(*COORDINATES, "trip_duration"))
-                return levels, history.groupBy("box").agg(members.alias("members"))
-            boxes_before = measured["boxes"]
-        history = _into_child(history, levels[-1], depth)
+        level, boxes, fullest = _measured_level(history, depth, leaf_trips)
+        is_crowded = fullest > _LEAF_SLACK * leaf_trips
+        if all_axes_cut and (boxes == boxes_before or not is_crowded):
+            if is_crowded:
+                uncut = level.table.withColumn("cuts", F.lit(None).cast("array<double>"))
+                levels.append(level._replace(table=uncut))
+                history = stage(_dealt_out(history, leaf_trips))
+                level, *_ = _measured_level(history, depth + 1, leaf_trips)
+            members = F.collect_list(F.struct(*COORDINATES, "trip_duration"))
+            return [*levels, level], history.groupBy("box").agg(members.alias("members"))
+        boxes_before = boxes if all_axes_cut else boxes_before
+        levels.append(level)
+        history = _into_child(history, level, depth)
+
+
+def _measured_level(history: DataFrame, depth: int, leaf_trips: int) -> tuple[Lookup, int, int]:
+    """The boxes of a level, their number and the trips in the fullest."""
+    level = _describe_boxes(history, depth, leaf_trips)
+    level, measured = stage_and_measure(
+        level, size=total(row_bytes(level)), boxes=row_count(), fullest=F.max("trips")
+    )
+    return Lookup(level, measured["size"]), measured["boxes"], measured["fullest"]
+
+
+def _dealt_out(history: DataFrame, leaf_trips: int) -> DataFrame:
+    """Split boxes that no cut can divide into children by hash. The first child is never empty."""
+    drawn = F.hash(*COORDINATES, "trip_duration").cast("bigint")
+    boxes = history.groupBy("box").agg(
+        F.ceil(row_count() / leaf_trips).alias("parts"), F.min(drawn).alias("least")
+    )
+    part = F.nullifzero(F.pmod(drawn - F.col("least"), F.col("parts")))
+    dealt = Lookup.of(boxes).join_to(history, ["box"])
+    return dealt.withColumn("box", F.concat_ws("", "box", F.lit("a"), part)).drop("parts", "least")
 
 
 def _axis(depth: int) -> str:

@@ -12,7 +12,7 @@ from cabstand.operators.decode import decode_lines, record_lines, typed_trips
 from cabstand.operators.enrich import picked_up_in
 from cabstand.operators.joins import Lookup, row_bytes
 from cabstand.operators.rows import latest_per_key
-from cabstand.schemas import LABELED
+from cabstand.schemas import LABELED, ddl
 from cabstand.sources.filesystem import StoragePath
 from cabstand.sources.tables import read_table
 from cabstand.sources.versions import VersionedFolder
@@ -20,6 +20,9 @@ from cabstand.sources.workspace import job_folder, stage_and_measure
 
 UNKNOWN_MONTH = "unknown"
 
+# A correction of one trip rewrites at most this many.
+FILE_ROWS = 2_000_000
+
 _BLANK_FIRST_FIELD = r'\A(?: *|" *"),'
 
 
@@ -84,6 +87,7 @@ class MonthlyArchive:
                 if name.startswith("pickup_month=")
             }
             version.notes["months"] = kept | written
+            version.uses = [_version_of(folder) for folder in kept.values()]
 
 
 def archive_trips_by_month(
@@ -100,56 +104,95 @@ def archive_trips_by_month(
 class MergedTrips:
     """A trip table into which deliveries are merged by id.
 
-    A merge commits the new table together with the records that it refused. Until then readers
-    see the earlier table, so a merge that stops can simply be run again.
+    A merge reads the ids of the table, rewrites only the files that hold a delivered one, and
+    carries all others over. It commits the new list of files together with the records that it
+    refused. Until then readers see the earlier table, so a merge that stops can be run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS):
+        self._spark, self._file_rows = spark, file_rows
         self._folder = VersionedFolder(spark, path)
 
     def merge(self, lines: DataFrame, into: DataFrame | None = None) -> None:
         """Merge numbered CSV lines into the table, or start the table anew from ``into``."""
         judged = record_lines(lines).withColumn("reason", _refusal())
-        accepted = judged.where(F.col("reason").isNull()).drop("reason")
-        merged = merge_by_id(self.read() if into is None else into, decode_lines(accepted))
+        winners, ids = _winners(decode_lines(judged.where(F.col("reason").isNull()).drop("reason")))
+        carried: list[str] = []
+        if into is None:
+            files = self._folder.current().notes["files"]
+            holders = ids.join_to(self._scan(files).select("id", _file()), ["id"], "left_semi")
+            touched = {row.file for row in holders.select("file").distinct().collect()}
+            into, carried = self._scan(sorted(touched)), sorted(set(files) - touched)
         with self._folder.new_version() as version:
-            merged.write.parquet(f"{version.path}/trips")
+            merged = _merged(into, winners, ids).sortWithinPartitions("id")
+            merged.write.option("maxRecordsPerFile", self._file_rows).parquet(
+                f"{version.path}/trips"
+            )
             judged.where(F.col("reason").isNotNull()).write.parquet(f"{version.path}/refused")
+            names = StoragePath(self._spark, f"{version.path}/trips").children()
+            written = [
+                f"{version.name}/trips/{name}" for name in names if name.endswith(".parquet")
+            ]
+            version.notes["files"] = carried + written
+            version.uses = [_version_of(file) for file in carried]
+
+    def files(self) -> list[str]:
+        """The files that make up the table now."""
+        return [f"{self._folder.path}/{file}" for file in self._folder.current().notes["files"]]
 
     def read(self) -> DataFrame:
         """The trips, each with the ``outcome`` of the latest merge."""
-        return self._spark.read.parquet(f"{self._folder.current().path}/trips")
+        version = self._folder.current()
+        outcome = F.when(_file().startswith(f"{version.name}/"), F.col("outcome")).otherwise("kept")
+        return self._scan(version.notes["files"]).withColumn("outcome", outcome)
 
     def refused(self) -> DataFrame:
         """The lines that the latest merge set aside, with file, line number and ``reason``."""
         return self._spark.read.parquet(f"{self._folder.current().path}/refused")
 
+    def _scan(self, files: list[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{file}" for file in files]
+        return self._spark.read.schema(f"{ddl(LABELED)}, outcome string").parquet(*paths)
 
-def merge_by_id(target: DataFrame, records: DataFrame) -> DataFrame:
-    """Let each id's last delivered record replace all of that id's rows in ``target``.
 
-    ``outcome`` says whether a row was ``updated``, ``inserted`` or ``kept``. Ids match trimmed.
-    """
-    rows = typed_trips(target.select(*LABELED.names)).withColumn("id", F.trim("id"))
-    trimmed = records.withColumn("id", F.trim("id"))
-    latest = latest_per_key(trimmed, ["id"], ["file_name", "line_no"])
+def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly delivered CSV files into the archive by id instead of reloading everything."""
+    table = MergedTrips(spark, job_folder(spark, "merged_trips"))
+    archive = read_table(spark, data_dir, "labeled_trips")
+    table.merge(read_table(spark, data_dir, "trip_file_lines"), into=archive)
+    return table.read()
+
+
+def _winners(records: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The last delivered record of each trimmed id, and a lookup of those ids."""
+    latest = latest_per_key(
+        records.withColumn("id", F.trim("id")), ["id"], ["file_name", "line_no"]
+    )
     winners, measured = stage_and_measure(
         latest.select(*LABELED.names), id_bytes=total(row_bytes(latest.select("id")))
     )
-    delivered_ids = Lookup(winners.select("id"), measured["id_bytes"])
+    return winners, Lookup(winners.select("id"), measured["id_bytes"])
+
+
+def _merged(target: DataFrame, winners: DataFrame, delivered_ids: Lookup) -> DataFrame:
+    """Let each winner replace all rows of its id in ``target``.
+
+    ``outcome`` says whether a row was ``updated``, ``inserted`` or ``kept``. Ids match trimmed.
+    """
+    rows = typed_trips(target.select(*LABELED.names)).withColumn("id", F.trim("id"))
     kept = delivered_ids.join_to(rows, ["id"], "left_anti").withColumn("outcome", F.lit("kept"))
     replaced_ids = delivered_ids.join_to(rows.select("id"), ["id"], "left_semi").distinct()
     delivered = winners.join(replaced_ids.withColumn("outcome", F.lit("updated")), "id", "left")
     return kept.unionByName(delivered.fillna({"outcome": "inserted"}))
 
 
-def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge newly delivered CSV files into the archive by id instead of reloading everything."""
-    table = MergedTrips(spark, job_folder(spark, "merged_trips"))
-    archive = read_table(spark, data_dir, "labeled_trips")
-    table.merge(read_table(spark, data_dir, "trip_file_lines"), into=archive)
-    return table.read()
+def _file() -> Column:
+    """The file of a stored row, relative to the folder of its table."""
+    return F.substring_index("_metadata.file_path", "/", -3).alias("file")
+
+
+def _version_of(relative_path: str) -> str:
+    return relative_path.partition("/")[0]
 
 
 def _pickup_month() -> Column:

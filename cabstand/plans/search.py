@@ -78,7 +78,7 @@ class PrefixIndex:
     """Numbered documents, and postings that lead from word prefixes to them.
 
     Postings are rows rather than one list per gram, because a gram such as ``id`` is in nearly
-    every document. Each file is ordered by gram, so a lookup reads few of its pages.
+    every document. They are ordered by gram across files, so a lookup reads few pages of few files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -92,7 +92,7 @@ class PrefixIndex:
         with self._folder.new_version() as version:
             numbered.write.parquet(f"{version.path}/documents")
             stored = self._spark.read.schema(numbered.schema).parquet(f"{version.path}/documents")
-            postings = prefix_postings(stored).sortWithinPartitions("gram")
+            postings = prefix_postings(stored).orderBy("gram", "doc_no")
             postings.write.parquet(f"{version.path}/postings")
 
     def documents(self) -> DataFrame:

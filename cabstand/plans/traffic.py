@@ -155,7 +155,7 @@ def plausible_speeds(trips: DataFrame, deviations: float = 4) -> DataFrame:
     and only 24 ranges are carried from pass to pass.
     """
     hour = F.hour("pickup_datetime").alias("pickup_hour")
-    speeds = stage(moving_trips(trips).select(hour, "speed"))
+    speeds = stage(moving_trips(trips).select(hour, "speed"), "pickup_hour")
     ranges = [_SpeedRange() for _ in range(HOURS_PER_DAY)]
     unsettled = list(range(HOURS_PER_DAY))
     while unsettled:

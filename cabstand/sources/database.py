@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from functools import reduce
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cabstand.functions.aggregates import row_count
 from cabstand.session import configure, is_one_process, settings_under
+from cabstand.sources import ranges
+from cabstand.sources.filesystem import unique_name
 from cabstand.sources.workspace import shared_folder, stage_and_measure
 
 log = logging.getLogger(__name__)
 
 JDBC_SETTINGS = "spark.cabstand.jdbc."
-ROW_NUMBER = "row_no"
-SLICE = "$SLICE"
 LOAD_ATTEMPTS = 3
 
 _DERBY_BUFFERS = {"derby.storage.pageCacheSize": "4000", "derby.storage.logBufferSize": "1048576"}
@@ -55,52 +57,99 @@ class Database:
             spark._jvm.System.setProperty(name, value)
         return cls(spark, f"jdbc:derby:{home};create=true", options, connections)
 
-    def replace_table(self, table: str, rows: DataFrame) -> int:
-        """Make ``table`` hold exactly ``rows`` and a unique ``row_no``; return how many there are.
+    def replace_table(self, table: str, rows: DataFrame, index_on: str | None = None) -> int:
+        """Make ``table`` hold exactly ``rows``, optionally indexed; return how many there are.
 
-        The rows are computed first, so input that fails leaves the old table standing. Each task
-        inserts in one transaction. One that is lost just after its commit runs again and inserts
-        twice, so the table is counted afterwards and loaded anew if the count is off.
+        A staging table is loaded and then swapped in by one transaction, so readers never see the
+        table half filled. Each task inserts in one transaction too. One that is lost just after its
+        commit runs again and inserts twice, so the load is counted, and repeated if that is off.
         """
-        numbered = rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
-        staged, measured = stage_and_measure(numbered, rows=row_count())
-        writer = staged.repartition(self.connections, ROW_NUMBER).write.format("jdbc")
-        writer = writer.options(**self._options(dbtable=table, batchsize="10000"))
+        staged, measured = stage_and_measure(rows, rows=row_count())
+        schema, dot, name = table.rpartition(".")
+        staging = f"{schema}{dot}{unique_name('loading')}"
+        writer = staged.repartition(self.connections).write.format("jdbc")
+        writer = writer.options(**self._options(dbtable=staging, batchsize="10000"))
         for _ in range(LOAD_ATTEMPTS):
             writer.save(mode="overwrite")
-            stored = self.count(table)
+            stored = self.count(staging)
             if stored == measured["rows"]:
-                return stored
-            log.warning("%s holds %d rows instead of %d", table, stored, measured["rows"])
-        raise RuntimeError(f"{table} still has the wrong row count after {LOAD_ATTEMPTS} loads")
+                break
+            log.warning("%s holds %d rows instead of %d", staging, stored, measured["rows"])
+        else:
+            self._execute(f"DROP TABLE {staging}")
+            raise RuntimeError(f"{table} got the wrong row count in {LOAD_ATTEMPTS} loads")
+        if index_on:
+            self._execute(f"CREATE INDEX {unique_name('by')} ON {staging} ({self.quote(index_on)})")
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        drop = [f"DROP TABLE {table}"] if self._exists(table) else []
+        self._execute(*drop, rename.format(staging, name))
+        return stored
 
     def count(self, table: str) -> int:
-        return int(self._read(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])
+        return int(self.ask(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])
 
-    def read_table(self, table: str) -> DataFrame:
-        """The rows that ``replace_table`` stored."""
-        return self.read_query(f"SELECT * FROM {table}").drop(ROW_NUMBER)
+    def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
+        """All rows of any table, read like ``read_query``."""
+        return self.read_query(f"SELECT * FROM {table}", split_by)
 
-    def read_query(self, query: str, split_by: str = f'"{ROW_NUMBER}"') -> DataFrame:
-        """Have the database run ``query`` and read the result over all connections at once.
+    def read_query(self, query: str, split_by: str | None = None) -> DataFrame:
+        """Have the database run an ordinary ``query``, and read the result over all connections.
 
-        Each connection takes the rows for which the integer SQL expression ``split_by`` leaves
-        one remainder. Unlike ranges, remainders need no bounds and are not thrown off by extreme
-        values. The expression is applied to the query's result, unless the query has ``$SLICE``
-        in its WHERE clause; there it can use columns that are not selected.
+        Each connection takes a range of the number or time column ``split_by``, which an index can
+        serve, and the first also takes its nulls. By default that is the result's first time
+        column, or else its last number column. A result with neither is divided by the digit in
+        which its first text column ends.
         """
-        if SLICE not in query:
-            query = f"SELECT * FROM ({query}) sliced WHERE {SLICE}"
-        remainder = f"ABS(MOD(COALESCE({split_by}, 0), {self.connections}))"
-        slices = [
-            self._read(query.replace(SLICE, f"{remainder} = {connection}"))
-            for connection in range(self.connections)
-        ]
-        return reduce(DataFrame.unionByName, slices)
-
-    def _read(self, query: str) -> DataFrame:
+        schema = self.ask(query).schema
+        field = schema[split_by] if split_by else ranges.default_column(schema)
+        column, source = self.quote(field.name), f"({query}) divided"
+        if ranges.is_ordered(field):
+            conditions = ranges.even_ranges(self.ask, source, column, self.connections)
+        elif isinstance(field.dataType, StringType):
+            conditions = ranges.by_last_digit(column, self.connections)
+        else:
+            conditions = [ranges.ALL_ROWS]
+        options = self._options(fetchsize="10000")
+        return self.spark.read.jdbc(self.url, source, predicates=conditions, properties=options)
+
+    def ask(self, query: str) -> DataFrame:
+        """The answer to a query with a small result, over one connection."""
         reader = configure(self.spark).read.format("jdbc")
         return reader.options(**self._options(query=query, fetchsize="10000")).load()
 
+    def quote(self, name: str) -> str:
+        """A column name as this database wants it."""
+        return self._dialect.quoteIdentifier(name)
+
+    @property
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _exists(self, table: str) -> bool:
+        try:
+            self._execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction, on a connection like those of the tasks."""
+        jvm = self.spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            jvm.PythonUtils.toScalaMap(self._options(dbtable="none"))
+        )
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"url": self.url, **defaults, **self.options}

@@ -7,7 +7,7 @@ WITH readings AS (
     FROM text_records
 ), numbered AS (
     SELECT * EXCLUDE (f, whole, fractional),
-        CASE origin WHEN 'trip_file_lines' THEN f[1] ELSE trim(f[1], ' ') END AS id,
+        CASE WHEN file_name IS NOT NULL THEN f[1] ELSE trim(f[1], ' ') END AS id,
         whole[2] AS vendor_id, f[3] AS pickup_datetime, f[4] AS dropoff_datetime,
         whole[5] AS passenger_count,
         fractional[6] AS pickup_longitude, fractional[7] AS pickup_latitude,

@@ -1,7 +1,9 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cabstand.operators import neighbours
 from cabstand.operators.neighbours import PROBES_PER_GROUP, Tolerance, nearest_trips
 from cabstand.schemas import COORDINATES
 from tests.building import haversine_km
@@ -55,3 +57,12 @@ def test_a_tree_that_is_too_large_to_broadcast(spark):
 @pytest.mark.parametrize("size", [0, 3])
 def test_a_short_history_is_listed_whole(spark, size):
     assert_near_enough(spark, routes(6, 4), routes(7, size), Tolerance())
+
+
+def test_a_box_that_no_cut_divides_is_still_split_into_small_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_cuts", lambda *_: F.lit(None).cast("array<double>"))
+    history = routes(8, 300)
+    _, leaves = neighbours._build_tree(numbered(spark, history), leaf_trips=6)
+    sizes = [len(leaf.members) for leaf in leaves.collect()]
+    assert sum(sizes) == len(history) and max(sizes) <= 24
+    assert_near_enough(spark, routes(9, 20), history, Tolerance())

@@ -57,6 +57,24 @@ def test_a_merge_can_stop_and_be_repeated(spark, tmp_path):
     assert_same_rows(table.read().drop("outcome").collect(), before)
 
 
+def test_a_small_delivery_rewrites_only_the_files_of_its_ids(spark, tmp_path):
+    def lines(*ids):
+        return frame(spark, "trip_file_lines", delivery("x.csv", [line(id=name) for name in ids]))
+
+    table = MergedTrips(spark, str(tmp_path), file_rows=10)
+    table.merge(
+        lines("id3"), into=frame(spark, "labeled_trips", [trip(id=f"id{n}") for n in range(100)])
+    )
+    before = table.files()
+    table.merge(lines("id50", "new"))
+    assert len(before) >= 10 and len(set(before) - set(table.files())) == 1
+    outcomes = {f"id{n}": "kept" for n in range(100)} | {"id50": "updated", "new": "inserted"}
+    assert_same_rows(table.read().select("id", "outcome").collect(), outcomes.items())
+    table.merge(lines("newer"))
+    assert table.read().count() == 102
+    assert VersionedFolder(spark, str(tmp_path)).obsolete(keep=1) == []
+
+
 def test_an_export_replaces_the_one_before(spark, tmp_path):
     files = [*delivery("b.csv", [line(id="b1")]), *delivery("a.csv", [HEADER, line(id="a2")])]
     for records in (2, 1):

@@ -1,8 +1,16 @@
+from datetime import datetime, timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
+from cabstand.plans import loading
+from cabstand.plans.table_copy import CopyMismatch, copy_table
 from cabstand.sources.database import Database
 from cabstand.sources.filesystem import unique_name
-from tests.comparing import assert_same_rows
+from cabstand.sources.versions import VersionedTable
+from tests.comparing import assert_same_rows, select
+
+DAYS = [datetime(2024, 1, 1) + timedelta(days=day) for day in range(400)]
 
 
 @pytest.fixture
@@ -35,9 +43,53 @@ def test_a_load_that_inserted_twice_is_repeated(spark, database, table, monkeypa
     assert database.read_table(table).count() == 5
 
 
-def test_a_divided_read_returns_nulls_and_extremes_once(spark, database, table):
-    rows = list(zip([None, None, -(2**31), 2**31 - 1, *range(-9, 9)]))
-    database.replace_table(table, spark.createDataFrame(rows, "number int"))
-    result = database.read_query(f'SELECT "number" FROM {table}', split_by='"number"')
-    assert result.rdd.getNumPartitions() == database.connections
+def test_readers_see_the_old_table_until_the_new_one_is_complete(
+    spark, database, table, monkeypatch
+):
+    database.replace_table(table, spark.range(5))
+    seen, count = [], Database.count
+    monkeypatch.setattr(
+        Database, "count", lambda db, name: seen.append(count(db, table)) or count(db, name)
+    )
+    database.replace_table(table, spark.range(9), index_on="id")
+    assert seen == [5]
+    assert database.ask(f"SELECT * FROM {table}").columns == ["id"]
+
+
+@pytest.mark.parametrize(
+    "kind, values",
+    [
+        ("int", [-(2**31), 2**31 - 1, *range(0, 400_000, 1000)]),
+        ("bigint", [-(2**63), 2**63 - 1, *range(0, 400 * 2**50, 2**50)]),
+        ("double", [-1e6, *(number / 4 for number in range(400))]),
+        ("timestamp", [datetime(1900, 1, 1), datetime(9999, 12, 30), *DAYS]),
+        ("date", [day.date() for day in DAYS]),
+        ("string", ["", "x", *(f"id{number}" for number in range(400))]),
+    ],
+)
+def test_a_divided_read_is_even_and_has_nulls_and_extremes_once(
+    spark, database, table, kind, values
+):
+    rows = list(zip([None, None, *values, values[-1]]))
+    database.replace_table(table, spark.createDataFrame(rows, f"value {kind}"))
+    result = database.read_query(f'SELECT "value" FROM {table}')
     assert_same_rows(result.collect(), rows)
+    largest = result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < len(rows) / 3
+
+
+def test_an_ordinary_query_is_read_over_several_connections(spark, odd_data):
+    result = loading.query_trip_table(spark, odd_data, 'SELECT "id" FROM {table}')
+    assert result.rdd.getNumPartitions() > 1
+    assert_same_rows(result.collect(), select(odd_data, "SELECT id FROM labeled_trips"))
+
+
+def test_a_copy_that_differs_fails_and_leaves_the_earlier_one(
+    spark, database, table, tmp_path, monkeypatch
+):
+    database.replace_table(table, spark.range(50))
+    assert copy_table(database, table, "id", 3, str(tmp_path)).collect() == [(50, 50)]
+    monkeypatch.setattr(Database, "read_table", lambda *_: spark.range(49))
+    with pytest.raises(CopyMismatch):
+        copy_table(database, table, "id", 3, str(tmp_path))
+    assert_same_rows(VersionedTable(spark, str(tmp_path)).read().collect(), zip(range(50)))

@@ -57,9 +57,30 @@ def run(spark, inputs, tmp_path, capsys):
 def test_loading_twice_and_querying(spark, run, tmp_path):
     for _ in range(2):
         assert run("load --input {train} --table loaded") == f"loaded {TRIPS} rows"
-    long_trips = """'SELECT "id" FROM loaded WHERE "trip_duration" >= 700 AND $SLICE'"""
+    long_trips = """'SELECT "id" FROM loaded WHERE "trip_duration" >= 700'"""
     run(f"query --sql {long_trips} --output {{out}}/long")
     assert spark.read.parquet(f"{tmp_path}/long").count() == TRIPS / 2
+    copy = run("copy-table --table loaded --range-column trip_duration --output {out}/copy")
+    assert spark.read.parquet(copy).count() == TRIPS
+
+
+def test_a_reordered_file_with_another_separator_loads_by_its_header(spark, run, tmp_path):
+    (tmp_path / "moved.csv").write_text(
+        'Trip_Duration |extra|"vendor_id"|id|id\n7|x|2|"a|b,c"|other'
+    )
+    table = run("load-by-header --input {out}/moved.csv --separator | --table {out}/table")
+    loaded = spark.read.parquet(table).select("id", "vendor_id", "trip_duration", "passenger_count")
+    assert loaded.collect() == [("a|b,c", 2, 7, None)]
+    by_header = "--input {out}/moved.csv --separator | --columns header"
+    assert "|14 " in run(f"sql {by_header} --sql 'SELECT vendor_id * trip_duration FROM trips'")
+
+
+def test_saving_a_tuning_run_and_scoring_with_it(spark, run, tmp_path):
+    for _ in range(2):
+        run("save-tuning-run --input {train} --model {out}/run --trees 2 --depths 1 3 --folds 2")
+    run("score-with-run --input {test} --model {out}/run --output {out}/scored")
+    assert spark.read.parquet(f"{tmp_path}/scored").where("max_depth = 3").count() == TRIPS
+    assert f"{tmp_path}/run/v1_" in run("list-obsolete --table {out}/run --keep 1")
 
 
 def test_importing_reporting_and_merging(run):

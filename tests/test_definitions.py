@@ -16,13 +16,27 @@ JOBS = {
 }
 
 
+@pytest.fixture
+def plans_written(spark, monkeypatch):
+    """The plan of all that is written, since many jobs return only a read of their output."""
+    found, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def recording_writer(rows):
+        found.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return found
+
+
 @pytest.mark.parametrize("name", definitions.names())
-def test_job_matches_its_definition(spark, name, any_data):
+def test_job_matches_its_definition(spark, name, any_data, plans_written):
     result = JOBS[name](spark, any_data)
-    plan = plan_of(result)
+    steps = "\n".join([*plans_written, plan_of(result)])
     assert_matches_definition(result, name, any_data)
     for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert step not in plan
+        assert step not in steps
 
 
 @pytest.mark.usefixtures("without_broadcasts")
