@@ -46,9 +46,8 @@ def brute_force(docs, items):
 
 def test_fingerprints_are_weighted_majorities():
     draw = np.random.default_rng(0)
-    features, weights = draw.integers(
-        2**64, size=70_000, dtype=np.uint64
-    ), draw.integers(1, 9, 70_000)
+    features = draw.integers(2**64, size=70_000, dtype=np.uint64)
+    weights = draw.integers(1, 9, size=70_000)
     starts = np.arange(0, 69_000, 997)
     for start, found in zip(starts, fingerprints(features, weights, starts, starts + 30).tolist()):
         window = list(zip(features[start : start + 30].tolist(), weights[start : start + 30]))
@@ -93,9 +92,8 @@ def test_case_and_punctuation_do_not_hide_an_item_and_odd_rows_stay(spark):
 
 @pytest.mark.parametrize(("docs", "items"), [([], ITEMS), (DOCS, [])], ids=["no docs", "no items"])
 def test_an_empty_table_gives_no_matches(spark, docs, items):
-    assert not find_contamination(
-        documents(spark, docs), documents(spark, items, "item_id")
-    ).collect()
+    benchmark = documents(spark, items, "item_id")
+    assert find_contamination(documents(spark, docs), benchmark).collect() == []
 
 
 def test_the_job_finds_every_verbatim_item_without_a_shuffle(spark, usual_data):

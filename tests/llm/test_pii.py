@@ -70,11 +70,11 @@ def test_entity_spans_equal_plain_matching_on_odd_rows(spark):
     result = sanitise(docs)
     assert set(result.columns) == {*docs.columns, "sanitised"}
     found = result.collect()
-    assert Counter(
-        (
-            row.doc_id, frozenset(span[:3] for span in row.spans if span.kind != "term")
-        ) for row in found
-    ) == Counter((i, frozenset(plain_spans(text))) for i, text in rows)
+    entities = [
+        (row.doc_id, frozenset(span[:3] for span in row.spans if span.kind != "term"))
+        for row in found
+    ]
+    assert Counter(entities) == Counter((i, frozenset(plain_spans(text))) for i, text in rows)
     assert all(row.sanitised == row.text for row in found if not plain_spans(row.text))
 
 
