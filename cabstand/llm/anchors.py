@@ -13,6 +13,7 @@ import pyarrow as pa
 from cabstand.llm.arrays import flat_bytes, lists, run_starts
 
 SEGMENTS = "array<struct<anchor: long, start: int, stop: int, recurs: boolean>>"
+RANGES = "array<struct<start: int, stop: int>>"
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_MASK = np.uint64(2**24 - 1)
@@ -22,7 +23,7 @@ _SEGMENT_WINDOWS = 1024
 
 
 class AnchorFinder:
-    """Finds the segments of strings that are at least ``length`` long, ``capacity`` bytes at once."""
+    """Finds the segments of strings of at least ``length`` bytes, ``capacity`` bytes at once."""
 
     def __init__(self, length: int, width: int, capacity: int):
         self._length, self._width = length, width
@@ -73,6 +74,35 @@ class AnchorFinder:
         return hashes
 
 
+def settle_copies(
+    strings: pa.Array, segments: pa.ListArray, length: int
+) -> tuple[pa.ListArray, pa.ListArray]:
+    """Reduce the segments of a batch that are equal byte for byte, before anything is shuffled.
+
+    Returns per string the segments that go on, one of each kind, and the ranges of windows that
+    are thus known to be repeated.
+    """
+    data, offsets = flat_bytes(strings)
+    anchors, starts, stops = (segments.values.field(no).to_numpy() for no in range(3))
+    bounds = segments.offsets.to_numpy()
+    begins = np.repeat(offsets[:-1], np.diff(bounds)) + starts
+    ends = begins + (stops - starts)
+    order = np.argsort(anchors)
+    again = ~run_starts(anchors[order])
+    original, seen = np.arange(len(anchors)), {}
+    for segment in np.sort(order[again | np.roll(again, -1)]).tolist():
+        content = data[begins[segment] : ends[segment] + length - 1].tobytes()
+        original[segment] = seen.setdefault(content, segment)
+    kept = np.flatnonzero(original == np.arange(len(anchors)))
+    settled = np.flatnonzero(np.bincount(original)[original] > 1)
+    opens = begins[settled] != np.roll(ends[settled], 1)
+    ranges = {"start": starts[settled[opens]], "stop": stops[settled[np.roll(opens, -1)]]}
+    return (
+        lists(segments.values.take(kept), np.searchsorted(kept, bounds)),
+        lists(pa.record_batch(ranges).to_struct_array(), np.searchsorted(settled[opens], bounds)),
+    )
+
+
 def _sliding_minima(values: np.ndarray, window: int) -> np.ndarray:
     covered = 1
     while covered < window:

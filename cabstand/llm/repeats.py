@@ -7,7 +7,8 @@ one task, so the windows are first dealt to shards in such a way that equal ones
 1. Texts are cut into bounded, overlapping strings. Equal strings are wholly repeated, and only one
    of them goes on.
 2. Each window has an anchor that depends on its content alone (see ``anchors``). A window whose
-   anchor occurs once in the corpus cannot be repeated. The others go to their anchor's shard.
+   anchor occurs once in the corpus cannot be repeated. The others go to their anchor's shard,
+   unless their task has already met the very same bytes.
 3. The windows of an anchor too frequent for one shard take steps 1 and 2 again, with longer anchors
    that tell them apart. In the end only equal strings share an anchor, and step 1 settles those.
 
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import total
-from cabstand.llm.anchors import SEGMENTS, AnchorFinder
+from cabstand.llm.anchors import RANGES, SEGMENTS, AnchorFinder, settle_copies
 from cabstand.llm.arrays import flat_bytes, objects, offsets_of, small_batches
 from cabstand.llm.induced_sorting import sorted_suffixes
 from cabstand.llm.inputs import id_and_text
@@ -49,8 +50,8 @@ class Dedup:
     """Passages of at least ``length`` bytes count. The other settings only divide the work.
 
     An anchor with more than ``hot_segments`` segments is refined. A shard has about ``shard_bytes``
-    of text, and keeps ``memory_bytes`` in memory for each of its arrays and queues. The rest goes to
-    ``spill_folder``, by default the shared folder if that is a mounted one.
+    of text, and keeps ``memory_bytes`` in memory for each of its arrays and queues. The rest goes
+    to ``spill_folder``, by default the shared folder if that is a mounted one.
     """
 
     length: int = 400
@@ -98,7 +99,7 @@ def remove_repeats(docs: DataFrame, dedup: Dedup = Dedup()) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, dedup: Dedup) -> DataFrame:
-    """Per ``text_key``, ranges from ``start`` to before ``stop`` at which repeated windows begin."""
+    """Per ``text_key``, ranges from ``start`` to before ``stop`` of repeated windows."""
     last = F.octet_length("body") - dedup.length
     offsets = F.sequence(F.lit(0), last, F.lit(_STRING_WINDOWS))
     data = F.substring("body", F.col("offset") + 1, _STRING_WINDOWS + dedup.length - 1)
@@ -127,7 +128,7 @@ def repeated_windows(texts: DataFrame, dedup: Dedup) -> DataFrame:
 
 
 def _outline(strings: DataFrame, length: int, width: int) -> tuple[DataFrame, DataFrame]:
-    """The ranges of the strings that have an equal, and the segments of one string of each kind."""
+    """The ranges of the strings and segments that have an equal, and one segment of each kind."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         capacity = _STRING_WINDOWS + length
@@ -135,22 +136,33 @@ def _outline(strings: DataFrame, length: int, width: int) -> tuple[DataFrame, Da
         for batch in small_batches(batches, "data"):
             parts = small_batches([batch], "data", capacity)
             segments = pa.concat_arrays([finder.segments(part["data"]) for part in parts])
-            yield batch.drop_columns("data").append_column("segments", segments)
+            segments, settled = settle_copies(batch["data"], segments, length)
+            places = batch.drop_columns("data")
+            yield places.append_column("segments", segments).append_column("settled", settled)
 
     windows = (F.octet_length("data") - length + 1).alias("windows")
     outlines = stage(
         strings.select("*", windows, _digest(F.col("data")).alias("digest")).mapInArrow(
-            outline, f"text_key binary, offset int, windows int, digest binary, segments {SEGMENTS}"
+            outline,
+            "text_key binary, offset int, windows int, digest binary, "
+            f"segments {SEGMENTS}, settled {RANGES}",
         )
     )
     copied = Lookup.of(outlines.groupBy("digest").count().where("count > 1").drop("count"))
-    copies = copied.join_to(outlines, ["digest"], "left_semi")
-    place = ("text_key", "offset", "segments")
-    one_of_each = copies.groupBy("digest").agg(F.min(F.struct(*place)).alias("one")).select("one.*")
-    singles = copied.join_to(outlines, ["digest"], "left_anti").select(*place)
+    copies, singles = (copied.join_to(outlines, ["digest"], how) for how in ("semi", "anti"))
+    place = ("text_key", "offset")
+    one_of_each = (
+        copies.select("digest", *place, F.explode("segments").alias("segment"))
+        .groupBy("digest", "segment")
+        .agg(F.min(F.struct(*place)).alias("place"))
+        .select("place.*", "segment.*")
+    )
+    repeated = singles.select(*place, F.inline("settled")).unionByName(
+        copies.selectExpr(*place, "0 AS start", "windows AS stop")
+    )
     return (
-        copies.selectExpr("text_key", "offset AS start", "offset + windows AS stop"),
-        singles.unionByName(stage(one_of_each)).select("text_key", "offset", F.inline("segments")),
+        repeated.selectExpr("text_key", "offset + start AS start", "offset + stop AS stop"),
+        singles.select(*place, F.inline("segments")).unionByName(stage(one_of_each)),
     )
 
 
