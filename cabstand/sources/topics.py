@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from cabstand.schemas import ENVELOPE
 from cabstand.session import configure, running_query_id
 from cabstand.sources.file_sink import appending_writer, is_streamed_to
-from cabstand.sources.filesystem import StoragePath, literal_glob
+from cabstand.sources.filesystem import OwnPath, StoragePath, literal_glob
 from cabstand.sources.tables import table_path
 from cabstand.sources.versions import VersionedFolder
 
@@ -64,6 +64,7 @@ class FolderTopic:
     spark: SparkSession
     path: str
     name: str | None = None
+    _outgoing: list[OwnPath] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def stream(self) -> DataFrame:
         reader = configure(self.spark).readStream.schema(self._file_schema())
@@ -99,6 +100,9 @@ class FolderTopic:
                 aside = replace(self, path=batch.path)
                 aside.publish(_positioned(messages, first))
                 batch.notes.update(batch_id=batch_id, next_offset=max(first, aside._next_offset()))
+            for emptied in self._outgoing:
+                emptied.remove()
+            self._outgoing[:] = batch.made
         for folder in StoragePath(self.spark, batch.path).children():
             if folder.startswith("topic="):
                 for name in StoragePath(self.spark, f"{batch.path}/{folder}").children():

@@ -52,7 +52,8 @@ def start_revised_totals(
 
     ``facts`` is a stream with an ``id`` and the columns of ``keep``, which says whether the least
     or the greatest value of each stands. ``contribution`` turns an id's standing facts into the
-    columns of ``layout`` other than ``trips``; the id counts nowhere if one of them is null.
+    columns of ``layout`` other than ``trips``; the id counts nowhere if one of them is null, as
+    one must be while any fact is missing.
     """
     spark, state = facts.sparkSession, facts.select(*keep).schema.simpleString()
     entries = TableLayout(f"id string, revised {state}", key=["id"], cluster_by=["id"])
@@ -61,7 +62,7 @@ def start_revised_totals(
 
     def revise(batch_id: int, batch: DataFrame) -> None:
         batch = stage(batch)
-        unsure = batch.where("is_revised AND messages > 2").select("id")
+        unsure = batch.where("is_revised AND repeats > 1").select("id")
         changes = batch.join(ledger.read(batch_id, among(unsure), unsure), "id", "left")
         differences = _differences(_with_earlier(changes, keep), contribution, layout.key)
         totals.write(batch_id, _moved(totals.read(before=batch_id), differences, layout.key))
@@ -158,7 +159,8 @@ def _standing(facts: DataFrame, keep: Mapping[str, Callable[[Column], Column]])
     """For each id of a batch: its facts ``now``, and as each stood after its ``first`` batch.
 
     A fact that is new in this batch has no first value. An id ``is_revised`` if a fact differs from
-    its first value. Batches are told apart by their time, which a replay keeps.
+    its first value, and ``repeats`` counts its messages beyond the first of each fact. Batches are
+    told apart by their time, which a replay keeps.
     """
     batch_time = F.unix_micros(F.current_timestamp())
 
@@ -177,7 +179,7 @@ def _standing(facts: DataFrame, keep: Mapping[str, Callable[[Column], Column]])
         .agg(
             F.struct(*(keep[name](F.col(name)).alias(name) for name in keep)).alias("now"),
             F.struct(*(of_first_batch(name).alias(name) for name in keep)).alias("first"),
-            F.array_max(F.array(*map(F.count, keep))).alias("messages"),
+            sum(F.greatest(F.count(name) - 1, F.lit(0)) for name in keep).alias("repeats"),
         )
         .withColumn("first", F.struct(*(first_value(name).alias(name) for name in keep)))
         .withColumn("is_revised", F.expr(differs))

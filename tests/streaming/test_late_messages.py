@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cabstand.ml.exported_forest import ExportedForest
 from cabstand.sources.tables import read_table
 from cabstand.streaming import closed_windows, revised_totals, rollups, sessions
 from cabstand.streaming.batch_table import BatchTable
-from tests.building import HEADER, MONDAY_MORNING, line, message
+from tests.building import HEADER, MONDAY_MORNING, line, message, request
 from tests.comparing import assert_matches_definition, records
 
 
@@ -46,6 +47,20 @@ def test_a_correction_moves_its_trip_and_an_older_message_does_not(spark, feed):
     assert vendors_after(message(line(vendor_id=4), 3, minutes=11)) == [(4, 1)]
 
 
+def test_a_corrected_duration_replaces_the_error_of_a_revised_request(spark, feed, empty_data):
+    inputs = feed.requests, feed.trips, ExportedForest.load(spark, empty_data)
+    feed.send(feed.trips, message(line(trip_duration=600), 0, minutes=20))
+    for topic, sent in [
+        (feed.requests, message(request(), 0, minutes=9)),
+        (feed.requests, message(request(dropoff_latitude=38), 1, minutes=5)),
+        (feed.trips, message(line(trip_duration=1400), 1, minutes=30)),
+    ]:
+        feed.send(topic, sent)
+        feed.run(revised_totals.start_error_monitor, *inputs, feed.output)
+    errors = revised_totals.daily_errors(spark, feed.output)
+    assert errors.select("trips", "mae").collect() == [(1, 100)]
+
+
 def test_a_closed_hour_is_published_once_and_never_revised(spark, feed):
     windows = closed_windows.HourlyWindows(spark, feed.output)
 
