@@ -32,7 +32,10 @@ _START, _INSIDE, _NOWHERE = 0, 1, -1
 
 
 def read_vocabulary(path: str) -> list[str]:
-    """Word pieces from a file with one per line, or those of a SentencePiece ``.model`` file."""
+    """Word pieces from a file with one per line, or those of a SentencePiece ``.model`` file.
+
+    Of the latter, every single character may also begin a word.
+    """
     if not path.endswith(".model"):
         return Path(path).read_text(encoding="utf-8").split("\n")
     model = SentencePieceProcessor(model_file=path)
@@ -41,7 +44,8 @@ def read_vocabulary(path: str) -> list[str]:
         for i in range(len(model))
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
     ]
-    return [p[1:] if p.startswith(_WORD_START) else CONTINUATION + p for p in pieces]
+    marked = [p[1:] if p.startswith(_WORD_START) else CONTINUATION + p for p in pieces]
+    return marked + [piece for piece in pieces if len(piece) == 1]
 
 
 class PieceCounter:

@@ -29,7 +29,7 @@ PAGE_URN = "urn:page:"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE_END, _BLANK_LINE = "\r\n", "\r\n\r\n"
-_HEADS = "head binary, digest string, is_reference boolean"
+_HEADS = "head binary, digest string, is_pointer boolean"
 _PAYLOADS = "digest string, payload binary"
 
 
@@ -52,14 +52,14 @@ class Archive:
             heads = stage(parts.drop("payload"))
             stored = self._table("payloads", _PAYLOADS).selectExpr("digest", "true AS is_stored")
             known = Lookup.of(
-                heads.where("NOT is_reference")
+                heads.where("NOT is_pointer")
                 .groupBy("digest")
                 .count()
                 .join(stored, "digest", "left")
                 .where("count > 1 OR is_stored")
                 .selectExpr("digest", "is_stored IS NULL AS is_new")
             )
-            offered = known.join_to(parts.where("NOT is_reference"), ["digest"], "left")
+            offered = known.join_to(parts.where("NOT is_pointer"), ["digest"], "left")
             single = offered.where("is_new IS NULL").select("digest", "payload")
             repeated = offered.where("is_new").select("digest", "payload").distinct()
             self._append(single.unionByName(repeated), "payloads")
@@ -76,7 +76,7 @@ class Archive:
         payloads = self._table("payloads", _PAYLOADS).withColumn(
             "payload", F.when(F.sha2(payload, 256) == F.col("digest"), payload).otherwise(damaged)
         )
-        record = F.when(F.col("is_reference"), F.col("head")).otherwise(
+        record = F.when(F.col("is_pointer"), F.col("head")).otherwise(
             F.concat("head", F.coalesce(payload, damaged))
         )
         joined = Lookup.large(payloads).join_to(self._table("heads", _HEADS), ["digest"], "left")
@@ -213,17 +213,17 @@ def _addressed(records: DataFrame) -> DataFrame:
         F.nullif(F.lower(declared), F.lit("")).alias("declared"),
         header_field("WARC-Type").eqNullSafe("revisit").alias("is_revisit"),
     )
-    is_reference = F.expr("is_revisit AND declared IS NOT NULL AND octet_length(payload) = 0")
+    is_pointer = F.expr("is_revisit AND declared IS NOT NULL AND octet_length(payload) = 0")
     mismatch = F.raise_error(
         F.concat(F.lit("payload does not have its declared digest "), "declared")
     )
     digest = (
-        F.when(is_reference, F.col("declared"))
+        F.when(is_pointer, F.col("declared"))
         .when(F.col("declared") != F.col("actual"), mismatch)
         .otherwise(F.col("actual"))
     )
     return _computed_once(
-        parsed.select("head", digest.alias("digest"), is_reference.alias("is_reference"), "payload")
+        parsed.select("head", digest.alias("digest"), is_pointer.alias("is_pointer"), "payload")
     )
 
 
