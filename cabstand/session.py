@@ -32,14 +32,14 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for trip data, whose times are all UTC. Every source calls this."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    _set_missing(spark, {"spark.sql.codegen.hugeMethodLimit": str(JIT_METHOD_BYTES)})
+    set_missing(spark, {"spark.sql.codegen.hugeMethodLimit": str(JIT_METHOD_BYTES)})
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session does not set itself."""
-    applied = _set_missing(spark, settings)
+    applied = set_missing(spark, settings)
     try:
         yield
     finally:
@@ -68,7 +68,8 @@ def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session does not set itself, and name them."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
