@@ -3,7 +3,7 @@
 Cut the last token off an encoding, and what remains is the encoding of the shorter text. So a
 prefix needs only its last token as state: the one token that ends there and would not merge with
 the last token of the prefix before it. A task puts the distinct words that it has not met yet into
-a trie and walks it depth first, finding that token once for each node.
+a trie and walks it depth first, finding that token once for each prefix.
 
 Normalising and splitting into words follow the tokenizer file, through the ``tokenizers`` package.
 """
@@ -14,6 +14,7 @@ import json
 import math
 import re
 from collections.abc import Callable, Iterator
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -74,36 +75,44 @@ class Merges:
         last = [0] * (max(map(len, words), default=0) + 1)
         encoded = {}
         # ``tail`` is the longest end of the prefix with which some token begins.
-        pending = [(1, symbol, node) for symbol, node in self._trie(words).items()]
+        pending = [(0, "", "", self._trie(words))]
         while pending:
-            depth, tail, node = pending.pop()
-            while tail not in tokens_ending:
-                tail = tail[1:]
-            for token in tokens_ending[tail]:
-                start = depth - lengths[token]
-                if not start:
-                    break
-                pair = last[start] << 24 | token
-                fits = apart.get(pair)
-                if fits is None:
-                    fits = apart[pair] = self._stay_apart(last[start], token)
-                if fits:
-                    break
-            last[depth] = token
-            for symbol, below in node.items():
-                if symbol:
-                    pending.append((depth + 1, tail + symbol, below))
-                else:
-                    encoded[below] = self._read_back(last, depth)
+            depth, tail, label, node = pending.pop()
+            for symbol in label:
+                depth, tail = depth + 1, tail + symbol
+                while tail not in tokens_ending:
+                    tail = tail[1:]
+                for token in tokens_ending[tail]:
+                    start = depth - lengths[token]
+                    if not start:
+                        break
+                    pair = last[start] << 24 | token
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = self._stay_apart(last[start], token)
+                    if fits:
+                        break
+                last[depth] = token
+            if word := node.pop("", None):
+                encoded[word] = self._read_back(last, depth)
+            pending += [(depth, tail, *edge) for edge in node.values()]
         return encoded
 
     def _trie(self, words: list[str]) -> dict:
-        """Nested dictionaries by symbol. Where a word ends, the empty key holds that word."""
+        """A node maps the first symbol of each edge to its label and the node below.
+
+        Edges run on until words part. Where a word ends, the empty key holds that word.
+        """
         root: dict = {}
         for word in words:
-            node = root
-            for symbol in word[:-1] + chr(ord(word[-1]) + self._shift):
-                node = node.get(symbol) or node.setdefault(symbol, {})
+            node, rest = root, word[:-1] + chr(ord(word[-1]) + self._shift)
+            while rest:
+                label, below = node.get(rest[0]) or node.setdefault(rest[0], (rest, {}))
+                if not rest.startswith(label):
+                    shared = len(commonprefix([label, rest]))
+                    label, below = label[:shared], {label[shared]: (label[shared:], below)}
+                    node[rest[0]] = label, below
+                node, rest = below, rest[len(label) :]
             node[""] = word
         return root
 

@@ -13,6 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark finds an offset by counting from the start, so a long text is cut into such blocks first.
+_BLOCK = 256
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body uses it."""
@@ -91,22 +94,25 @@ def without_covered(spans: Column, kind: str) -> Column:
 def replace(text: Column, spans: Column, substitute: Callable[[Column], Column]) -> Column:
     """``text`` with every span replaced. Overlapping spans share the substitute of the first."""
 
-    def rewrite(ordered: Column, reached: Column, characters: Column) -> Column:
+    def rewrite(ordered: Column, reached: Column, blocks: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((offset / _BLOCK).cast("int") for offset in (start, end))
+            joined = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(joined, start % _BLOCK + 1, end - start)
 
         def piece(one: Column, i: Column) -> Column:
             kept = between(reached[i], one["start"])
             return F.when(one["start"] >= reached[i], F.concat(kept, substitute(one)))
 
-        rest = between(F.element_at(reached, -1), F.size(characters))
+        rest = between(F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
+    in_blocks = matches(text, f"(?s).{{1,{_BLOCK}}}+")
     rewritten = bind(
         sort_by(spans, lambda one: [one["start"], -one["end"]]),
         lambda ordered: bind(
             _reached(ordered),
-            lambda reached: bind(F.split(text, ""), lambda cut: rewrite(ordered, reached, cut)),
+            lambda reached: bind(in_blocks, lambda blocks: rewrite(ordered, reached, blocks)),
         ),
     )
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
