@@ -200,7 +200,7 @@ def _grouped(rows: DataFrame, sets: DataFrame, join: Join) -> DataFrame:
     ranked = F.col("ranked")
     median = ranked[F.floor(F.size(ranked) / 2).cast("int")]["commonness"]
     labels = (
-        tokens.join(commonness, "token")
+        tokens.join(stage(commonness), "token")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("commonness", "token"))).alias("ranked"))
         .select(
@@ -229,22 +229,22 @@ def _links_between(groups: DataFrame, join: Join) -> DataFrame:
     matrix = groups.select("group", F.explode("tokens").alias("token"))
     spread = matrix.groupBy("token").agg(row_count().alias("spread")).where("spread > 1")
     shared = (
-        join_lookup(matrix, spread, ["token"])
+        matrix.join(stage(spread), "token")
         .groupBy("group")
         .agg(F.collect_list(F.struct("token", "spread")).alias("shared"))
     )
-    probes = stage(token_groups.rarest_tokens(groups.join(shared, "group"), join.percent))
+    outward = stage(token_groups.facing_outward(groups.join(shared, "group"), join.percent))
+    cells = outward.select("group", F.inline("cells"))
     overlap_bound = F.least("a.following", "b.following")
     pairs = stage(
-        probes.alias("a")
-        .join(probes.alias("b"), "token")
+        cells.alias("a")
+        .join(cells.alias("b"), "token")
         .where(F.col("a.group") < F.col("b.group"))
         .where((100 + join.percent) * overlap_bound >= join.percent * F.expr("a.size + b.size"))
         .selectExpr("a.group AS query_group", "b.group AS target_group")
         .distinct()
     )
-    involved = pairs.select(F.explode(F.array("*")).alias("group")).distinct()
-    opened = stage(join_lookup(groups, involved, ["group"], "left_semi"))
+    opened = outward.drop("cells")
     for role in ("query", "target"):
         side = opened.select(F.col("group").alias(f"{role}_group"), F.struct("*").alias(role))
         pairs = pairs.join(side, f"{role}_group")

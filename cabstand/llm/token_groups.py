@@ -18,7 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cabstand.llm.arrays import distinct, objects
 
 _MEMBER = pa.struct(
-    {"digest": pa.binary(), "copies": pa.int64(), "root": pa.binary(), "links": pa.int64()}
+    {
+        "digest": pa.binary(),
+        "size": pa.int64(),
+        "copies": pa.int64(),
+        "root": pa.binary(),
+        "links": pa.int64(),
+    }
 )
 _GROUP = pa.schema(
     {
@@ -31,7 +37,8 @@ _GROUP = pa.schema(
 _LINK = pa.schema(
     {"digest": pa.binary(), "links": pa.int64(), "source": pa.binary(), "target": pa.binary()}
 )
-_PROBE = ("group", "token", "following", "size")
+_CELL = pa.struct(dict.fromkeys(["token", "following", "size"], pa.int64()))
+_OUTWARD_GROUP = _GROUP.append(pa.field("cells", pa.list_(_CELL)))
 
 _COLUMNS_AT_ONCE = 4096
 _GROUPS_AT_ONCE = 256
@@ -49,7 +56,7 @@ class _Group(NamedTuple):
         return cls(tokens, members, np.unpackbits(bits, axis=1, count=len(tokens)).view(bool))
 
     def sizes(self) -> np.ndarray:
-        return np.count_nonzero(self.holds, axis=1)
+        return self.members.field("size").to_numpy()
 
 
 def build(members: DataFrame, percent: int) -> DataFrame:
@@ -66,7 +73,7 @@ def build(members: DataFrame, percent: int) -> DataFrame:
         sizes = np.array([len(own) for own in sets])
         linked = _linked(holds, sizes, holds, sizes, percent)
         roots = digests[_components(len(sets), *np.nonzero(linked))]
-        listed = list(zip(digests, copies.tolist(), roots, (linked @ copies - 1).tolist()))
+        listed = list(zip(digests, sizes, copies, roots, linked @ copies - 1))
         bits = np.packbits(holds, axis=1).tobytes()
         return {"group": group, "tokens": tokens, "members": listed, "bits": bits}
 
@@ -78,36 +85,45 @@ def build(members: DataFrame, percent: int) -> DataFrame:
     return members.mapInArrow(build_groups, from_arrow_schema(_GROUP))
 
 
-def rarest_tokens(groups: DataFrame, percent: int) -> DataFrame:
-    """The cells of the token-group matrix through which a group can link with another.
+def facing_outward(groups: DataFrame, percent: int) -> DataFrame:
+    """The groups that can link with others, cut down to the tokens that others have too.
 
-    ``shared`` lists each ``token`` of a group that other groups have too, with its ``spread`` over
-    groups. With all tokens ordered by that, two linked sets must share one of the first few of
-    each. A cell is returned with the most tokens ``following`` from it in such a member, itself
-    included, and the least ``size`` of one.
+    ``shared`` lists each such ``token`` of a group with its ``spread`` over groups. With all tokens
+    ordered by that, two linked sets must share one of the first few of each. These are added as
+    ``cells`` of the token-group matrix, each with the most tokens ``following`` from it in such a
+    member, itself included, and the least ``size`` of one.
     """
 
-    def cells(row: pa.StructScalar) -> np.ndarray:
-        group, shared = _Group.read(row), row["shared"].values
-        spread = np.ones(len(group.tokens), np.int64)
-        spread[np.searchsorted(group.tokens, shared.field("token"))] = shared.field("spread")
-        order = np.argsort(spread, kind="stable")
-        following = np.zeros(len(order), np.int64)
-        least_size = np.full(len(order), len(order))
-        for holds in group.holds:
-            own = order[holds[order]]
-            first = own[: len(own) * (100 - percent) // 100 + 1]
-            following[first] = np.maximum(following[first], len(own) - np.arange(len(first)))
-            least_size[first] = np.minimum(least_size[first], len(own))
-        used = np.flatnonzero((following > 0) & (spread > 1))
-        ids = np.full(len(used), row["group"].as_py())
-        return np.stack([ids, group.tokens[used], following[used], least_size[used]])
-
-    def find_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outward(row: pa.StructScalar) -> dict | None:
+        group, shared = _Group.read(row), row["shared"].values.sort(by="token")
+        tokens = shared.field("token").to_numpy()
+        holds = group.holds[:, np.searchsorted(group.tokens, tokens)]
+        order = np.argsort(shared.field("spread").to_numpy(), kind="stable")
+        following = np.zeros(len(tokens), np.int64)
+        least_size = np.full(len(tokens), len(group.tokens))
+        for held, size in zip(holds, group.sizes()):
+            own = order[held[order]]
+            least_overlap = (size * percent + 99) // 100
+            left = np.arange(len(own), least_overlap - 1, -1)
+            first = own[: len(left)]
+            following[first] = np.maximum(following[first], left)
+            least_size[first] = np.minimum(least_size[first], size)
+        used = np.flatnonzero(following)
+        if not len(used):
+            return None
+        return {
+            "group": row["group"],
+            "tokens": tokens,
+            "members": row["members"].as_py(),
+            "bits": np.packbits(holds, axis=1).tobytes(),
+            "cells": list(zip(*(part[used].tolist() for part in (tokens, following, least_size)))),
+        }
+
+    def cut_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _few_rows(batches):
-            yield pa.record_batch(list(np.hstack([cells(row) for row in rows])), _PROBE)
+            yield pa.RecordBatch.from_pylist([*filter(None, map(outward, rows))], _OUTWARD_GROUP)
 
-    return groups.mapInArrow(find_cells, ", ".join(f"{name} long" for name in _PROBE))
+    return groups.mapInArrow(cut_down, from_arrow_schema(_OUTWARD_GROUP))
 
 
 def compare(pairs: DataFrame, percent: int) -> DataFrame:
