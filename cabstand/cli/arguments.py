@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.operators.decode import decode_lines, typed_trips
+from cabstand.operators.decode import decode_by_header, decode_lines, typed_trips
 from cabstand.schemas import LABELED, check_schema
 from cabstand.session import settings_under
 from cabstand.sources import csv_files
@@ -80,13 +80,16 @@ def read_trips(
 ) -> DataFrame:
     """Typed trips from the CSV or Parquet files that the options of ``TRIPS_INPUT`` describe."""
     if args.format == "parquet":
-        trips = typed_trips(spark.read.parquet(args.input))
-    elif args.columns == "header":
+        return read_stored_trips(spark, args.input, layout)
+    if args.columns == "header":
         lines = csv_files.read_numbered_lines(spark, args.input)
-        trips = decode_by_header(lines, layout, args.separator)
-    else:
-        trips = decode_lines(csv_files.read_lines(spark, args.input), layout, args.separator)
-    return check_schema(trips, layout, args.input)
+        return decode_by_header(lines, layout, args.separator)
+    return decode_lines(csv_files.read_lines(spark, args.input), layout, args.separator)
+
+
+def read_stored_trips(spark: SparkSession, path: str, layout: StructType = LABELED) -> DataFrame:
+    """Typed trips from Parquet files with the columns of ``layout``."""
+    return check_schema(typed_trips(spark.read.parquet(path)), layout, path)
 
 
 def deliver(result: DataFrame, output: str | None) -> DataFrame | None:

@@ -17,6 +17,7 @@ from cabstand.cli.arguments import (
     open_index,
     open_topic,
     optional,
+    read_stored_trips,
     read_trips,
     required,
     topic_option,
@@ -174,6 +175,6 @@ def archive(spark: SparkSession, args: Namespace) -> DataFrame:
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge delivered CSV files into a trip table by id, and count the outcomes."""
     table = MergedTrips(spark, args.table)
-    start = read_trips(spark, args.start_from, "parquet") if args.start_from else None
+    start = read_stored_trips(spark, args.start_from) if args.start_from else None
     table.merge(read_numbered_lines(spark, args.input), into=start)
     return table.read().groupBy("outcome").count()

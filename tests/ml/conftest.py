@@ -12,6 +12,11 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def is_usual(data, usual_data):
+    return data == usual_data
+
+
 @pytest.fixture(scope="package")
 def usable(data):
     """The labeled trips that a model can use, worked out without Spark."""

@@ -9,11 +9,6 @@ from cabstand.schemas import COORDINATES
 from tests.comparing import assert_same_rows, select
 
 
-@pytest.fixture
-def is_usual(data, usual_data):
-    return data == usual_data
-
-
 def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 

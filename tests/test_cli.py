@@ -79,7 +79,8 @@ def test_saving_a_tuning_run_and_scoring_with_it(spark, run, tmp_path):
     for _ in range(2):
         run("save-tuning-run --input {train} --model {out}/run --trees 2 --depths 1 3 --folds 2")
     run("score-with-run --input {test} --model {out}/run --output {out}/scored")
-    assert spark.read.parquet(f"{tmp_path}/scored").where("max_depth = 3").count() == TRIPS
+    is_best = "max_depth = if(mean_rmses[0] <= mean_rmses[1], 1, 3)"
+    assert spark.read.parquet(f"{tmp_path}/scored").where(is_best).count() == TRIPS
     assert f"{tmp_path}/run/v1_" in run("list-obsolete --table {out}/run --keep 1")
 
 
