@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# How much text is worked on at once, unless a single text is longer.
+# About how much text is worked on at once. A single text is never cut.
 SLICE_BYTES = 2 * 2**20
 
+Batch = TypeVar("Batch")
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets between them. Null counts as empty."""
@@ -20,12 +23,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of at most ``size`` bytes or a single text."""
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each ending with the text that fills ``size`` bytes."""
     bounds = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
+        stop = min(int(np.searchsorted(bounds, bounds[start] + max(size, 1))), len(texts))
         yield slice(start, stop)
         start = stop
 
@@ -33,12 +36,20 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that are ``slices`` of one column."""
-    for batch in batches:
+    """The rows of a task, in batches that are ``slices`` of one column."""
+    for batch in _then_release(batches):
         for part in slices(batch[column], size):
             yield batch[part]
 
 
+def map_slices(
+    function: Callable[[pa.Array], pa.Array], batches: Iterable[pa.Array]
+) -> Iterator[pa.Array]:
+    """One result for each batch of a task's texts, computed slice by slice."""
+    for texts in _then_release(batches):
+        yield pa.concat_arrays([function(texts[part]) for part in slices(texts, SLICE_BYTES)])
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -94,3 +105,9 @@ class Memo:
         self._words = pa.concat_arrays([self._words, new])
         self._results = pa.concat_arrays([self._results, self._compute(objects(new))])
         return self._results.take(places)
+
+
+def _then_release(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Workers outlive their tasks, so an idle one should not sit on the buffers that it freed."""
+    yield from batches
+    pa.default_memory_pool().release_unused()

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import row_count, total
-from cabstand.llm.arrays import distinct, expand, lists, offsets_of, slices, small_batches
+from cabstand.llm.arrays import distinct, expand, lists, map_slices, offsets_of, small_batches
 from cabstand.llm.inputs import id_and_text
 from cabstand.llm.simhash import HammingIndex, fingerprints
 from cabstand.llm.words import plain_words, shingle_hashes
@@ -132,13 +132,11 @@ class _BenchmarkIndex:
         def benchmark_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             may_weigh = np.zeros(2**_FILTER_BITS, bool)
             may_weigh[_filter_slots(self._shingles)] = True
-            for texts in batches:
-                rows = [row for part in slices(texts) for row in self._find(texts[part], may_weigh)]
-                yield pa.array(rows, pa.list_(_MATCH))
+            return map_slices(lambda texts: self._find(texts, may_weigh), batches)
 
         return benchmark_matches(text.cast("string"))
 
-    def _find(self, texts: pa.Array, may_weigh: np.ndarray) -> list[list[tuple]]:
+    def _find(self, texts: pa.Array, may_weigh: np.ndarray) -> pa.ListArray:
         words, width = plain_words(texts), self._search.shingle_words
         shingles = shingle_hashes(words.hashes(), width)
         places = np.flatnonzero(may_weigh[_filter_slots(shingles)])
@@ -157,7 +155,8 @@ class _BenchmarkIndex:
             found[text] += self._groups[group].matches(
                 own_places, self._code[entry[own]], self._search
             )
-        return [_best_of_each_item(found.get(text, [])) for text in range(len(texts))]
+        best = [_best_of_each_item(found.get(text, [])) for text in range(len(texts))]
+        return pa.array(best, pa.list_(_MATCH))
 
 
 def find_contamination(

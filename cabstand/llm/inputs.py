@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.llm.arrays import SLICE_BYTES
+from cabstand.session import set_missing
 from cabstand.sources.tables import table_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -17,9 +19,20 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Unless their session says otherwise, have it hand Python only a slice of text at a time.
+
+    Spark's own limit is 10,000 rows, whose buffers on both sides would take hundreds of megabytes.
+    """
+    set_missing(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+    return rows
+
+
 def id_and_text(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Just the two columns that the text operators read, so that no other name can clash."""
-    return rows.select(F.col(id_column).cast("long"), F.col("text").cast("string"))
+    return in_small_batches(rows).select(
+        F.col(id_column).cast("long"), F.col("text").cast("string")
+    )
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -21,6 +21,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import urlparse
 
 import numpy as np
@@ -28,9 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.aggregates import total
 from cabstand.llm.anchors import RANGES, SEGMENTS, AnchorFinder, settle_copies
-from cabstand.llm.arrays import flat_bytes, objects, offsets_of, small_batches
+from cabstand.llm.arrays import SLICE_BYTES, flat_bytes, objects, offsets_of, slices, small_batches
 from cabstand.llm.induced_sorting import sorted_suffixes
 from cabstand.llm.inputs import id_and_text
 from cabstand.llm.spill import Budget, Tape
@@ -41,6 +42,9 @@ from cabstand.sources.workspace import shared_folder, stage, stage_and_measure
 _STRING_WINDOWS = 2**16
 _PIECE_WINDOWS = 2**12
 
+# How much of a window its anchor covers, level by level. The last level settles equal strings.
+_ANCHOR_PERCENTS = (69, 96, 100, 100)
+
 # No UTF-8 text holds this byte, so no match crosses it.
 _SEPARATOR = 0xFF
 
@@ -108,22 +112,20 @@ def repeated_windows(texts: DataFrame, dedup: Dedup) -> DataFrame:
         .select("text_key", "body", F.explode(offsets).alias("offset"))
         .select("text_key", "offset", data.alias("data"))
     )
-    found, dealt, size = [], [], 0
-    widths = [dedup.length - dedup.length * share // 100 for share in (31, 4, 0, 0)]
-    for width, may_refine in zip(widths, (True, True, True, False)):
-        copies, segments = _outline(strings, dedup.length, width)
-        wanted = _wanted(segments, dedup.hot_segments if may_refine else math.inf)
+    found, dealt = [], []
+    for level, percent in enumerate(_ANCHOR_PERCENTS, start=1):
+        copies, segments = _outline(strings, dedup.length, math.ceil(dedup.length * percent / 100))
+        is_last = level == len(_ANCHOR_PERCENTS)
+        wanted = _wanted(segments, math.inf if is_last else dedup.hot_segments)
         pieces, measured = stage_and_measure(
-            _fetch(strings, wanted, dedup.length),
-            hot=F.count_if(F.col("home").isNull()),
-            size=total(F.when(F.col("home").isNotNull(), F.octet_length("data"))),
+            _fetch(strings, wanted, dedup.length), hot=F.count_if(F.col("home").isNull())
         )
         found.append(copies)
         dealt.append(pieces.where(F.col("home").isNotNull()))
-        strings, size = pieces.where(F.col("home").isNull()).drop("home"), size + measured["size"]
+        strings = pieces.where(F.col("home").isNull()).drop("home")
         if not measured["hot"]:
             break
-    found.append(_sort_shards(reduce(DataFrame.unionByName, dealt), size, dedup))
+    found.append(_sort_shards(reduce(DataFrame.unionByName, dealt), dedup))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -131,11 +133,10 @@ def _outline(strings: DataFrame, length: int, width: int) -> tuple[DataFrame, Da
     """The ranges of the strings and segments that have an equal, and one segment of each kind."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        capacity = _STRING_WINDOWS + length
-        finder = AnchorFinder(length, width, capacity)
+        finder = AnchorFinder(length, width, capacity=2 * _STRING_WINDOWS + length)
         for batch in small_batches(batches, "data"):
-            parts = small_batches([batch], "data", capacity)
-            segments = pa.concat_arrays([finder.segments(part["data"]) for part in parts])
+            parts = slices(batch["data"], _STRING_WINDOWS)
+            segments = pa.concat_arrays([finder.segments(batch["data"][part]) for part in parts])
             segments, settled = settle_copies(batch["data"], segments, length)
             places = batch.drop_columns("data")
             yield places.append_column("segments", segments).append_column("settled", settled)
@@ -209,32 +210,50 @@ def _fetch(strings: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _sort_shards(pieces: DataFrame, size: int, dedup: Dedup) -> DataFrame:
-    spark = pieces.sparkSession
-    budget = Budget(dedup.spill_folder or _mounted_shared_folder(spark), dedup.memory_bytes)
-
-    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tape, origins = Tape(np.uint8, budget), []
-        for batch in small_batches(batches, "data"):
-            data, bounds = flat_bytes(batch["data"])
-            tape.append(np.insert(data, bounds[1:], _SEPARATOR))
-            places = batch.select(["text_key", "offset"]).take(np.arange(len(batch)))
-            origins.append((places, np.diff(bounds)))
-        text = tape.finish()
-        repeated = budget.zeros(len(text), bool)
-        for positions, neighbours, shared in sorted_suffixes(text, dedup.length, budget):
-            matched = shared == dedup.length
-            repeated[positions[matched]] = repeated[neighbours[matched]] = True
-        for places, sizes in origins:
-            own, repeated = np.split(repeated, [sizes.sum() + len(sizes)])
-            yield _marked_ranges(own, places, sizes, dedup.length)
-
-    # Small inputs are still spread over the cores, down to a sixteenth of a shard for each.
-    shards = size / dedup.shard_bytes
-    shards = max(1, math.ceil(max(shards, min(16 * shards, spark.sparkContext.defaultParallelism))))
-    return pieces.repartition(shards, "home").mapInArrow(
-        sort_shard, "text_key binary, start int, stop int"
-    )
+def _sort_shards(pieces: DataFrame, dedup: Dedup) -> DataFrame:
+    folder = dedup.spill_folder or _mounted_shared_folder(pieces.sparkSession)
+    budget = Budget(folder, dedup.memory_bytes)
+
+    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in groupby(_by_shard(batches, dedup.shard_bytes), key=itemgetter(0)):
+            yield from _repeats_within(map(itemgetter(1), shard), dedup.length, budget)
+
+    by_home = pieces.repartition("home").sortWithinPartitions("home")
+    return by_home.mapInArrow(sort_shards, "text_key binary, start int, stop int")
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Number the pieces of a task by shard. One that has ``size`` bytes ends with its last home."""
+    shard, filled, last_home = 0, 0, None
+    for batch in small_batches(batches, "data", min(size // 4, SLICE_BYTES)):
+        homes = batch["home"].to_numpy()
+        staying = len(batch) if filled < size else int(np.searchsorted(homes, last_home, "right"))
+        if staying:
+            yield shard, batch[:staying]
+        if staying < len(batch):
+            shard, filled = shard + 1, 0
+            yield shard, batch[staying:]
+        filled, last_home = filled + batch["data"].nbytes, homes[-1]
+
+
+def _repeats_within(
+    shard: Iterator[pa.RecordBatch], length: int, budget: Budget
+) -> Iterator[pa.RecordBatch]:
+    tape, origins = Tape(np.uint8, budget), []
+    for batch in shard:
+        data, bounds = flat_bytes(batch["data"])
+        tape.append(np.insert(data, bounds[1:], _SEPARATOR))
+        # A copy, so that the batch's text need not stay in memory.
+        places = batch.select(["text_key", "offset"]).take(np.arange(len(batch)))
+        origins.append((places, np.diff(bounds)))
+    text = tape.finish()
+    repeated = budget.zeros(len(text), bool)
+    for positions, neighbours, shared in sorted_suffixes(text, length, budget):
+        matched = shared == length
+        repeated[positions[matched]] = repeated[neighbours[matched]] = True
+    for places, sizes in origins:
+        own, repeated = np.split(repeated, [sizes.sum() + len(sizes)])
+        yield _marked_ranges(own, places, sizes, length)
 
 
 def _marked_ranges(

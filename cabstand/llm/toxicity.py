@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import total
-from cabstand.llm.arrays import Memo, lists, offsets_of, slices, small_batches
-from cabstand.llm.inputs import id_and_text
+from cabstand.llm.arrays import Memo, lists, map_slices, offsets_of, small_batches
+from cabstand.llm.inputs import id_and_text, in_small_batches
 from cabstand.llm.lexicon import MAX_TERM_LENGTH, NO_TERM, Lexicon
 from cabstand.llm.words import QUOTE, Words, plain_words, shingle_hashes
 from cabstand.operators.joins import join_lookup
@@ -94,9 +94,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             hits_of = _hit_finder(self.terms)
-            for texts in batches:
-                scores = [self.probabilities(hits_of(texts[part])) for part in slices(texts)]
-                yield pa.array(np.concatenate([[], *scores]))
+            return map_slices(lambda texts: pa.array(self.probabilities(hits_of(texts))), batches)
 
         return toxicity(text.cast("string"))
 
@@ -114,13 +112,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every input row gives one output row, whatever its id. A score of exactly 0.5 predicts 1.
     """
-    scored = docs.withColumn("score", model.score(F.col("text")))
+    scored = in_small_batches(docs).withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that ``model`` does not reject, with all their columns."""
-    return docs.where(model.score(F.col("text")) < THRESHOLD)
+    return in_small_batches(docs).where(model.score(F.col("text")) < THRESHOLD)
 
 
 def train(
