@@ -13,8 +13,8 @@ from __future__ import annotations
 import json
 import math
 import re
+from array import array
 from collections.abc import Callable, Iterator
-from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,14 @@ from cabstand.llm.inputs import id_and_text
 from cabstand.llm.words import Words, is_space
 
 _IDS = pa.list_(pa.int32())
-_REMEMBERED_PAIRS = 2**18
+_NO_TOKEN = -1
+_END_OF_LATIN = 0x250
+
+# What a task remembers. Pairs of tokens share the slots of a table, whose size is a prime.
+_REMEMBERED_WORDS, _PAIR_SLOTS = 2**18, 2**19 - 1
+
+# Ids and decoded text take several times the room of the text, so less of it is handled at once.
+_SLICE_BYTES = 2**20
 
 # The 256 characters that stand for bytes all lie below this; a word's last one is shifted by it.
 _WORD_END_SHIFT = 0x200
@@ -49,49 +56,56 @@ class Merges:
         spellings = {vocabulary[symbol]: symbol for symbol in _byte_symbols()}
         for symbol in _byte_symbols():
             spellings[vocabulary[symbol + word_end]] = chr(ord(symbol) + self._shift)
-        self._ranks: dict[tuple[int, int], int] = {}
-        self._origins = dict.fromkeys(spellings, (-1, -1, -1))
+        size = max(vocabulary.values()) + 1
+        self._ranks: dict[int, int] = {}
+        # Per token: the rank and parts of its merge, its length, and the next longest token that
+        # ends it. Arrays, because every task holds a copy.
+        self._rank, self._left, self._right, self._length, self._shorter = (
+            array("i", [_NO_TOKEN]) * size for _ in range(5)
+        )
         for rank, (first, second) in enumerate(merges):
             left, right = vocabulary[first], vocabulary[second]
             if left in spellings and right in spellings and self._stay_apart(left, right):
                 merged = vocabulary[first + second]
-                self._ranks[left, right] = rank
-                self._origins[merged] = rank, left, right
+                self._ranks[left << 24 | right] = self._rank[merged] = rank
+                self._left[merged], self._right[merged] = left, right
                 spellings[merged] = spellings[left] + spellings[right]
-        self._lengths = [len(spellings.get(token, "")) for token in range(max(spellings) + 1)]
         tokens = {spelling: token for token, spelling in spellings.items()}
+
+        def longest_ending(text: str) -> int:
+            endings = (text[start:] for start in range(len(text)))
+            return next((tokens[ending] for ending in endings if ending in tokens), _NO_TOKEN)
+
+        for text, token in tokens.items():
+            self._length[token], self._shorter[token] = len(text), longest_ending(text[1:])
         beginnings = {text[:end] for text in tokens for end in range(1, len(text) + 1)}
-        self._tokens_ending = {
-            text: tuple(tokens[text[i:]] for i in range(len(text)) if text[i:] in tokens)
-            for text in beginnings
-        }
-        self._apart: dict[int, bool] = {}
-
-    def encode(self, words: list[str]) -> dict[str, list[int]]:
-        """The ids of each word, whose characters stand for bytes."""
-        if len(self._apart) > _REMEMBERED_PAIRS:
-            self._apart.clear()
-        tokens_ending, lengths, apart = self._tokens_ending, self._lengths, self._apart
+        self._longest_ending = {text: longest_ending(text) for text in beginnings}
+
+    def encode(self, words: list[str], tried: array) -> dict[str, list[int]]:
+        """The ids of each word, whose characters stand for bytes.
+
+        ``tried`` remembers pairs of tokens: as they are if they stay apart, and else inverted.
+        """
+        longest_ending, lengths, shorter = self._longest_ending, self._length, self._shorter
         last = [0] * (max(map(len, words), default=0) + 1)
-        encoded = {}
+        size, encoded = len(lengths), {}
         # ``tail`` is the longest end of the prefix with which some token begins.
         pending = [(0, "", "", self._trie(words))]
         while pending:
             depth, tail, label, node = pending.pop()
             for symbol in label:
                 depth, tail = depth + 1, tail + symbol
-                while tail not in tokens_ending:
+                while tail not in longest_ending:
                     tail = tail[1:]
-                for token in tokens_ending[tail]:
-                    start = depth - lengths[token]
-                    if not start:
-                        break
-                    pair = last[start] << 24 | token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        fits = apart[pair] = self._stay_apart(last[start], token)
-                    if fits:
+                token = longest_ending[tail]
+                while start := depth - lengths[token]:
+                    pair = (last[start] + 1) * size + token
+                    slot = pair % _PAIR_SLOTS
+                    if tried[slot] != pair and tried[slot] != ~pair:
+                        tried[slot] = pair if self._stay_apart(last[start], token) else ~pair
+                    if tried[slot] == pair:
                         break
+                    token = shorter[token]
                 last[depth] = token
             if word := node.pop("", None):
                 encoded[word] = self._read_back(last, depth)
@@ -109,7 +123,9 @@ class Merges:
             while rest:
                 label, below = node.get(rest[0]) or node.setdefault(rest[0], (rest, {}))
                 if not rest.startswith(label):
-                    shared = len(commonprefix([label, rest]))
+                    shared = 1
+                    while label[shared] == rest[shared : shared + 1]:
+                        shared += 1
                     label, below = label[:shared], {label[shared]: (label[shared:], below)}
                     node[rest[0]] = label, below
                 node, rest = below, rest[len(label) :]
@@ -120,7 +136,7 @@ class Merges:
         ids = []
         while depth:
             ids.append(last[depth])
-            depth -= self._lengths[last[depth]]
+            depth -= self._length[last[depth]]
         return ids[::-1]
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -129,13 +145,11 @@ class Merges:
         Their merges are undone, latest first. Of equal rules the one further left applies first.
         """
         before = math.inf
-        while self._ranks.get((left, right), math.inf) >= before:
-            left_rank, _, left_end = self._origins[left]
-            right_rank, right_start, _ = self._origins[right]
-            if left_rank > right_rank:
-                before, left = left_rank, left_end
-            elif right_rank >= 0:
-                before, right = right_rank + 1, right_start
+        while self._ranks.get(left << 24 | right, math.inf) >= before:
+            if self._rank[left] > self._rank[right]:
+                before, left = self._rank[left], self._right[left]
+            elif self._rank[right] >= 0:
+                before, right = self._rank[right] + 1, self._left[right]
             else:
                 return True
         return False
@@ -162,18 +176,20 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._plain_word, self._plain_spelling = self._probe_plain_words()
         self._restores_bytes = definition["decoder"] is not None
         self._spellings = self._spell({**model["vocab"], **self._special})
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to their ids, which remembers the words that it has met."""
-        ids_of_words = Memo(self._encode_words)
+        tried = array("q", [0]) * _PAIR_SLOTS
+        ids_of_words = Memo(lambda words: self._encode_words(words, tried), _REMEMBERED_WORDS)
 
         def encode_chunks(chunks: list[str]) -> pa.ListArray:
             words = self._split(chunks)
             return words.concatenate(ids_of_words(words.vocabulary))
 
-        ids_of_chunks = Memo(encode_chunks)
+        ids_of_chunks = Memo(encode_chunks, _REMEMBERED_WORDS)
 
         def encode_texts(texts: pa.Array) -> pa.ListArray:
             chunks = _chunks(texts)
@@ -195,20 +211,37 @@ class Codec:
 
     def _split(self, chunks: list[str]) -> Words:
         words, bounds = [], [0]
+        is_plain, spelling = self._plain_word.fullmatch, self._plain_spelling
         for chunk in chunks:
-            for part in self._special_pattern.split(chunk):
-                if part in self._special:
-                    words.append(_SPECIAL + part)
-                elif part:
-                    normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                    words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+            words += [chunk.translate(spelling)] if is_plain(chunk) else self._words_of(chunk)
             bounds.append(len(words))
         coded = pa.array(words, pa.large_string()).dictionary_encode()
         return Words(coded.dictionary, coded.indices.to_numpy(), np.array(bounds))
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _words_of(self, chunk: str) -> list[str]:
+        words = []
+        for part in self._special_pattern.split(chunk):
+            if part in self._special:
+                words.append(_SPECIAL + part)
+            elif part:
+                normal = self._normalizer.normalize_str(part) if self._normalizer else part
+                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+        return words
+
+    def _probe_plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
+        """Most chunks are a space and small letters that the tokenizer just spells as one word."""
+        symbols, spelling = _byte_symbols(), {}
+        space = "".join(self._words_of(" a"))[:-1]
+        for letter in filter(str.islower, map(chr, range(_END_OF_LATIN))):
+            spelled = "".join(symbols[byte] for byte in letter.encode())
+            if self._words_of(f" {letter}a{letter}") == [f"{space}{spelled}a{spelled}"]:
+                spelling[letter] = spelled
+        pattern = f" [{''.join(spelling)}]+" if spelling else "(?!)"
+        return re.compile(pattern), str.maketrans(spelling | {" ": space})
+
+    def _encode_words(self, words: list[str], tried: array) -> pa.ListArray:
         encoded = {_SPECIAL + text: [token] for text, token in self._special.items()}
-        encoded |= self._merges.encode([word for word in words if word not in encoded])
+        encoded |= self._merges.encode([word for word in words if word not in encoded], tried)
         return pa.array([encoded[word] for word in words], _IDS)
 
     def _spell(self, vocabulary: dict[str, int]) -> pa.BinaryArray:
@@ -230,7 +263,7 @@ def encode(docs: DataFrame, codec: Codec, and_decode: bool = False) -> DataFrame
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = codec.encoder()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=_SLICE_BYTES):
             columns = {"doc_id": batch["doc_id"], "ids": ids_of(batch["text"])}
             if and_decode:
                 columns["decoded"] = codec.decode(columns["ids"])
