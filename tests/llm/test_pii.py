@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 
 from cabstand.llm import queries
 from cabstand.llm.pii import Policy, revealing_terms, sanitise
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 
 ADDRESS = "z.q@example.org"
+WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
 def digits_of(value):
@@ -40,6 +42,32 @@ def plain_spans(text):
     ]
 
 
+def plain_revealing_terms(texts):
+    def words(text):
+        return [word.lower() for word in WORD.findall(text)]
+
+    terms, entities, pairs = Counter(), Counter(), Counter()
+    for text in filter(None, texts):
+        near = {}
+        for kind, (pattern, accepts) in PLAIN_PATTERNS.items():
+            found = list(re.finditer(pattern, text))
+            edges = [0, *(edge for match in found for edge in match.span()), len(text)]
+            gaps = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+            for match, before, after in zip(found, gaps, gaps[1:]):
+                if accepts(value := match[0]):
+                    name = tuple(digits_of(value)) if kind in ("card", "phone") else value.lower()
+                    around = words(before)[-10:] + words(after)[:10]
+                    near.setdefault((kind, name), set()).update(around)
+        terms.update(set(words(text)))
+        entities.update(near.keys())
+        pairs.update((term, entity) for entity, around in near.items() for term in around)
+    return {
+        term
+        for (term, entity), together in pairs.items()
+        if terms[term] and together / terms[term] >= (entities[entity] / len(texts)) ** (1 - 0.9)
+    }
+
+
 @pytest.fixture(scope="module")
 def letters(spark):
     """Two rare words go with one address. A third goes with another, but only in copies."""
@@ -81,7 +109,7 @@ def test_entity_spans_equal_plain_matching_on_odd_rows(spark):
 def test_disclosure_is_mutual_information_over_the_information_of_the_entity(letters):
     terms = {row.term: row for row in revealing_terms(letters).collect()}
     prior = 3 / letters.count()
-    assert set(terms) == {"zorvak", "xyqu"}
+    assert set(terms) == set("zorvak xyqu today is how reaches brellin answers at".split())
     assert terms["xyqu"].disclosure == pytest.approx(1)
     assert terms["zorvak"].disclosure == pytest.approx(math.log(0.75 / prior) / -math.log(prior))
 
@@ -89,6 +117,22 @@ def test_disclosure_is_mutual_information_over_the_information_of_the_entity(let
 @pytest.mark.usefixtures("without_broadcasts")
 def test_revealing_terms_are_generalised_or_removed(letters):
     texts = dict(sanitise(letters).select("doc_id", "sanitised").collect())
+    assert texts[1] == "Please write to zor* [REMOVED] [REMOVED] [EMAIL] to*"
+    assert texts[4] == "zor* was there"
+    assert texts[10] == "b* [REMOVED] [REMOVED] [IP]"
+
+
+def test_a_name_beside_a_single_mention_is_removed_from_every_document(spark):
+    ordinary = [(i, f"ask who was there at {prose(8, i)}") for i in range(2000)]
+    named = [(-1, f"ask Xyqu at {ADDRESS}"), (-2, "Xyqu was there")]
+    found = sanitise(documents(spark, named + ordinary)).select("doc_id", "sanitised").collect()
+    masked = [(-1, "ask [REMOVED] at [EMAIL]"), (-2, "[REMOVED] was there")]
+    assert dict(found) == dict(masked + ordinary)
+
+
+def test_a_policy_can_ask_for_two_contexts_and_spare_documents_without_entities(letters):
+    policy = Policy(min_contexts=2, everywhere=False)
+    texts = dict(sanitise(letters, policy).select("doc_id", "sanitised").collect())
     assert texts[1] == "Please write to zor* [REMOVED] at [EMAIL] today"
     assert texts[4] == "Zorvak was there"
     assert texts[10] == "Brellin answers at [IP]"
@@ -97,7 +141,7 @@ def test_revealing_terms_are_generalised_or_removed(letters):
 def test_a_policy_can_add_names_and_reach_all_documents(letters):
     policy = Policy(names=["brellin"], everywhere=True)
     texts = dict(sanitise(letters, policy).select("doc_id", "sanitised").collect())
-    assert (texts[4], texts[10]) == ("zor* was there", "[NAMED] answers at [IP]")
+    assert (texts[4], texts[10]) == ("zor* was there", "[NAMED] [REMOVED] [REMOVED] [IP]")
 
 
 @pytest.mark.parametrize("rows", [[], [(1, f"one {ADDRESS} two {ADDRESS} one")]])
@@ -108,10 +152,17 @@ def test_the_smallest_corpora(spark, rows):
 
 def test_the_job_reports_each_document(spark, usual_data):
     texts = dict(stored_rows(usual_data, "documents", "doc_id", "text"))
+    revealing = plain_revealing_terms(texts.values())
     for row in queries.personal_data_spans(spark, usual_data).collect():
-        spans = plain_spans(texts.pop(row.doc_id))
+        spans = plain_spans(text := texts.pop(row.doc_id))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
-        assert row.spans.startswith(listed) and (spans or not row.spans)
+        terms = [
+            f"term:{word.start()}:{word.end()}"
+            for word in WORD.finditer(text or "")
+            if word[0].lower() in revealing
+            and not any(start <= word.start() and word.end() <= end for _, start, end in spans)
+        ]
+        assert row.spans == ",".join(filter(None, [listed, *terms]))
     assert not texts
