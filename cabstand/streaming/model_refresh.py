@@ -29,11 +29,12 @@ from cabstand.ml.features import (
 from cabstand.ml.forest import ForestSettings, NoTrainingRows, fit_each, fit_forest, training_set
 from cabstand.ml.promotion import ModelRegistry
 from cabstand.operators.decode import complete_trips, decode_requests
+from cabstand.operators.joins import join_lookup
 from cabstand.operators.rows import latest_per_key
 from cabstand.schemas import MESSAGE_ORDER, POSITION
 from cabstand.sources.topics import Topic, table_topic
 from cabstand.sources.versions import Version
-from cabstand.sources.workspace import job_folder, stage_and_measure
+from cabstand.sources.workspace import job_folder, scratch_scope, stage, stage_and_measure
 from cabstand.streaming.batch_table import BatchTable, TableLayout
 from cabstand.streaming.runner import EVERY_TEN_SECONDS, drain, start_batches
 
@@ -96,11 +97,38 @@ class RefreshingScorer:
 
     def training_trips(self, period: int) -> DataFrame:
         """The stored trips from which the model of a period learns."""
-        known = F.col("period") < period
+        return _standing(self._finished.read(where=self._known_to(period)))
+
+    def _training_rows(self, periods: list[int]) -> dict[int, DataFrame]:
+        """The features and labels of each period's ``training_trips``, from one shuffle for all.
+
+        If all messages of a trip are of one period, the same one stands for every model that knows
+        the trip. Only the other trips have to be settled for each model anew.
+        """
+        if len(periods) < 2:
+            return {period: self.training_trips(period) for period in periods}
+        stored = self._finished.read(where=self._known_to(*periods))
+        columns = [*FEATURES, "label", "period"]
+        latest = F.max_by(F.struct(*columns), F.struct(*MESSAGE_ORDER)).alias("latest")
+        trips = stage(
+            stored.groupBy("id")
+            .agg(latest, (F.min("period") < F.max("period")).alias("recurs"))
+            .select(F.when(F.col("recurs"), F.col("id")).alias("id"), "recurs", "latest.*")
+        )
+        settled = trips.where(~F.col("recurs") & is_ordinary()).select(columns)
+        others = stage(join_lookup(stored, trips.where("recurs").select("id"), ["id"], "left_semi"))
+
+        def rows_of(known: Column) -> DataFrame:
+            return settled.where(known).union(_standing(others.where(known)).select(columns))
+
+        return {period: rows_of(self._known_to(period)) for period in periods}
+
+    def _known_to(self, *periods: int) -> Column:
+        """Whether a stored message is within the time that the models of ``periods`` learn from."""
+        known = F.col("period") < max(periods)
         if self._policy.memory:
-            known &= F.col("period") >= period + self._policy.memory // -self._policy.interval
-        standing = latest_per_key(self._finished.read(where=known), ["id"], MESSAGE_ORDER)
-        return standing.where(is_ordinary())
+            known &= F.col("period") >= min(periods) + self._policy.memory // -self._policy.interval
+        return known
 
     def _advance(self, batch_id: int, batch: DataFrame) -> None:
         is_request = F.col("label").isNull()
@@ -126,14 +154,15 @@ class RefreshingScorer:
         return sorted(row.period for row in due.where("is_due").collect())
 
     def _retrain(self, periods: list[int]) -> None:
-        settings = self._policy.settings
+        settings, rows = self._policy.settings, self._training_rows(periods)
 
         def train(period: int) -> tuple[int, ExportedForest, int] | None:
-            try:
-                training = training_set(self.training_trips(period))
-            except NoTrainingRows:
-                return None
-            model = ExportedForest.of_pipeline(self._spark, fit_forest(training, settings))
+            with scratch_scope():
+                try:
+                    training = training_set(rows[period])
+                except NoTrainingRows:
+                    return None
+                model = ExportedForest.of_pipeline(self._spark, fit_forest(training, settings))
             return period, model, training.trips
 
         for period, model, trips in filter(None, fit_each(self._spark, train, periods)):
@@ -172,3 +201,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = [table_topic(spark, data_dir, name) for name in ("trip_messages", "request_messages")]
     drain(spark, scorer.start, *topics)
     return scorer.scored.read()
+
+
+def _standing(messages: DataFrame) -> DataFrame:
+    """The latest message of each trip, if that is an ordinary one."""
+    return latest_per_key(messages, ["id"], MESSAGE_ORDER).where(is_ordinary())

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.ml.exported_forest import ExportedForest
+from cabstand.ml.forest import training_set
 from cabstand.sources.topics import table_topic
+from cabstand.streaming import model_refresh
 from cabstand.streaming.model_refresh import RefreshingScorer, RefreshPolicy, stream_model_refresh
 from tests.building import line, message, request
 from tests.comparing import assert_same_rows, select
@@ -37,6 +39,35 @@ def test_the_scorer_switches_models_without_losing_or_doubling_requests(spark, f
     assert wave(4, day=2, trips=1, seconds=100, request_day=1)[3:] == [second, first]
 
 
+@pytest.mark.parametrize(
+    "memory, last", [(None, [101, 201, 300, 500, 600]), (timedelta(days=1), [301, 600])]
+)
+def test_a_backlog_is_settled_once_for_all_its_models(spark, feed, monkeypatch, memory, last):
+    def report(offset, trip, day, seconds, began=0):
+        pickup = f"2024-03-{11 + began} 06:50:00"
+        value = line(id=f"id{trip}", pickup_datetime=pickup, trip_duration=seconds)
+        return message(value, offset, minutes=day * 24 * 60)
+
+    def recording(rows):
+        learned.append(sorted(row.label for row in rows.collect()))
+        rereads.extend(file for file in rows.inputFiles() if "/finished/" in file)
+        return training_set(rows)
+
+    learned, rereads = [], []
+    corrected_at_once, corrected_later = [(1, 0, 100), (1, 0, 101)], [(2, 0, 200), (2, 1, 201)]
+    first_dated_ahead, later_faulty = [(3, 0, 301, 2), (3, 0, 300)], [(4, 0, 400), (4, 2, 1)]
+    reports = [*corrected_at_once, *corrected_later, *first_dated_ahead, *later_faulty]
+    reports += [(5, 1, 500), (6, 2, 600), (7, 3, 700)]
+    feed.send(feed.trips, *(report(offset, *fields) for offset, fields in enumerate(reports)))
+    feed.send(feed.requests, on_day(3, request, 0))
+    monkeypatch.setattr(model_refresh, "training_set", recording)
+    scorer = RefreshingScorer(spark, feed.output, RefreshPolicy(timedelta(days=1), 1, memory))
+    feed.run(scorer.start, feed.trips, feed.requests)
+    second = [201, 500] if memory else [101, 201, 300, 400, 500]
+    assert sorted(learned) == [[101, 200, 300, 400], second, last]
+    assert not rereads
+
+
 def test_no_request_is_scored_by_a_model_that_learned_from_its_own_trip(spark, feed, usual_data):
     initial, policy = ExportedForest.load(spark, usual_data), RefreshPolicy(timedelta(days=100))
     scorer = RefreshingScorer(spark, feed.output, policy, initial)
