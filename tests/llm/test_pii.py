@@ -50,14 +50,12 @@ def plain_revealing_terms(texts):
     for text in filter(None, texts):
         near = {}
         for kind, (pattern, accepts) in PLAIN_PATTERNS.items():
-            found = list(re.finditer(pattern, text))
+            found = [match for match in re.finditer(pattern, text) if accepts(match[0])]
             edges = [0, *(edge for match in found for edge in match.span()), len(text)]
-            gaps = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-            for match, before, after in zip(found, gaps, gaps[1:]):
-                if accepts(value := match[0]):
-                    name = tuple(digits_of(value)) if kind in ("card", "phone") else value.lower()
-                    around = words(before)[-10:] + words(after)[:10]
-                    near.setdefault((kind, name), set()).update(around)
+            around = words(" ".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
+            for value in (match[0] for match in found):
+                name = tuple(digits_of(value)) if kind in ("card", "phone") else value.lower()
+                near.setdefault((kind, name), set()).update(around)
         terms.update(set(words(text)))
         entities.update(near.keys())
         pairs.update((term, entity) for entity, around in near.items() for term in around)
@@ -130,6 +128,30 @@ def test_a_name_beside_a_single_mention_is_removed_from_every_document(spark):
     assert dict(found) == dict(masked + ordinary)
 
 
+def test_a_name_far_from_its_entity_is_removed_unless_a_window_is_set(spark):
+    filler = "and so on " * 20
+    ordinary = [(i, f"{filler}in room 12 at {prose(8, i)}") for i in range(50)]
+    named = [(-1, f"Xyqu {filler}at {ADDRESS}"), (-2, "Jyqo in room 12 at 4111 1111 1111 1111")]
+    docs = documents(spark, named + ordinary)
+    masked = [(-1, f"[REMOVED] {filler}at [EMAIL]"), (-2, "[REMOVED] in room 12 at [CARD]")]
+    assert dict(sanitise(docs).select("doc_id", "sanitised").collect()) == dict(masked + ordinary)
+    assert "xyqu" not in {row.term for row in revealing_terms(docs, Policy(window=61)).collect()}
+    assert "xyqu" in {row.term for row in revealing_terms(docs, Policy(window=62)).collect()}
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_revealing_terms_equal_counting_all_pairs(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    texts = [f"name{i % 20} {prose(40, i)} u{i % 20}@example.org" for i in range(60)]
+    texts += [f"footer {prose(40, 100 + i)} 10.0.0.1 or 10.0.0.{i % 3}" for i in range(90)]
+    texts += [f"{'footer' * (i < 5)} {prose(40, 200 + i)}" for i in range(150)]
+    texts += [" ".join(f"owner{i} u{i}@example.org" for i in range(200)), None, *[texts[0]] * 4]
+    found = {row.term for row in revealing_terms(documents(spark, enumerate(texts))).collect()}
+    assert found == plain_revealing_terms(texts)
+    assert {"name7", "footer", "owner199"} <= found
+
+
 def test_a_policy_can_ask_for_two_contexts_and_spare_documents_without_entities(letters):
     policy = Policy(min_contexts=2, everywhere=False)
     texts = dict(sanitise(letters, policy).select("doc_id", "sanitised").collect())
