nearest_embeddings: score a leaf once for all its queries

Symptom: nearest_embeddings took 2757 CPU seconds a GB on 0.02 GB of vectors, 2263 of them in Python.
Evidence: The two shard searches took 39 and 9 task seconds. In a profile most of that went into copying a query and a vector for every candidate pair, although hardly any pair enters a top twenty.
Fix: The queries that the stopping test admits to a kd-tree leaf now share one matrix product. Only pairs that may reach a query's bar are then measured singly, in small blocks and in the same order as before, so neighbours, scores and ties do not change.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 280 -> 201 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8698 -> 1138 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 92 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 221 -> 175 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -29,8 +29,12 @@ from cabstand.sources.workspace import stage
 
 _LEAF_ROWS = 64
 _QUERY_BLOCK = 256
+_PAIR_BLOCK = 512
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
+# A query's bar rises fast at first and then slowly, so it takes its leaves in growing stretches.
+_STRETCH_ENDS = (1, 4, 16)
+
 # Added to a squared distance on the unit sphere, so that rounding never hides a tie.
 _ROUNDING = 1e-9
 
@@ -93,6 +97,11 @@ class _Space:
         distance = 2 - 2 * scores / query_norms / self._longest
         return (np.maximum(distance, 0) + _ROUNDING) * self._quantile
 
+    def slack(self, query_norms: np.ndarray) -> np.ndarray:
+        """More than a score changes with the order of its sum; infinite if that may overflow."""
+        highest_scores = query_norms * self._longest
+        return _ROUNDING * highest_scores + np.finfo(float).tiny
+
 
 class _Shard:
     """The vectors of one task, under a kd-tree of their projections."""
@@ -100,14 +109,14 @@ class _Shard:
     def __init__(self, rows: pa.RecordBatch, space: _Space):
         rows = rows.sort_by("vec_id")
         self._space, self._ids, self._vectors = space, rows["vec_id"].to_numpy(), space.matrix(rows)
-        points = space.of_vectors(self._vectors)
-        leaves = KdTree.fit(points, _halvings(len(points), _LEAF_ROWS)).members
+        self._points = points = space.of_vectors(self._vectors)
+        self._leaves = leaves = KdTree.fit(points, _halvings(len(points), _LEAF_ROWS)).members
         # Leaves are padded to one size with a point that is near nothing.
         self._members = np.full((len(leaves), max(map(len, leaves))), len(points))
         for row, leaf in zip(self._members, leaves):
             row[: len(leaf)] = leaf
-        self._points = np.vstack([points, np.full(points.shape[1], np.nan)])[self._members]
-        self._low, self._high = np.nanmin(self._points, axis=1), np.nanmax(self._points, axis=1)
+        padded = np.vstack([points, np.full(points.shape[1], np.nan)])[self._members]
+        self._low, self._high = np.nanmin(padded, axis=1), np.nanmax(padded, axis=1)
 
     def answer(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """For a block of queries, the best vectors that score at least their ``floor``."""
@@ -115,26 +124,67 @@ class _Shard:
         norms, points = np.linalg.norm(queries, axis=1), self._space.of_queries(queries)
         gaps = box_gaps(points, self._low, self._high)
         best = _Best(rows["floor"].to_numpy(), self._space.search.k)
-        active = np.arange(len(queries))
-        for next_leaves in np.argsort(gaps, axis=1).T:
-            reach = self._space.reach(best.bar[active], norms[active])
-            goes_on = gaps[active, next_leaves[active]] <= reach
-            active, reach = active[goes_on], reach[goes_on]
-            if not len(active):
-                break
-            leaves = next_leaves[active]
-            offsets = self._points[leaves] - points[active, None]
-            near, slots = np.nonzero(np.einsum("qpd,qpd->qp", offsets, offsets) <= reach[:, None])
-            asking, members = active[near], self._members[leaves[near], slots]
-            scores = np.einsum("nd,nd->n", queries[asking], self._vectors[members])
-            counts = (scores >= best.bar[asking]) & (self._ids[members] != query_ids[asking])
-            best.offer(asking[counts], self._ids[members[counts]], scores[counts])
+        for asking, leaves, members in self._walk(queries, norms, gaps, best):
+            distances, scores = self._measure(queries, points, asking, members)
+            reach, ids = self._space.reach(best.bar, norms)[asking], self._ids[members]
+            counts = (gaps[asking, leaves] <= reach) & (distances <= reach)
+            counts &= (scores >= best.bar[asking]) & (ids != query_ids[asking])
+            best.offer(asking[counts], ids[counts], scores[counts])
         found = np.isfinite(best.scores)
         return pa.record_batch(
             [query_ids[np.nonzero(found)[0]], best.ids[found], best.scores[found]],
             ["query_id", "vec_id", "score"],
         )
 
+    def _walk(
+        self, queries: np.ndarray, norms: np.ndarray, gaps: np.ndarray, best: _Best
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The query, leaf and row of each vector in a leaf within reach that may enter ``best``.
+
+        Each step brings one leaf of a query, nearest first, and skips those without such a vector.
+        """
+        everyone = np.arange(len(queries))[:, None]
+        for stretch in np.split(np.argsort(gaps, axis=1), _STRETCH_ENDS, axis=1):
+            due = np.zeros(gaps.shape, bool)
+            due[everyone, stretch] = True
+            due &= gaps <= self._space.reach(best.bar, norms)[:, None]
+            contends = self._contenders(queries, due, best.bar - self._space.slack(norms))
+            visitors, places = np.nonzero(contends.any(axis=2)[everyone, stretch])
+            steps = np.arange(len(visitors)) - np.searchsorted(visitors, visitors)
+            for step in range(steps.max(initial=-1) + 1):
+                asking = visitors[steps == step]
+                leaves = stretch[asking, places[steps == step]]
+                visits, slots = np.nonzero(contends[asking, leaves])
+                yield asking[visits], leaves[visits], self._members[leaves[visits], slots]
+
+    def _contenders(self, queries: np.ndarray, due: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """By query, leaf and slot: whether the leaf is ``due`` and the score not below the bar.
+
+        All queries that are due at a leaf share one matrix product.
+        """
+        contends = np.zeros((len(queries), *self._members.shape), bool)
+        for leaf in np.flatnonzero(due.any(axis=0)):
+            asking, members = np.flatnonzero(due[:, leaf]), self._leaves[leaf]
+            scores = queries[asking] @ self._vectors[members].T
+            contends[asking, leaf, : len(members)] = ~(scores < bars[asking, None])
+        return contends
+
+    def _measure(
+        self, queries: np.ndarray, points: np.ndarray, asking: np.ndarray, members: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The squared projected distance and the score of each pair of a query and a vector.
+
+        A matrix product rounds by its shape, so copies would not tie if their scores came from one.
+        """
+        distances, scores = np.empty((2, len(asking)))
+        for start in range(0, len(asking), _PAIR_BLOCK):
+            part = slice(start, start + _PAIR_BLOCK)
+            query, member = asking[part], members[part]
+            offsets = self._points[member] - points[query]
+            distances[part] = np.einsum("nd,nd->n", offsets, offsets)
+            scores[part] = np.einsum("nd,nd->n", queries[query], self._vectors[member])
+        return distances, scores
+
 
 class _Best:
     """The ``k`` best ids and scores of each query, and the ``bar`` that a new score must reach."""

@@ -2,9 +2,10 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cabstand.llm import queries
+from cabstand.llm import queries, vector_search
 from cabstand.llm.kd_tree import KdTree, box_gaps
 from cabstand.llm.vector_search import Search, chi_squared_quantile, nearest_neighbours
 from tests.comparing import assert_same_rows
@@ -38,6 +39,36 @@ def recall(found, rows, query_ids, k=20):
     return hits / (k * len(by_query))
 
 
+def shard_answers(vectors, space, asking, floor):
+    """What a shard of all ``vectors`` finds for the first few of them."""
+    rows = pa.record_batch([np.arange(len(vectors)), list(vectors)], ["vec_id", "embedding"])
+    asked = rows[:asking].append_column("floor", pa.array([floor] * asking))
+    return list(zip(*vector_search._Shard(rows, space).answer(asked).to_pydict().values()))
+
+
+def walk_alone(vectors, space, leaves, query_id, floor):
+    """One query's search, which measures every vector of every leaf until the test stops it."""
+    query, points, k = vectors[[query_id]], space.of_vectors(vectors), space.search.k
+    point, scores = space.of_queries(query), (vectors * query).sum(axis=1)
+    corners = (np.array([end(points[leaf], axis=0) for leaf in leaves]) for end in (np.min, np.max))
+    (gaps,) = box_gaps(point, *corners)
+    best = []
+    for leaf in np.argsort(gaps):
+        bar = scores[best[-1]] if len(best) == k else floor
+        reach = space.reach(bar, np.linalg.norm(query))
+        if gaps[leaf] > reach:
+            break
+        near = leaves[leaf][((points[leaves[leaf]] - point) ** 2).sum(axis=1) <= reach]
+        best += [i for i in near if scores[i] >= bar and i != query_id]
+        best = sorted(best, key=lambda i: (-scores[i], i))[:k]
+    return [(query_id, i, pytest.approx(scores[i], abs=1e-12)) for i in best]
+
+
+def unit_vectors(rows, width):
+    vectors = np.random.default_rng(3).normal(size=(rows, width))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def test_chi_squared_quantiles_equal_the_tables():
     assert chi_squared_quantile(0.95, 12) == pytest.approx(21.026, abs=1e-3)
     assert chi_squared_quantile(0.5, 2) == pytest.approx(2 * math.log(2))
@@ -75,6 +106,31 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     assert recall(found.collect(), rows, range(0, 900, 90)) == 1
 
 
+@pytest.mark.parametrize("floor", [-math.inf, 0.4, 2.0])
+@pytest.mark.parametrize("confidence", [0.2, 0.95])
+@pytest.mark.parametrize("width", [3, 32])
+def test_queries_find_together_what_each_finds_alone(width, confidence, floor):
+    vectors = unit_vectors(2000, width)
+    vectors[::5] = vectors[0]
+    space = vector_search._Space(width, 1.0, Search(confidence=confidence))
+    leaves = KdTree.fit(space.of_vectors(vectors), depth=5).members
+    alone = [row for i in range(40) for row in walk_alone(vectors, space, leaves, i, floor)]
+    assert shard_answers(vectors, space, 40, floor) == alone
+
+
+def test_few_vectors_are_scored_pair_by_pair(monkeypatch):
+    vectors, scored, einsum = unit_vectors(8000, 64), [], np.einsum
+
+    def counting(subscripts, left, right):
+        if left.shape[-1] == 64:
+            scored.append(len(left))
+        return einsum(subscripts, left, right)
+
+    monkeypatch.setattr(np, "einsum", counting)
+    found = shard_answers(vectors, vector_search._Space(64, 1.0, Search()), 50, -math.inf)
+    assert 50 * 20 == len(found) <= sum(scored) < 50 * 8000 / 10
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0]), (3, [-1.0, 5.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
@@ -85,6 +141,12 @@ def test_unusable_vectors_take_no_part(spark):
     )
 
 
+def test_a_repeated_id_counts_once_with_its_least_vector(spark):
+    rows = [(1, [1.0, 1.0]), (2, [3.0, 0.0]), (2, [0.5, 0.0]), (2, None), (None, [1.0, 1.0])]
+    found = nearest_neighbours(frame(spark, rows), frame(spark, rows)).collect()
+    assert_same_rows(found, [(1, 1, 2, 0.5), (2, 1, 1, 0.5)])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     assert nearest_neighbours(frame(spark, rows), frame(spark, rows)).collect() == []
