@@ -6,17 +6,19 @@ It matches a search if every token of the search begins one of the document's to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.aggregates import all_of, row_count
+from cabstand.functions.aggregates import all_of, row_count, total
 from cabstand.functions.calendar import month_name, weekday_name
 from cabstand.functions.text import LONGEST_GRAM, SHORTEST_GRAM, tokens
 from cabstand.operators.decode import typed_trips
 from cabstand.operators.joins import join_lookup
 from cabstand.operators.rows import literal_rows, spread
+from cabstand.session import default_settings
 from cabstand.sources.tables import read_table
 from cabstand.sources.versions import VersionedFolder
 from cabstand.sources.workspace import job_folder
@@ -24,6 +26,12 @@ from cabstand.sources.workspace import job_folder
 TEXT_FIELDS = ("id", "flag", "weekday", "month")
 STANDING_SEARCHES = ("cum", "CARS ara", "salı", "paz id1", "şubat per", "kopru", "hayir", "zzz")
 
+# A task sorts at most about this many postings, which take some 80 bytes each in memory.
+POSTINGS_PER_TASK = 2**20
+
+# A task makes the postings of about one file of documents, and may buffer them all for the shuffle.
+DOCUMENTS_PER_FILE = 2**16
+
 
 def text_documents(trips: DataFrame) -> DataFrame:
     """The searchable fields of each trip, and its pickup time."""
@@ -89,11 +97,26 @@ class PrefixIndex:
         """Index ``trips`` in place of whatever was indexed before."""
         documents = text_documents(spread(trips))
         numbered = documents.withColumn("doc_no", F.monotonically_increasing_id())
+        # Each character ends at most one prefix, so their number bounds that of the postings.
+        size, characters = Observation(), total(F.length(F.concat_ws("", *TEXT_FIELDS)))
+        measured = numbered.observe(size, characters.alias("characters"))
         with self._folder.new_version() as version:
-            numbered.write.parquet(f"{version.path}/documents")
+            writer = measured.write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE)
+            writer.parquet(f"{version.path}/documents")
             stored = self._spark.read.schema(numbered.schema).parquet(f"{version.path}/documents")
-            postings = prefix_postings(stored).orderBy("gram", "doc_no")
-            postings.write.parquet(f"{version.path}/postings")
+            self._write_postings(stored, size.get["characters"], f"{version.path}/postings")
+
+    def _write_postings(self, documents: DataFrame, most_postings: int, path: str) -> None:
+        """Write the postings in order, with as many tasks as their number calls for.
+
+        They are many times larger than their documents and compress well, so a task that is sized
+        by bytes of input or of shuffle would get more of them than it can hold.
+        """
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(most_postings / POSTINGS_PER_TASK))
+        postings = prefix_postings(documents).repartitionByRange(tasks, "gram", "doc_no")
+        with default_settings(self._spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+            postings.sortWithinPartitions("gram", "doc_no").write.parquet(path)
 
     def documents(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder.current().path}/documents")

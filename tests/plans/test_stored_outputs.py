@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,43 @@ def test_searching_the_index_equals_scanning_the_trips(spark, odd_data, tmp_path
     assert_same_rows(index.search(searches).collect(), scanned.collect())
 
 
+@pytest.mark.parametrize("trips", [1000, 3000])
+def test_more_trips_give_more_ranges_of_postings_and_not_larger_ones(
+    spark, tmp_path, monkeypatch, trips
+):
+    monkeypatch.setattr(search, "POSTINGS_PER_TASK", 1000)
+    monkeypatch.setattr(search, "DOCUMENTS_PER_FILE", 100)
+    ids = ["id777777" if i % 5 == 0 else f"id{i:06}" for i in range(trips)]
+    index = search.PrefixIndex(spark, str(tmp_path))
+    index.build(frame(spark, "labeled_trips", [trip(id=one) for one in ids]))
+
+    files = [pq.read_table(file) for file in sorted(index.postings().inputFiles())]
+    assert max(map(len, files)) <= 1500
+    keys = [(row["gram"], row["doc_no"]) for file in files for row in file.to_pylist()]
+    assert keys == sorted(keys)
+    counts = Counter(gram for gram, _ in keys)
+    assert (counts["id"], counts["id777777"]) == (trips, trips // 5)
+    assert max(len(pq.read_table(file)) for file in index.documents().inputFiles()) <= 100
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+@pytest.mark.parametrize(
+    "ids, counts",
+    [
+        ([], {}),
+        ([None, None], {}),
+        ([None, "", "x", "ab abc AB", "ab abc AB", "ab"], {"ab": 3, "abc": 2}),
+    ],
+    ids=["no trips", "no text", "blanks and repeats"],
+)
+def test_a_gram_counts_every_row_that_has_it_once(spark, tmp_path, ids, counts):
+    trips = [trip(id=one, store_and_fwd_flag=None, pickup_datetime=None) for one in ids]
+    index = search.PrefixIndex(spark, str(tmp_path))
+    index.build(frame(spark, "labeled_trips", trips))
+    assert dict(index.gram_counts().select("gram", "docs").collect()) == counts
+    assert index.documents().count() == len(ids)
+
+
 def _is_refused(longitude, latitude):
     return None in (longitude, latitude) or abs(longitude) > 180 or abs(latitude) > 90
 
