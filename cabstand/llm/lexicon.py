toxicity_scores: keep words unlike any term out of the trie

Symptom: toxicity_scores took 579 CPU seconds a GB on 0.51 GB of documents, 502 of them in Python.
Evidence: In a profile of 53 MB of text, the lexicon took 2.7 of 7.4 s. With two edits allowed, the automaton of every new word outlives the first levels of the trie, although few words match.
Fix: A word now walks the trie only if a term of a fitting length has nearly all its letters nearly in place. That holds for every match, and the automata still decide the term and the distance, so no score changes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 406 -> 371 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3357 -> 1897 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 18.28 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 296 -> 232 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -3,7 +3,7 @@
 Each word is a Levenshtein automaton, whose states are bit sets: bit ``i`` of row ``d`` says that
 the first ``i`` letters of the word can be reached with ``d`` edits. The automata of a block of
 words walk the trie of terms together, level by level, and leave a branch as soon as no state is
-alive.
+alive. Every word outlives the first levels, so those that resemble no term are left out before.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ MAX_EDITS = 2
 MAX_TERM_LENGTH = 60
 
 _BLOCK_STATES = 2**18
+_BLOCK_COUNTS = 2**21
+
+# Letters are first compared by their remainders, which can only make a word look nearer to a term.
+_LETTER_CLASSES = 128
 
 
 def allowed_edits(term: str) -> int:
@@ -54,6 +58,13 @@ class Lexicon:
         self._edits = np.array([max(map(allowed_edits, below[prefix])) for prefix in prefixes])
         always_reached = sum(len(prefix) <= MAX_EDITS + 1 for prefix in prefixes)
         self._block = max(1, _BLOCK_STATES // max(always_reached, len(self._alphabet)))
+        self._term_lengths = np.array([len(term) for term in terms], np.int8)
+        self._term_edits = np.array([allowed_edits(term) for term in terms], np.int8)
+        # The margins let every place of the longest word be shifted both ways.
+        self._term_letters = np.zeros((len(terms), MAX_TERM_LENGTH + 3 * MAX_EDITS), np.uint8)
+        for row, term in zip(self._term_letters[:, MAX_EDITS:], terms):
+            row[: len(term)] = [ord(letter) % _LETTER_CLASSES for letter in term]
+        self._counting_block = max(1, _BLOCK_COUNTS // max(len(terms), _LETTER_CLASSES))
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word the index of its nearest term, or ``NO_TERM``, and the number of edits.
@@ -61,16 +72,37 @@ class Lexicon:
         Of equally near terms the first is taken.
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        possible = np.flatnonzero((lengths > 0) & (lengths <= self._longest[0] + self._edits[0]))
+        possible = np.zeros(len(words), bool)
+        for length in range(1, self._longest[0] + self._edits[0] + 1):
+            for block in _blocks(np.flatnonzero(lengths == length), self._counting_block):
+                possible[block] = self._resembles_a_term([words[i] for i in block.tolist()], length)
         stride = len(self._term)
         best = np.full(len(words), (MAX_EDITS + 1) * stride)
-        for start in range(0, len(possible), self._block):
-            block = possible[start : start + self._block]
+        for block in _blocks(np.flatnonzero(possible), self._block):
             for word, term, edits in self._walk([words[i] for i in block], lengths[block]):
                 np.minimum.at(best, block[word], edits * stride + term)
         edits, terms = np.divmod(best, stride)
         return np.where(edits <= MAX_EDITS, terms, NO_TERM), edits
 
+    def _resembles_a_term(self, words: list[str], length: int) -> np.ndarray:
+        """For words of one length: whether a term has nearly all their letters, nearly in place.
+
+        Each letter that the term lacks there takes an edit, and so does each by which the term is
+        longer. So this holds for every word that matches.
+        """
+        fits = abs(self._term_lengths - length) <= self._term_edits
+        letters, edits = self._term_letters[fits], self._term_edits[fits]
+        longer = self._term_lengths[fits] - length
+        # A shift takes edits before the letter, and those after it must make up the length.
+        shifts = np.arange(-MAX_EDITS, MAX_EDITS + 1)
+        term, shift = np.nonzero(abs(shifts) + abs(longer[:, None] - shifts) <= edits[:, None])
+        spare_edits = np.tile(edits - np.maximum(longer, 0), (len(words), 1))
+        for place, column in enumerate(_code_points(words).T % _LETTER_CLASSES):
+            lacks = np.ones((_LETTER_CLASSES, len(letters)), np.int8)
+            lacks[letters[term, place + shift], term] = 0
+            spare_edits -= lacks.take(column, axis=0)
+        return (spare_edits >= 0).any(axis=1)
+
     def _walk(self, words: list[str], lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield, level by level, the words and terms that match and their distances."""
         one = np.uint64(1)
@@ -99,10 +131,19 @@ class Lexicon:
 
     def _letter_positions(self, words: list[str]) -> np.ndarray:
         """Per word and letter of the lexicon, the bits of the states that this letter enters."""
-        points = np.array(words).view(np.uint32).reshape(len(words), -1)
+        points = _code_points(words)
         letters = np.searchsorted(self._alphabet, points) % len(self._alphabet)
         letters[self._alphabet[letters] != points] = 0
         positions = np.zeros((len(words), len(self._alphabet)), np.uint64)
         for place, column in enumerate(letters.T, start=1):
             positions[np.arange(len(words)), column] |= np.uint64(1 << place)
         return positions
+
+
+def _code_points(words: list[str]) -> np.ndarray:
+    """A row for each word, padded with zeros."""
+    return np.array(words).view(np.uint32).reshape(len(words), -1)
+
+
+def _blocks(places: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (places[start : start + size] for start in range(0, len(places), size))

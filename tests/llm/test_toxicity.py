@@ -1,6 +1,7 @@
 """The insults here, and their misspellings, are made up for the test."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cabstand.llm import queries
-from cabstand.llm.lexicon import NO_TERM, Lexicon, allowed_edits
+from cabstand.llm.lexicon import MAX_TERM_LENGTH, NO_TERM, Lexicon, allowed_edits
 from cabstand.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
@@ -44,6 +45,39 @@ def test_the_automata_find_the_nearest_term(terms, words):
         assert (edits, term) == min(near) if near else term == NO_TERM
 
 
+@pytest.mark.parametrize("term", ["ab", "abcd", "abcdéfg", "abcdéfgh", "абвгдежзи"])
+def test_every_misspelling_within_the_allowed_edits_is_found(term):
+    words = {term}
+    for _ in range(allowed_edits(term)):
+        words = {
+            word[:place] + put + word[place + cut :]
+            for word in words
+            for place in range(len(word) + 1)
+            for put, cut in [("z", 0), ("z", 1), ("", 1)]
+        }
+    longest = "x" * MAX_TERM_LENGTH
+    found, edits = Lexicon([longest, term]).nearest([*words, f"z{longest}z"])
+    assert found.tolist() == [1] * len(words) + [0]
+    assert edits.tolist() == [edit_distance(word, term) for word in words] + [2]
+
+
+def test_words_that_resemble_no_term_do_not_walk_the_trie(monkeypatch):
+    lexicon = Lexicon(INSULTS)
+    monkeypatch.setattr(lexicon, "_walk", walk := Mock(wraps=lexicon._walk))
+    found, _ = lexicon.nearest(["snrfhed", "", *prose(2000, 0).split()])
+    assert found.tolist() == [1] + [NO_TERM] * 2001
+    assert sum(len(call.args[0]) for call in walk.call_args_list) < 20
+
+
+def test_blank_texts_and_repeated_ids_are_scored_row_by_row(spark):
+    rows = [(None, "grubnick"), (1, None), (2, ""), (3, "blorg"), (3, "blorg"), (3, "😀 \x00 漢字")]
+    scored = score_toxicity(documents(spark, rows), ToxicityModel.of_terms(INSULTS))
+    assert_same_rows(
+        scored.select("doc_id", "predicted").collect(),
+        [(None, 1), (1, 0), (2, 0), (3, 1), (3, 1), (3, 0)],
+    )
+
+
 def test_misspellings_count_and_quotations_do_not(spark):
     model = ToxicityModel.of_terms(INSULTS)
     abuse = ["What a GRUBNIK!", "what a grubn1k", "you snarfheed", "such a snrfhed", '5" grubnik']
