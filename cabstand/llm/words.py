toxicity_scores: fold only the words that need Unicode rules

Symptom: toxicity_scores still took 361 CPU seconds a GB on 0.51 GB of documents, 285 of them in Python.
Evidence: In a profile of 53 MB of text, cutting plain words took 2.7 s. Every distinct run between spaces was normalised and passed through three regular expressions, also plain ASCII words, and once more for each punctuation mark beside them.
Fix: Texts are now cut at ASCII punctuation in the pass that lowers their case, and only runs with more than ASCII letters and digits are folded. The words are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 406 -> 371 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3357 -> 1897 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 18.28 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 296 -> 232 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -20,6 +20,9 @@ _QUOTATION_MARKS = '"“”„«»「」'
 _UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# The ASCII characters that always part plain words. A combining stroke merges with "<", "=" or ">".
+_SEPARATORS = bytes(code for code in range(128) if not (chr(code).isalnum() or chr(code) in '"<=>'))
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of the ``vocabulary`` entries ``codes[bounds[i]:bounds[i + 1]]``."""
@@ -61,11 +64,13 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def spaced_words(texts: pa.Array, lower_case: bool = True) -> Words:
-    """The runs between ASCII white space, by default with A to Z in lower case."""
+def spaced_words(texts: pa.Array, lower_case: bool = True, separators: bytes = b"") -> Words:
+    """The runs between ASCII white space or ``separators``, by default with A to Z lower-cased."""
     data, offsets = flat_bytes(texts)
-    if lower_case:
-        data = np.frombuffer(data.tobytes().lower(), np.uint8)
+    if lower_case or separators:
+        table = bytes.maketrans(separators, b" " * len(separators))
+        table = table.lower() if lower_case else table
+        data = np.frombuffer(data.tobytes().translate(table), np.uint8)
     inside = ~is_space(data)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
@@ -81,20 +86,28 @@ def plain_words(texts: pa.Array, keep_quotes: bool = False) -> Words:
     In scripts without spaces each character is a word. With ``keep_quotes``, every kind of double
     quotation mark becomes the word ``QUOTE``.
     """
-    spaced = spaced_words(texts)
+    spaced = spaced_words(texts, separators=_SEPARATORS)
+    # Runs of ASCII letters and digits are plain words already.
+    unsettled = pc.invert(pc.ascii_is_alnum(spaced.vocabulary))
+    folded = _fold(spaced.vocabulary.filter(unsettled), keep_quotes)
+    parts = pc.split_pattern(pc.replace_with_mask(spaced.vocabulary, unsettled, folded), " ")
+    filled = np.flatnonzero(pc.binary_length(parts.values).to_numpy())
+    coded = parts.values.take(filled).dictionary_encode()
+    joined = spaced.concatenate(lists(coded.indices, np.searchsorted(filled, parts.offsets)))
+    bounds = joined.offsets.to_numpy().astype(np.int64)
+    return Words(coded.dictionary, joined.values.to_numpy(), bounds)
+
+
+def _fold(runs: pa.Array, keep_quotes: bool) -> pa.Array:
+    """The plain words of each run of characters, with spaces between them."""
     marks = _QUOTATION_MARKS if keep_quotes else ""
-    folded = pc.utf8_lower(pc.utf8_normalize(spaced.vocabulary, "NFKC"))
+    folded = pc.utf8_lower(pc.utf8_normalize(runs, "NFKC"))
     folded = pc.replace_substring(pc.replace_substring(folded, "ß", "ss"), "ς", "σ")
     folded = pc.replace_substring_regex(folded, rf"[^\pL\pM\pN{marks}]+", " ")
     folded = pc.replace_substring_regex(folded, f"[{_UNSPACED_SCRIPTS}]", r" \0 ")
     if keep_quotes:
         folded = pc.replace_substring_regex(folded, f"[{marks}]", f" {QUOTE} ")
-    parts = pc.split_pattern(folded, " ")
-    filled = np.flatnonzero(pc.binary_length(parts.values).to_numpy())
-    coded = parts.values.take(filled).dictionary_encode()
-    joined = spaced.concatenate(lists(coded.indices, np.searchsorted(filled, parts.offsets)))
-    bounds = joined.offsets.to_numpy().astype(np.int64)
-    return Words(coded.dictionary, joined.values.to_numpy(), bounds)
+    return folded
 
 
 def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
